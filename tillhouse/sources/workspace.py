@@ -1,0 +1,79 @@
+"""Working storage in the cluster's shared folder.
+
+Results that several steps read are written there as Parquet. Unlike a cache they outlive any
+executor, and Spark plans later joins from their true size.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/tillhouse/{label}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and return them from there."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "staged")
+    rows.write.parquet(folder)
+    staged = _staged_in_scope.get()
+    if staged is not None:
+        staged.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`stage` makes inside the block, and only those, when it ends."""
+    staged: list[str] = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in staged:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
