@@ -18,14 +18,16 @@ from tillhouse.forecasting.series import (
     HORIZON,
     adaptive_smooth,
     chronological_split,
+    forecast_total,
     future_days,
     latest_rows,
     length,
     position,
     whole,
 )
+from tillhouse.functions import text
 from tillhouse.functions.dates import calendar_features
-from tillhouse.operators.frames import fan_out, named
+from tillhouse.operators.frames import as_metric_rows, fan_out, named, side_by_side
 
 TREND_MODEL = LinearModel(
     target="revenue_smoothed",
@@ -114,5 +116,31 @@ def walk_forward_errors(rows: DataFrame, keys: Sequence[str] = (), first_fold: i
     )
 
 
+def key_figures(models: DataFrame, stability: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The six figures that sum up each model, for the series that were long enough to validate."""
+
+    def score(split: str, metric: str) -> Column:
+        return F.when(F.col("split") == split, F.col(metric)).alias(f"{split}_{metric}")
+
+    fit_scores = scores(models, keys).select(
+        *keys, score("train", "r2"), score("test", "r2"), score("test", "mae"), score("test", "mape")
+    )
+    figures = side_by_side([fit_scores, stability, forecast_total(forecast(models, keys), keys)], keys)
+    return figures.where(F.col("n_folds") > 0).select(*fit_scores.columns, "cv_error", "week_total")
+
+
+def summary(figures: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The :func:`key_figures` as ``(metric, value)`` rows of text."""
+    metrics = {
+        "R² (training)": text.fixed(F.col("train_r2"), 3),
+        "R² (test)": text.fixed(F.col("test_r2"), 3),
+        "MAE (test)": text.dollars(F.col("test_mae"), 0),
+        "MAPE (test)": text.percent(F.col("test_mape")),
+        "Validation error": text.dollars(F.col("cv_error"), 0),
+        "Forecast for the week": text.dollars(F.col("week_total"), 0),
+    }
+    return as_metric_rows(figures, metrics, keys)
+
+
 def _features(index: Column, day: str) -> dict[str, Column]:
     return {"trend": index, "trend2": index * index, **calendar_features(day)}

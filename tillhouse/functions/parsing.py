@@ -45,12 +45,11 @@ def parse_number(text: Column, kind: str) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a one-line RFC 4180 record, still quoted; null if its quoting is broken."""
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_CELL}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_CSV_RECORD), quoted_cells)
+    """The texts of the cells of a one-line RFC 4180 record; null if its quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_CELL}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_CSV_RECORD), F.transform(quoted, _unquote))
 
 
-def unquote(cell: Column) -> Column:
-    """The text of one cell from :func:`split_cells`."""
+def _unquote(cell: Column) -> Column:
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -9,8 +9,10 @@ from tillhouse.functions import money
 from tillhouse.functions.dates import month_start, month_start_of_key
 from tillhouse.functions.parsing import null_if_empty
 from tillhouse.operators.frames import fan_out, stacked
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import NormalizedStore, as_members, first_invoices
 from tillhouse.operators.screening import accepted
+from tillhouse.sources.workspace import stage
 from tillhouse.tables import DIMENSIONS, MONEY_SUM, RAW_SALES, SALE_COLUMNS
 
 # The columns in which a stored invoice must differ from a delivered one to count as changed.
@@ -66,15 +68,13 @@ def repeated_invoices(raw_sales: DataFrame) -> DataFrame:
 
 def city_conflicts(sales: DataFrame) -> DataFrame:
     """Each city of the branches that were delivered with several, and whether a load keeps that one."""
-    cities = (
+    cities = stage(
         sales.where(F.col("branch_code").isNotNull())
         .groupBy("branch_code", "city")
         .agg(F.count("*").alias("row_count"), F.min("source_seq").alias("first_seq"))
     )
-    branches = cities.groupBy("branch_code").agg(
-        F.sum("row_count").alias("branch_rows"), F.min("first_seq").alias("loaded_seq")
-    )
-    conflicts = cities.join(branches, "branch_code").where(F.col("row_count") < F.col("branch_rows"))
+    branches = cities.groupBy("branch_code").agg(F.count("*").alias("cities"), F.min("first_seq").alias("loaded_seq"))
+    conflicts = lookup(cities, {"branch_code": branches.where(F.col("cities") > 1)})
     return conflicts.select(*cities.columns, (F.col("first_seq") == F.col("loaded_seq")).alias("is_loaded"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import classes, money
 from tillhouse.functions.dates import month_start, week_start
+from tillhouse.operators.lookup import lookup
 
 WINDOW_WEEKS = 4
 
@@ -40,7 +41,7 @@ def monthly_churn_risk(
 ) -> DataFrame:
     """Churn risk per branch, customer type and month, with the change since the last month with sales."""
     names = customer_types.selectExpr("customer_type_id", "type_name AS customer_type").dropna()
-    rows = invoices.dropna(subset=["branch_id", "invoice_date"]).join(names, "customer_type_id")
+    rows = lookup(invoices.dropna(subset=["branch_id", "invoice_date"]), {"customer_type_id": names})
     keys = ["branch_id", "customer_type", "month_start"]
     months = _levels(rows.withColumn("month_start", month_start("invoice_date")), keys, cuts)
     previous = F.lag("risk_score").over(Window.partitionBy("branch_id", "customer_type").orderBy("month_start"))

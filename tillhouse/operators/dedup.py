@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """The row with the lowest ``order``, a unique column, for each key. Rows without a key all stay."""
+    """The row with the lowest ``order``, a unique integer, for each key. Rows without a key all stay."""
     firsts = _by_key(rows, key, order).agg(_first_row(rows, key, order))
     return firsts.select(key, "first.*").select(*rows.columns)
 
@@ -38,8 +38,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
 
 def _by_key(rows: DataFrame, key: str, order: str) -> GroupedData:
-    # Each row without a key is a group of its own, which also spreads such rows over all tasks.
-    return rows.groupBy(key, F.when(F.col(key).isNull(), F.col(order)).alias("keyless"))
+    # Spark sorts for this aggregation, and a hash compares faster than ids that share a prefix. A row
+    # without a key takes its order instead, which makes it a group of its own on any task.
+    spread = F.when(F.col(key).isNull(), F.col(order)).otherwise(F.xxhash64(key))
+    return rows.groupBy(spread.alias("spread"), key)
 
 
 def _first_row(rows: DataFrame, key: str, order: str) -> Column:

@@ -35,7 +35,7 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
-    """Frames with at most one row per key, merged into one row per key; without keys, into one row."""
+    """Frames that fill each column at most once per key, merged into one row per key, or one in all."""
     rows = stacked(frames)
     return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.tables import BRANCH, CUSTOMER_TYPE, GENDER, MART, PAYMENT, PRODUCT_LINE
 
 # How many mart rows the dashboard's detail table shows.
 DETAIL_ROWS = 10_000
+# A top-k ends in one task that merges the best rows of all the others, so their number is held to this.
+_TOP_K_TASKS = 4_096
 
 # What each dimension gives the mart. Branches come first: only that join may need a shuffle, and the
 # rows are narrowest before the names are added.
@@ -23,16 +26,14 @@ _LABELS = {
 
 
 def detailed_sales(store: NormalizedStore) -> DataFrame:
-    """The invoices, batch or streaming, whose five ids all match, with names in place of the ids."""
-    rows = store.invoices
-    for dimension, label in _LABELS.items():
-        rows = rows.join(store.dimensions[dimension].selectExpr(dimension.id_column, label), dimension.id_column)
-    return MART.conform(rows)
+    """The invoices whose five ids all match, with names in place of the ids."""
+    labels = {each.id_column: store.dimensions[each].selectExpr(each.id_column, label) for each, label in _LABELS.items()}
+    return MART.conform(lookup(store.invoices, labels))
 
 
 def lowest_invoices(mart: DataFrame, rows: int = DETAIL_ROWS) -> DataFrame:
     """The mart rows with the lowest invoice ids; the other columns break ties, and nulls come last."""
-    return mart.orderBy(*(F.asc_nulls_last(name) for name in MART.columns)).limit(rows)
+    return mart.coalesce(_TOP_K_TASKS).orderBy(*(F.asc_nulls_last(name) for name in MART.columns)).limit(rows)
 
 
 def products_by_price(products: DataFrame) -> DataFrame:

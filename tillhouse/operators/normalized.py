@@ -2,10 +2,6 @@
 
 The dimensions are worked on together, as a *members* frame with the columns ``dimension``,
 ``member_id``, ``member``, ``city`` and ``unit_price``. One pass over the sales then serves all five.
-
-No join here or in the later layers carries a broadcast hint. Dimensions are read from written
-tables, so Spark broadcasts those that are small enough and shuffles for the others, in which case
-adaptive execution splits the partitions of a dominant branch.
 """
 
 from __future__ import annotations
@@ -18,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.frames import fan_out, named, stacked
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.workspace import stage
@@ -116,14 +113,20 @@ def as_dimension(members: DataFrame, dimension: Dimension) -> DataFrame:
     return members.where(F.col("dimension") == dimension.name).withColumnsRenamed(names)
 
 
-def with_dimension_ids(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Replace the sales' five natural keys with ids. Null is a member, so no sale is lost."""
+def with_dimension_ids(
+    sales: DataFrame, dimensions: Mapping[Dimension, DataFrame], delivered: DataFrame | None = None
+) -> DataFrame:
+    """Replace the sales' five natural keys with ids.
+
+    Null is a member, so no sale is lost. A member that was stored twice gives its lower id, so none is doubled.
+    If ``sales`` were deduplicated, the ``delivered`` rows are a cheaper place to find the busiest keys.
+    """
+    ids = {}
     # Branches come last: only that join may need a shuffle, and by then the rows are at their narrowest.
     for dimension in reversed(DIMENSIONS):
-        ids = dimensions[dimension].select(dimension.id_column, F.col(dimension.member_column).alias("member"))
-        sales = sales.join(ids, F.col(dimension.sales_column).eqNullSafe(F.col("member")))
-        sales = sales.drop(dimension.sales_column, "member")
-    return sales
+        members = dimensions[dimension].groupBy(F.col(dimension.member_column).alias(dimension.sales_column))
+        ids[dimension.sales_column] = members.agg(F.min(dimension.id_column).alias(dimension.id_column))
+    return lookup(sales, ids, null_matches=True, counted=delivered).drop(*ids)
 
 
 def _attributes(dimension: Dimension) -> dict[str, Column]:

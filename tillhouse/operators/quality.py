@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import fan_out
+from tillhouse.operators.lookup import lookup
+from tillhouse.sources.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -75,15 +77,11 @@ def verdict(checks: Sequence[Check]) -> dict[str, Column]:
 def violations(invoices: DataFrame) -> DataFrame:
     """Every invoice row once for each check that it fails, with ``check_name`` and ``severity``.
 
-    Repeated ids are found by aggregation and joined back. A window would gather all copies of one
-    id in a single task, whereas adaptive execution can split this join.
+    Repeated ids are found by aggregation and looked up, as a window would gather all copies of one id
+    in a single task.
     """
-    repeated_ids = invoices.groupBy(F.col("invoice_id").alias("repeated_id")).count().where("count > 1")
-    marked = invoices.join(
-        repeated_ids.select("repeated_id", F.lit(True).alias("repeated")),
-        F.col("invoice_id").eqNullSafe(F.col("repeated_id")),
-        "left",
-    )
+    repeated_ids = invoices.groupBy("invoice_id").agg((F.count("*") > 1).alias("repeated")).where("repeated")
+    marked = lookup(invoices, {"invoice_id": stage(repeated_ids)}, "left", null_matches=True)
     failed = (
         F.when(
             F.expr(check.fails_when),

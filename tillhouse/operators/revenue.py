@@ -11,9 +11,10 @@ from tillhouse.functions import money, text
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.customers import wide_rating
 from tillhouse.operators.frames import as_metric_rows
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.star import Star
-from tillhouse.tables import BRANCH, STAR_CUSTOMERS, STAR_PAYMENTS, STAR_PRODUCTS
+from tillhouse.tables import BRANCH
 
 
 def daily_totals(sales: DataFrame, keys: Sequence[str] = (), *more: Column) -> DataFrame:
@@ -46,10 +47,8 @@ def headline_totals(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def branch_headlines(store: NormalizedStore) -> DataFrame:
     """Four headline figures for each branch in the mart, as ``(metric, value)`` text."""
-    sales = store.invoices
-    for dimension, members in store.dimensions.items():
-        if dimension != BRANCH:
-            sales = sales.join(members, dimension.id_column, "left_semi")
+    others = {each.id_column: rows.select(each.id_column) for each, rows in store.dimensions.items() if each != BRANCH}
+    sales = lookup(store.invoices, others, "left_semi")
     # Branches are matched after the aggregation, when even the busiest of them is a single row.
     totals = headline_totals(sales, ["branch_id"]).join(store.dimensions[BRANCH], "branch_id", "left_semi")
     metrics = {
@@ -95,14 +94,11 @@ def sales_cube(mart: DataFrame) -> DataFrame:
 
 def revenue_mix(star: Star, calendar: DataFrame) -> DataFrame:
     """Each calendar month's revenue by price category, payment type and customer segment, with shares."""
-    classed = (
-        star.sales.join(calendar, "date_key")
-        .join(star.dimensions[STAR_PRODUCTS].select("product_key", "price_category"), "product_key")
-        .join(star.dimensions[STAR_PAYMENTS].select("payment_key", "payment_type"), "payment_key")
-        .join(star.dimensions[STAR_CUSTOMERS].select("customer_key", "customer_segment"), "customer_key")
+    classes = ("price_category", "payment_type", "customer_segment")
+    mix = (
+        lookup(star.sales_with(*classes), {"date_key": calendar})
+        .groupBy(month_start("full_date").alias("month_start"), *classes)
+        .agg(F.count("*").alias("invoices"), money.total("total_amount").alias("revenue"))
     )
-    mix = classed.groupBy(
-        month_start("full_date").alias("month_start"), "price_category", "payment_type", "customer_segment"
-    ).agg(F.count("*").alias("invoices"), money.total("total_amount").alias("revenue"))
     month_revenue = F.sum("revenue").over(Window.partitionBy("month_start"))
     return mix.withColumn("month_share", F.try_divide(F.col("revenue").cast("double"), month_revenue))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import together
 from tillhouse.functions import classes, money
 from tillhouse.functions.dates import date_key
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.warehouse import Warehouse
@@ -32,10 +33,10 @@ from tillhouse.tables import (
 
 # For each dimension of the star: its key, and the invoice columns that identify a row of it.
 _LOOKUPS = {
-    STAR_BRANCHES: ("branch_key", ["branch_id"]),
-    STAR_PRODUCTS: ("product_key", ["product_line_id"]),
-    STAR_CUSTOMERS: ("customer_key", ["customer_type_id", "gender_id"]),
-    STAR_PAYMENTS: ("payment_key", ["payment_id"]),
+    STAR_BRANCHES: ("branch_key", ("branch_id",)),
+    STAR_PRODUCTS: ("product_key", ("product_line_id",)),
+    STAR_CUSTOMERS: ("customer_key", ("customer_type_id", "gender_id")),
+    STAR_PAYMENTS: ("payment_key", ("payment_id",)),
 }
 
 
@@ -57,6 +58,15 @@ class Star:
         dimensions = star_dimensions(store.dimensions)
         return cls(sales_facts(store.invoices, dimensions), dimensions)
 
+    def sales_with(self, *attributes: str) -> DataFrame:
+        """The facts with the named attributes of their dimensions; other dimensions are not joined."""
+        needed = {
+            key: self.dimensions[table].select(key, *wanted)
+            for table, (key, _) in _LOOKUPS.items()
+            if (wanted := [name for name in attributes if name in table.columns])
+        }
+        return lookup(self.sales, needed).select(*self.sales.columns, *attributes)
+
 
 def branch_dimension(branches: DataFrame) -> DataFrame:
     """The branches under keys from 1."""
@@ -106,9 +116,8 @@ def star_dimensions(normalized: Mapping[Dimension, DataFrame]) -> dict[Table, Da
 
 def sales_facts(invoices: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """The invoices whose ids all match a dimension row, under the star's keys."""
-    for table, (key, ids) in _LOOKUPS.items():
-        invoices = invoices.join(dimensions[table].select(key, *ids), ids)
-    return STAR_SALES.conform(invoices.withColumn("date_key", date_key("invoice_date")))
+    keys = {ids: dimensions[table].select(key, *ids) for table, (key, ids) in _LOOKUPS.items()}
+    return STAR_SALES.conform(lookup(invoices, keys).withColumn("date_key", date_key("invoice_date")))
 
 
 def calendar_for(dated: DataFrame, column: str = "invoice_date") -> DataFrame:

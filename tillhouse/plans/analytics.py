@@ -85,8 +85,7 @@ class MartReport:
 
         def export_headlines() -> DataFrame:
             headlines = stage(self.headlines())
-            labelled = as_metric_rows(headlines, {label: F.col(name) for name, label in HEADLINE_LABELS.items()})
-            extracts.write("headline_figures", labelled, byte_order_mark=True)
+            extracts.write("headline_figures", labelled(headlines), byte_order_mark=True)
             return headlines
 
         tables = {
@@ -104,6 +103,11 @@ class MartReport:
         return headlines
 
 
+def labelled(headlines: DataFrame) -> DataFrame:
+    """The one row of headline figures as five ``(metric, value)`` rows."""
+    return as_metric_rows(headlines, {label: F.col(name) for name, label in HEADLINE_LABELS.items()})
+
+
 def load_and_report(screened: DataFrame, warehouse: Warehouse, extracts: Extracts) -> DataFrame:
     """Replace the warehouse with a delivery, export the report on its mart, and return the headlines."""
     load_warehouse(screened, warehouse)

@@ -12,6 +12,7 @@ from tillhouse.concurrency import together
 from tillhouse.functions.dates import month_key
 from tillhouse.operators import normalized
 from tillhouse.operators.dedup import rows_to_insert
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.revenue import daily_totals
 from tillhouse.operators.screening import accepted, rejected
 from tillhouse.operators.star import missing_days
@@ -44,23 +45,21 @@ def add_delivery(screened: DataFrame, warehouse: Warehouse, delivery_id: str) ->
     Rows without an invoice id never conflict with anything. They are known again by their place in the
     delivery, so giving the same ``delivery_id`` twice does not double them either.
     """
-    with staging_scope(warehouse.spark):
-        screened = stage(screened)
-        sales, stored = accepted(screened), warehouse.read(TRACED_INVOICES)
-        set_aside = rejected(screened).withColumn("delivery_id", F.lit(delivery_id))
-        own_keyless = stored.where((F.col("delivery_id") == delivery_id) & F.col("invoice_id").isNull())
-        _, _, is_first_try = together(
-            warehouse.spark,
-            lambda: warehouse.replace_partitions(REJECTED_BY_DELIVERY, set_aside),
-            lambda: extend_dimensions(sales, warehouse, delivery_id, stored),
-            own_keyless.isEmpty,
-        )
-
-        new = rows_to_insert(sales.drop("city", "arrived_at"), stored, "invoice_id", "source_seq")
-        if not is_first_try:
-            new = new.join(own_keyless, "source_seq", "left_anti")
-        invoices = normalized.with_dimension_ids(new, normalized.read_dimensions(warehouse))
-        warehouse.append(TRACED_INVOICES, invoices.withColumn("delivery_id", F.lit(delivery_id)))
+    sales, stored = accepted(screened), warehouse.read(TRACED_INVOICES)
+    set_aside = rejected(screened).withColumn("delivery_id", F.lit(delivery_id))
+    own_keyless = stored.where((F.col("delivery_id") == delivery_id) & F.col("invoice_id").isNull())
+    _, _, is_first_try = together(
+        warehouse.spark,
+        lambda: warehouse.replace_partitions(REJECTED_BY_DELIVERY, set_aside),
+        lambda: extend_dimensions(sales, warehouse, delivery_id, stored),
+        own_keyless.isEmpty,
+    )
+
+    new = rows_to_insert(sales.drop("city", "arrived_at"), stored, "invoice_id", "source_seq")
+    if not is_first_try:
+        new = new.join(own_keyless, "source_seq", "left_anti")
+    invoices = normalized.with_dimension_ids(new, normalized.read_dimensions(warehouse), delivered=sales)
+    warehouse.append(TRACED_INVOICES, invoices.withColumn("delivery_id", F.lit(delivery_id)))
 
 
 def extend_dimensions(
@@ -85,7 +84,8 @@ def top_up_calendar(invoices: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def start_branch_revenue(invoices: DataFrame, branches: DataFrame, warehouse: Warehouse) -> None:
     """Write the table of daily revenue per branch from the stored invoices."""
-    days = daily_totals(invoices, ["branch_id"]).join(branches.dropna(subset=["branch_code"]), "branch_id")
+    codes = branches.select("branch_id", "branch_code").dropna()
+    days = daily_totals(lookup(invoices, {"branch_id": codes}), ["branch_code"])
     untouched = {"outcome": F.lit(None), "delivery_id": F.lit(None), "month_key": month_key("full_date")}
     warehouse.replace_all(
         {BRANCH_REVENUE: days.withColumns(untouched), FOLDED_DELIVERIES: FOLDED_DELIVERIES.empty(warehouse.spark)}

@@ -19,14 +19,17 @@ from tillhouse.operators.mart import detailed_sales
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.screening import accepted, rejected
 from tillhouse.operators.star import Star
-from tillhouse.sources.sales_files import UnusableDelivery
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import stage, staging_scope
+from tillhouse.sources.workspace import staging_scope
 from tillhouse.tables import CALENDAR, DIMENSIONS, MART, REJECTED_SALES, STAR_SALES, TRACED_INVOICES, Dimension
 
 log = logging.getLogger(__name__)
 
 
+class UnusableDelivery(ValueError):
+    """Nothing in a delivery can be loaded, and trying again would not help."""
+
+
 @dataclass(frozen=True)
 class LoadCounts:
     """The rows in a delivery, those that were good enough to offer, and those left after dropping repeats."""
@@ -39,9 +42,14 @@ class LoadCounts:
 def load_warehouse(screened: DataFrame, warehouse: Warehouse) -> LoadCounts:
     """Replace all three layers and the calendar."""
     counts = load_normalized(screened, warehouse)
+    load_star_and_mart(warehouse)
+    return counts
+
+
+def load_star_and_mart(warehouse: Warehouse) -> None:
+    """Replace everything that is derived from the warehouse's normalized store."""
     store = NormalizedStore.read(warehouse)
     together(warehouse.spark, lambda: load_star_and_calendar(store, warehouse), lambda: load_mart(store, warehouse))
-    return counts
 
 
 def load_normalized(screened: DataFrame, warehouse: Warehouse, delivery_id: str | None = None) -> LoadCounts:
@@ -50,22 +58,17 @@ def load_normalized(screened: DataFrame, warehouse: Warehouse, delivery_id: str
     The whole delivery is read and checked before any of them is touched. One that holds nothing to load
     is refused if it would wipe out stored invoices.
     """
-    with staging_scope(warehouse.spark):
-        screened = stage(screened)
-        sales = accepted(screened)
-        _, (read, bad) = together(
-            warehouse.spark,
-            lambda: warehouse.replace(REJECTED_SALES, rejected(screened)),
-            screened.agg(F.count("*"), F.count("reason")).first,
-        )
-        if read == bad and warehouse.has(TRACED_INVOICES) and not warehouse.read(TRACED_INVOICES).isEmpty():
-            raise UnusableDelivery(f"None of the {read} delivered rows can be loaded; see {REJECTED_SALES.name}.")
-
-        invoices = normalized.with_dimension_ids(
-            normalized.first_invoices(sales.drop("city", "arrived_at")), load_dimensions(sales, warehouse)
-        )
-        loaded = warehouse.replace(TRACED_INVOICES, invoices.withColumn("delivery_id", F.lit(delivery_id)))
-    counts = LoadCounts(read, read - bad, loaded.count())
+    set_aside, read = together(
+        warehouse.spark, lambda: warehouse.replace(REJECTED_SALES, rejected(screened)).count(), screened.count
+    )
+    if set_aside == read and warehouse.has(TRACED_INVOICES) and not warehouse.read(TRACED_INVOICES).isEmpty():
+        raise UnusableDelivery(f"None of the {read} delivered rows can be loaded; see {REJECTED_SALES.name}.")
+
+    sales = accepted(screened)
+    firsts = normalized.first_invoices(sales.drop("city", "arrived_at"))
+    invoices = normalized.with_dimension_ids(firsts, load_dimensions(sales, warehouse), delivered=sales)
+    loaded = warehouse.replace(TRACED_INVOICES, invoices.withColumn("delivery_id", F.lit(delivery_id)))
+    counts = LoadCounts(read, read - set_aside, loaded.count())
     log.info("Rows read: %d, offered: %d, loaded: %d", counts.read, counts.offered, counts.loaded)
     return counts
 

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.forecasting.series import chain_series
 from tillhouse.functions import money
 from tillhouse.operators.frames import stacked
-from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.star import Star
 from tillhouse.plans import load
 from tillhouse.plans.checks import log_quality
 from tillhouse.plans.exports import DAILY_SALES_SCHEMA, export_dashboard
 from tillhouse.plans.forecasts import forecast_chain
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.sales_files import UnusableDelivery, read_sales
+from tillhouse.sources.sales_files import read_sales
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.workspace import staging_scope
 from tillhouse.tables import (
@@ -41,7 +40,7 @@ from tillhouse.tables import (
 
 log = logging.getLogger(__name__)
 
-STAGES = ("normalized", "star", "mart", "quality", "forecast", "export")
+STAGES = ("normalized", "star_and_mart", "quality", "forecast", "export")
 
 
 def refresh(
@@ -63,8 +62,7 @@ def refresh(
     spark, read = warehouse.spark, warehouse.read
     actions = {
         "normalized": lambda: load.load_normalized(read_sales(spark, sales_path, multi_line), warehouse, run_id),
-        "star": lambda: load.load_star_and_calendar(NormalizedStore.read(warehouse), warehouse),
-        "mart": lambda: load.load_mart(NormalizedStore.read(warehouse), warehouse),
+        "star_and_mart": lambda: load.load_star_and_mart(warehouse),
         "quality": lambda: log_quality(read(INVOICES), warehouse),
         "forecast": lambda: forecast_chain(chain_series(read(INVOICES), read(CALENDAR)), warehouse),
         "export": lambda: export_dashboard(Star.read(warehouse), read(MART), read(CALENDAR), warehouse, extracts),
@@ -123,7 +121,7 @@ def _attempt(stage: str, action: Callable[[], object], retries: int) -> None:
             action()
             return
         except Exception as error:
-            if not tries_left or isinstance(error, UnusableDelivery):
+            if not tries_left or isinstance(error, load.UnusableDelivery):
                 raise
             log.warning("Stage %s failed and is tried again", stage, exc_info=True)
 

@@ -12,9 +12,7 @@ from tillhouse.forecasting import trend
 from tillhouse.forecasting.comparison import compare_models
 from tillhouse.forecasting.regressions import lag_slopes, recursive_forecast
 from tillhouse.forecasting.scores import error_stability
-from tillhouse.forecasting.series import forecast_total
-from tillhouse.functions import text
-from tillhouse.operators.frames import as_metric_rows, named, side_by_side
+from tillhouse.operators.frames import named
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.workspace import stage
 
@@ -30,28 +28,13 @@ def trend_study(series: DataFrame, extracts: Extracts) -> DataFrame:
         lambda: stage(trend.TREND_MODEL.fit(rows)),
         lambda: stage(error_stability(trend.walk_forward_errors(rows))),
     )
-    scores, forecast = trend.scores(model), trend.forecast(model)
-    by_split = scores.groupBy().pivot("split", ["train", "test"])
-    by_split = by_split.agg(*(F.max(metric).alias(metric) for metric in ("r2", "mae", "mape")))
-    figures = stage(
-        side_by_side([by_split, stability, forecast_total(forecast)])
-        .where(F.col("n_folds") > 0)
-        .select("train_r2", "test_r2", "test_mae", "test_mape", "cv_error", "week_total")
-    )
-    summary = {
-        "R² (training)": text.fixed(F.col("train_r2"), 3),
-        "R² (test)": text.fixed(F.col("test_r2"), 3),
-        "MAE (test)": text.dollars(F.col("test_mae"), 0),
-        "MAPE (test)": text.percent(F.col("test_mape")),
-        "Validation error": text.dollars(F.col("cv_error"), 0),
-        "Forecast for the week": text.dollars(F.col("week_total"), 0),
-    }
+    figures = stage(trend.key_figures(model, stability))
     extracts.write_all(
         {
-            "trend_study_scores": scores,
+            "trend_study_scores": trend.scores(model),
             "trend_study_stability": stability,
-            "trend_study_forecast": forecast,
-            "trend_study_summary": as_metric_rows(figures, summary),
+            "trend_study_forecast": trend.forecast(model),
+            "trend_study_summary": trend.summary(figures),
         },
         byte_order_mark=True,
     )

@@ -11,6 +11,7 @@ from tillhouse.plans import load
 from tillhouse.queries import inputs
 from tillhouse.sources.sales_files import audit_headers, screen_lines
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.workspace import stage
 from tillhouse.tables import CALENDAR, REJECTED_SALES, SALES_LINES, STAR_SALES
 
 
@@ -33,7 +34,7 @@ def csv_header_audit(spark: SparkSession, folder: str) -> DataFrame:
 def csv_to_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Load the files into the normalized store and the star, and take revenue per day from the star."""
     warehouse = Warehouse.fresh(spark)
-    load.load_normalized(_screened(spark, folder), warehouse)
+    load.load_normalized(stage(_screened(spark, folder)), warehouse)
     load.load_star_and_calendar(NormalizedStore.read(warehouse), warehouse)
     return daily_sales(warehouse.read(STAR_SALES), warehouse.read(CALENDAR))
 

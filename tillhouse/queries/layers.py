@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import star
@@ -11,17 +9,7 @@ from tillhouse.plans import incremental, load
 from tillhouse.queries import inputs
 from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import (
-    CALENDAR,
-    CUSTOMER_TYPES,
-    GENDERS,
-    INVOICES,
-    STAR_BRANCHES,
-    STAR_CUSTOMERS,
-    STAR_PAYMENTS,
-    STAR_PRODUCTS,
-    STAR_SALES,
-)
+from tillhouse.tables import CALENDAR, CUSTOMER_TYPES, GENDERS, INVOICES
 
 # The session setting that names the JDBC URL of the database to load.
 DATABASE_URL_SETTING = "spark.tillhouse.database.url"
@@ -35,17 +23,7 @@ def star_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the star, and return its facts with what their keys lead to in the written dimensions."""
     written = load.load_star(inputs.store(spark, folder), Warehouse.fresh(spark))
-    lookups = {
-        STAR_BRANCHES: ("branch_key", "branch_code"),
-        STAR_PRODUCTS: ("product_key", "product_line_name", "price_category"),
-        STAR_CUSTOMERS: ("customer_key", "customer_segment"),
-        STAR_PAYMENTS: ("payment_key", "payment_type"),
-    }
-    rows, columns = written.sales, list(STAR_SALES.columns)
-    for table, (key, *attributes) in lookups.items():
-        rows = rows.join(written.dimensions[table].select(key, *attributes), key)
-        columns += attributes
-    return rows.select(*columns)
+    return written.sales_with("branch_code", "product_line_name", "price_category", "customer_segment", "payment_type")
 
 
 def calendar_top_up(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,10 +41,10 @@ def mart_detailed_sales(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_database_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the invoices into a relational database and read them back.
 
-    Without a URL in the session's settings this uses a new Derby database inside the application's own
-    process. Nothing else can see that one, so it serves a local session only.
+    Without a URL in the session's settings this uses an embedded database, which only a local
+    session can.
     """
-    embedded = f"jdbc:derby:memory:tillhouse_{uuid.uuid4().hex};create=true"
-    database = Database(spark, spark.conf.get(DATABASE_URL_SETTING, embedded))
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    database = Database(spark, url) if url else Database.embedded(spark)
     database.replace(INVOICES, inputs.table(spark, folder, INVOICES))
     return database.read(INVOICES, split_by="invoice_date")

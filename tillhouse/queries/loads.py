@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import classes
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import as_members
 from tillhouse.operators.screening import sale_calendar
 from tillhouse.plans import incremental, load
@@ -74,11 +75,8 @@ def invoice_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     warehouse.copy_from(Warehouse(spark, folder), INVOICES, *(each.table for each in DIMENSIONS))
     incremental.add_delivery(inputs.screened_feed(spark, folder), warehouse, DELIVERY)
-    merged = (
-        warehouse.read(TRACED_INVOICES)
-        .join(warehouse.read(BRANCHES), "branch_id", "left")
-        .join(warehouse.read(PRODUCT_LINES), "product_line_id", "left")
-    )
+    names = {"branch_id": warehouse.read(BRANCHES), "product_line_id": warehouse.read(PRODUCT_LINES).drop("unit_price")}
+    merged = lookup(warehouse.read(TRACED_INVOICES), names, "left")
     shown = ("invoice_id", "invoice_date", "branch_code", "product_line_name", "quantity", "total_amount", "rating")
     return merged.select(*shown, _is_new())
 

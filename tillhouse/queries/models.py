@@ -66,6 +66,14 @@ def walk_forward_stability(spark: SparkSession, folder: str) -> DataFrame:
     return error_stability(trend.walk_forward_errors(rows, BY_PRODUCT_LINE), BY_PRODUCT_LINE)
 
 
+def trend_summary_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend study's six figures for every branch, as text for the dashboard."""
+    rows = stage(trend.training_rows(inputs.series(spark, folder), BY_BRANCH))
+    stability = error_stability(trend.walk_forward_errors(rows, BY_BRANCH), BY_BRANCH)
+    figures = trend.key_figures(stage(trend.TREND_MODEL.fit(rows, BY_BRANCH)), stability, BY_BRANCH)
+    return trend.summary(figures, BY_BRANCH)
+
+
 def lag_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's revenue fitted on weekday, month and the previous day, with held-out scores."""
     return regressions.lag_regression(inputs.series(spark, folder), BY_BRANCH)

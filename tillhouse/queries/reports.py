@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import customers, estimates, revenue
 from tillhouse.operators.audits import as_delivered
 from tillhouse.operators.star import Star
-from tillhouse.plans.analytics import MartReport, load_and_report
+from tillhouse.plans.analytics import MartReport, labelled, load_and_report
 from tillhouse.queries import inputs
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
@@ -24,6 +24,11 @@ def mart_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
     return MartReport.of(inputs.mart(spark, folder)).sections()
 
 
+def chain_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain's five headline figures from the stored mart, without loading anything."""
+    return labelled(MartReport.of(inputs.mart(spark, folder)).headlines())
+
+
 def daily_revenue_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices and revenue per city, product line and day, from the mart and without the calendar."""
     return revenue.mart_daily_revenue(inputs.mart(spark, folder), ["city", "product_line_name"])

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.parsing import null_if_empty, split_cells, unquote
+from tillhouse.functions.parsing import null_if_empty, split_cells
 from tillhouse.operators.frames import computed_once
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.screening import screen_values
 from tillhouse.sources.extracts import BYTE_ORDER_MARK, CSV_FORMAT
 from tillhouse.sources.file_order import number_in_file_order, with_origin
@@ -39,20 +39,19 @@ HEADERS = {
 }
 
 
-class UnusableDelivery(ValueError):
-    """The sales files as a whole cannot be loaded, and trying again would not help."""
-
-
 def read_sales(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The screened rows of the sales files under ``path``, ordered by file name and place in the file.
 
-    By default a record is one line, large files are split over many tasks, and every file may have
-    its own column order. With ``multi_line`` quoted cells may hold line breaks; the files must then
-    share one header, and each is read by one task, so a large delivery should come in many files.
+    By default a record is one line, and large files are split over many tasks. With ``multi_line``
+    quoted cells may hold line breaks. Spark's own reader then finds the records, one file per task, so
+    a large delivery should come in many files; it also forgives stray quotes.
+
+    The rows are staged, so the text is parsed once however often a load reads them.
     """
     if multi_line:
-        return _screen_multi_line(spark, path)
-    return screen_lines(numbered_lines(with_origin(spark.read.text(path))))
+        records = number_in_file_order(_multi_line_records(spark, path), "line_seq")
+        return stage(_screen(records, F.col("record"), _headers(_first(records, "record"), F.col("header"))))
+    return stage(screen_lines(numbered_lines(with_origin(spark.read.text(path)))))
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
@@ -62,27 +61,29 @@ def numbered_lines(text: DataFrame) -> DataFrame:
 
 def audit_headers(lines: DataFrame) -> DataFrame:
     """One row per file that tells how its header departs from the expected columns."""
-    return _headers(lines).select(
-        "file_name", "has_bom", "missing_columns", "repeated_columns", "extra_columns", "data_lines", "usable"
+    has_bom = F.col("header").startswith(BYTE_ORDER_MARK).alias("has_bom")
+    return _line_headers(lines).select(
+        "file_name", has_bom, "missing_columns", "repeated_columns", "extra_columns", "data_lines", "usable"
     )
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
-    """The screened data lines. The reason is the first fault found: ``header``, ``shape`` or ``value``.
+    """The screened data lines. The reason is the first fault found: ``header``, ``shape`` or ``value``."""
+    return _screen(lines.where(F.col("line") != ""), split_cells(F.col("line")), _line_headers(lines))
 
-    The layouts are staged so that Spark knows their size. It broadcasts them while they are few; with
-    very many files it shuffles instead, and can then split an outsize file over several tasks.
-    """
-    layouts = stage(_headers(lines).select("file_name", "header_seq", "usable", "width", "places"))
-    data = lines.where(F.col("line") != "").join(layouts, "file_name").where("line_seq > header_seq")
-    data = data.select("*", computed_once({"cells": split_cells(F.col("line"))}))
+
+def _screen(records: DataFrame, cells: Column, headers: DataFrame) -> DataFrame:
+    """Pick each record's sale columns from its ``cells``, at the places that its file's header gives."""
+    layouts = stage(headers.select("file_name", "header_seq", "usable", "width", "places"))
+    data = lookup(records, {"file_name": layouts}).where("line_seq > header_seq")
+    data = data.select("*", computed_once({"cells": cells}))
 
     misshapen = F.col("cells").isNull() | (F.size("cells") != F.col("width"))
-    cells = {name: unquote(F.get("cells", F.col("places")[index])) for index, name in enumerate(HEADERS)}
+    texts = {name: F.get("cells", F.col("places")[index]) for index, name in enumerate(HEADERS)}
     return screen_values(
         data.select(
             F.col("line_seq").alias("source_seq"),
-            computed_once(cells),
+            computed_once(texts),
             "file_name",
             "line",
             F.when(~F.col("usable"), "header").when(misshapen, "shape").alias("reason"),
@@ -90,27 +91,30 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first non-empty line, taken apart. A header with broken quoting has no cells."""
-    first_lines = (
-        lines.where(F.col("line") != "")
-        .groupBy("file_name")
-        .agg(
-            F.min("line_seq").alias("header_seq"),
-            F.min_by("line", "line_seq").alias("header"),
-            (F.count("*") - 1).alias("data_lines"),
-        )
+def _first(records: DataFrame, content: str) -> DataFrame:
+    """Each file's first record as ``header``, and how many records follow it."""
+    return records.groupBy("file_name").agg(
+        F.min("line_seq").alias("header_seq"),
+        F.min_by(content, "line_seq").alias("header"),
+        (F.count("*") - 1).alias("data_lines"),
     )
+
+
+def _line_headers(lines: DataFrame) -> DataFrame:
+    """The headers in each file's first non-empty line. One with broken quoting has no cells."""
     cells = split_cells(F.regexp_replace("header", rf"\A{BYTE_ORDER_MARK}", ""))
-    headers = first_lines.withColumn("names", F.coalesce(F.transform(cells, unquote), F.array()))
+    return _headers(_first(lines.where(F.col("line") != ""), "line"), F.coalesce(cells, F.array()))
+
+
+def _headers(files: DataFrame, cells: Column) -> DataFrame:
+    """Hold each file's header ``cells`` against the required names."""
     required, names = F.lit(list(HEADERS.values())), F.col("names")
 
     def is_repeated(name: Column) -> Column:
         return F.size(names) - F.size(F.array_remove(names, name)) > 1
 
-    headers = headers.withColumns(
+    headers = files.withColumn("names", cells).withColumns(
         {
-            "has_bom": F.col("header").startswith(BYTE_ORDER_MARK),
             "width": F.size(names),
             "places": F.transform(required, lambda name: (F.array_position(names, name) - 1).cast("int")),
             "missing_columns": null_if_empty(F.array_join(F.array_except(required, names), ",")),
@@ -121,24 +125,15 @@ def _headers(lines: DataFrame) -> DataFrame:
     return headers.withColumn("usable", F.col("missing_columns").isNull() & (F.col("repeated_columns") == 0))
 
 
-def _screen_multi_line(spark: SparkSession, path: str) -> DataFrame:
+def _multi_line_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record, headers included, with its cells as the array ``record``.
+
+    Spark's reader expects one number of cells, taken here from some file's first record. It hands back
+    any other record as text, which is then split like a line.
+    """
     options = {**CSV_FORMAT, "multiLine": "true"}
-    header = [name or "" for name in spark.read.options(**options).csv(path).first() or ()]
-    faulty = [name for name in HEADERS.values() if header.count(name) != 1]
-    if faulty:
-        raise UnusableDelivery(f"The header under {path} must name each of these once: {', '.join(faulty)}")
-
-    # With enforceSchema off, Spark fails the read if any file's header differs from this one.
-    schema = StructType([StructField(name, StringType()) for name in (*header, "_misshapen")])
-    scan = spark.read.options(**options).csv(
-        path, schema, header=True, enforceSchema=False, columnNameOfCorruptRecord="_misshapen"
-    )
-    return screen_values(
-        number_in_file_order(with_origin(scan), "source_seq").select(
-            "source_seq",
-            *(F.col(title).alias(name) for name, title in HEADERS.items()),
-            "file_name",
-            F.col("_misshapen").alias("line"),
-            F.when(F.col("_misshapen").isNotNull(), "shape").alias("reason"),
-        )
-    )
+    usual = spark.read.options(**options).csv(path).columns or ["_c0"]
+    schema = ", ".join(f"{name} string" for name in (*usual, "line"))
+    scan = with_origin(spark.read.options(**options).csv(path, schema, columnNameOfCorruptRecord="line"))
+    cells = F.when(F.col("line").isNull(), F.array(*usual)).otherwise(split_cells(F.col("line")))
+    return scan.withColumn("record", cells).drop(*usual)

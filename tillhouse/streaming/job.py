@@ -38,6 +38,20 @@ def _landing(spark: SparkSession, files_per_batch: int | None) -> DataStreamRead
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def days_in(changes: DataFrame) -> list[str]:
+    """The distinct ``full_date`` values of a batch. As a filter they spare it reading all stored days."""
+    return [day for (day,) in changes.selectExpr("string(full_date)").distinct().collect()]
+
+
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that is read more than once, so that its state is not updated again for each read."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in one shared ``folder``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
@@ -18,7 +18,7 @@ from tillhouse.operators.screening import accepted, rejected, screen_feed
 from tillhouse.sources.sales_files import numbered_lines, screen_lines
 from tillhouse.sources.workspace import stage
 from tillhouse.streaming.batch_tables import AppendTable, KeyedTable
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, days_in, held
 from tillhouse.tables import MART, MONEY_SUM, REJECTED_SALES, SALE_COLUMNS, Dimension, Table
 
 INGESTED_SALES = Table("ingested_sales", {"file_name": "string", "source_seq": "bigint", **SALE_COLUMNS})
@@ -68,13 +68,26 @@ class CsvIngest(StreamJob):
         )
 
 
-class InvoiceLoad(StreamJob):
-    """Keep the first row per invoice of a feed that arrives in ``source_seq`` order; quarantine bad rows.
+def _with_first_marks(screened: DataFrame) -> DataFrame:
+    """A screened stream, plus a row with ``first_seq`` for every invoice id that a batch brings.
 
     ``dropDuplicates`` would keep an arbitrary row of a batch and send all copies of an id to one task.
-    Instead an aggregation remembers one number per invoice, its lowest ``source_seq``, and a row is
-    kept if it is that one. A resend finds the number of an earlier batch, which matches nothing.
+    Instead an aggregation remembers a single number per invoice, its lowest ``source_seq``.
     """
+    with_id = accepted(screened).where(F.col("invoice_id").isNotNull())
+    firsts = with_id.groupBy("invoice_id").agg(F.min("source_seq").alias("first_seq"))
+    return stacked([screened, firsts.select("first_seq")])
+
+
+def _first_sales(marked: DataFrame) -> DataFrame:
+    """The sales in a batch that a mark points to, or that have no id. A resend's mark points into the past."""
+    marks = F.count("first_seq").over(Window.partitionBy(F.coalesce("source_seq", "first_seq")))
+    rows = accepted(marked).withColumn("marks", marks).where(F.col("first_seq").isNull())
+    return rows.where((F.col("marks") > 0) | F.col("invoice_id").isNull())
+
+
+class InvoiceLoad(StreamJob):
+    """Keep the first row per invoice of a feed that arrives in ``source_seq`` order; quarantine bad rows."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -82,52 +95,46 @@ class InvoiceLoad(StreamJob):
         self.quarantine = AppendTable(spark, folder, REJECTED_SALES)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        screened = screen_feed(feed)
-        with_id = accepted(screened).where(F.col("invoice_id").isNotNull())
-        firsts = with_id.groupBy("invoice_id").agg(F.min("source_seq").alias("first_seq"))
-        return stacked([screened, firsts.select("first_seq")])
+        return _with_first_marks(screen_feed(feed.drop("arrived_at")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = stage(batch)
-        screened = batch.where(F.col("first_seq").isNull()).drop("first_seq")
-        firsts = batch.select("first_seq").dropna()
-        matched = accepted(screened).join(firsts, F.col("source_seq") == F.col("first_seq"), "left")
-        kept = matched.where(F.col("first_seq").isNotNull() | F.col("invoice_id").isNull())
-        together(
-            self.spark,
-            lambda: self.keep(kept, batch_id),
-            lambda: self.quarantine.write(rejected(screened), batch_id),
-        )
-
-    def keep(self, sales: DataFrame, batch_id: int) -> None:
-        """Write the sales that a batch brought for the first time."""
-        self.table.write(sales, batch_id)
+        with held(batch):
+            self.table.write(_first_sales(batch), batch_id)
+            self.quarantine.write(rejected(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class DailyRevenue(InvoiceLoad):
-    """Keep revenue per branch and day from the deduplicated feed, restating days as late invoices come."""
+class DailyRevenue(StreamJob):
+    """Keep revenue per branch and day from a feed in ``source_seq`` order, restating days for late invoices."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, folder, DAILY_REVENUE, ["branch_code", "full_date"])
 
-    def keep(self, sales: DataFrame, batch_id: int) -> None:
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        needed = ("source_seq", "invoice_id", "invoice_date", "branch_code", "total_amount", "arrived_at", "reason")
+        return _with_first_marks(screen_feed(feed).select(*needed))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         late = F.count_if(utc_date("arrived_at") > F.col("invoice_date")).alias("late_invoices")
-        added = daily_totals(sales, ["branch_code"], late).withColumn("changed", F.lit(True))
-        restated = (
-            stacked([added, self.table.before(batch_id)])
-            .groupBy(*self.table.keys)
-            .agg(
-                F.sum("invoices").alias("invoices"),
-                money.total("revenue").alias("revenue"),
-                F.sum("late_invoices").alias("late_invoices"),
-                F.max("changed").alias("changed"),
+        with held(daily_totals(_first_sales(batch), ["branch_code"], late)) as added:
+            stored = self.table.before(batch_id).where(F.col("full_date").isin(days_in(added)))
+            restated = (
+                stacked([added.withColumn("changed", F.lit(True)), stored])
+                .groupBy(*self.table.keys)
+                .agg(
+                    F.sum("invoices").alias("invoices"),
+                    money.total("revenue").alias("revenue"),
+                    F.sum("late_invoices").alias("late_invoices"),
+                    F.max("changed").alias("changed"),
+                )
             )
-        )
-        self.table.write(restated.where("changed"), batch_id)
+            self.table.write(restated.where("changed"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class MartFeed(StreamJob):

@@ -16,7 +16,7 @@ from tillhouse.operators.audits import as_delivered
 from tillhouse.operators.customers import sliding_churn_risk
 from tillhouse.sources.workspace import stage
 from tillhouse.streaming.batch_tables import KeyedTable
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, days_in, held
 from tillhouse.tables import MONEY, MONEY_SUM, Table
 
 
@@ -105,7 +105,9 @@ class ForecastAlerts(Monitor):
         return daily_series(feed, ["branch_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(against_forecast(stage(batch), self.forecasts), batch_id)
+        with held(batch):
+            forecasts = self.forecasts.where(F.col("forecast_date").isin(days_in(batch)))
+            super().store(against_forecast(batch, forecasts), batch_id)
 
     def result(self) -> DataFrame:
         return super().result().where(F.col("direction").isNotNull())
