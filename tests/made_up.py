@@ -155,7 +155,9 @@ def odd_rows() -> dict[Table, list[dict]]:
         tables.PRODUCT_LINES: members(
             tables.PRODUCT_LINES, (1, "Tea", 5), (2, None, 30), (3, "", 30), (4, None, None), *named_products
         ),
-        tables.PAYMENTS: members(tables.PAYMENTS, (1, "Cash"), (2, "Ewallet"), (4, "Credit card"), (5, "ewallet"), (9, None)),
+        tables.PAYMENTS: members(
+            tables.PAYMENTS, (1, "Cash"), (2, "Ewallet"), (4, "Credit card"), (5, "ewallet"), (9, None)
+        ),
         tables.CUSTOMER_TYPES: members(tables.CUSTOMER_TYPES, (1, "Member"), (2, "member"), (5, "Mute"), (7, None)),
         tables.GENDERS: members(tables.GENDERS, (1, "Female"), (3, "Male"), (4, None)),
         tables.CALENDAR: [

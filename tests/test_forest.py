@@ -71,7 +71,8 @@ def test_a_planted_weekday_effect_is_found_and_predicts_held_out_days(spark):
 @pytest.mark.parametrize("revenues", [["0.10"] * 40, [5, 7, 9]], ids=["constant", "one training row"])
 def test_nothing_to_split_on(spark, revenues):
     trained = train_forest(lag_rows(series_frame(spark, shop=revenues), ["shop"]))
-    assert rows_of(trained.forest.importances(spark)) == [("day_of_week", 0, 1), ("month", 0, 2), ("revenue_lag_1", 0, 3)]
+    ranking = rows_of(trained.forest.importances(spark))
+    assert ranking == [("day_of_week", 0, 1), ("month", 0, 2), ("revenue_lag_1", 0, 3)]
     assert {row.predicted for row in trained.forest.scored(trained.rows).collect()} == {float(revenues[1])}
 
 

@@ -55,7 +55,8 @@ def test_a_second_calendar_top_up_adds_nothing(spark, warehouse):
 
 def test_each_delivery_counts_once_in_daily_revenue_even_after_a_crash(spark, warehouse, monkeypatch):
     invoices = frame(spark, INVOICES, [invoice("stored", total_amount=100)])
-    incremental.start_branch_revenue(invoices, frame(spark, BRANCHES, [{"branch_id": 1, "branch_code": "B1"}]), warehouse)
+    branches = frame(spark, BRANCHES, [{"branch_id": 1, "branch_code": "B1"}])
+    incremental.start_branch_revenue(invoices, branches, warehouse)
     deliveries = {
         "a": [sale(1, invoice_id="stored"), sale(2, invoice_id=None, total_amount=20)],
         "b": [sale(3, total_amount=3), sale(4, invoice_date="2/1/2024", total_amount=None)],

@@ -201,7 +201,7 @@ def test_comparison_and_best_model_of_each_branch(spark, any_tables):
 
 def test_model_study(spark, any_tables):
     study = models.model_study_run(spark, any_tables)
-    assert_comparison(study.select(F.lit("chain"), "model", "n_test", "mae", "r2"), {"chain": by_hand.chain(any_tables)})
+    assert_comparison(study.select(F.lit("chain"), "*").drop("is_best"), {"chain": by_hand.chain(any_tables)})
     ranked = sorted(study.collect(), key=lambda row: (row.mae, row.model))
     assert [row.is_best for row in ranked] == [place == 0 for place in range(len(ranked))]
 

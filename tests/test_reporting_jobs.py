@@ -28,8 +28,8 @@ def test_the_forecast_reports_its_series_and_held_out_scores(spark, sample_table
 
 def test_the_trend_study_exports_its_findings(spark, sample_tables, extracts):
     figures = studies.trend_study(inputs.whole_chain(spark, sample_tables), extracts).first()
-    sizes = {name: extracts.read(name).count() for name in marked_extracts(extracts)}
-    assert sizes == {"trend_study_scores": 2, "trend_study_stability": 1, "trend_study_forecast": 7, "trend_study_summary": 6}
+    sizes = {name.removeprefix("trend_study_"): extracts.read(name).count() for name in marked_extracts(extracts)}
+    assert sizes == {"scores": 2, "stability": 1, "forecast": 7, "summary": 6}
     stability = extracts.read("trend_study_stability", "n_folds long, cv_error double, stability double")
     assert_rows(stability, [by_hand.stability(by_hand.chain(sample_tables))])
     summary = dict(extracts.read("trend_study_summary").collect())

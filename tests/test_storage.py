@@ -64,9 +64,10 @@ def test_a_missing_forecast_table_is_reported_and_skipped(spark, warehouse, extr
 
 
 def test_loading_a_database_twice_equals_loading_it_once(spark):
-    rows = [*(invoice(text) for text in (*AWKWARD_TEXTS, "", "x" * 40_000)), invoice("old", invoice_date=date(1900, 1, 1))]
-    invoices, database = frame(spark, INVOICES, [*rows, {}, {}]), Database.embedded(spark)
-    assert database.replace(INVOICES, invoices) == database.replace(INVOICES, invoices) == len(rows) + 2
+    rows = [invoice(text) for text in (*AWKWARD_TEXTS, "", "x" * 40_000)]
+    rows += [invoice("old", invoice_date=date(1900, 1, 1)), {}, {}]
+    invoices, database = frame(spark, INVOICES, rows), Database.embedded(spark)
+    assert database.replace(INVOICES, invoices) == database.replace(INVOICES, invoices) == len(rows)
     assert_rows(database.read(INVOICES, split_by="invoice_date"), rows_of(invoices))
 
 

@@ -74,6 +74,14 @@ def test_invoice_load(spark, odd_tables, folder, landing):
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
+def test_an_invoice_is_not_loaded_again_if_files_land_out_of_order(spark, folder, landing):
+    job = loads.InvoiceLoad(spark, folder)
+    for number, places in enumerate([(9, 8), (1,)]):
+        land(landing, number, RAW_SALES, [sale(place, invoice_id="same") for place in places])
+    job.catch_up(table_feed(spark, str(landing), RAW_SALES, files_per_batch=1))
+    assert rows_of(job.result().select("source_seq")) == [(8,)]
+
+
 def test_daily_revenue(spark, odd_tables, folder, landing):
     late = F.count_if(utc_date("arrived_at") > F.col("invoice_date"))
     expected = daily_totals(first_invoices(inputs.accepted_feed(spark, odd_tables)), ["branch_code"], late)

@@ -38,6 +38,7 @@ STREAMS = {
 OPTIONS = {
     "sales": {"help": "file or folder of headered sales CSV files"},
     "multi_line": {"help": "quoted cells may hold line breaks", "action": "store_true"},
+    "allow_empty": {"help": "let a delivery with nothing to load empty the warehouse", "action": "store_true"},
     "warehouse": {"help": "folder of the warehouse tables"},
     "extracts": {"help": "folder for the CSV extracts"},
     "run_id": {"help": "name of this run, such as its business day"},
@@ -56,12 +57,13 @@ def run_refresh(
     warehouse: str,
     extracts: str,
     multi_line: bool = False,
+    allow_empty: bool = False,
     run_id: str | None = None,
     through: str = refresh.STAGES[-1],
 ) -> None:
     """The daily run: load, check, forecast and export."""
     tables, out = Warehouse(spark, warehouse), Extracts(spark, extracts)
-    refresh.refresh(sales, tables, out, multi_line=multi_line, run_id=run_id, through=through)
+    refresh.refresh(sales, tables, out, multi_line=multi_line, allow_empty=allow_empty, run_id=run_id, through=through)
     if through == refresh.STAGES[-1]:
         _show(refresh.refresh_summary(tables, out).orderBy("output_name"))
 
@@ -112,8 +114,7 @@ def run_publish_ramp(spark: SparkSession, warehouse: str, run_id: str) -> None:
     """Make every branch's ramp forecast the current one for its days."""
     tables, keys = Warehouse(spark, warehouse), ["branch_id"]
     if not tables.has(CURRENT_FORECASTS):
-        stored = tables.read(STORED_FORECASTS) if tables.has(STORED_FORECASTS) else STORED_FORECASTS.empty(spark)
-        forecasts.start_current_forecasts(stored, tables)
+        forecasts.start_current_forecasts(tables.read_or_empty(STORED_FORECASTS), tables)
     forecasts.publish_forecasts(ramp_forecast(daily_series(tables.read(INVOICES), keys), keys), tables, run_id)
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.functions.dates import month_start, month_start_of_key
+from tillhouse.functions.dates import date_key, month_start_of_key
 from tillhouse.functions.parsing import null_if_empty
-from tillhouse.operators.frames import fan_out, stacked
+from tillhouse.operators.frames import fan_out, named, stacked
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import NormalizedStore, as_members, first_invoices
 from tillhouse.operators.screening import accepted
@@ -125,24 +125,32 @@ def unmatched_ids(store: NormalizedStore) -> DataFrame:
     return missing.withColumnRenamed("member_id", "missing_id")
 
 
-def reconcile_layers(invoices: DataFrame, star_sales: DataFrame, mart: DataFrame, daily: DataFrame) -> DataFrame:
-    """Rows and revenue per month in each layer, and how much of the normalized store's it has lost."""
-    one, amount = F.lit(1), F.col("total_amount")
-    layers = {
-        "nds": invoices.select(month_start("invoice_date"), one, amount),
-        "star": star_sales.select(month_start_of_key(F.col("date_key")), one, amount),
-        "mart": mart.select(month_start("invoice_date"), one, amount),
-        "daily": daily.select(month_start("full_date"), "invoices", "revenue"),
-    }
-    measured = stacked(
-        rows.toDF("month_start", "rows", "amount")
-        .groupBy("month_start")
-        .agg(F.sum("rows").alias(f"{layer}_rows"), money.total("amount").alias(f"{layer}_revenue"))
-        for layer, rows in layers.items()
-    )
-    months = measured.groupBy("month_start").agg(
-        *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in measured.columns[1:])
+def reconcile_layers(invoices: DataFrame, star_sales: DataFrame, mart: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rows and revenue per month in each layer, and how much of the normalized store's it has lost.
+
+    The ``daily`` layer is the part of the star that the calendar covers.
+    """
+
+    def per_day(rows: DataFrame, day: Column) -> DataFrame:
+        measures = F.count("*").alias("rows"), money.total("total_amount").alias("revenue")
+        return rows.groupBy(day.alias("date_key")).agg(*measures)
+
+    star_days = per_day(star_sales, F.col("date_key")).join(calendar, "date_key", "left")
+    star_layers = F.when(F.col("full_date").isNull(), F.lit(["star"])).otherwise(F.lit(["star", "daily"]))
+    days = stacked(
+        [
+            per_day(invoices, date_key("invoice_date")).withColumn("layer", F.lit("nds")),
+            per_day(mart, date_key("invoice_date")).withColumn("layer", F.lit("mart")),
+            star_days.withColumn("layer", F.explode(star_layers)),
+        ]
     )
+    layers = ("nds", "star", "mart", "daily")
+    sums = {}
+    for layer in layers:
+        is_layer = F.col("layer") == layer
+        sums[f"{layer}_rows"] = F.sum(F.when(is_layer, F.col("rows")).otherwise(0))
+        sums[f"{layer}_revenue"] = money.total_or_zero(F.when(is_layer, F.col("revenue")))
+    months = days.groupBy(month_start_of_key(F.col("date_key")).alias("month_start")).agg(*named(sums))
     figures = fan_out(
         {
             "layer": layer,

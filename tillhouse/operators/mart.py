@@ -27,7 +27,10 @@ _LABELS = {
 
 def detailed_sales(store: NormalizedStore) -> DataFrame:
     """The invoices whose five ids all match, with names in place of the ids."""
-    labels = {each.id_column: store.dimensions[each].selectExpr(each.id_column, label) for each, label in _LABELS.items()}
+    labels = {
+        dimension.id_column: store.dimensions[dimension].selectExpr(dimension.id_column, label)
+        for dimension, label in _LABELS.items()
+    }
     return MART.conform(lookup(store.invoices, labels))
 
 

@@ -71,8 +71,8 @@ def extend_dimensions(
         unknown = normalized.unknown_members(normalized.first_seen_members(sales), stored)
         members = normalized.with_member_ids(unknown, after=normalized.highest_ids(stored, invoices))
         members = members.withColumn("delivery_id", F.lit(delivery_id))
-        appends = (partial(warehouse.append, traced(each), normalized.as_dimension(members, each)) for each in DIMENSIONS)
-        together(warehouse.spark, *appends)
+        additions = {traced(each): normalized.as_dimension(members, each) for each in DIMENSIONS}
+        together(warehouse.spark, *(partial(warehouse.append, table, rows) for table, rows in additions.items()))
 
 
 def top_up_calendar(invoices: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -52,16 +52,18 @@ def load_star_and_mart(warehouse: Warehouse) -> None:
     together(warehouse.spark, lambda: load_star_and_calendar(store, warehouse), lambda: load_mart(store, warehouse))
 
 
-def load_normalized(screened: DataFrame, warehouse: Warehouse, delivery_id: str | None = None) -> LoadCounts:
+def load_normalized(
+    screened: DataFrame, warehouse: Warehouse, delivery_id: str | None = None, allow_empty: bool = False
+) -> LoadCounts:
     """Replace the five dimensions and the invoices, and write the rejected rows aside.
 
     The whole delivery is read and checked before any of them is touched. One that holds nothing to load
-    is refused if it would wipe out stored invoices.
+    is refused if it would wipe out stored invoices, unless that is meant: ``allow_empty``.
     """
     set_aside, read = together(
         warehouse.spark, lambda: warehouse.replace(REJECTED_SALES, rejected(screened)).count(), screened.count
     )
-    if set_aside == read and warehouse.has(TRACED_INVOICES) and not warehouse.read(TRACED_INVOICES).isEmpty():
+    if set_aside == read and not allow_empty and not warehouse.read_or_empty(TRACED_INVOICES).isEmpty():
         raise UnusableDelivery(f"None of the {read} delivered rows can be loaded; see {REJECTED_SALES.name}.")
 
     sales = accepted(screened)

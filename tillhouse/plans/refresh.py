@@ -49,6 +49,7 @@ def refresh(
     extracts: Extracts,
     *,
     multi_line: bool = False,
+    allow_empty: bool = False,
     run_id: str | None = None,
     through: str = STAGES[-1],
     retries: int = 1,
@@ -61,7 +62,9 @@ def refresh(
     """
     spark, read = warehouse.spark, warehouse.read
     actions = {
-        "normalized": lambda: load.load_normalized(read_sales(spark, sales_path, multi_line), warehouse, run_id),
+        "normalized": lambda: load.load_normalized(
+            read_sales(spark, sales_path, multi_line), warehouse, run_id, allow_empty
+        ),
         "star_and_mart": lambda: load.load_star_and_mart(warehouse),
         "quality": lambda: log_quality(read(INVOICES), warehouse),
         "forecast": lambda: forecast_chain(chain_series(read(INVOICES), read(CALENDAR)), warehouse),
@@ -128,7 +131,7 @@ def _attempt(stage: str, action: Callable[[], object], retries: int) -> None:
 
 def _resume(warehouse: Warehouse, run_id: str | None) -> int:
     """How many stages this run has behind it."""
-    noted = warehouse.read(REFRESH_PROGRESS).first() if warehouse.has(REFRESH_PROGRESS) else None
+    noted = warehouse.read_or_empty(REFRESH_PROGRESS).first()
     if noted is None:
         return 0
     if noted.run_id == run_id:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators import audits, quality
 from tillhouse.operators.mart import detailed_sales
-from tillhouse.operators.star import Star, daily_sales
+from tillhouse.operators.star import Star
 from tillhouse.plans.checks import log_quality, store_violations
 from tillhouse.queries import inputs
 from tillhouse.sources.warehouse import Warehouse
@@ -27,9 +27,8 @@ def quality_violations(spark: SparkSession, folder: str) -> DataFrame:
 def raw_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The four checks on the rows of each UTC day of arrival, before a load hides their duplicates."""
     landed = audits.as_delivered(inputs.table(spark, folder, RAW_SALES))
-    return quality.check_results(landed.withColumn("arrival_date", utc_date("arrived_at")), ["arrival_date"]).drop(
-        "check_no"
-    )
+    dated = landed.withColumn("arrival_date", utc_date("arrived_at"))
+    return quality.check_results(dated, ["arrival_date"]).drop("check_no")
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +58,5 @@ def unmatched_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and revenue per month in the normalized store, the star, the mart and the daily series."""
-    store = inputs.store(spark, folder)
-    star_sales = Star.over(store).sales
-    daily = daily_sales(star_sales, inputs.table(spark, folder, CALENDAR))
-    return audits.reconcile_layers(store.invoices, star_sales, detailed_sales(store), daily)
+    store, calendar = inputs.store(spark, folder), inputs.table(spark, folder, CALENDAR)
+    return audits.reconcile_layers(store.invoices, Star.over(store).sales, detailed_sales(store), calendar)

@@ -78,7 +78,8 @@ RAMP_FORECAST = f"WITH {_SERIES}, {_RAMP} SELECT * FROM ramp"
 
 RAMP_BACKTEST = f"""
 WITH {_SERIES}, origins AS (
-    SELECT branch_id, full_date AS origin, avg(revenue) OVER (PARTITION BY branch_id ORDER BY i ROWS 6 PRECEDING) AS base
+    SELECT branch_id, full_date AS origin,
+        avg(revenue) OVER (PARTITION BY branch_id ORDER BY i ROWS 6 PRECEDING) AS base
     FROM series WHERE i > 1
 )
 SELECT branch_id, (full_date - origin)::INT AS horizon, count(*) AS n_origins,

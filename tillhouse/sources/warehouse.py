@@ -41,6 +41,10 @@ class Warehouse:
         """The table's rows as of this call."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """The table's rows, or none if it does not exist."""
+        return self.read(table) if self.has(table) else table.empty(self.spark)
+
     def sql(self, query: str, **tables: Table) -> DataFrame:
         """Run Spark SQL over tables, as in ``sql("SELECT city FROM {mart}", mart=MART)``."""
         return self.spark.sql(query, **{alias: self.read(table) for alias, table in tables.items()})

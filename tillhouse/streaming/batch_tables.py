@@ -65,6 +65,7 @@ class KeyedTable(AppendTable):
 
     A batch writes only what it changed, however large the table is. Every ``snapshot_every``-th batch
     writes all rows instead, so a reader never opens more folders than that, and older ones may expire.
+    The interval must stay the same for the life of the table.
     """
 
     keys: Sequence[str]

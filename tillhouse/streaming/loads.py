@@ -69,18 +69,21 @@ class CsvIngest(StreamJob):
 
 
 def _with_first_marks(screened: DataFrame) -> DataFrame:
-    """A screened stream, plus a row with ``first_seq`` for every invoice id that a batch brings.
+    """A screened stream, plus a mark with the lowest ``source_seq`` of every invoice id that is new in a batch.
 
     ``dropDuplicates`` would keep an arbitrary row of a batch and send all copies of an id to one task.
-    Instead an aggregation remembers a single number per invoice, its lowest ``source_seq``.
+    This aggregation does neither, and remembers only three numbers per id. In a stream the current
+    timestamp is the batch's own, also when the batch is repeated, so it tells which batches had the id.
     """
-    with_id = accepted(screened).where(F.col("invoice_id").isNotNull())
-    firsts = with_id.groupBy("invoice_id").agg(F.min("source_seq").alias("first_seq"))
-    return stacked([screened, firsts.select("first_seq")])
+    with_id = accepted(screened).where(F.col("invoice_id").isNotNull()).withColumn("seen", F.current_timestamp())
+    ids = with_id.groupBy("invoice_id").agg(
+        F.min("source_seq").alias("first_seq"), (F.min("seen") == F.max("seen")).alias("is_new")
+    )
+    return stacked([screened, ids.where("is_new").select("first_seq")])
 
 
 def _first_sales(marked: DataFrame) -> DataFrame:
-    """The sales in a batch that a mark points to, or that have no id. A resend's mark points into the past."""
+    """The sales in a batch that a mark points to, and those that have no id."""
     marks = F.count("first_seq").over(Window.partitionBy(F.coalesce("source_seq", "first_seq")))
     rows = accepted(marked).withColumn("marks", marks).where(F.col("first_seq").isNull())
     return rows.where((F.col("marks") > 0) | F.col("invoice_id").isNull())
