@@ -68,7 +68,7 @@ def test_loading_a_database_twice_equals_loading_it_once(spark):
     rows += [invoice("old", invoice_date=date(1900, 1, 1)), {}, {}]
     invoices, database = frame(spark, INVOICES, rows), Database.embedded(spark)
     assert database.replace(INVOICES, invoices) == database.replace(INVOICES, invoices) == len(rows)
-    assert_rows(database.read(INVOICES, split_by="invoice_date"), rows_of(invoices))
+    assert_rows(database.read(INVOICES, "invoice_date"), rows_of(invoices))
 
 
 def test_a_staging_scope_removes_what_it_staged_and_nothing_else(spark):

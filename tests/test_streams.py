@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import as_arrow, csv_text, day, frame, invoice, odd_rows, sale, write_files
-from tillhouse.forecasting.baselines import ramp_outlook
+from tillhouse.forecasting.baselines import ramp_bases, ramp_outlook
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators import quality
 from tillhouse.operators.audits import as_delivered
@@ -70,7 +70,7 @@ def test_invoice_load(spark, odd_tables, folder, landing):
     job = loads.InvoiceLoad(spark, folder)
     expected = first_invoices(inputs.accepted_feed(spark, odd_tables)).drop("arrived_at")
     assert_rows(follow_with_a_crash(job, RAW_SALES, landing), rows_of(expected))
-    assert_rows(job.quarantine.read(), rows_of(rejected(inputs.screened_feed(spark, odd_tables))))
+    assert_rows(job.quarantine(), rows_of(rejected(inputs.screened_feed(spark, odd_tables))))
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
@@ -116,7 +116,7 @@ def test_a_sale_falls_in_four_windows_that_start_on_mondays(spark):
 
 
 def test_ramp_monitor(spark, odd_tables, folder, landing):
-    expected = ramp_outlook(inputs.series(spark, odd_tables), ["branch_id"])
+    expected = ramp_outlook(ramp_bases(inputs.series(spark, odd_tables), ["branch_id"])).dropna()
     assert_rows(follow_with_a_crash(monitors.RampMonitor(spark, folder), INVOICES, landing), rows_of(expected))
 
 

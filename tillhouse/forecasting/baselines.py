@@ -44,23 +44,22 @@ def naive_scores(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return scores.select(*keys, "predicted", F.col("n_rows").alias("n_test"), "mae", r2.alias("r2"))
 
 
-def ramp_bases(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Where each ramp starts: ``last_date``, and ``base_sum`` over the ``base_rows`` latest rows.
+def ramp_bases(series: DataFrame, keys: Sequence[str] = (), *more: Column) -> DataFrame:
+    """Where each ramp starts: ``last_date``, ``base_sum`` over the ``base_rows`` latest rows, and ``more``.
 
-    A series' first row never counts, as in the lag models, so a one-day series has no base.
+    A series' first row never counts, as in the lag models, so a one-day series has no base rows.
     """
     in_base = position(keys) >= F.greatest(length(keys) - RECENT_ROWS, F.lit(1))
-    bases = (
-        series.withColumn("in_base", in_base)
-        .where("in_base")
+    return (
+        series.withColumn("base", F.when(in_base, F.col("revenue")))
         .groupBy(*keys)
         .agg(
             F.max("full_date").alias("last_date"),
-            money.total("revenue").alias("base_sum"),
-            F.count("*").alias("base_rows"),
+            money.total("base").alias("base_sum"),
+            F.count("base").alias("base_rows"),
+            *more,
         )
     )
-    return bases.where(F.col("base_rows") > 0)
 
 
 def ramp_forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:
@@ -70,7 +69,7 @@ def ramp_forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = HO
         exact = F.col("base_sum") * (_ramp() * F.lit(share)).cast("decimal(9,4)")
         return money.rounded_quotient(exact, F.col("base_rows"), 2).cast(MONEY)
 
-    return future_days(ramp_bases(series, keys), horizon).select(
+    return future_days(ramp_bases(series, keys).where("base_rows > 0"), horizon).select(
         *keys,
         "forecast_date",
         "weekday",
@@ -80,13 +79,11 @@ def ramp_forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = HO
     )
 
 
-def ramp_outlook(series: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:
-    """Each series' ``last_date``, ``last7_mean`` and the ramp's ``week_total``, all unrounded."""
-    mean = F.col("base_sum").cast("double") / F.col("base_rows")
+def ramp_outlook(bases: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Turn :func:`ramp_bases` into ``last7_mean`` and the ramp's ``week_total``: unrounded, or null without a base."""
+    mean = F.try_divide(F.col("base_sum").cast("double"), F.col("base_rows"))
     ramp_sum = float(sum(RAMP_START + RAMP_STEP * day for day in range(horizon)))
-    return ramp_bases(series, keys).select(
-        *keys, "last_date", mean.alias("last7_mean"), (mean * ramp_sum).alias("week_total")
-    )
+    return bases.withColumns({"last7_mean": mean, "week_total": mean * ramp_sum}).drop("base_sum", "base_rows")
 
 
 def ramp_backtest(series: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:

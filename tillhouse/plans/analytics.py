@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
-from tillhouse.forecasting.baselines import ramp_forecast, ramp_outlook
+from tillhouse.forecasting.baselines import ramp_bases, ramp_forecast, ramp_outlook
 from tillhouse.forecasting.series import forecast_total, lag_features, random_split
 from tillhouse.functions import text
 from tillhouse.operators.customers import churn_risk, customer_segments
@@ -63,7 +63,7 @@ class MartReport:
         spark = self.mart.sparkSession
         scores = {"r2": self.trained.r2, "mae": self.trained.mae}
         parts = {
-            "forecast": ramp_outlook(self.series).selectExpr("'week' AS item", "max(week_total) AS amount"),
+            "forecast": ramp_outlook(ramp_bases(self.series)).selectExpr("'week' AS item", "week_total AS amount"),
             "segment": customer_segments(self.mart).selectExpr(
                 "customer_type AS item", "gender", "double(revenue) AS amount", "segment AS label"
             ),

@@ -47,4 +47,4 @@ def invoice_database_load(spark: SparkSession, folder: str) -> DataFrame:
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     database = Database(spark, url) if url else Database.embedded(spark)
     database.replace(INVOICES, inputs.table(spark, folder, INVOICES))
-    return database.read(INVOICES, split_by="invoice_date")
+    return database.read(INVOICES, "invoice_date")

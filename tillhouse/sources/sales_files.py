@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import together
 from tillhouse.functions.parsing import null_if_empty, split_cells
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.lookup import lookup
@@ -43,15 +44,13 @@ def read_sales(spark: SparkSession, path: str, multi_line: bool = False) -> Data
     """The screened rows of the sales files under ``path``, ordered by file name and place in the file.
 
     By default a record is one line, and large files are split over many tasks. With ``multi_line``
-    quoted cells may hold line breaks. Spark's own reader then finds the records, one file per task, so
-    a large delivery should come in many files; it also forgives stray quotes.
+    quoted cells below the header may hold line breaks. Spark's own reader then finds the records, one
+    file per task, so a large delivery should come in many files; it also forgives stray quotes.
 
     The rows are staged, so the text is parsed once however often a load reads them.
     """
-    if multi_line:
-        records = number_in_file_order(_multi_line_records(spark, path), "line_seq")
-        return stage(_screen(records, F.col("record"), _headers(_first(records, "record"), F.col("header"))))
-    return stage(screen_lines(numbered_lines(with_origin(spark.read.text(path)))))
+    text = with_origin(spark.read.text(path))
+    return stage(_screen_multi_line(text, path) if multi_line else screen_lines(numbered_lines(text)))
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
@@ -62,19 +61,18 @@ def numbered_lines(text: DataFrame) -> DataFrame:
 def audit_headers(lines: DataFrame) -> DataFrame:
     """One row per file that tells how its header departs from the expected columns."""
     has_bom = F.col("header").startswith(BYTE_ORDER_MARK).alias("has_bom")
-    return _line_headers(lines).select(
+    return _headers(lines).select(
         "file_name", has_bom, "missing_columns", "repeated_columns", "extra_columns", "data_lines", "usable"
     )
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
     """The screened data lines. The reason is the first fault found: ``header``, ``shape`` or ``value``."""
-    return _screen(lines.where(F.col("line") != ""), split_cells(F.col("line")), _line_headers(lines))
+    return _screen(lines.where(F.col("line") != ""), split_cells(F.col("line")), _layouts(lines))
 
 
-def _screen(records: DataFrame, cells: Column, headers: DataFrame) -> DataFrame:
+def _screen(records: DataFrame, cells: Column, layouts: DataFrame) -> DataFrame:
     """Pick each record's sale columns from its ``cells``, at the places that its file's header gives."""
-    layouts = stage(headers.select("file_name", "header_seq", "usable", "width", "places"))
     data = lookup(records, {"file_name": layouts}).where("line_seq > header_seq")
     data = data.select("*", computed_once({"cells": cells}))
 
@@ -91,23 +89,23 @@ def _screen(records: DataFrame, cells: Column, headers: DataFrame) -> DataFrame:
     )
 
 
-def _first(records: DataFrame, content: str) -> DataFrame:
-    """Each file's first record as ``header``, and how many records follow it."""
-    return records.groupBy("file_name").agg(
-        F.min("line_seq").alias("header_seq"),
-        F.min_by(content, "line_seq").alias("header"),
-        (F.count("*") - 1).alias("data_lines"),
-    )
-
+def _layouts(lines: DataFrame) -> DataFrame:
+    """What the data lines need to know of their header. It is staged, so that its true size is known."""
+    return stage(_headers(lines).select("file_name", "header_seq", "usable", "width", "places"))
 
-def _line_headers(lines: DataFrame) -> DataFrame:
-    """The headers in each file's first non-empty line. One with broken quoting has no cells."""
-    cells = split_cells(F.regexp_replace("header", rf"\A{BYTE_ORDER_MARK}", ""))
-    return _headers(_first(lines.where(F.col("line") != ""), "line"), F.coalesce(cells, F.array()))
 
-
-def _headers(files: DataFrame, cells: Column) -> DataFrame:
-    """Hold each file's header ``cells`` against the required names."""
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first non-empty line, held against the required names. With broken quoting it has no cells."""
+    files = (
+        lines.where(F.col("line") != "")
+        .groupBy("file_name")
+        .agg(
+            F.min("line_seq").alias("header_seq"),
+            F.min_by("line", "line_seq").alias("header"),
+            (F.count("*") - 1).alias("data_lines"),
+        )
+    )
+    cells = F.coalesce(split_cells(F.regexp_replace("header", rf"\A{BYTE_ORDER_MARK}", "")), F.array())
     required, names = F.lit(list(HEADERS.values())), F.col("names")
 
     def is_repeated(name: Column) -> Column:
@@ -125,15 +123,23 @@ def _headers(files: DataFrame, cells: Column) -> DataFrame:
     return headers.withColumn("usable", F.col("missing_columns").isNull() & (F.col("repeated_columns") == 0))
 
 
-def _multi_line_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record, headers included, with its cells as the array ``record``.
+def _screen_multi_line(text: DataFrame, path: str) -> DataFrame:
+    """Screen the records that Spark's CSV reader finds, under the headers in the same files' ``text``.
 
-    Spark's reader expects one number of cells, taken here from some file's first record. It hands back
-    any other record as text, which is then split like a line.
+    That reader expects one number of cells, taken here from some file's header. It hands back any other
+    record as text, which is then split like a line.
     """
+    spark = text.sparkSession
     options = {**CSV_FORMAT, "multiLine": "true"}
     usual = spark.read.options(**options).csv(path).columns or ["_c0"]
     schema = ", ".join(f"{name} string" for name in (*usual, "line"))
-    scan = with_origin(spark.read.options(**options).csv(path, schema, columnNameOfCorruptRecord="line"))
+    scan = spark.read.options(**options).csv(path, schema, header=True, columnNameOfCorruptRecord="line")
     cells = F.when(F.col("line").isNull(), F.array(*usual)).otherwise(split_cells(F.col("line")))
-    return scan.withColumn("record", cells).drop(*usual)
+
+    openings = text.where(F.col("split_start") == 0).withColumn("line_seq", F.monotonically_increasing_id())
+    records, layouts = together(
+        spark,
+        lambda: number_in_file_order(with_origin(scan), "line_seq"),
+        lambda: _layouts(openings.withColumnRenamed("value", "line")),
+    )
+    return _screen(records, cells, layouts.withColumn("header_seq", F.lit(0)))

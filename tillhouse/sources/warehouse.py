@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
@@ -51,7 +51,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Drop the table, whatever its schema was, write it anew and return it as read back."""
-        self._writer(table, rows).mode("overwrite").parquet(self.path(table))
+        table.writer(rows).mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
@@ -64,12 +64,12 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones, and return the table as read back."""
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+        table.writer(rows).mode("append").parquet(self.path(table))
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in. The old files stay until all tasks succeed."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer = table.writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
 
     def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,7 +80,3 @@ class Warehouse:
             stored = self.read(table).where(F.col(table.partition_by).isin(months))
             self.replace_partitions(table, stored.join(changes, list(keys), "left_anti").unionByName(changes))
         return self.read(table)
-
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        writer = table.conform(rows).write
-        return writer.partitionBy(table.partition_by) if table.partition_by else writer

@@ -15,6 +15,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Staged files are read whole, so statistics for skipping parts of them would only slow the write.
+STAGING_FORMAT = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -39,7 +42,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them from there."""
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
+    rows.write.options(**STAGING_FORMAT).parquet(folder)
     staged = _staged_in_scope.get()
     if staged is not None:
         staged.append(folder)

@@ -35,7 +35,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, in place of any from an earlier try at it."""
-        writer = self.table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = self.table.writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._batch_folder(batch_id))
 
     def read(self) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.sources.file_order import with_origin
@@ -74,8 +75,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job's tables hold now."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the stream. It polls at an interval such as ``"1 minute"``, or else ends once caught up."""
+    def start(self, feed: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start the stream. It polls at an interval such as ``"1 minute"``, or else ends once caught up.
+
+        Every batch commits each of the state's ``partitions``, and the first start fixes their number for
+        good. By default it is the session's number of shuffle partitions, which may be far too many.
+        """
         writer = (
             self.prepare(feed)
             .writeStream.outputMode("update")
@@ -83,12 +88,17 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_on_disk(feed.sparkSession):
+
+        conf = feed.sparkSession.conf
+        settings = {name: value for name, value in STATE_SETTINGS.items() if conf.get(name, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _while_starting(conf, settings):
             return writer.start()
 
-    def catch_up(self, feed: DataFrame) -> None:
+    def catch_up(self, feed: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has landed so far, and stop."""
-        self.start(feed).awaitTermination()
+        self.start(feed, partitions=partitions).awaitTermination()
 
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with staging_scope(self.spark):
@@ -96,13 +106,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream copies them as it starts."""
-    open_settings = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, STATE_SETTINGS[name])
+def _while_starting(conf: RuntimeConfig, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a starting stream to take its copy of them."""
+    before = {name: conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)

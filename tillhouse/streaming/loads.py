@@ -7,22 +7,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions import money
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.mart import detailed_sales
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.revenue import daily_totals
-from tillhouse.operators.screening import accepted, rejected, screen_feed
+from tillhouse.operators.screening import accepted, screen_feed
 from tillhouse.sources.sales_files import numbered_lines, screen_lines
-from tillhouse.sources.workspace import stage
 from tillhouse.streaming.batch_tables import AppendTable, KeyedTable
 from tillhouse.streaming.job import StreamJob, days_in, held
 from tillhouse.tables import MART, MONEY_SUM, REJECTED_SALES, SALE_COLUMNS, Dimension, Table
 
-INGESTED_SALES = Table("ingested_sales", {"file_name": "string", "source_seq": "bigint", **SALE_COLUMNS})
-LOADED_SALES = Table("loaded_sales", {"source_seq": "bigint", **SALE_COLUMNS})
+SCREENED_SALES = Table(
+    "screened_sales", {**REJECTED_SALES.columns, **SALE_COLUMNS, "destination": "string"}, partition_by="destination"
+)
 DAILY_REVENUE = Table(
     "daily_revenue",
     {
@@ -35,30 +34,45 @@ DAILY_REVENUE = Table(
 )
 
 
-class CsvIngest(StreamJob):
-    """Validate sales files as they land, appending typed rows to a table and bad lines to a quarantine.
+class ScreenedLoad(StreamJob):
+    """A stream that appends good rows to a table and bad ones to a quarantine.
 
-    The feed is a :func:`~tillhouse.streaming.job.text_feed`, or a stream of lines that are numbered
-    already. Either way a file arrives whole, so its header is in the same batch as its lines.
+    The two are folders within each batch, so a single pass writes both and they are committed together.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.sales = AppendTable(spark, folder, INGESTED_SALES)
-        self.quarantine = AppendTable(spark, folder, REJECTED_SALES)
+        self.table = AppendTable(spark, folder, SCREENED_SALES)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        screened = stage(screen_lines(batch if "line_seq" in batch.columns else numbered_lines(batch)))
-        together(
-            self.spark,
-            lambda: self.sales.write(screened.where(F.col("reason").isNull()), batch_id),
-            lambda: self.quarantine.write(rejected(screened), batch_id),
-        )
+        is_good = F.col("reason").isNull()
+        values = {name: F.when(is_good, F.col(name)) for name in SALE_COLUMNS}
+        destination = F.when(is_good, "loaded").otherwise("quarantine")
+        self.table.write(batch.withColumns({**values, "destination": destination}), batch_id)
+
+    def loaded(self) -> DataFrame:
+        """The typed sales loaded so far."""
+        return self.table.read().where(F.col("destination") == "loaded").select("source_seq", *SALE_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """The rows set aside so far, with their reasons."""
+        return REJECTED_SALES.conform(self.table.read().where(F.col("destination") == "quarantine"))
+
+
+class CsvIngest(ScreenedLoad):
+    """Validate sales files as they land, and load each exactly once.
+
+    The feed is a :func:`~tillhouse.streaming.job.text_feed`, or a stream of lines that are numbered
+    already. Either way a file arrives whole, so its header is in the same batch as its lines.
+    """
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        super().store(screen_lines(batch if "line_seq" in batch.columns else numbered_lines(batch)), batch_id)
 
     def result(self) -> DataFrame:
         """Per file with data lines: the rows loaded and rejected, and the revenue loaded."""
         return (
-            stacked([self.sales.read(), self.quarantine.read()])
+            self.table.read()
             .groupBy("file_name")
             .agg(
                 F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
@@ -82,31 +96,24 @@ def _with_first_marks(screened: DataFrame) -> DataFrame:
     return stacked([screened, ids.where("is_new").select("first_seq")])
 
 
-def _first_sales(marked: DataFrame) -> DataFrame:
-    """The sales in a batch that a mark points to, and those that have no id."""
+def _without_resends(marked: DataFrame) -> DataFrame:
+    """A batch's screened rows, less the good ones that have an id but no mark."""
     marks = F.count("first_seq").over(Window.partitionBy(F.coalesce("source_seq", "first_seq")))
-    rows = accepted(marked).withColumn("marks", marks).where(F.col("first_seq").isNull())
-    return rows.where((F.col("marks") > 0) | F.col("invoice_id").isNull())
+    rows = marked.withColumn("marks", marks).where(F.col("first_seq").isNull())
+    return rows.where("marks > 0 OR invoice_id IS NULL OR reason IS NOT NULL")
 
 
-class InvoiceLoad(StreamJob):
-    """Keep the first row per invoice of a feed that arrives in ``source_seq`` order; quarantine bad rows."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.table = AppendTable(spark, folder, LOADED_SALES)
-        self.quarantine = AppendTable(spark, folder, REJECTED_SALES)
+class InvoiceLoad(ScreenedLoad):
+    """Keep the first row per invoice of a feed that arrives in ``source_seq`` order, however late a resend."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return _with_first_marks(screen_feed(feed.drop("arrived_at")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            self.table.write(_first_sales(batch), batch_id)
-            self.quarantine.write(rejected(batch), batch_id)
+        super().store(_without_resends(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.loaded()
 
 
 class DailyRevenue(StreamJob):
@@ -122,7 +129,7 @@ class DailyRevenue(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         late = F.count_if(utc_date("arrived_at") > F.col("invoice_date")).alias("late_invoices")
-        with held(daily_totals(_first_sales(batch), ["branch_code"], late)) as added:
+        with held(daily_totals(_without_resends(accepted(batch)), ["branch_code"], late)) as added:
             stored = self.table.before(batch_id).where(F.col("full_date").isin(days_in(added)))
             restated = (
                 stacked([added.withColumn("changed", F.lit(True)), stored])

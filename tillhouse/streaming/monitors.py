@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.forecasting.baselines import ramp_outlook
+from tillhouse.forecasting.baselines import ramp_bases, ramp_outlook
 from tillhouse.forecasting.series import RECENT_ROWS, daily_series, latest_rows
 from tillhouse.forecasting.stored import against_forecast, current_forecasts
 from tillhouse.functions import money
@@ -136,11 +136,11 @@ class RampMonitor(Monitor):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         added = stage(daily_series(batch, self.keys))
         stored = self.table.before(batch_id).join(added, "branch_id", "left_semi")
-        both = added.unionByName(stored.select("branch_id", F.inline("days")))
+        both = added.unionByName(stored.select("branch_id", F.inline("days"))).repartition("branch_id")
         series = both.groupBy("branch_id", "full_date").agg(money.total("revenue").alias("revenue"))
-        recent = latest_rows(series, self.keys, RECENT_ROWS + 1)
-        days = recent.groupBy("branch_id").agg(F.collect_list(F.struct("full_date", "revenue")).alias("days"))
-        super().store(days.join(ramp_outlook(recent, self.keys), "branch_id", "left"), batch_id)
+        days = F.collect_list(F.struct("full_date", "revenue")).alias("days")
+        bases = ramp_bases(latest_rows(series, self.keys, RECENT_ROWS + 1), self.keys, days)
+        super().store(ramp_outlook(bases), batch_id)
 
     def result(self) -> DataFrame:
-        return super().result().where(F.col("last_date").isNotNull()).drop("days")
+        return super().result().where(F.col("last7_mean").isNotNull()).drop("days")

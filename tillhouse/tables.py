@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
@@ -33,6 +33,11 @@ class Table:
         """Pick this table's columns from ``rows`` by name, in its order and with its types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of ``rows`` in this table's columns and partitions."""
+        writer = self.conform(rows).write
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """A frame with this table's columns and no rows."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
