@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "tillhouse tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second try, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

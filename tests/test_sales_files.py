@@ -3,11 +3,13 @@
 import csv
 from datetime import date
 from decimal import Decimal
+from itertools import count
 
 import pytest
 
 from tests.made_up import AWKWARD_TEXTS, BOM, csv_text, sale, write_files
 from tillhouse.operators.screening import accepted, rejected
+from tillhouse.sources import file_order, sales_files, workspace
 from tillhouse.sources.sales_files import HEADERS, read_sales
 
 EITHER_READER = pytest.mark.parametrize("multi_line", [False, True], ids=["by line", "multi-line"])
@@ -32,8 +34,15 @@ def test_every_file_is_bound_by_its_own_header(spark, tmp_path, multi_line):
 
 
 @EITHER_READER
-def test_rows_are_ordered_by_file_and_place_however_the_files_are_split(spark, tmp_path, configure, multi_line):
-    configure("spark.sql.files.maxPartitionBytes", 3000)
+def test_rows_keep_file_order_although_every_scan_is_split_anew(spark, tmp_path, configure, monkeypatch, multi_line):
+    split_sizes = count(3000, 777)
+
+    def stage_with_other_splits(rows):
+        configure("spark.sql.files.maxPartitionBytes", next(split_sizes))
+        return workspace.stage(rows)
+
+    for module in (file_order, sales_files):
+        monkeypatch.setattr(module, "stage", stage_with_other_splits)
     configure("spark.sql.files.openCostInBytes", 1)
     parts = {"a": range(5), "b": range(5, 400), "c": range(400, 403), "d": range(403, 450)}
     folder = write_files(tmp_path, **{name: csv_text(map(sale, numbers)) for name, numbers in parts.items()})

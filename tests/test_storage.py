@@ -14,7 +14,7 @@ from tillhouse.plans import exports
 from tillhouse.queries.extracts import stored_forecast_export
 from tillhouse.sources import workspace
 from tillhouse.sources.database import Database
-from tillhouse.sources.file_order import number_in_file_order, with_origin
+from tillhouse.sources.file_order import number_in_file_order, with_origin, with_scan_ids
 from tillhouse.tables import GENDERS, INVOICES, Table
 
 MONTHLY = Table("monthly", {"id": "int", "value": "string", "month_key": "int"}, partition_by="month_key")
@@ -52,7 +52,7 @@ def test_a_sorted_extract_keeps_its_order_over_many_files(spark, extracts, confi
     extracts.write("numbers", spark.range(900))
     written = extracts.write("numbers", spark.range(500).selectExpr("500 - id AS id").orderBy("id"))
     assert len(written.inputFiles()) > 1
-    numbered = number_in_file_order(with_origin(written), "row_no").drop("file_name")
+    numbered = number_in_file_order(with_scan_ids(with_origin(written), "row_no"), "row_no").select("row_no", "id")
     assert_rows(numbered, [(number, number) for number in range(1, 501)])
 
 

@@ -14,7 +14,7 @@ from tillhouse.plans import exports
 from tillhouse.plans.refresh import measure_outputs
 from tillhouse.queries import inputs
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.file_order import number_in_file_order, with_origin
+from tillhouse.sources.file_order import number_in_file_order, with_origin, with_scan_ids
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BRANCHES, CALENDAR, PRODUCT_LINES, STORED_FORECASTS
 
@@ -66,4 +66,5 @@ def stored_forecast_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_row_no(extract: DataFrame) -> DataFrame:
-    return number_in_file_order(with_origin(extract), "row_no").drop("file_name")
+    scanned = with_scan_ids(with_origin(extract), "row_no")
+    return number_in_file_order(scanned, "row_no").select("row_no", *extract.columns)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.workspace import stage
 
-_SPLIT = ["file_name", "split_start"]
+_SPLIT = ("file_name", "split_start")
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
@@ -15,16 +16,25 @@ def with_origin(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("*", "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start")
 
 
+def with_scan_ids(scan: DataFrame, name: str) -> DataFrame:
+    """Add ids that count up within each split. The rows must not have been shuffled yet."""
+    return scan.withColumn(name, F.monotonically_increasing_id())
+
+
 def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
-    """Number the unshuffled rows of :func:`with_origin` from 1, by file name and place in the file.
+    """Turn the scan ids in ``name`` into numbers from 1, by file name and place in the file.
 
-    A first pass counts the rows of every split. Only those counts are ordered, one per entry of the
-    file listing; the rows are then numbered where they are read. A repeated task reads the same
-    splits in the same order, so the numbers survive the loss of an executor.
+    ``file_row`` is added, which starts again in each file. Only the splits' row counts are ordered, one
+    per entry of the file listing. The rows are staged first, because Spark cuts its splits by the cores
+    it has at the moment: a second scan might not find the splits that the first one counted.
     """
-    scanned = rows.withColumn("scan_id", F.monotonically_increasing_id())
-    splits = scanned.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("scan_id").alias("first_id"))
-    rows_before = F.sum("size").over(Window.orderBy(*_SPLIT)) - F.col("size")
-    shifts = stage(splits.select(*_SPLIT, (rows_before + 1 - F.col("first_id")).alias("shift")))
-    numbered = scanned.join(shifts, _SPLIT)
-    return numbered.select((F.col("scan_id") + F.col("shift")).alias(name), *rows.columns).drop("split_start")
+    scanned = stage(rows)
+    splits = scanned.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min(name).alias("first_id"))
+
+    def shift(*within: str) -> Column:
+        rows_before = F.sum("size").over(Window.partitionBy(*within).orderBy(*_SPLIT)) - F.col("size")
+        return rows_before + 1 - F.col("first_id")
+
+    shifts = stage(splits.select(*_SPLIT, shift().alias("shift"), shift("file_name").alias("file_shift")))
+    numbers = {name: F.col(name) + F.col("shift"), "file_row": F.col(name) + F.col("file_shift")}
+    return lookup(scanned, {_SPLIT: shifts}).withColumns(numbers).select(*rows.columns, "file_row").drop("split_start")

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions.parsing import null_if_empty, split_cells
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.screening import screen_values
 from tillhouse.sources.extracts import BYTE_ORDER_MARK, CSV_FORMAT
-from tillhouse.sources.file_order import number_in_file_order, with_origin
+from tillhouse.sources.file_order import number_in_file_order, with_origin, with_scan_ids
 from tillhouse.sources.workspace import stage
 
 # The header under which each sale column stands in a file.
@@ -50,12 +49,19 @@ def read_sales(spark: SparkSession, path: str, multi_line: bool = False) -> Data
     The rows are staged, so the text is parsed once however often a load reads them.
     """
     text = with_origin(spark.read.text(path))
-    return stage(_screen_multi_line(text, path) if multi_line else screen_lines(numbered_lines(text)))
+    return _screen_scan(*_multi_line_records(spark, path), text) if multi_line else screen_text(text)
 
 
-def numbered_lines(text: DataFrame) -> DataFrame:
-    """A lines frame from a scan of text files that has been given its origin columns."""
-    return number_in_file_order(text, "line_seq").withColumnRenamed("value", "line")
+def screen_text(text: DataFrame) -> DataFrame:
+    """The staged, screened rows of a scan of text files that has been given its origin columns."""
+    lines = text.withColumnRenamed("value", "line").where(F.col("line") != "")
+    return _screen_scan(lines, split_cells(F.col("line")), text)
+
+
+def screen_lines(lines: DataFrame) -> DataFrame:
+    """The screened data lines. The reason is the first fault found: ``header``, ``shape`` or ``value``."""
+    records = lookup(lines.where(F.col("line") != ""), {"file_name": _layouts(lines)})
+    return _screen(records.where("line_seq > header_seq"), split_cells(F.col("line")))
 
 
 def audit_headers(lines: DataFrame) -> DataFrame:
@@ -66,27 +72,22 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def screen_lines(lines: DataFrame) -> DataFrame:
-    """The screened data lines. The reason is the first fault found: ``header``, ``shape`` or ``value``."""
-    return _screen(lines.where(F.col("line") != ""), split_cells(F.col("line")), _layouts(lines))
-
+def _screen_scan(records: DataFrame, cells: Column, text: DataFrame) -> DataFrame:
+    """Screen a scan's records under the headers in the same files' ``text``; each file's first is its header."""
+    openings = with_scan_ids(text.where(F.col("split_start") == 0), "line_seq").withColumnRenamed("value", "line")
+    records = lookup(with_scan_ids(records, "line_seq"), {"file_name": _layouts(openings)}, "left")
+    numbered = number_in_file_order(_screen(records, cells, "split_start"), "source_seq")
+    return numbered.where(F.col("file_row") > 1).drop("file_row")
 
-def _screen(records: DataFrame, cells: Column, layouts: DataFrame) -> DataFrame:
-    """Pick each record's sale columns from its ``cells``, at the places that its file's header gives."""
-    data = lookup(records, {"file_name": layouts}).where("line_seq > header_seq")
-    data = data.select("*", computed_once({"cells": cells}))
 
-    misshapen = F.col("cells").isNull() | (F.size("cells") != F.col("width"))
+def _screen(records: DataFrame, cells: Column, *carried: str) -> DataFrame:
+    """Pick each record's sale columns from its ``cells``, at the places that its file's layout gives."""
+    records = records.select("*", computed_once({"cells": cells}))
     texts = {name: F.get("cells", F.col("places")[index]) for index, name in enumerate(HEADERS)}
-    return screen_values(
-        data.select(
-            F.col("line_seq").alias("source_seq"),
-            computed_once(texts),
-            "file_name",
-            "line",
-            F.when(~F.col("usable"), "header").when(misshapen, "shape").alias("reason"),
-        )
-    )
+    misshapen = F.col("cells").isNull() | (F.size("cells") != F.col("width"))
+    reason = F.when(F.expr("usable IS NOT TRUE"), "header").when(misshapen, "shape").alias("reason")
+    source_seq = F.col("line_seq").alias("source_seq")
+    return screen_values(records.select(source_seq, computed_once(texts), "file_name", "line", reason, *carried))
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
@@ -123,23 +124,14 @@ def _headers(lines: DataFrame) -> DataFrame:
     return headers.withColumn("usable", F.col("missing_columns").isNull() & (F.col("repeated_columns") == 0))
 
 
-def _screen_multi_line(text: DataFrame, path: str) -> DataFrame:
-    """Screen the records that Spark's CSV reader finds, under the headers in the same files' ``text``.
+def _multi_line_records(spark: SparkSession, path: str) -> tuple[DataFrame, Column]:
+    """The records that Spark's CSV reader finds, and the expression for their cells.
 
     That reader expects one number of cells, taken here from some file's header. It hands back any other
     record as text, which is then split like a line.
     """
-    spark = text.sparkSession
     options = {**CSV_FORMAT, "multiLine": "true"}
     usual = spark.read.options(**options).csv(path).columns or ["_c0"]
     schema = ", ".join(f"{name} string" for name in (*usual, "line"))
-    scan = spark.read.options(**options).csv(path, schema, header=True, columnNameOfCorruptRecord="line")
-    cells = F.when(F.col("line").isNull(), F.array(*usual)).otherwise(split_cells(F.col("line")))
-
-    openings = text.where(F.col("split_start") == 0).withColumn("line_seq", F.monotonically_increasing_id())
-    records, layouts = together(
-        spark,
-        lambda: number_in_file_order(with_origin(scan), "line_seq"),
-        lambda: _layouts(openings.withColumnRenamed("value", "line")),
-    )
-    return _screen(records, cells, layouts.withColumn("header_seq", F.lit(0)))
+    scan = spark.read.options(**options).csv(path, schema, columnNameOfCorruptRecord="line")
+    return with_origin(scan), F.when(F.col("line").isNull(), F.array(*usual)).otherwise(split_cells(F.col("line")))

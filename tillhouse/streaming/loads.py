@@ -14,7 +14,7 @@ from tillhouse.operators.mart import detailed_sales
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.revenue import daily_totals
 from tillhouse.operators.screening import accepted, screen_feed
-from tillhouse.sources.sales_files import numbered_lines, screen_lines
+from tillhouse.sources.sales_files import screen_lines, screen_text
 from tillhouse.streaming.batch_tables import AppendTable, KeyedTable
 from tillhouse.streaming.job import StreamJob, days_in, held
 from tillhouse.tables import MART, MONEY_SUM, REJECTED_SALES, SALE_COLUMNS, Dimension, Table
@@ -67,7 +67,7 @@ class CsvIngest(ScreenedLoad):
     """
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(screen_lines(batch if "line_seq" in batch.columns else numbered_lines(batch)), batch_id)
+        super().store(screen_lines(batch) if "line_seq" in batch.columns else screen_text(batch), batch_id)
 
     def result(self) -> DataFrame:
         """Per file with data lines: the rows loaded and rejected, and the revenue loaded."""
