@@ -11,7 +11,6 @@ from tests import by_hand
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import series_frame
 from tillhouse.forecasting import seasonal, trend
-from tillhouse.forecasting.linear import LinearModel
 from tillhouse.queries import models
 
 HALF_CENT = 0.005001
@@ -213,6 +212,6 @@ def test_a_series_gets_the_same_forecast_alone_as_among_others(spark):
     assert_rows(among_others.drop("shop"), rows_of(alone))
 
 
-def test_weights_need_a_penalty():
-    with pytest.raises(ValueError, match="penalty"):
-        LinearModel("revenue", ("month",), weight="weight")
+def test_a_huge_constant_revenue_has_no_trend(spark):
+    fitted = trend.fit(series_frame(spark, chain=["988870000000.07"] * 40).drop("shop"))
+    assert {row[1:] for row in trend.coefficients(fitted).collect()} == {(0.0, 988870000000.07, None)}

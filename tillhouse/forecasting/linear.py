@@ -11,6 +11,7 @@ outside the JVM. The result is a *models* frame with one row per series that has
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -19,42 +20,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.forecasting.kernels import solve_slopes
-from tillhouse.forecasting.series import in_order
+from tillhouse.forecasting.series import in_order, whole
 
+_N_TRAIN = "count_if(split = 'train') AS n_train"
 
-@dataclass(frozen=True)
-class LinearModel:
-    """A regression of ``target`` on unscaled ``features``, with an intercept that is never penalised.
 
-    Without a ``penalty`` it is least squares, and of equally good fits the one with the smallest slopes
-    is taken. With one it is ridge regression, whose rows may be weighted by the column ``weight``.
-    """
+@dataclass(frozen=True)
+class LinearModel(ABC):
+    """A regression of ``target`` on unscaled ``features``, with an intercept."""
 
     target: str
     features: tuple[str, ...]
-    penalty: float = 0.0
-    weight: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.weight and not self.penalty:
-            raise ValueError("Only a model with a penalty takes weights.")
 
     def fit(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The models frame for series whose rows have the features, the target and a ``split``."""
-        day = F.struct("full_date", "split", F.col(self.target).cast("double").alias("actual"), *self.features)
+        actual = F.col(self.target).cast("double")
         return self._fit(
             rows,
             keys,
             F.count("*").alias("n_rows"),
             F.max("full_date").alias("last_date"),
-            F.max_by(F.col(self.target).cast("double"), "full_date").alias("last_value"),
-            F.collect_list(day).alias("history"),
+            F.max_by(actual, "full_date").alias("last_value"),
+            F.collect_list(F.struct("full_date", "split", actual.alias("actual"), *self.features)).alias("history"),
         )
 
-    def fit_pooled(self, rows: DataFrame) -> DataFrame:
-        """One fit to the training rows of all series together: a single row, or none without any."""
-        return self._fit(rows, ())
-
     def predict(self, **features: Column) -> Column:
         """The prediction from ``intercept`` and ``slopes``; features not given are read from their columns."""
         values = (features.get(name, F.col(name)) for name in self.features)
@@ -65,56 +54,89 @@ class LinearModel:
         days = models.select(*(name for name in models.columns if name != "history"), F.inline("history"))
         return days.withColumn("predicted", self.predict())
 
+    @abstractmethod
+    def _fit(self, rows: DataFrame, keys: Sequence[str], *carried: Column) -> DataFrame:
+        """``n_train``, the ``carried`` aggregates, ``slopes`` and ``intercept`` for each group that can train."""
+
+    @property
+    def _variables(self) -> tuple[str, ...]:
+        return (*self.features, self.target)
+
+    @property
+    def _pairs(self) -> list[tuple[str, str]]:
+        """The variables whose products a fit needs, in the order that the solver takes them."""
+        return [*combinations_with_replacement(self.features, 2), *((name, self.target) for name in self.features)]
+
+    def _solve(self, moments: DataFrame, penalty: float) -> DataFrame:
+        """Replace the variables' ``means`` and the pairs' centred ``products`` with ``slopes`` and ``intercept``."""
+        size = len(self.features)
+        slopes = solve_slopes(F.concat(F.slice("means", 1, size), "products"), size, penalty)
+        explained = " + ".join(f"slopes[{index}] * means[{index}]" for index in range(size))
+        fitted = moments.withColumn("slopes", slopes).selectExpr("*", f"means[{size}] - ({explained}) AS intercept")
+        return fitted.drop("means", "products")
+
+
+@dataclass(frozen=True)
+class LeastSquares(LinearModel):
+    """Ordinary least squares. Of equally good fits, the one with the smallest slopes is taken."""
+
+    def fit_pooled(self, rows: DataFrame) -> DataFrame:
+        """One fit to the training rows of all series together: a single row, or none without any."""
+        return self._fit(rows, ())
+
+    def _fit(self, rows: DataFrame, keys: Sequence[str], *carried: Column) -> DataFrame:
+        training = {name: f"if(split = 'train', double({name}), null)" for name in self._variables}
+        means = ", ".join(f"avg({value})" for value in training.values())
+        products = ", ".join(f"covar_pop({training[a]}, {training[b]})" for a, b in self._pairs)
+        moments = rows.groupBy(*keys).agg(
+            F.expr(_N_TRAIN), *carried, F.expr(f"array({means}) AS means"), F.expr(f"array({products}) AS products")
+        )
+        return self._solve(moments.where("n_train > 0"), penalty=0.0)
+
+
+@dataclass(frozen=True)
+class Ridge(LinearModel):
+    """Least squares weighted by the column ``weight``, plus ``penalty`` times the squared slopes.
+
+    Spark has no weighted covariance, so the moments come from plain sums. The target is summed as its
+    distance from the series' first value, or a large revenue would leave few digits for its changes.
+    """
+
+    penalty: float
+    weight: str
+
     def walk_forward(self, rows: DataFrame, keys: Sequence[str], min_train: int) -> DataFrame:
-        """Predict each row from an unweighted ridge fit to the rows before it, once there are enough.
+        """Predict each row from an unweighted fit to the rows before it, once there are enough.
 
         The moments of all these fits are running sums, so no row is copied into the later folds.
         """
         earlier = in_order(keys).rowsBetween(Window.unboundedPreceding, -1)
         sums = (F.expr(f"sum({term})").over(earlier).alias(name) for name, term in self._terms("1D").items())
-        folds = rows.select("*", *sums).where(F.col("sum_weight") >= min_train)
-        fitted = self._solve(folds.selectExpr(*rows.columns, *self._moments_of_sums()))
+        folds = self._with_origin(rows, keys).select("*", *sums).where(F.col("sum_weight") >= min_train)
+        fitted = self._solve(folds.selectExpr(*rows.columns, *self._moments()), self.penalty)
         return fitted.select(*rows.columns, self.predict().alias("predicted"))
 
     def _fit(self, rows: DataFrame, keys: Sequence[str], *carried: Column) -> DataFrame:
-        n_train = F.count_if(F.col("split") == "train").alias("n_train")
-        if self.penalty:
-            terms = self._terms(f"if(split = 'train', {self.weight or '1D'}, 0D)")
-            sums = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
-            summed = rows.groupBy(*keys).agg(n_train, *carried, *sums).where("n_train > 0")
-            kept = (name for name in summed.columns if name not in terms)
-            return self._solve(summed.selectExpr(*kept, *self._moments_of_sums()))
-
-        # Nothing steadies an unpenalised fit, so it takes Spark's covariances, which do not cancel digits.
-        training = {name: f"if(split = 'train', double({name}), null)" for name in self._variables()}
-        means = ", ".join(f"avg({value})" for value in training.values())
-        products = ", ".join(f"covar_pop({training[a]}, {training[b]})" for a, b in self._pairs())
-        moments = (F.expr(f"array({means}) AS means"), F.expr(f"array({products}) AS products"))
-        return self._solve(rows.groupBy(*keys).agg(n_train, *carried, *moments).where("n_train > 0"))
-
-    def _variables(self) -> tuple[str, ...]:
-        return (*self.features, self.target)
+        terms = self._terms(f"if(split = 'train', {self.weight}, 0D)")
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
+        summed = self._with_origin(rows, keys).groupBy(*keys, "origin").agg(F.expr(_N_TRAIN), *carried, *sums)
+        kept = (name for name in summed.columns if name not in (*terms, "origin"))
+        return self._solve(summed.where("n_train > 0").selectExpr(*kept, *self._moments()), self.penalty)
 
-    def _pairs(self) -> list[tuple[str, str]]:
-        return [*combinations_with_replacement(self.features, 2), *((name, self.target) for name in self.features)]
+    def _with_origin(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.withColumn("origin", F.first(self.target).over(whole(keys)))
 
     def _terms(self, weight: str) -> dict[str, str]:
-        """What each row adds to the sums of a weighted fit, by the name of the sum."""
+        """What each row adds to the sums, as SQL, by the name of the sum."""
+        value = {**{name: name for name in self.features}, self.target: f"({self.target} - origin)"}
         return {
             "sum_weight": weight,
-            **{f"sum_{name}": f"{weight} * {name}" for name in self._variables()},
-            **{f"sum_{a}_by_{b}": f"{weight} * {a} * {b}" for a, b in self._pairs()},
+            **{f"sum_{name}": f"{weight} * {value[name]}" for name in self._variables},
+            **{f"sum_{a}_by_{b}": f"{weight} * {value[a]} * {value[b]}" for a, b in self._pairs},
         }
 
-    def _moments_of_sums(self) -> tuple[str, str]:
-        means = ", ".join(f"sum_{name} / sum_weight" for name in self._variables())
-        products = ", ".join(f"sum_{a}_by_{b} - sum_{a} * sum_{b} / sum_weight" for a, b in self._pairs())
-        return f"array({means}) AS means", f"array({products}) AS products"
-
-    def _solve(self, moments: DataFrame) -> DataFrame:
-        """Replace ``means`` and centred ``products`` with ``slopes`` and ``intercept``."""
-        size = len(self.features)
-        slopes = solve_slopes(F.concat(F.slice("means", 1, size), "products"), size, self.penalty)
-        explained = " + ".join(f"slopes[{index}] * means[{index}]" for index in range(size))
-        fitted = moments.withColumn("slopes", slopes).selectExpr("*", f"means[{size}] - ({explained}) AS intercept")
-        return fitted.drop("means", "products")
+    def _moments(self) -> tuple[str, str]:
+        """SQL for ``means`` and ``products`` from those sums."""
+        means = ", ".join(f"sum_{name} / sum_weight" for name in self.features)
+        products = ", ".join(f"sum_{a}_by_{b} - sum_{a} * sum_{b} / sum_weight" for a, b in self._pairs)
+        return f"array({means}, origin + sum_{self.target} / sum_weight) AS means", f"array({products}) AS products"

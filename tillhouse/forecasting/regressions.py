@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.forecasting.linear import LinearModel
+from tillhouse.forecasting.linear import LeastSquares
 from tillhouse.forecasting.scores import error_metrics, held_out, relative_mae
 from tillhouse.forecasting.series import (
     HORIZON,
@@ -22,8 +22,8 @@ from tillhouse.forecasting.series import (
 )
 from tillhouse.functions.dates import calendar_features
 
-LAG_MODEL = LinearModel("revenue", LAG_FEATURES)
-SMOOTHED_MODEL = LinearModel("revenue_smoothed", ("trend", "day_of_week", "month"))
+LAG_MODEL = LeastSquares("revenue", LAG_FEATURES)
+SMOOTHED_MODEL = LeastSquares("revenue_smoothed", ("trend", "day_of_week", "month"))
 SMOOTHED_ROWS = 7
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.forecasting.linear import LinearModel
+from tillhouse.forecasting.linear import Ridge
 from tillhouse.forecasting.scores import NEGLIGIBLE, error_metrics
 from tillhouse.forecasting.series import (
     BAND,
@@ -29,7 +29,7 @@ from tillhouse.functions import text
 from tillhouse.functions.dates import calendar_features
 from tillhouse.operators.frames import as_metric_rows, fan_out, named, side_by_side
 
-TREND_MODEL = LinearModel(
+TREND_MODEL = Ridge(
     target="revenue_smoothed",
     features=("trend", "trend2", "day_of_week", "is_weekend", "month", "week_of_month"),
     penalty=1.0,
