@@ -105,6 +105,23 @@ def test_quality_monitor(spark, odd_tables, folder, landing):
     assert_rows(follow_with_a_crash(monitors.QualityMonitor(spark, folder), RAW_SALES, landing), expected)
 
 
+def test_a_stream_can_change_between_catching_up_and_polling(spark, folder, landing):
+    job = monitors.QualityMonitor(spark, folder)
+    land(landing, 0, RAW_SALES, [sale(0)])
+    feed = table_feed(spark, str(landing), RAW_SALES)
+    job.catch_up(feed, partitions=2)
+
+    land(landing, 1, RAW_SALES, [sale(1)])
+    polling = job.start(feed, every="100 milliseconds")
+    polling.processAllAvailable()
+    polling.stop()
+
+    land(landing, 2, RAW_SALES, [sale(2)])
+    job.catch_up(feed)
+    assert job.result().first().rows_checked == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_churn_monitor(spark, odd_tables, folder, landing):
     expected = sliding_churn_risk(inputs.table(spark, odd_tables, INVOICES))
     assert_rows(follow_with_a_crash(monitors.ChurnMonitor(spark, folder), INVOICES, landing), rows_of(expected))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# So many of the busiest keys are spread out. No other key can then hold more than one row in this many.
+# A key is hot if it holds at least one row in this many, so there can be no more hot keys than that.
 HOT_KEYS = 512
+# Salts land in partitions by hash, and it takes several in each for the partitions to come out even.
+SALTS_PER_PARTITION = 16
 
 
 def lookup(
@@ -21,19 +24,19 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to each table in turn, on the key columns that it is listed under.
 
-    A table within the session's broadcast threshold is broadcast, and ``rows`` stay where they are.
-    Beyond it the busiest keys are salted: their rows keep apart by the partition they started in, and
+    Spark broadcasts a table within the session's threshold by itself, and ``rows`` stay where they are.
+    Beyond it the hot keys are salted: their rows keep apart by the partition they started in, and
     only their table rows are copied to every salt. No task then gets all rows of a dominant key, and
     the result is that of a plain ``inner``, ``left`` or ``left_semi`` join either way.
 
-    The busiest keys are found in one more pass over the key columns: those of ``counted``, if that frame
+    The hot keys are found in one more pass over the key columns: those of ``counted``, if that frame
     has much the same keys and is cheaper to read.
     """
     joined = rows
     for on, table in tables.items():
         keys = [on] if isinstance(on, str) else list(on)
-        if fits_broadcast(table):
-            joined = _join(joined, F.broadcast(table), keys, how, null_matches)
+        if _fits_broadcast(table):
+            joined = _join(joined, table, keys, how, null_matches)
             continue
         if "_origin" not in joined.columns:
             # Unlike a random salt this one is the same in a repeated task, and it parts identical rows too.
@@ -45,18 +48,23 @@ def lookup(
     return joined.drop("_origin")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
-    """One salt for each shuffle partition on the busiest keys of ``rows``, and a single one on the others."""
+    """How many salts a row's key has: as many as its share of ``rows`` calls for if it is hot, or else one."""
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    busiest = rows.groupBy(fingerprint.alias("fingerprint")).count().orderBy(F.desc("count")).take(HOT_KEYS)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(fingerprint.isin([row.fingerprint for row in busiest]), partitions).otherwise(1)
+    uses = rows.groupBy(fingerprint.alias("key")).count()
+    shares = uses.select("key", (F.col("count") / uses.agg(F.sum("count")).scalar()).alias("share"))
+    hot = dict(shares.where(F.col("share") >= 1 / HOT_KEYS).collect())
+    if not hot:
+        return F.lit(1)
+    all_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = ", ".join(f"{key}L, {math.ceil(share * all_salts)}" for key, share in hot.items())
+    return F.when(fingerprint.isin(*hot), F.expr(f"map({salts})")[fingerprint]).otherwise(1)
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_matches: bool) -> DataFrame:

@@ -119,7 +119,7 @@ def with_dimension_ids(
     """Replace the sales' five natural keys with ids.
 
     Null is a member, so no sale is lost. A member that was stored twice gives its lower id, so none is doubled.
-    If ``sales`` were deduplicated, the ``delivered`` rows are a cheaper place to find the busiest keys.
+    If ``sales`` were deduplicated, the ``delivered`` rows are a cheaper place to find the hot keys.
     """
     ids = {}
     # Branches come last: only that join may need a shuffle, and by then the rows are at their narrowest.

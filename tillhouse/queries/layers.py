@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import star
 from tillhouse.plans import incremental, load
@@ -46,5 +47,7 @@ def invoice_database_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     database = Database(spark, url) if url else Database.embedded(spark)
-    database.replace(INVOICES, inputs.table(spark, folder, INVOICES))
-    return database.read(INVOICES, "invoice_date")
+    # No invoice column is evenly used, so each row gets a scattered number by which readers can share the table.
+    invoices = inputs.table(spark, folder, INVOICES).withColumn("read_slot", F.hash(F.monotonically_increasing_id()))
+    database.replace(INVOICES.plus(read_slot="int"), invoices)
+    return database.read(INVOICES, split_by="read_slot")

@@ -44,7 +44,8 @@ def read_sales(spark: SparkSession, path: str, multi_line: bool = False) -> Data
 
     By default a record is one line, and large files are split over many tasks. With ``multi_line``
     quoted cells below the header may hold line breaks. Spark's own reader then finds the records, one
-    file per task, so a large delivery should come in many files; it also forgives stray quotes.
+    file per task, so a large delivery should come in many files. It forgives stray quotes, and one
+    that is left open takes the lines after it into its record.
 
     The rows are staged, so the text is parsed once however often a load reads them.
     """

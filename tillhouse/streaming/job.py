@@ -19,9 +19,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Change logs make commits quick, but only a stream that keeps running gets to fold them into snapshots.
+POLLING_SETTINGS = {**STATE_SETTINGS, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def table_feed(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -89,8 +90,8 @@ class StreamJob(ABC):
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
-        conf = feed.sparkSession.conf
-        settings = {name: value for name, value in STATE_SETTINGS.items() if conf.get(name, None) is None}
+        conf, preferred = feed.sparkSession.conf, POLLING_SETTINGS if every else STATE_SETTINGS
+        settings = {name: value for name, value in preferred.items() if conf.get(name, None) is None}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         with _while_starting(conf, settings):
