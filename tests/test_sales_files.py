@@ -8,8 +8,9 @@ from itertools import count
 import pytest
 
 from tests.made_up import AWKWARD_TEXTS, BOM, csv_text, sale, write_files
+from tillhouse import workspace
 from tillhouse.operators.screening import accepted, rejected
-from tillhouse.sources import file_order, sales_files, workspace
+from tillhouse.sources import file_order, sales_files
 from tillhouse.sources.sales_files import HEADERS, read_sales
 
 EITHER_READER = pytest.mark.parametrize("multi_line", [False, True], ids=["by line", "multi-line"])

@@ -9,10 +9,10 @@ import pytest
 
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import AWKWARD_TEXTS, BOM, frame, invoice
+from tillhouse import workspace
 from tillhouse.concurrency import together
 from tillhouse.plans import exports
 from tillhouse.queries.extracts import stored_forecast_export
-from tillhouse.sources import workspace
 from tillhouse.sources.database import Database
 from tillhouse.sources.file_order import number_in_file_order, with_origin, with_scan_ids
 from tillhouse.tables import GENDERS, INVOICES, Table

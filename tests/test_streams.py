@@ -13,11 +13,10 @@ from tests.made_up import as_arrow, csv_text, day, frame, invoice, odd_rows, sal
 from tillhouse.forecasting.baselines import ramp_bases, ramp_outlook
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators import quality
-from tillhouse.operators.audits import as_delivered
 from tillhouse.operators.customers import sliding_churn_risk
 from tillhouse.operators.normalized import first_invoices
 from tillhouse.operators.revenue import daily_totals
-from tillhouse.operators.screening import rejected
+from tillhouse.operators.screening import as_delivered, rejected
 from tillhouse.queries import inputs
 from tillhouse.streaming import loads, monitors
 from tillhouse.streaming.batch_tables import AppendTable, KeyedTable

@@ -11,18 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.forecasting.baselines import ramp_forecast
 from tillhouse.forecasting.series import chain_series, daily_series
-from tillhouse.operators.normalized import read_dimensions
 from tillhouse.operators.screening import accepted
-from tillhouse.operators.star import Star
 from tillhouse.plans import analytics, checks, exports, forecasts, incremental, load, refresh, studies
 from tillhouse.session import build_session
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.sales_files import read_sales
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import staging_scope
 from tillhouse.streaming import loads, monitors
 from tillhouse.streaming.job import table_feed, text_feed
 from tillhouse.tables import BRANCHES, CALENDAR, CURRENT_FORECASTS, INVOICES, MART, RAW_SALES, STORED_FORECASTS
+from tillhouse.workspace import staging_scope
 
 # Each stream, and the table whose Parquet files feed it; the first is fed by text files.
 STREAMS = {
@@ -122,7 +120,7 @@ def run_export(spark: SparkSession, warehouse: str, extracts: str) -> None:
     """Write the dashboard's extracts."""
     tables = Warehouse(spark, warehouse)
     exports.export_dashboard(
-        Star.read(tables), tables.read(MART), tables.read(CALENDAR), tables, Extracts(spark, extracts)
+        tables.star(), tables.read(MART), tables.read(CALENDAR), tables, Extracts(spark, extracts)
     )
 
 
@@ -151,7 +149,7 @@ def run_stream(spark: SparkSession, job: str, landing: str, folder: str, every:
 
 def run_stream_mart(spark: SparkSession, warehouse: str, landing: str, folder: str, every: str | None = None) -> None:
     """Append landing invoices to a mart, with names from the warehouse."""
-    stream = loads.MartFeed(spark, folder, read_dimensions(Warehouse(spark, warehouse)))
+    stream = loads.MartFeed(spark, folder, Warehouse(spark, warehouse).dimensions())
     stream.start(table_feed(spark, landing, INVOICES), every).awaitTermination()
 
 

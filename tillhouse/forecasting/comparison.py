@@ -20,7 +20,7 @@ from tillhouse.forecasting.seasonal import holt_winters
 from tillhouse.forecasting.series import length
 from tillhouse.functions import money
 from tillhouse.operators.frames import side_by_side, stacked
-from tillhouse.sources.workspace import stage
+from tillhouse.workspace import stage
 
 # The shortest series that leaves Holt-Winters two seasons to train on.
 MIN_ROWS = 24

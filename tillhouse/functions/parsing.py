@@ -10,6 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# RFC 4180 doubles a quote. Spark's defaults would escape it with a backslash and trim outer spaces.
+CSV_FORMAT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
+}
+
 _YEAR = r"(?!0000)\d{4}"
 _US_DATE = rf"\A\d\d?/\d\d?/{_YEAR}\z"
 _ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d\z"

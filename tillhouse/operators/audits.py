@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import date_key, month_start_of_key
-from tillhouse.functions.parsing import null_if_empty
 from tillhouse.operators.frames import fan_out, named, stacked
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import NormalizedStore, as_members, first_invoices
-from tillhouse.operators.screening import accepted
-from tillhouse.sources.workspace import stage
-from tillhouse.tables import DIMENSIONS, MONEY_SUM, RAW_SALES, SALE_COLUMNS
+from tillhouse.operators.screening import accepted, as_delivered
+from tillhouse.tables import DIMENSIONS, MONEY_SUM, SALE_COLUMNS
+from tillhouse.workspace import stage
 
 # The columns in which a stored invoice must differ from a delivered one to count as changed.
 COMPARED_COLUMNS = ("invoice_date", "quantity", "unit_price", "total_amount", "rating")
 
 
-def as_delivered(raw_sales: DataFrame) -> DataFrame:
-    """Landed rows with null for empty text, and nothing else read or dropped."""
-    texts = (name for name, kind in RAW_SALES.columns.items() if kind == "string")
-    return raw_sales.withColumns({name: null_if_empty(F.col(name)) for name in texts})
-
-
 def load_counts(screened: DataFrame) -> DataFrame:
     """Per branch code: the rows read, rejected, dropped as repeats and loaded, and the revenue loaded."""
     read = screened.groupBy("branch_code").agg(F.count("*").alias("read"), F.count("reason").alias("rejected"))
@@ -80,25 +75,26 @@ def city_conflicts(sales: DataFrame) -> DataFrame:
 
 def reload_changes(sales: DataFrame, invoices: DataFrame) -> DataFrame:
     """The invoice ids that replacing ``invoices`` with ``sales`` would add, remove or change."""
-    has_id, content = F.col("invoice_id").isNotNull(), F.struct(*COMPARED_COLUMNS)
-    new = sales.where(has_id).groupBy("invoice_id").agg(F.min_by(content, "source_seq").alias("new"))
+
+    def by_id(rows: DataFrame) -> GroupedData:
+        # Both sides are sorted for their aggregates and the join, which is quicker with a hash in front.
+        return rows.dropna(subset=["invoice_id"]).groupBy(F.xxhash64("invoice_id").alias("id_hash"), "invoice_id")
+
+    content = F.struct(*COMPARED_COLUMNS)
+    new = by_id(sales).agg(F.min_by(content, "source_seq").alias("new"))
     # All stored rows of an id equal the new row exactly if the lowest and the highest of them do.
-    old = (
-        invoices.where(has_id)
-        .groupBy("invoice_id")
-        .agg(
-            F.count("*").alias("stored_rows"),
-            money.total("total_amount").alias("old_amount"),
-            F.min(content).alias("lowest"),
-            F.max(content).alias("highest"),
-        )
+    old = by_id(invoices).agg(
+        F.count("*").alias("stored_rows"),
+        money.total("total_amount").alias("old_amount"),
+        F.min(content).alias("lowest"),
+        F.max(content).alias("highest"),
     )
     kind = (
         F.when(F.col("stored_rows").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
         .when((F.col("lowest") != F.col("new")) | (F.col("highest") != F.col("new")), "changed")
     )
-    compared = new.join(old, "invoice_id", "full").select(
+    compared = new.join(old, ["id_hash", "invoice_id"], "full").select(
         "invoice_id",
         kind.alias("change_kind"),
         F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
@@ -163,3 +159,19 @@ def reconcile_layers(invoices: DataFrame, star_sales: DataFrame, mart: DataFrame
         for layer in layers
     )
     return months.select(figures)
+
+
+def measure_outputs(outputs: Mapping[str, DataFrame], amounts: Mapping[str, str]) -> DataFrame:
+    """Each output's ``name``, ``row_count`` and ``amount``, the sum of the column that ``amounts`` names for it."""
+    rows = [
+        frame.select(
+            F.lit(name).alias("name"),
+            F.lit(True).alias("counted"),
+            (F.col(amounts[name]) if name in amounts else F.lit(None)).cast(MONEY_SUM).alias("amount"),
+        )
+        for name, frame in outputs.items()
+    ]
+    # One uncounted row per output keeps the empty ones in the result.
+    names = rows[0].sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(outputs))).alias("name"))
+    measures = F.count("counted").alias("row_count"), money.total("amount").alias("amount")
+    return stacked([*rows, names]).groupBy("name").agg(*measures)

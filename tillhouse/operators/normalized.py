@@ -16,9 +16,8 @@ from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.frames import fan_out, named, stacked
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import number_rows
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import stage
-from tillhouse.tables import DIMENSIONS, INVOICES, MONEY, Dimension
+from tillhouse.tables import DIMENSIONS, MONEY, Dimension
+from tillhouse.workspace import stage
 
 _ATTRIBUTES = {"city": "string", "unit_price": MONEY}
 
@@ -30,16 +29,6 @@ class NormalizedStore:
     invoices: DataFrame
     dimensions: Mapping[Dimension, DataFrame]
 
-    @classmethod
-    def read(cls, warehouse: Warehouse) -> NormalizedStore:
-        """The store as a warehouse holds it."""
-        return cls(warehouse.read(INVOICES), read_dimensions(warehouse))
-
-
-def read_dimensions(warehouse: Warehouse) -> dict[Dimension, DataFrame]:
-    """The five stored dimensions."""
-    return {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
-
 
 def first_invoices(sales: DataFrame, *columns: str) -> DataFrame:
     """The first row delivered for each invoice id, and every row without one.

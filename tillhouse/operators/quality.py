@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import fan_out
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.workspace import stage
+from tillhouse.workspace import stage
 
 
 @dataclass(frozen=True)

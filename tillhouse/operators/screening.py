@@ -14,18 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_features, date_key, weekday_name
-from tillhouse.functions.parsing import null_if_empty, parse_date, parse_number, parse_time
+from tillhouse.functions.parsing import CSV_FORMAT, null_if_empty, parse_date, parse_number, parse_time
 from tillhouse.operators.frames import computed_once, named
-from tillhouse.sources.extracts import CSV_FORMAT
-from tillhouse.tables import REJECTED_SALES, SALE_COLUMNS
-
-
-def _reader_of(name: str, text: Column) -> Column | None:
-    if name == "invoice_date":
-        return parse_date(text)
-    if name == "invoice_time":
-        return parse_time(text)
-    return None if SALE_COLUMNS[name] == "string" else parse_number(text, SALE_COLUMNS[name])
+from tillhouse.tables import RAW_SALES, REJECTED_SALES, SALE_COLUMNS
 
 
 def screen_values(rows: DataFrame) -> DataFrame:
@@ -63,6 +54,12 @@ def rejected(screened: DataFrame) -> DataFrame:
     return REJECTED_SALES.conform(screened.where(F.col("reason").isNotNull()))
 
 
+def as_delivered(raw_sales: DataFrame) -> DataFrame:
+    """Landed rows with null for empty text, and nothing else read or dropped."""
+    texts = (name for name, kind in RAW_SALES.columns.items() if kind == "string")
+    return raw_sales.withColumns({name: null_if_empty(F.col(name)) for name in texts})
+
+
 def sale_calendar(screened: DataFrame) -> DataFrame:
     """Every row's typed date and time with its calendar fields, and whether the row was unreadable."""
     features = calendar_features("invoice_date")
@@ -76,3 +73,12 @@ def sale_calendar(screened: DataFrame) -> DataFrame:
         weekday_name("invoice_date").alias("weekday"),
         *named(features),
     )
+
+
+def _reader_of(name: str, text: Column) -> Column | None:
+    """How a sale column's text becomes its value; nothing for a column that stays text."""
+    if name == "invoice_date":
+        return parse_date(text)
+    if name == "invoice_time":
+        return parse_time(text)
+    return None if SALE_COLUMNS[name] == "string" else parse_number(text, SALE_COLUMNS[name])

@@ -15,7 +15,6 @@ from tillhouse.functions.dates import date_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.numbering import number_rows
-from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     BRANCH,
     CUSTOMER_TYPE,
@@ -47,11 +46,6 @@ class Star:
     sales: DataFrame
     dimensions: Mapping[Table, DataFrame]
 
-    @classmethod
-    def read(cls, warehouse: Warehouse) -> Star:
-        """The star as a warehouse holds it."""
-        return cls(warehouse.read(STAR_SALES), {table: warehouse.read(table) for table in _LOOKUPS})
-
     @classmethod
     def over(cls, store: NormalizedStore) -> Star:
         """The star as a view of the normalized store, for readers that need no stored copy."""

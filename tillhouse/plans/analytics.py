@@ -19,8 +19,8 @@ from tillhouse.plans.forecasts import TrainedForest, train_forest
 from tillhouse.plans.load import load_warehouse
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import stage
 from tillhouse.tables import MART
+from tillhouse.workspace import stage
 
 # The label of each headline figure in its extract.
 HEADLINE_LABELS = {

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import staging_scope
 from tillhouse.tables import QUALITY_LOG, QUALITY_VIOLATIONS
+from tillhouse.workspace import staging_scope
 
 log = logging.getLogger(__name__)
 

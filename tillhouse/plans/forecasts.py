@@ -18,8 +18,8 @@ from tillhouse.forecasting.stored import FORECAST_KEYS, current_forecasts
 from tillhouse.functions.dates import month_key
 from tillhouse.operators.frames import side_by_side
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import stage, staging_scope
 from tillhouse.tables import CURRENT_FORECASTS, POOLED_LAG_MODEL, TREND_FORECAST
+from tillhouse.workspace import stage, staging_scope
 
 log = logging.getLogger(__name__)
 

@@ -17,7 +17,6 @@ from tillhouse.operators.revenue import daily_totals
 from tillhouse.operators.screening import accepted, rejected
 from tillhouse.operators.star import missing_days
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import stage, staging_scope
 from tillhouse.tables import (
     BRANCH_REVENUE,
     CALENDAR,
@@ -28,6 +27,7 @@ from tillhouse.tables import (
     Dimension,
     Table,
 )
+from tillhouse.workspace import stage, staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def add_delivery(screened: DataFrame, warehouse: Warehouse, delivery_id: str) ->
     new = rows_to_insert(sales.drop("city", "arrived_at"), stored, "invoice_id", "source_seq")
     if not is_first_try:
         new = new.join(own_keyless, "source_seq", "left_anti")
-    invoices = normalized.with_dimension_ids(new, normalized.read_dimensions(warehouse), delivered=sales)
+    invoices = normalized.with_dimension_ids(new, warehouse.dimensions(), delivered=sales)
     warehouse.append(TRACED_INVOICES, invoices.withColumn("delivery_id", F.lit(delivery_id)))
 
 
@@ -67,7 +67,7 @@ def extend_dimensions(
 ) -> None:
     """Append the members that the dimensions lack, under ids above all that they or ``invoices`` use."""
     with staging_scope(warehouse.spark):
-        stored = normalized.as_members(normalized.read_dimensions(warehouse))
+        stored = normalized.as_members(warehouse.dimensions())
         unknown = normalized.unknown_members(normalized.first_seen_members(sales), stored)
         members = normalized.with_member_ids(unknown, after=normalized.highest_ids(stored, invoices))
         members = members.withColumn("delivery_id", F.lit(delivery_id))

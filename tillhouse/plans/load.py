@@ -20,8 +20,8 @@ from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.screening import accepted, rejected
 from tillhouse.operators.star import Star
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import staging_scope
 from tillhouse.tables import CALENDAR, DIMENSIONS, MART, REJECTED_SALES, STAR_SALES, TRACED_INVOICES, Dimension
+from tillhouse.workspace import staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def load_warehouse(screened: DataFrame, warehouse: Warehouse) -> LoadCounts:
 
 def load_star_and_mart(warehouse: Warehouse) -> None:
     """Replace everything that is derived from the warehouse's normalized store."""
-    store = NormalizedStore.read(warehouse)
+    store = warehouse.store()
     together(warehouse.spark, lambda: load_star_and_calendar(store, warehouse), lambda: load_mart(store, warehouse))
 
 

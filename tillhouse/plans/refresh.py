@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.forecasting.series import chain_series
-from tillhouse.functions import money
-from tillhouse.operators.frames import stacked
-from tillhouse.operators.star import Star
+from tillhouse.operators.audits import measure_outputs
 from tillhouse.plans import load
 from tillhouse.plans.checks import log_quality
 from tillhouse.plans.exports import DAILY_SALES_SCHEMA, export_dashboard
@@ -19,14 +16,12 @@ from tillhouse.plans.forecasts import forecast_chain
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.sales_files import read_sales
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import staging_scope
 from tillhouse.tables import (
     CALENDAR,
     CUSTOMER_TYPES,
     GENDERS,
     INVOICES,
     MART,
-    MONEY_SUM,
     PAYMENTS,
     QUALITY_LOG,
     REFRESH_PROGRESS,
@@ -37,6 +32,7 @@ from tillhouse.tables import (
     STAR_SALES,
     TREND_FORECAST,
 )
+from tillhouse.workspace import staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +64,7 @@ def refresh(
         "star_and_mart": lambda: load.load_star_and_mart(warehouse),
         "quality": lambda: log_quality(read(INVOICES), warehouse),
         "forecast": lambda: forecast_chain(chain_series(read(INVOICES), read(CALENDAR)), warehouse),
-        "export": lambda: export_dashboard(Star.read(warehouse), read(MART), read(CALENDAR), warehouse, extracts),
+        "export": lambda: export_dashboard(warehouse.star(), read(MART), read(CALENDAR), warehouse, extracts),
     }
     last = STAGES.index(through)
     for index in range(_resume(warehouse, run_id), last + 1):
@@ -101,22 +97,6 @@ def refresh_summary(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
     return measure_outputs(outputs, amounts).toDF("output_name", "row_count", "revenue")
 
 
-def measure_outputs(outputs: Mapping[str, DataFrame], amounts: Mapping[str, str]) -> DataFrame:
-    """Each output's ``name``, ``row_count`` and ``amount``, the sum of the column that ``amounts`` names for it."""
-    rows = [
-        frame.select(
-            F.lit(name).alias("name"),
-            F.lit(True).alias("counted"),
-            (F.col(amounts[name]) if name in amounts else F.lit(None)).cast(MONEY_SUM).alias("amount"),
-        )
-        for name, frame in outputs.items()
-    ]
-    # One uncounted row per output keeps the empty ones in the result.
-    names = rows[0].sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(outputs))).alias("name"))
-    measures = F.count("counted").alias("row_count"), money.total("amount").alias("amount")
-    return stacked([*rows, names]).groupBy("name").agg(*measures)
-
-
 def _attempt(stage: str, action: Callable[[], object], retries: int) -> None:
     for tries_left in range(retries, -1, -1):
         try:

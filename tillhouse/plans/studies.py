@@ -14,7 +14,7 @@ from tillhouse.forecasting.regressions import lag_slopes, recursive_forecast
 from tillhouse.forecasting.scores import error_stability
 from tillhouse.operators.frames import named
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.workspace import stage
+from tillhouse.workspace import stage
 
 
 def trend_study(series: DataFrame, extracts: Extracts) -> DataFrame:

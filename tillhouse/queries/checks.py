@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators import audits, quality
 from tillhouse.operators.mart import detailed_sales
+from tillhouse.operators.screening import as_delivered
 from tillhouse.operators.star import Star
 from tillhouse.plans.checks import log_quality, store_violations
 from tillhouse.queries import inputs
@@ -26,7 +27,7 @@ def quality_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The four checks on the rows of each UTC day of arrival, before a load hides their duplicates."""
-    landed = audits.as_delivered(inputs.table(spark, folder, RAW_SALES))
+    landed = as_delivered(inputs.table(spark, folder, RAW_SALES))
     dated = landed.withColumn("arrival_date", utc_date("arrived_at"))
     return quality.check_results(dated, ["arrival_date"]).drop("check_no")
 

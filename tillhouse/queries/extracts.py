@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
+from tillhouse.operators.audits import measure_outputs
 from tillhouse.operators.mart import detailed_sales
 from tillhouse.operators.star import Star, product_dimension
 from tillhouse.plans import exports
-from tillhouse.plans.refresh import measure_outputs
 from tillhouse.queries import inputs
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.file_order import number_in_file_order, with_origin, with_scan_ids

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.screening import accepted, rejected
 from tillhouse.operators.star import daily_sales
 from tillhouse.plans import load
 from tillhouse.queries import inputs
 from tillhouse.sources.sales_files import audit_headers, screen_lines
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import stage, staging_scope
 from tillhouse.tables import CALENDAR, REJECTED_SALES, SALES_LINES, STAR_SALES
+from tillhouse.workspace import stage, staging_scope
 
 
 def read_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +35,7 @@ def csv_to_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     with staging_scope(spark):
         load.load_normalized(stage(_screened(spark, folder)), warehouse)
-    load.load_star_and_calendar(NormalizedStore.read(warehouse), warehouse)
+    load.load_star_and_calendar(warehouse.store(), warehouse)
     return daily_sales(warehouse.read(STAR_SALES), warehouse.read(CALENDAR))
 
 

@@ -34,7 +34,7 @@ def accepted_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def store(spark: SparkSession, folder: str) -> NormalizedStore:
     """The stored invoices with their five dimensions."""
-    return NormalizedStore.read(Warehouse(spark, folder))
+    return Warehouse(spark, folder).store()
 
 
 def mart(spark: SparkSession, folder: str) -> DataFrame:

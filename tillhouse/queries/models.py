@@ -15,7 +15,7 @@ from tillhouse.queries import inputs
 from tillhouse.queries.inputs import BY_BRANCH, BY_PRODUCT_LINE
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workspace import stage
+from tillhouse.workspace import stage
 
 
 def adaptive_forecast_run(spark: SparkSession, folder: str) -> DataFrame:

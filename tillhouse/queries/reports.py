@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import customers, estimates, revenue
-from tillhouse.operators.audits import as_delivered
+from tillhouse.operators.screening import as_delivered
 from tillhouse.operators.star import Star
 from tillhouse.plans.analytics import MartReport, labelled, load_and_report
 from tillhouse.queries import inputs

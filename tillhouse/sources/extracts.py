@@ -9,18 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse import workspace
 from tillhouse.concurrency import together
-from tillhouse.sources import workspace
+from tillhouse.functions.parsing import BYTE_ORDER_MARK, CSV_FORMAT
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-# RFC 4180 doubles a quote. Spark's defaults would escape it with a backslash and trim outer spaces.
-CSV_FORMAT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-}
 _EXTRACT_FORMAT = {**CSV_FORMAT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.workspace import stage
+from tillhouse.workspace import stage
 
 _SPLIT = ("file_name", "split_start")
 

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import null_if_empty, split_cells
+from tillhouse.functions.parsing import BYTE_ORDER_MARK, CSV_FORMAT, null_if_empty, split_cells
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.screening import screen_values
-from tillhouse.sources.extracts import BYTE_ORDER_MARK, CSV_FORMAT
 from tillhouse.sources.file_order import number_in_file_order, with_origin, with_scan_ids
-from tillhouse.sources.workspace import stage
+from tillhouse.workspace import stage
 
 # The header under which each sale column stands in a file.
 HEADERS = {

@@ -9,9 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import workspace
 from tillhouse.concurrency import together
-from tillhouse.sources import workspace
-from tillhouse.tables import Table
+from tillhouse.operators.normalized import NormalizedStore
+from tillhouse.operators.star import Star
+from tillhouse.tables import DIMENSIONS, INVOICES, STAR_DIMENSIONS, STAR_SALES, Dimension, Table
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,18 @@ class Warehouse:
         """The table's rows, or none if it does not exist."""
         return self.read(table) if self.has(table) else table.empty(self.spark)
 
+    def dimensions(self) -> dict[Dimension, DataFrame]:
+        """The five normalized dimensions."""
+        return {dimension: self.read(dimension.table) for dimension in DIMENSIONS}
+
+    def store(self) -> NormalizedStore:
+        """The invoices with their dimensions."""
+        return NormalizedStore(self.read(INVOICES), self.dimensions())
+
+    def star(self) -> Star:
+        """The star's facts with their dimensions."""
+        return Star(self.read(STAR_SALES), {table: self.read(table) for table in STAR_DIMENSIONS})
+
     def sql(self, query: str, **tables: Table) -> DataFrame:
         """Run Spark SQL over tables, as in ``sql("SELECT city FROM {mart}", mart=MART)``."""
         return self.spark.sql(query, **{alias: self.read(table) for alias, table in tables.items()})

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import workspace
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.sources import workspace
 from tillhouse.tables import Table
 
 _PREFIX = "batch="

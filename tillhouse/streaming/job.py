@@ -11,8 +11,8 @@ from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.sources.file_order import with_origin
-from tillhouse.sources.workspace import staging_scope
 from tillhouse.tables import Table
+from tillhouse.workspace import staging_scope
 
 # No row is too late for these jobs, so their state never expires and belongs on disk, not on the heap.
 STATE_SETTINGS = {

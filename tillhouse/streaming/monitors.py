@@ -12,12 +12,12 @@ from tillhouse.forecasting.series import RECENT_ROWS, daily_series, latest_rows
 from tillhouse.forecasting.stored import against_forecast, current_forecasts
 from tillhouse.functions import money
 from tillhouse.operators import quality
-from tillhouse.operators.audits import as_delivered
 from tillhouse.operators.customers import sliding_churn_risk
-from tillhouse.sources.workspace import stage
+from tillhouse.operators.screening import as_delivered
 from tillhouse.streaming.batch_tables import KeyedTable
 from tillhouse.streaming.job import StreamJob, days_in, held
 from tillhouse.tables import MONEY, MONEY_SUM, Table
+from tillhouse.workspace import stage
 
 
 class Monitor(StreamJob):

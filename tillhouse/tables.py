@@ -118,6 +118,7 @@ STAR_CUSTOMERS = Table(
 STAR_PAYMENTS = Table(
     "dds_dim_payment", {"payment_key": "bigint", **PAYMENTS.columns, "payment_type": "string"}
 )
+STAR_DIMENSIONS = (STAR_BRANCHES, STAR_PRODUCTS, STAR_CUSTOMERS, STAR_PAYMENTS)
 CALENDAR = Table("dds_dim_date", {"date_key": "bigint", "full_date": "date"})
 STAR_SALES = Table(
     "dds_fact_sales",
