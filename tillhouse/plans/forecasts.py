@@ -77,14 +77,8 @@ def start_current_forecasts(stored: DataFrame, warehouse: Warehouse) -> None:
 
 def publish_forecasts(forecasts: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
     """Make branch forecasts the current ones for their days, keep all others, and return the table."""
+    changes = forecasts.withColumns({"run_id": F.lit(run_id), "month_key": month_key("forecast_date")})
     # A repeated run meets its own rows, and must not report those that it inserted as updated.
-    outcome = F.when(F.col("run_id") == run_id, F.col("outcome")).otherwise("updated")
-    taken = warehouse.read(CURRENT_FORECASTS).select(*FORECAST_KEYS, outcome.alias("outcome"))
-    changes = forecasts.join(taken, list(FORECAST_KEYS), "left").withColumns(
-        {
-            "outcome": F.coalesce("outcome", F.lit("inserted")),
-            "run_id": F.lit(run_id),
-            "month_key": month_key("forecast_date"),
-        }
-    )
-    return warehouse.upsert(CURRENT_FORECASTS, changes, FORECAST_KEYS)
+    outcome = """CASE WHEN old.forecast_date IS NULL THEN 'inserted'
+        WHEN old.run_id = new.run_id THEN old.outcome ELSE 'updated' END"""
+    return warehouse.upsert(CURRENT_FORECASTS, changes, FORECAST_KEYS, {"outcome": outcome})

@@ -31,8 +31,6 @@ from tillhouse.workspace import stage, staging_scope
 
 log = logging.getLogger(__name__)
 
-_BRANCH_DAY = ["branch_code", "full_date"]
-
 
 def traced(dimension: Dimension) -> Table:
     """A dimension's table with ``delivery_id``: the delivery that added the member, if one did."""
@@ -105,17 +103,16 @@ def fold_into_branch_revenue(sales: DataFrame, invoices: DataFrame, warehouse: W
 
     narrow = sales.select("source_seq", "invoice_id", "invoice_date", "branch_code", "total_amount")
     new = rows_to_insert(narrow, invoices, "invoice_id", "source_seq").dropna(subset=["branch_code"])
-    days = daily_totals(new, ["branch_code"]).alias("new")
-    days = days.join(warehouse.read(BRANCH_REVENUE).alias("old"), _BRANCH_DAY, "left")
-    changes = days.where(~F.col("old.delivery_id").eqNullSafe(delivery_id)).select(
-        *_BRANCH_DAY,
-        F.expr("new.invoices + coalesce(old.invoices, 0) AS invoices"),
-        F.expr("coalesce(new.revenue + old.revenue, new.revenue, old.revenue) AS revenue"),
-        F.expr("if(old.invoices IS NULL, 'inserted', 'updated') AS outcome"),
-        F.lit(delivery_id).alias("delivery_id"),
-        month_key("full_date").alias("month_key"),
+    changes = daily_totals(new, ["branch_code"]).withColumns(
+        {"delivery_id": F.lit(delivery_id), "month_key": month_key("full_date")}
     )
-    warehouse.upsert(BRANCH_REVENUE, changes, _BRANCH_DAY)
+    restated = {
+        "invoices": "new.invoices + coalesce(old.invoices, 0)",
+        "revenue": "coalesce(new.revenue + old.revenue, new.revenue, old.revenue)",
+        "outcome": "if(old.full_date IS NULL, 'inserted', 'updated')",
+    }
+    keys = ["branch_code", "full_date"]
+    warehouse.upsert(BRANCH_REVENUE, changes, keys, restated, unless="old.delivery_id <=> new.delivery_id")
     warehouse.append(FOLDED_DELIVERIES, warehouse.spark.sql("SELECT ? AS delivery_id", [delivery_id]))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import workspace
 from tillhouse.concurrency import together
+from tillhouse.operators.frames import named
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.star import Star
 from tillhouse.tables import DIMENSIONS, INVOICES, STAR_DIMENSIONS, STAR_SALES, Dimension, Table
@@ -86,11 +87,30 @@ class Warehouse:
         writer = table.writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
 
-    def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert or replace rows by key in a table partitioned by month, rewriting only changed months."""
+    def upsert(
+        self,
+        table: Table,
+        changes: DataFrame,
+        keys: Sequence[str],
+        values: Mapping[str, str] | None = None,
+        unless: str = "false",
+    ) -> DataFrame:
+        """Insert or update rows by key in a table partitioned by month. Only changed months are read and rewritten.
+
+        A column takes the change's value, or its SQL expression in ``values``. There, as in ``unless``, which
+        skips a change, ``new`` is the change and ``old`` the stored row, all null if there is none.
+        """
+        identity = [*keys, table.partition_by]
+        applies = F.col("is_change") & ~F.expr(unless)
+        merged = {
+            name: F.when(applies, F.expr((values or {}).get(name, f"new.{name}"))).otherwise(F.col(f"old.{name}"))
+            for name in table.columns
+            if name not in identity
+        }
         with workspace.staging_scope(self.spark):
-            changes = workspace.stage(table.conform(changes))
-            months = [month for (month,) in changes.select(table.partition_by).distinct().collect()]
-            stored = self.read(table).where(F.col(table.partition_by).isin(months))
-            self.replace_partitions(table, stored.join(changes, list(keys), "left_anti").unionByName(changes))
+            new = workspace.stage(changes).withColumn("is_change", F.lit(True))
+            months = [month for (month,) in new.select(table.partition_by).distinct().collect()]
+            old = self.read(table).where(F.col(table.partition_by).isin(months))
+            both = new.alias("new").join(old.alias("old"), identity, "full")
+            self.replace_partitions(table, both.select(*identity, *named(merged)))
         return self.read(table)
