@@ -68,6 +68,26 @@ def test_a_planted_weekday_effect_is_found_and_predicts_held_out_days(spark):
     assert {row.feature: row.importance for row in ranking}["month"] == 0
 
 
+def test_one_giant_branch_among_many_is_told_apart(spark):
+    series = spark.range(2_000 * 30).selectExpr(
+        "id div 30 AS shop",
+        "date_add(date '2024-01-01', int(id % 30)) AS full_date",
+        "CAST(if(id < 30, 900000, 100) + pmod(xxhash64(id), 50000) / 100 AS decimal(28,2)) AS revenue",
+    )
+    assert train_forest(lag_rows(series, ["shop"])).r2 > 0.99
+
+
+def test_a_leaf_needs_enough_rows(spark):
+    def predicted_spike(revenues, leaf_rows):
+        trained = train_forest(lag_rows(series_frame(spark, shop=revenues), ["shop"]), leaf_rows)
+        return trained.forest.scored(trained.rows).agg(F.max("predicted") - F.min("predicted")).first()[0]
+
+    one_spike = [*range(20), 1000, *range(20, 40)]
+    assert predicted_spike(one_spike, leaf_rows=1) > 400
+    assert predicted_spike(one_spike, leaf_rows=5) < 300
+    assert predicted_spike(one_spike[15:28], leaf_rows=5) == 0
+
+
 @pytest.mark.parametrize("revenues", [["0.10"] * 40, [5, 7, 9]], ids=["constant", "one training row"])
 def test_nothing_to_split_on(spark, revenues):
     trained = train_forest(lag_rows(series_frame(spark, shop=revenues), ["shop"]))

@@ -1,13 +1,20 @@
-"""One random forest over the lag features of all series, trained by MLlib."""
+"""One random forest over the lag features of all series, trained by MLlib.
+
+MLlib would cache every training row with its count in each tree, and pass over them once per level.
+But a tree cannot tell apart rows that share a weekday, a month and a bin of the lag, and it splits
+them as it would one row with their mean revenue and their number as its weight. So one aggregation
+reduces all rows to such weighted examples, whose number does not grow with the data.
+"""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.forecasting.series import LAG_FEATURES, SEED
@@ -15,47 +22,52 @@ from tillhouse.operators.frames import fan_out
 
 TREES = 50
 DEPTH = 5
-# Split points tried per feature. MLlib's default of 32 cannot set the few largest branches apart.
-BINS = 128
+LAG_BINS = 256
 # The smallest leaf of the forest that is compared with the other forecasters.
 COMPARED_LEAF_ROWS = 5
 
+# Equal rows are dealt into this many examples, so that each tree's bootstrap still draws among them.
+_LOTS = 8
+# With more training rows than this, bin edges are chosen from lags rounded to three significant digits.
+_EXACT_EDGE_ROWS = 10_000
+_BINNED_FEATURES = ["day_of_week", "month", "lag_bin"]
+
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest, or none if there were no training rows.
+    """A trained forest with the ``edges`` of its lag bins, or no model if there were no training rows.
 
     The trees learn whole cents above the ``lowest`` training revenue. Sums of whole numbers do not
     depend on the order in which tasks finish, and a constant revenue leaves nothing to split on.
     """
 
     model: RandomForestRegressionModel | None
+    edges: tuple[float, ...] = ()
     lowest: float = 0.0
     highest: float = 0.0
 
     @classmethod
     def train(cls, rows: DataFrame, leaf_rows: int = 1, seed: int = SEED) -> Forest:
         """Train on the lag rows whose ``split`` is ``train``. They are read more than once, so stage them."""
-        training = rows.where(F.col("split") == "train").drop("split")
+        training = rows.where(F.col("split") == "train")
         size, lowest, highest = training.agg(F.count("*"), F.min("revenue"), F.max("revenue")).first()
         if not size:
             return cls(None)
 
-        # MLlib draws its samples by partition and position. Fixing both from the rows alone gives the
-        # same forest on any cluster, also when a lost partition has to be computed again.
-        placed = training.repartition(_partitions(size), *training.columns).sortWithinPartitions(*training.columns)
-        cents = ((F.col("revenue") - F.lit(lowest)) * 100).cast("double")
-        examples = placed.select(cents.alias("label"), *(F.col(name).cast("double") for name in LAG_FEATURES))
+        can_split = size >= 2 * leaf_rows
         learner = RandomForestRegressor(
             numTrees=TREES,
-            maxDepth=DEPTH,
-            maxBins=BINS,
-            minInstancesPerNode=leaf_rows,
+            maxDepth=DEPTH if can_split else 0,
+            maxBins=LAG_BINS,
+            weightCol="weight",
+            minWeightFractionPerNode=(leaf_rows - 0.5) / size if can_split else 0.0,
             featureSubsetStrategy="all",
             seed=seed,
         )
+        edges = _bin_edges(training, size)
+        examples = _examples(_binned(training, edges), size, lowest).persist()
         try:
-            return cls(learner.fit(_with_vector(examples.persist())), float(lowest), float(highest))
+            return cls(learner.fit(_with_vector(examples)), edges, float(lowest), float(highest))
         finally:
             examples.unpersist()
 
@@ -64,9 +76,10 @@ class Forest:
         observed = rows.withColumn("actual", F.col("revenue").cast("double"))
         if self.model is None:
             return observed.where(F.lit(False)).withColumn("predicted", F.lit(None).cast("double"))
+        leaves = self.model.transform(_with_vector(_binned(observed, self.edges)))
         # A mean of leaves lies in the training range; the limit only takes off rounding noise.
         predicted = F.least(F.col("prediction") / 100 + self.lowest, F.lit(self.highest))
-        return self.model.transform(_with_vector(observed)).select(*observed.columns, predicted.alias("predicted"))
+        return leaves.select(*observed.columns, predicted.alias("predicted"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share in the error that the splits remove, ranked; all zero if no tree splits."""
@@ -80,10 +93,53 @@ class Forest:
         )
 
 
-def _partitions(rows: int) -> int:
-    """Up to eight partitions for a small set, and beyond that one per million rows."""
-    return max(min(math.ceil(rows / 5_000), 8), math.ceil(rows / 1_000_000))
+def _bin_edges(training: DataFrame, size: int) -> tuple[float, ...]:
+    """The lags at which trees may split.
+
+    Half of them are spaced by rank and half by value, as rank alone would put a few giant branches in
+    one bin with the merely large. They come from exact counts; a quantile sketch would vary between runs.
+    """
+    lag = F.col("revenue_lag_1").cast("double")
+    if size > _EXACT_EDGE_ROWS:
+        unit = F.pow(10, F.floor(F.log10(F.abs(lag))) - 2)
+        lag = F.coalesce(F.rint(lag / unit) * unit, F.lit(0.0))
+    values = training.groupBy(lag.alias("lag")).count()
+
+    ascending = Window.orderBy("lag")
+    everywhere = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    low, high = F.min("lag").over(everywhere), F.max("lag").over(everywhere)
+    by_rank = (F.sum("count").over(ascending) - F.col("count")) / size
+    by_value = F.try_divide(F.col("lag") - low, high - low)
+    starts = values.select(
+        F.floor((by_rank + by_value) * LAG_BINS / 2).alias("bin"),
+        ((F.lag("lag").over(ascending) + F.col("lag")) / 2).alias("edge"),
+    )
+    return tuple(sorted(edge for _, edge in starts.where("bin > 0").groupBy("bin").min("edge").collect()))
+
+
+def _binned(rows: DataFrame, edges: tuple[float, ...]) -> DataFrame:
+    if not edges:
+        return rows.withColumn("lag_bin", F.lit(0.0))
+    bins = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="revenue_lag_1", outputCol="lag_bin")
+    # Without its metadata the bin is an ordered number to the trees, not a category.
+    return bins.transform(rows).withMetadata("lag_bin", {})
+
+
+def _examples(binned: DataFrame, size: int, lowest: Decimal) -> DataFrame:
+    """The weighted examples, placed by their values alone.
+
+    MLlib draws its samples by partition and position, so this gives the same forest on any cluster, also
+    when a lost partition has to be computed again.
+    """
+    cell = [*_BINNED_FEATURES, "lot"]
+    cents = F.sum(F.col("revenue") - F.lit(lowest)).cast("double") * 100 / F.count("*")
+    examples = (
+        binned.withColumn("lot", F.pmod(F.xxhash64(*binned.columns), _LOTS))
+        .groupBy(*cell)
+        .agg(F.rint(cents).alias("label"), F.count("*").alias("weight"))
+    )
+    return examples.repartition(min(math.ceil(size / 10_000), 8), *cell).sortWithinPartitions(*cell)
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(LAG_FEATURES), outputCol="features").transform(rows)
+    return VectorAssembler(inputCols=_BINNED_FEATURES, outputCol="features").transform(rows)
