@@ -7,10 +7,10 @@ A bad row also carries its ``file_name`` and ``line``, so that it can be correct
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_features, date_key, weekday_name
@@ -18,6 +18,13 @@ from tillhouse.functions.parsing import CSV_FORMAT, null_if_empty, parse_date, p
 from tillhouse.operators.frames import computed_once, named
 from tillhouse.tables import RAW_SALES, REJECTED_SALES, SALE_COLUMNS
 
+# How the text of a sale column becomes its value. The columns not listed stay as they are.
+_READERS = {
+    **{name: partial(parse_number, kind=kind) for name, kind in SALE_COLUMNS.items() if kind not in ("string", "date")},
+    "invoice_date": parse_date,
+    "invoice_time": parse_time,
+}
+
 
 def screen_values(rows: DataFrame) -> DataFrame:
     """Type the sale columns that are still text. Empty text is null; unreadable text is a ``value`` fault.
@@ -25,17 +32,15 @@ def screen_values(rows: DataFrame) -> DataFrame:
     ``rows`` already has ``file_name``, ``line`` and ``reason``, and a reason found earlier stands. A bad
     row without a line of its own gets one made from its cells as they were delivered.
     """
-    texts = {name: F.col(name) for name, kind in rows.dtypes if name in SALE_COLUMNS and kind == "string"}
-    readers = {name: reader for name, text in texts.items() if (reader := _reader_of(name, text)) is not None}
-    parsed = rows.select("*", computed_once({f"parsed_{name}": reader for name, reader in readers.items()}))
+    texts = [name for name, kind in rows.dtypes if name in SALE_COLUMNS and kind == "string"]
+    to_parse = [name for name in texts if name in _READERS]
+    parsed = rows.select("*", computed_once({f"parsed_{name}": _READERS[name](F.col(name)) for name in to_parse}))
 
-    values = {name: F.col(f"parsed_{name}") for name in readers}
-    unreadable = reduce(or_, ((texts[name] != "") & value.isNull() for name, value in values.items()))
+    values = {name: F.col(f"parsed_{name}") if name in to_parse else null_if_empty(F.col(name)) for name in texts}
+    unreadable = reduce(or_, ((F.col(name) != "") & values[name].isNull() for name in to_parse))
     reason = F.coalesce("reason", F.when(unreadable, "value"))
-    changes = {name: values.get(name, null_if_empty(text)) for name, text in texts.items()}
-    line = F.coalesce("line", F.to_csv(F.struct(*SALE_COLUMNS), CSV_FORMAT))
-    changes.update(reason=reason, line=F.when(reason.isNotNull(), line))
-    return parsed.withColumns(changes).select(*rows.columns)
+    line = F.when(reason.isNotNull(), F.coalesce("line", F.to_csv(F.struct(*SALE_COLUMNS), CSV_FORMAT)))
+    return parsed.withColumns({**values, "reason": reason, "line": line}).select(*rows.columns)
 
 
 def screen_feed(raw_sales: DataFrame) -> DataFrame:
@@ -73,12 +78,3 @@ def sale_calendar(screened: DataFrame) -> DataFrame:
         weekday_name("invoice_date").alias("weekday"),
         *named(features),
     )
-
-
-def _reader_of(name: str, text: Column) -> Column | None:
-    """How a sale column's text becomes its value; nothing for a column that stays text."""
-    if name == "invoice_date":
-        return parse_date(text)
-    if name == "invoice_time":
-        return parse_time(text)
-    return None if SALE_COLUMNS[name] == "string" else parse_number(text, SALE_COLUMNS[name])

@@ -29,6 +29,7 @@ from tillhouse.tables import (
     Dimension,
     Table,
 )
+from tillhouse.workspace import stage
 
 # For each dimension of the star: its key, and the invoice columns that identify a row of it.
 _LOOKUPS = {
@@ -50,6 +51,8 @@ class Star:
     def over(cls, store: NormalizedStore) -> Star:
         """The star as a view of the normalized store, for readers that need no stored copy."""
         dimensions = star_dimensions(store.dimensions)
+        # Spark guesses the size of a join's result far too high, and would shuffle the invoices to meet it.
+        dimensions[STAR_CUSTOMERS] = stage(dimensions[STAR_CUSTOMERS])
         return cls(sales_facts(store.invoices, dimensions), dimensions)
 
     def sales_with(self, *attributes: str) -> DataFrame:

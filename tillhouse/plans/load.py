@@ -47,7 +47,7 @@ def load_warehouse(screened: DataFrame, warehouse: Warehouse) -> LoadCounts:
 
 
 def load_star_and_mart(warehouse: Warehouse) -> None:
-    """Replace everything that is derived from the warehouse's normalized store."""
+    """Rebuild the star, its calendar and the mart from the warehouse's normalized store."""
     store = warehouse.store()
     together(warehouse.spark, lambda: load_star_and_calendar(store, warehouse), lambda: load_mart(store, warehouse))
 
