@@ -60,6 +60,11 @@ def test_stream_commands(spark, run, warehouse, tmp_path):
     assert rows_of(alerts.result().select("direction")) == [("above",)]
 
 
+def test_a_ready_made_query_is_exported_under_its_name(run, odd_tables, extracts):
+    run("query", query="churn_risk", warehouse=odd_tables, extracts=extracts.root)
+    assert {row.customer_type for row in extracts.read("churn_risk").collect()} == {"Member", "member", "Mute"}
+
+
 def test_a_missing_option_is_named(run, capsys):
     with pytest.raises(SystemExit):
         run("load", sales="anywhere")

@@ -56,6 +56,12 @@ def test_a_sorted_extract_keeps_its_order_over_many_files(spark, extracts, confi
     assert_rows(numbered, [(number, number) for number in range(1, 501)])
 
 
+def test_a_large_forecast_is_exported_in_plain_digits(spark, extracts):
+    forecast = spark.sql("SELECT date '2024-01-01' AS forecast_date, 123456789012.3D AS predicted_revenue")
+    assert exports.export_trend_forecast(forecast, extracts).collect() == forecast.collect()
+    assert extracts.read("trend_forecast").first().predicted_revenue == "123456789012.30"
+
+
 def test_a_missing_forecast_table_is_reported_and_skipped(spark, warehouse, extracts, caplog):
     assert exports.export_stored_forecasts(warehouse, extracts) is None
     assert "ml_sales_forecast" in caplog.text and not Path(extracts.root).exists()

@@ -13,6 +13,7 @@ from tillhouse.forecasting.baselines import ramp_forecast
 from tillhouse.forecasting.series import chain_series, daily_series
 from tillhouse.operators.screening import accepted
 from tillhouse.plans import analytics, checks, exports, forecasts, incremental, load, refresh, studies
+from tillhouse.queries.catalog import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.sales_files import read_sales
@@ -42,6 +43,7 @@ OPTIONS = {
     "run_id": {"help": "name of this run, such as its business day"},
     "delivery_id": {"help": "name of this delivery; one name is never applied twice"},
     "through": {"help": "last stage to run", "choices": refresh.STAGES},
+    "query": {"help": "one of %(choices)s", "choices": list(all_queries()), "metavar": "NAME"},
     "job": {"help": "which stream to run", "choices": list(STREAMS)},
     "landing": {"help": "folder in which the stream's files land"},
     "folder": {"help": "folder for the stream's tables and checkpoint"},
@@ -140,6 +142,11 @@ def run_model_study(spark: SparkSession, warehouse: str, extracts: str) -> None:
     _show(studies.model_study(_chain(spark, warehouse), Extracts(spark, extracts)))
 
 
+def run_query(spark: SparkSession, query: str, warehouse: str, extracts: str) -> None:
+    """Run a ready-made query, which leaves the warehouse as it is, and export its result under its name."""
+    _show(Extracts(spark, extracts).write(query, all_queries()[query](spark, warehouse), byte_order_mark=True))
+
+
 def run_stream(spark: SparkSession, job: str, landing: str, folder: str, every: str | None = None) -> None:
     """Follow a landing folder with a stream that needs no warehouse."""
     stream, table = STREAMS[job]
@@ -175,6 +182,7 @@ COMMANDS = {
     "report": run_report,
     "trend-study": run_trend_study,
     "model-study": run_model_study,
+    "query": run_query,
     "stream": run_stream,
     "stream-mart": run_stream_mart,
     "stream-alerts": run_stream_alerts,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
 from tillhouse.operators.mart import branch_list, lowest_invoices, products_by_price
@@ -62,7 +63,10 @@ def export_branches(branches: DataFrame, extracts: Extracts) -> DataFrame:
 
 def export_trend_forecast(forecast: DataFrame, extracts: Extracts) -> DataFrame:
     """The model's forecast for the chain, in date order."""
-    return extracts.write("trend_forecast", forecast.orderBy("forecast_date"))
+    # From ten million up, a double would be written with an exponent.
+    in_cents = {name: F.col(name).cast(MONEY_SUM) for name, kind in forecast.dtypes if kind == "double"}
+    extracts.write("trend_forecast", forecast.withColumns(in_cents).orderBy("forecast_date"))
+    return extracts.read("trend_forecast", forecast.schema)
 
 
 def export_stored_forecasts(warehouse: Warehouse, extracts: Extracts) -> DataFrame | None:

@@ -121,7 +121,7 @@ class DailyRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, folder, DAILY_REVENUE, ["branch_code", "full_date"])
+        self.table = KeyedTable(spark, folder, DAILY_REVENUE, ["full_date", "branch_code"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         needed = ("source_seq", "invoice_id", "invoice_date", "branch_code", "total_amount", "arrived_at", "reason")
