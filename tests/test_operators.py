@@ -48,7 +48,11 @@ def test_members_take_the_attributes_of_their_first_row_even_if_null_or_repeated
     members = normalized.first_seen_members(accepted(screen_feed(frame(spark, RAW_SALES, rows))))
     assert_rows(
         normalized.with_member_ids(members).where("dimension IN ('branch', 'product_line')").drop("first_seq"),
-        [(1, "branch", "B1", None, None), (2, "branch", None, "Southby", None), (1, "product_line", "Tea", None, 80)],
+        [
+            (1, "branch", "B1", 2, None, None),
+            (2, "branch", None, 1, "Southby", None),
+            (1, "product_line", "Tea", 3, None, 80),
+        ],
     )
 
 

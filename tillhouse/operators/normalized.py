@@ -40,7 +40,7 @@ def first_invoices(sales: DataFrame, *columns: str) -> DataFrame:
 
 
 def first_seen_members(sales: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Every distinct member, null included, with the ``first_seq`` and attributes of its first sale."""
+    """Every distinct member, null included, with its number of ``sales`` and the place and attributes of the first."""
     mentions = sales.select(
         "source_seq",
         fan_out(
@@ -50,10 +50,14 @@ def first_seen_members(sales: DataFrame, dimensions: Sequence[Dimension] = DIMEN
     )
     # Grouping by city first leaves only fixed-width values to track, so the large step needs no sort.
     per_city = mentions.groupBy("dimension", "member", "city").agg(
-        F.min("source_seq").alias("source_seq"), F.min_by("unit_price", "source_seq").alias("unit_price")
+        F.count("*").alias("sales"),
+        F.min("source_seq").alias("source_seq"),
+        F.min_by("unit_price", "source_seq").alias("unit_price"),
     )
     return per_city.groupBy("dimension", "member").agg(
-        F.min("source_seq").alias("first_seq"), *(F.min_by(name, "source_seq").alias(name) for name in _ATTRIBUTES)
+        F.sum("sales").alias("sales"),
+        F.min("source_seq").alias("first_seq"),
+        *(F.min_by(name, "source_seq").alias(name) for name in _ATTRIBUTES),
     )
 
 

@@ -60,17 +60,23 @@ def load_normalized(
     The whole delivery is read and checked before any of them is touched. One that holds nothing to load
     is refused if it would wipe out stored invoices, unless that is meant: ``allow_empty``.
     """
-    set_aside, read = together(
-        warehouse.spark, lambda: warehouse.replace(REJECTED_SALES, rejected(screened)).count(), screened.count
-    )
-    if set_aside == read and not allow_empty and not warehouse.read_or_empty(TRACED_INVOICES).isEmpty():
-        raise UnusableDelivery(f"None of the {read} delivered rows can be loaded; see {REJECTED_SALES.name}.")
-
     sales = accepted(screened)
+    with staging_scope(warehouse.spark):
+        set_aside, members = together(
+            warehouse.spark,
+            lambda: warehouse.replace(REJECTED_SALES, rejected(screened)).count(),
+            lambda: normalized.with_member_ids(normalized.first_seen_members(sales)),
+        )
+        # Every sale has one member in each dimension, which saves counting the sales themselves.
+        offered = (members.agg(F.sum("sales")).first()[0] or 0) // len(DIMENSIONS)
+        if not offered and not allow_empty and not warehouse.read_or_empty(TRACED_INVOICES).isEmpty():
+            raise UnusableDelivery(f"None of the {set_aside} delivered rows can be loaded; see {REJECTED_SALES.name}.")
+        dimensions = _replace_dimensions(members, warehouse, DIMENSIONS)
+
     firsts = normalized.first_invoices(sales.drop("city", "arrived_at"))
-    invoices = normalized.with_dimension_ids(firsts, load_dimensions(sales, warehouse), delivered=sales)
+    invoices = normalized.with_dimension_ids(firsts, dimensions, delivered=sales)
     loaded = warehouse.replace(TRACED_INVOICES, invoices.withColumn("delivery_id", F.lit(delivery_id)))
-    counts = LoadCounts(read, read - set_aside, loaded.count())
+    counts = LoadCounts(set_aside + offered, offered, loaded.count())
     log.info("Rows read: %d, offered: %d, loaded: %d", counts.read, counts.offered, counts.loaded)
     return counts
 
@@ -81,8 +87,7 @@ def load_dimensions(
     """Replace normalized dimensions with the members of accepted ``sales``, numbered as first seen."""
     with staging_scope(warehouse.spark):
         members = normalized.with_member_ids(normalized.first_seen_members(sales, dimensions))
-        tables = {each.table: normalized.as_dimension(members, each) for each in dimensions}
-        return dict(zip(dimensions, warehouse.replace_all(tables)))
+        return _replace_dimensions(members, warehouse, dimensions)
 
 
 def load_star(store: NormalizedStore, warehouse: Warehouse) -> Star:
@@ -104,3 +109,10 @@ def load_star_and_calendar(store: NormalizedStore, warehouse: Warehouse) -> None
 def load_mart(store: NormalizedStore, warehouse: Warehouse) -> DataFrame:
     """Drop the mart and create it again."""
     return warehouse.replace(MART, detailed_sales(store))
+
+
+def _replace_dimensions(
+    members: DataFrame, warehouse: Warehouse, dimensions: Sequence[Dimension]
+) -> dict[Dimension, DataFrame]:
+    tables = {each.table: normalized.as_dimension(members, each) for each in dimensions}
+    return dict(zip(dimensions, warehouse.replace_all(tables)))
