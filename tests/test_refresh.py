@@ -129,3 +129,6 @@ def test_an_unusable_delivery_replaces_nothing_and_is_not_retried(files, warehou
     assert calls == ["normalized"] * 2
     assert warehouse.read(tables.INVOICES).count() == 21
     assert warehouse.read(tables.REJECTED_SALES).where("reason = 'header'").count() == len(TODAY)
+
+    refresh.refresh(misspelt, warehouse, extracts, allow_empty=True, through="normalized")
+    assert warehouse.read(tables.INVOICES).count() == 0

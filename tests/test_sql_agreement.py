@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, duck
 from tillhouse.queries import (
     checks,
     checks_sql,
@@ -87,11 +87,18 @@ def test_quality_log_agrees_with_sql_and_has_one_time(spark, any_tables):
 
 def test_headline_figures_agree_with_sql(spark, any_tables):
     figures = reports.load_and_report_run(spark, any_tables)
-    assert_matches_sql(figures.drop("model_r2"), any_tables, reports_sql.MEASURED_HEADLINES)
+    assert_matches_sql(figures.drop("model_r2"), any_tables, reports_sql.LANDED_HEADLINES)
     row = figures.first()
     assert row.model_r2 is None if row.total_transactions == "0" else float(row.model_r2) <= 1
 
 
+def test_the_stored_marts_headline_figures_agree_with_sql(spark, any_tables):
+    figures = dict(reports.chain_kpi_summary(spark, any_tables).collect())
+    measured = ("Total Revenue", "Total Transactions", "Average Rating", "Forecast Next Week")
+    with duck(any_tables) as connection:
+        assert [tuple(figures[name] for name in measured)] == connection.sql(reports_sql.MART_HEADLINES).fetchall()
+
+
 def test_analytics_report_agrees_with_sql(spark, any_tables):
     measured = reports.mart_analytics_run(spark, any_tables).where(~F.col("section").isin("importance", "score"))
     assert_matches_sql(measured.drop("learned"), any_tables, reports_sql.MEASURED_SECTIONS)

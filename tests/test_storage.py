@@ -8,14 +8,14 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.comparing import assert_rows, rows_of
-from tests.made_up import AWKWARD_TEXTS, BOM, frame, invoice
+from tests.made_up import AWKWARD_TEXTS, BOM, frame, invoice, odd_rows, write_tables
 from tillhouse import workspace
 from tillhouse.concurrency import together
 from tillhouse.plans import exports
-from tillhouse.queries.extracts import stored_forecast_export
+from tillhouse.queries.extracts import dashboard_export_run, stored_forecast_export
 from tillhouse.sources.database import Database
 from tillhouse.sources.file_order import number_in_file_order, with_origin, with_scan_ids
-from tillhouse.tables import GENDERS, INVOICES, Table
+from tillhouse.tables import GENDERS, INVOICES, STORED_FORECASTS, Table
 
 MONTHLY = Table("monthly", {"id": "int", "value": "string", "month_key": "int"}, partition_by="month_key")
 
@@ -69,6 +69,12 @@ def test_a_missing_forecast_table_is_reported_and_skipped(spark, warehouse, extr
     assert result.count() == 0 and len(result.columns) == 5
 
 
+def test_the_other_extracts_are_written_without_a_forecast_table(spark, tmp_path):
+    folder = write_tables(tmp_path, {table: rows for table, rows in odd_rows().items() if table != STORED_FORECASTS})
+    written = {row.extract_name for row in dashboard_export_run(spark, folder).where("row_count > 0").collect()}
+    assert written == {"detailed_sales", "daily_sales", "products", "branches"}
+
+
 def test_loading_a_database_twice_equals_loading_it_once(spark):
     rows = [invoice(text) for text in (*AWKWARD_TEXTS, "", "x" * 40_000)]
     rows += [invoice("old", invoice_date=date(1900, 1, 1)), {}, {}]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import as_arrow, csv_text, day, frame, invoice, odd_rows, sale, write_files
 from tillhouse.forecasting.baselines import ramp_bases, ramp_outlook
+from tillhouse.forecasting.stored import against_forecast, current_forecasts
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators import quality
 from tillhouse.operators.customers import sliding_churn_risk
@@ -136,6 +137,14 @@ def test_ramp_monitor(spark, odd_tables, folder, landing):
     assert_rows(follow_with_a_crash(monitors.RampMonitor(spark, folder), INVOICES, landing), rows_of(expected))
 
 
+def test_forecast_alerts(spark, odd_tables, folder, landing):
+    stored = inputs.table(spark, odd_tables, STORED_FORECASTS)
+    days = against_forecast(inputs.series(spark, odd_tables), current_forecasts(stored))
+    expected = rows_of(days.where("direction IS NOT NULL").drop("predicted_revenue"))
+    assert {row[-1] for row in expected} == {"below", "above"}
+    assert_rows(follow_with_a_crash(monitors.ForecastAlerts(spark, folder, stored), INVOICES, landing), expected)
+
+
 def test_an_alert_is_withdrawn_when_the_day_comes_inside_its_band(spark, folder, landing):
     band = {"branch_id": 1, "forecast_date": day(4), "lower_bound": 100, "upper_bound": 120}
     stored = frame(spark, STORED_FORECASTS, [{**band, "forecast_id": 2}, {**band, "forecast_id": 1, "lower_bound": 0}])

@@ -28,7 +28,8 @@ COMPARED_LEAF_ROWS = 5
 
 # Equal rows are dealt into this many examples, so that each tree's bootstrap still draws among them.
 _LOTS = 8
-# With more training rows than this, bin edges are chosen from lags rounded to three significant digits.
+# One task orders the distinct lags to choose bin edges. Beyond this many training rows the lags are first
+# rounded to three significant digits, which leaves at most 900 of them for each sign and power of ten.
 _EXACT_EDGE_ROWS = 10_000
 _BINNED_FEATURES = ["day_of_week", "month", "lag_bin"]
 

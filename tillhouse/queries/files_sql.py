@@ -34,7 +34,7 @@ _TEXTS = ", ".join(
 _VALUES = ", ".join(f"{_typed(name)} AS {name}" for name in HEADERS)
 _MISFIT = " OR ".join(f"{name}_text IS NOT NULL AND {name} IS NULL" for name in HEADERS)
 
-# headers: each file's first line, taken apart. judged: every data line, typed, with its fault if any.
+# headers: each file's first line, taken apart. checked: every data line, typed, with its fault if any.
 SALES_FILES = f"""
 filled AS (
     SELECT *, line_seq = min(line_seq) OVER (PARTITION BY file_name) AS is_header
@@ -50,15 +50,15 @@ filled AS (
 ), texts AS (
     SELECT *, {_TEXTS}
     FROM (SELECT *, {_cells_of("line")} AS cells FROM filled WHERE NOT is_header) JOIN headers USING (file_name)
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN len(missing) + repeated > 0 THEN 'header'
         WHEN len(cells) IS DISTINCT FROM len(titles) THEN 'shape' WHEN {_MISFIT} THEN 'value' END AS reason
     FROM (SELECT *, {_VALUES} FROM texts)
 )"""
 
-TYPED_LINES = f"WITH {SALES_FILES} SELECT line_seq, {', '.join(HEADERS)} FROM judged WHERE reason IS NULL"
+TYPED_LINES = f"WITH {SALES_FILES} SELECT line_seq, {', '.join(HEADERS)} FROM checked WHERE reason IS NULL"
 
-REJECTED_LINES = f"WITH {SALES_FILES} SELECT line_seq, file_name, line, reason FROM judged WHERE reason IS NOT NULL"
+REJECTED_LINES = f"WITH {SALES_FILES} SELECT line_seq, file_name, line, reason FROM checked WHERE reason IS NOT NULL"
 
 HEADER_AUDIT = f"""
 WITH {SALES_FILES}
@@ -71,7 +71,7 @@ FROM headers JOIN (SELECT file_name, count(*) - 1 AS data_lines FROM filled GROU
 
 DAILY_REVENUE = f"""
 WITH {SALES_FILES}, kept AS (
-    SELECT * FROM judged WHERE reason IS NULL
+    SELECT * FROM checked WHERE reason IS NULL
     QUALIFY invoice_id IS NULL OR row_number() OVER (PARTITION BY invoice_id ORDER BY line_seq) = 1
 )
 SELECT invoice_date AS full_date, count(*) AS invoices, {REVENUE} AS revenue

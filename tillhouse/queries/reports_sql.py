@@ -81,9 +81,8 @@ WITH {MATCHED}, mix AS (
 SELECT *, revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY month_start), 0) AS month_share FROM mix
 """
 
-# The headline figures that do not come from the forest.
-MEASURED_HEADLINES = f"""
-WITH {FEED}, latest AS (
+# The headline figures that do not come from the forest, over the sales in `kept`.
+_HEADLINES = f"""latest AS (
     SELECT invoice_date, coalesce(sum(total_amount), 0) AS revenue FROM kept WHERE invoice_date IS NOT NULL
     GROUP BY invoice_date QUALIFY row_number() OVER (ORDER BY invoice_date) > 1 ORDER BY invoice_date DESC LIMIT 7
 ), next_week AS (
@@ -94,6 +93,8 @@ SELECT {dollars_of(REVENUE)} AS total_revenue, count(*)::VARCHAR AS total_transa
     {_MEAN_RATING} AS average_rating, (SELECT {dollars_of("amount")} FROM next_week) AS forecast_next_week
 FROM kept
 """
+LANDED_HEADLINES = f"WITH {FEED}, {_HEADLINES}"
+MART_HEADLINES = f"WITH {MATCHED}, kept AS (SELECT * FROM matched), {_HEADLINES}"
 
 # The sections of the analytics report that do not come from the forest.
 MEASURED_SECTIONS = f"""
