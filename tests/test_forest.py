@@ -68,11 +68,16 @@ def test_a_planted_weekday_effect_is_found_and_predicts_held_out_days(spark):
     assert {row.feature: row.importance for row in ranking}["month"] == 0
 
 
-def test_one_giant_branch_among_many_is_told_apart(spark):
+@pytest.mark.parametrize(
+    "revenue",
+    ["if(id < 30, 900000, 100) + pmod(xxhash64(id), 50000) / 100", "1000 + id div 30 % 40 / 100"],
+    ids=["one giant", "all within 40 cents"],
+)
+def test_many_branches_are_told_apart_by_their_level(spark, revenue):
     series = spark.range(2_000 * 30).selectExpr(
         "id div 30 AS shop",
         "date_add(date '2024-01-01', int(id % 30)) AS full_date",
-        "CAST(if(id < 30, 900000, 100) + pmod(xxhash64(id), 50000) / 100 AS decimal(28,2)) AS revenue",
+        f"CAST({revenue} AS decimal(28,2)) AS revenue",
     )
     assert train_forest(lag_rows(series, ["shop"])).r2 > 0.99
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.forecasting.series import LAG_FEATURES, SEED
+from tillhouse.functions import money
 from tillhouse.operators.frames import fan_out
 
 TREES = 50
@@ -28,8 +29,8 @@ COMPARED_LEAF_ROWS = 5
 
 # Equal rows are dealt into this many examples, so that each tree's bootstrap still draws among them.
 _LOTS = 8
-# One task orders the distinct lags to choose bin edges. Beyond this many training rows the lags are first
-# rounded to three significant digits, which leaves at most 900 of them for each sign and power of ten.
+# One task orders the distinct lags to choose bin edges. Beyond this many training rows each lag is first
+# rounded to three digits of its distance from zero or, if nearer, from the mean, which bounds their number.
 _EXACT_EDGE_ROWS = 10_000
 _BINNED_FEATURES = ["day_of_week", "month", "lag_bin"]
 
@@ -51,7 +52,9 @@ class Forest:
     def train(cls, rows: DataFrame, leaf_rows: int = 1, seed: int = SEED) -> Forest:
         """Train on the lag rows whose ``split`` is ``train``. They are read more than once, so stage them."""
         training = rows.where(F.col("split") == "train")
-        size, lowest, highest = training.agg(F.count("*"), F.min("revenue"), F.max("revenue")).first()
+        size, lowest, highest, mean_lag = training.agg(
+            F.count("*"), F.min("revenue"), F.max("revenue"), money.mean("revenue_lag_1")
+        ).first()
         if not size:
             return cls(None)
 
@@ -65,7 +68,7 @@ class Forest:
             featureSubsetStrategy="all",
             seed=seed,
         )
-        edges = _bin_edges(training, size)
+        edges = _bin_edges(training, size, mean_lag)
         examples = _examples(_binned(training, edges), size, lowest).persist()
         try:
             return cls(learner.fit(_with_vector(examples)), edges, float(lowest), float(highest))
@@ -94,7 +97,7 @@ class Forest:
         )
 
 
-def _bin_edges(training: DataFrame, size: int) -> tuple[float, ...]:
+def _bin_edges(training: DataFrame, size: int, mean_lag: float) -> tuple[float, ...]:
     """The lags at which trees may split.
 
     Half of them are spaced by rank and half by value, as rank alone would put a few giant branches in
@@ -102,8 +105,8 @@ def _bin_edges(training: DataFrame, size: int) -> tuple[float, ...]:
     """
     lag = F.col("revenue_lag_1").cast("double")
     if size > _EXACT_EDGE_ROWS:
-        unit = F.pow(10, F.floor(F.log10(F.abs(lag))) - 2)
-        lag = F.coalesce(F.rint(lag / unit) * unit, F.lit(0.0))
+        unit = F.pow(10, F.floor(F.log10(F.least(F.abs(lag), F.abs(lag - mean_lag)))) - 2)
+        lag = F.round(F.coalesce(F.rint(lag / unit) * unit, lag), 2)
     values = training.groupBy(lag.alias("lag")).count()
 
     ascending = Window.orderBy("lag")
@@ -115,7 +118,7 @@ def _bin_edges(training: DataFrame, size: int) -> tuple[float, ...]:
         F.floor((by_rank + by_value) * LAG_BINS / 2).alias("bin"),
         ((F.lag("lag").over(ascending) + F.col("lag")) / 2).alias("edge"),
     )
-    return tuple(sorted(edge for _, edge in starts.where("bin > 0").groupBy("bin").min("edge").collect()))
+    return tuple(sorted({edge for _, edge in starts.where("bin > 0").groupBy("bin").min("edge").collect()}))
 
 
 def _binned(rows: DataFrame, edges: tuple[float, ...]) -> DataFrame:
