@@ -46,7 +46,7 @@ def test_batch_commands(run, warehouse, extracts, tmp_path, capsys):
 
 def test_stream_commands(spark, run, warehouse, tmp_path):
     files = write_files(tmp_path / "files", sales=csv_text([sale(1)]))
-    run("stream", job="csv-ingest", landing=files, folder=tmp_path / "ingest")
+    run("stream", job="csv-ingest", landing=files, folder=tmp_path / "ingest", files_per_batch=1)
     assert loads.CsvIngest(spark, str(tmp_path / "ingest")).loaded().count() == 1
 
     run("load", sales=files, warehouse=warehouse.root)

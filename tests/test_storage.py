@@ -27,6 +27,12 @@ def test_replace_drops_a_table_with_another_schema(spark, warehouse):
     assert warehouse.sql("SELECT max(gender_id) FROM {genders}", genders=GENDERS).first()[0] == 3
 
 
+def test_replace_drops_all_partitions_whatever_the_session_prefers(spark, warehouse, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for row in [(1, "old", 1), (2, "new", 2)]:
+        assert_rows(warehouse.replace(MONTHLY, spark.createDataFrame([row], MONTHLY.ddl)), [row])
+
+
 def test_upsert_rewrites_only_the_months_that_change(spark, warehouse):
     warehouse.replace(MONTHLY, spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 2)], MONTHLY.ddl))
     january = Path(warehouse.path(MONTHLY)) / "month_key=1"

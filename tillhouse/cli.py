@@ -47,6 +47,7 @@ OPTIONS = {
     "job": {"help": "which stream to run", "choices": list(STREAMS)},
     "landing": {"help": "folder in which the stream's files land"},
     "folder": {"help": "folder for the stream's tables and checkpoint"},
+    "files_per_batch": {"help": "work off a backlog in batches of so many files", "type": int},
     "every": {"help": "keep polling at this interval, such as '1 minute', instead of ending when caught up"},
 }
 
@@ -147,25 +148,44 @@ def run_query(spark: SparkSession, query: str, warehouse: str, extracts: str) ->
     _show(Extracts(spark, extracts).write(query, all_queries()[query](spark, warehouse), byte_order_mark=True))
 
 
-def run_stream(spark: SparkSession, job: str, landing: str, folder: str, every: str | None = None) -> None:
+def run_stream(
+    spark: SparkSession,
+    job: str,
+    landing: str,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
     """Follow a landing folder with a stream that needs no warehouse."""
     stream, table = STREAMS[job]
-    feed = table_feed(spark, landing, table) if table else text_feed(spark, landing)
+    feed = table_feed(spark, landing, table, files_per_batch) if table else text_feed(spark, landing, files_per_batch)
     stream(spark, folder).start(feed, every).awaitTermination()
 
 
-def run_stream_mart(spark: SparkSession, warehouse: str, landing: str, folder: str, every: str | None = None) -> None:
+def run_stream_mart(
+    spark: SparkSession,
+    warehouse: str,
+    landing: str,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
     """Append landing invoices to a mart, with names from the warehouse."""
     stream = loads.MartFeed(spark, folder, Warehouse(spark, warehouse).dimensions())
-    stream.start(table_feed(spark, landing, INVOICES), every).awaitTermination()
+    stream.start(table_feed(spark, landing, INVOICES, files_per_batch), every).awaitTermination()
 
 
 def run_stream_alerts(
-    spark: SparkSession, warehouse: str, landing: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    warehouse: str,
+    landing: str,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Hold landing invoices against the warehouse's stored forecasts."""
     stream = monitors.ForecastAlerts(spark, folder, Warehouse(spark, warehouse).read(STORED_FORECASTS))
-    stream.start(table_feed(spark, landing, INVOICES), every).awaitTermination()
+    stream.start(table_feed(spark, landing, INVOICES, files_per_batch), every).awaitTermination()
 
 
 COMMANDS = {

@@ -97,11 +97,11 @@ class Warehouse:
     ) -> DataFrame:
         """Insert or update rows by key in a table partitioned by month. Only changed months are read and rewritten.
 
-        A column takes the change's value, or its SQL expression in ``values``. There, as in ``unless``, which
-        skips a change, ``new`` is the change and ``old`` the stored row, all null if there is none.
+        A column takes the change's value, or its SQL expression in ``values``. A stored row stays as it is if
+        the SQL condition ``unless`` holds. In both, ``new`` is the change and ``old`` the stored row, if any.
         """
         identity = [*keys, table.partition_by]
-        applies = F.col("is_change") & ~F.expr(unless)
+        applies = F.col("is_change") & F.expr(f"({unless}) IS NOT TRUE")
         merged = {
             name: F.when(applies, F.expr((values or {}).get(name, f"new.{name}"))).otherwise(F.col(f"old.{name}"))
             for name in table.columns

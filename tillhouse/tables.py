@@ -34,8 +34,8 @@ class Table:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of ``rows`` in this table's columns and partitions."""
-        writer = self.conform(rows).write
+        """A writer of ``rows`` in this table's columns and partitions, whose overwrite replaces all of them."""
+        writer = self.conform(rows).write.option("partitionOverwriteMode", "static")
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def empty(self, spark: SparkSession) -> DataFrame:
