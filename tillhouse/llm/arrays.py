@@ -33,7 +33,7 @@ def combined(columns: Iterable[np.ndarray]) -> np.ndarray:
 
 def cells(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one integer, without a copy. The last seven positions have none."""
-    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
