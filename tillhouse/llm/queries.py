@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.byte_bpe import ByteBpe, load_tokenizer
 from tillhouse.llm.decontamination import contamination
 from tillhouse.llm.documents import in_fold, labelled
+from tillhouse.llm.pii import train_span_model
+from tillhouse.llm.pii_candidates import BASE_KINDS
 from tillhouse.llm.quality_classifier import QualityModel, train_quality_model
+from tillhouse.llm.tokenization import decoded, encode
+from tillhouse.llm.toxicity import train_toxicity_model
 from tillhouse.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
 
 # The fold that each classifier never learns from, as (remainder, divisor), and the score from which it says yes.
 QUALITY_FOLD, QUALITY_THRESHOLD = (1, 3), 0.5
-URL_RULES = [(BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")]
+TOXICITY_FOLD, TOXICITY_THRESHOLD = (2, 4), 0.3
+TOKENIZER_FILE = "byte_bpe_50k.json"
+URL_RULES = [
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +42,30 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return train_quality_model(labelled(documents, labels.where(~in_fold(*QUALITY_FOLD)), "quality"))
 
 
+def corpus_tokenizer(folder: str | None = None) -> ByteBpe:
+    """The corpus's tokenizer, from ``folder`` or else from the one that ``TOKENIZER_DIR`` names."""
+    return load_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its base spans counted by kind and as a digest, and the list of all its spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    documents, base = table(spark, folder, "documents"), F.filter("spans", lambda span: span.base)
+    return documents.select("doc_id", train_span_model(documents).spans().alias("spans")).select(
+        "doc_id",
+        *(counted(base, kind) for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds passages of the benchmark, and how many."""
     return contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -37,6 +78,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(documents, model.score(), QUALITY_FOLD, QUALITY_THRESHOLD)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was held out from training."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = train_toxicity_model(labelled(documents, labels.where(~in_fold(*TOXICITY_FOLD)), "toxic"))
+    return _predictions(documents, model.score(), TOXICITY_FOLD, TOXICITY_THRESHOLD)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
+
+    @F.arrow_udf("string")
+    def ids_sha256(lists: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists], pa.string())
+
+    tokenizer = corpus_tokenizer()
+    return encode(table(spark, folder, "documents"), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        ids_sha256("ids").alias("ids_sha256"),
+        F.sha2(decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host and path, the rule that fits them best, and whether the page is allowed."""
     return judge_urls(table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, RULES))
