@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.byte_bpe import ByteBpe, load_tokenizer
 from tillhouse.llm.decontamination import contamination
 from tillhouse.llm.documents import in_fold, labelled
+from tillhouse.llm.near_duplicates import near_duplicate_groups
+from tillhouse.llm.perplexity import train_language_model
 from tillhouse.llm.pii import train_span_model
 from tillhouse.llm.pii_candidates import BASE_KINDS
 from tillhouse.llm.quality_classifier import QualityModel, train_quality_model
+from tillhouse.llm.quality_rules import apply_quality_rules
+from tillhouse.llm.repeated_passages import remove_repeats
 from tillhouse.llm.tokenization import decoded, encode
 from tillhouse.llm.toxicity import train_toxicity_model
 from tillhouse.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
@@ -101,11 +105,33 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts of words, symbols and repeats, its perplexity, and whether the rules keep it."""
+    documents = table(spark, folder, "documents")
+    return apply_quality_rules(documents, train_language_model(documents))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host and path, the rule that fits them best, and whether the page is allowed."""
     return judge_urls(table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, RULES))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how much of it earlier documents already have, and a digest of the rest."""
+    return remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one of them to keep."""
+    return near_duplicate_groups(table(spark, folder, "documents"))
+
+
 def _predictions(documents: DataFrame, score: Column, fold: tuple[int, int], threshold: float) -> DataFrame:
     scored = documents.select("doc_id", in_fold(*fold).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
