@@ -1,6 +1,7 @@
 """The q-gram filter must find exactly what aligning everything finds. The edits to the texts are made up."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -24,7 +25,8 @@ def test_the_matches_are_those_of_full_alignment(spark, monkeypatch, q):
 
     items = [letters(15, 40) for _ in range(12)]
     texts = [letters(0, 30) + edited(draw.choice(items), seed % 9, seed) + letters(0, 30) for seed in range(150)]
-    distances = {(d, i): edit_distance(item, text, True) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    pairs = product(enumerate(texts), enumerate(items))
+    distances = {(doc_id, item_id): edit_distance(item, text, True) for (doc_id, text), (item_id, item) in pairs}
     expected = {pair: edits for pair, edits in distances.items() if edits <= matching.budget(len(items[pair[1]]))}
 
     found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), matching).collect()

@@ -169,7 +169,7 @@ class _Index:
             passages, starts, ends, edits = aligned[:, aligned[3] <= self.budgets[passages]]
             starts, ends = places.take(starts, mode="clip"), places.take(ends - 1, mode="clip") + 1
             rows = np.searchsorted(offsets, ends) - 1
-            starts, ends = np.maximum(starts, offsets[rows]), np.minimum(ends, offsets[rows + 1] - gap)
+            starts, ends = np.clip([starts, ends], offsets[rows], offsets[rows + 1] - gap) - offsets[rows]
             best = np.hstack([best, [rows, passages, starts, ends, edits]])
             best = best[:, np.lexsort(best[[3, 4, 1, 0]])]
             best = best[:, changes(best[0]) | changes(best[1])]
