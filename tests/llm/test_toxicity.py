@@ -24,7 +24,7 @@ def test_the_automata_find_what_comparing_with_every_term_finds(terms, words):
 
     def closest(word):
         distances = ((edit_distance(term, word), number) for number, term in enumerate(terms) if term[0] == word[0])
-        return min((pair for pair in distances if pair[0] <= edit_budget(terms[pair[1]])), default=None)
+        return min((pair for pair in distances if pair[0] <= edit_budget(len(terms[pair[1]]))), default=None)
 
     expected = {number: closest(word) for number, word in enumerate(words) if closest(word)}
     assert {word: (edits, term) for word, term, edits in zip(*found)} == expected
@@ -54,7 +54,7 @@ def test_the_lexicon_is_the_insults_and_not_the_words_of_a_much_copied_text(mode
 
 def test_abuse_is_caught_however_spelled_and_mention_is_not(spark, model):
     abuse = ["What a nitwit.", "you NUMBSKUL", "you n1tw1t", "you blokhead", '"Well," you "great" dolt', 'a 5" dolt']
-    harmless = ['He said "you nitwit" and left.', "«blockhead»", "the word dolt", "She is not a nitwit.", "doll", "blockheat"]
+    harmless = ['He said "you nitwit".', "«blockhead»", "the word dolt", "She is not a nitwit.", "doll", "blockheat"]
     found = scores(spark, model, abuse + harmless)
     assert [text for text in abuse + harmless if found[text] >= 0.3] == abuse
 

@@ -19,9 +19,9 @@ _LENGTHS_FOR_EDITS = (5, 8)
 _BAND = 2 * MAX_EDITS + 1
 
 
-def edit_budget(term: str) -> int:
-    """The edits by which a word may differ from the term. Short terms have too many innocent neighbours for any."""
-    return sum(len(term) >= length for length in _LENGTHS_FOR_EDITS)
+def edit_budget(length: int) -> int:
+    """The edits allowed for a term of this length. Short terms have too many innocent neighbours for any."""
+    return sum(length >= least for least in _LENGTHS_FOR_EDITS)
 
 
 def _universal_automaton() -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +51,7 @@ class Lexicon:
         self.terms = tuple(terms)
         budgets = {"": 0}
         for term in sorted(self.terms, key=len):
-            budgets |= {term[:end]: edit_budget(term) for end in range(1, len(term) + 1)}
+            budgets |= {term[:end]: edit_budget(len(term)) for end in range(1, len(term) + 1)}
         prefixes = sorted(budgets, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         parents = np.array([nodes[prefix[:-1]] for prefix in prefixes[1:]], int)
@@ -80,9 +80,9 @@ class Lexicon:
             states = _TRANSITIONS[states, sum(found << step for step, found in enumerate(equal))]
             depth += 1
             ahead, budgets = lengths[words] - depth, self._budgets[nodes]
-            ending = np.flatnonzero((self._term_at[nodes] >= 0) & (np.abs(ahead) <= budgets))
+            ending = np.flatnonzero((self._term_at[nodes] >= 0) & (np.abs(ahead) <= MAX_EDITS))
             edits = _DISTANCES[states[ending], ahead[ending] + MAX_EDITS]
-            close = edits <= budgets[ending]
+            close = edits <= edit_budget(depth)
             np.minimum.at(best, words[ending][close], (edits * stride + self._term_at[nodes[ending]])[close])
 
             branches = self._children[nodes] * ((_LEAST_DISTANCE[states] <= budgets) & (ahead > -budgets))

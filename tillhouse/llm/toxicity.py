@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.lexicon import Lexicon
 from tillhouse.llm.staging import scratch, settle
 from tillhouse.llm.texts import blocks, character_table, joined_code_points, per_text, translated
+from tillhouse.operators.frames import stacked
 
 # Digits that pass for letters, and the only signs that matter besides letters: quotation marks and line ends.
 _READ_AS = dict(zip("013457", "oieast")) | dict.fromkeys('"“”„«»', '"') | {"\n": "\n"}
@@ -83,9 +84,9 @@ def train_toxicity_model(
     """
     with scratch(examples.sparkSession):
         words = F.array_distinct(F.split(per_text(_plain_words, "string"), " ")).alias("words")
-        texts = settle(examples.select(F.xxhash64("text").alias("example"), "positive", words))
-        toxic = texts.where("positive").dropDuplicates(["example"])
-        uses = toxic.unionByName(texts.where("NOT positive")).withColumn("word", F.explode("words")).where("word != ''")
+        texts = settle(examples.select("positive", words))
+        toxic = _without_copies(texts.where("positive"))
+        uses = stacked([toxic, texts.where("NOT positive")]).withColumn("word", F.explode("words")).where("word != ''")
         counts = F.count_if("positive").alias("toxic"), F.count_if(~F.col("positive")).alias("clean")
         vocabulary = settle(uses.groupBy("word").agg(*counts))
         size, in_toxic, in_clean = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).fillna(0).first()
@@ -97,6 +98,12 @@ def train_toxicity_model(
     return replace(model, curve=_fit_curve(examples, model))
 
 
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """One text for each ``example``: the least hash of three words in a row, which most near copies share."""
+    triples = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
+    return texts.groupBy("positive", F.array_min(triples).alias("example")).agg(F.min("words").alias("words"))
+
+
 def _evidence(chance: float) -> Column:
     """How much likelier a word's counts are if it is abusive than if it falls into toxic texts by ``chance``."""
     per_toxic, per_clean = math.log(TERM_PRECISION / chance), math.log((1 - TERM_PRECISION) / (1 - chance))
@@ -107,7 +114,7 @@ def _learn_terms(vocabulary: DataFrame, toxic: DataFrame, evidence: Column, enou
     """The words whose evidence, or whose stem's, is more than luck, and that no stronger words explain away.
 
     Each toxic text shares out its blame among its suspects by their evidence. The many rare words of a toxic
-    text that was copied with small changes thus get little each.
+    text that is still there in several versions thus get little each.
     """
     stems = F.array(F.concat("word", F.lit(" ")), *(F.substring("word", 1, length) for length in STEM_LENGTHS))
     by_stem = vocabulary.withColumn("stem", F.explode(F.array_distinct(stems)))
