@@ -21,7 +21,8 @@ from tillhouse.llm.pii_labelers import LABELERS, votes
 from tillhouse.llm.staging import scratch, settle
 from tillhouse.llm.weak_supervision import estimate_reliabilities, fit_soft_labels, posteriors
 
-FEATURES = 2**14
+# The first features are a labeler's three possible votes on each kind of span. The others are hashed.
+FEATURES, _VOTE_FEATURES = 2**14, len(KINDS) * len(LABELERS) * 3
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,13 @@ class SpanModel:
 
         def ranked(span: Column) -> Column:
             fields = F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "base")))
-            return F.struct(F.array_position(F.lit(list(KINDS)), span.kind).alias("rank"), fields.alias("span"))
+            return F.struct(_rank(span).alias("rank"), fields.alias("span"))
 
         return F.sort_array(F.transform(F.filter(candidates(), accepted), ranked))["span"]
 
 
 def train_span_model(documents: DataFrame, sample_spans: int = 50_000) -> SpanModel:
-    """Learn from the ``text`` of the documents. Without any candidate the model accepts only base spans.
+    """Learn from the ``text`` of the documents. Without any candidate the model takes the majority of the votes.
 
     The reliabilities cover all candidates, which Spark reduces to a count per kind and combination of votes.
     The classifier is fitted on at most ``sample_spans`` distinct candidates, taken in hash order. One on which
@@ -66,13 +67,16 @@ def train_span_model(documents: DataFrame, sample_spans: int = 50_000) -> SpanMo
         sample = examples.distinct().orderBy(F.xxhash64("features")).limit(sample_spans).toArrow()
 
     reliabilities, targets, sample_votes = {}, np.zeros(len(sample)), _matrix(sample["votes"])
-    for kind in pc.unique(tallies["kind"]).to_pylist():
+    for kind in KINDS:
         own = tallies.filter(pc.field("kind") == kind)
         estimates = estimate_reliabilities(_matrix(own["votes"]), own["count"].to_numpy())
         voted = pc.equal(sample["kind"], kind).to_numpy() & sample_votes.any(axis=1)
         targets[voted] = posteriors(sample_votes[voted], estimates)
         reliabilities[kind] = dict(zip(LABELERS, estimates.tolist()))
-    return SpanModel(reliabilities, fit_soft_labels(_matrix(sample["features"]), targets, FEATURES))
+    # Where the sample shows nothing, the classifier weighs the votes as the reliabilities do.
+    right = np.array([share for labelers in reliabilities.values() for share in labelers.values()])
+    prior = np.pad(np.outer(np.log(right / (1 - right)), [-1, 0, 1]).ravel(), (0, FEATURES - _VOTE_FEATURES))
+    return SpanModel(reliabilities, fit_soft_labels(_matrix(sample["features"]), targets, prior))
 
 
 def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -93,7 +97,7 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def _features(span: Column) -> Column:
-    """The numbers of a candidate's features: its votes, also whatever its kind, its shape and its neighbours."""
+    """The numbers of a candidate's features: its votes, its shape and its neighbours."""
     shape = span.surface
     for characters, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), ("[0-9]+", "9")):
         shape = F.regexp_replace(shape, characters, symbol)
@@ -106,14 +110,18 @@ def _features(span: Column) -> Column:
         "sign before": F.right(F.rtrim(span.before), F.lit(1)),
         "word after": F.regexp_extract(F.lower(span.after), r"\p{L}+", 0),
     }
-    described = F.array(*(F.hash(span.kind, F.lit(name), value) for name, value in traits.items()))
-    voted = F.transform(votes(span), lambda vote, by: F.array(F.hash(by, vote), F.hash(span.kind, by, vote)))
-    return F.transform(F.concat(described, F.flatten(voted)), lambda number: F.pmod(number, F.lit(FEATURES)))
+    hashes = (F.hash(span.kind, F.lit(name), value) for name, value in traits.items())
+    described = F.array(*(_VOTE_FEATURES + F.pmod(number, F.lit(FEATURES - _VOTE_FEATURES)) for number in hashes))
+    voted = F.transform(votes(span), lambda vote, labeler: (_rank(span) * len(LABELERS) + labeler) * 3 + vote + 1)
+    return F.concat(voted, described)
+
+
+def _rank(span: Column) -> Column:
+    return (F.array_position(F.lit(list(KINDS)), span.kind) - 1).cast("int")
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    values = pc.list_flatten(lists).to_numpy()
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1 if len(lists) else len(LABELERS))
 
 
 def _masked(text: str, spans: list[dict]) -> str:

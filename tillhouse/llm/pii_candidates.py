@@ -27,6 +27,7 @@ _CANDIDATES = pa.list_(
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 _SECRET_NAMES = "password|passwd|pwd|secret|token|key"
+_RANDOM_LOOKING = r"(?<![\w-])(?=[\w-]{20})(?=[0-9_-]*+[A-Za-z])(?=[A-Za-z_-]*+[0-9]|[A-Z]{20}\b)[\w-]+"
 _CAPITALIZED = "[A-ZÀ-Þ][a-zß-ÿ]+"
 # Every candidate below needs one of these, so a text without any is passed over at once.
 _ANY_SIGN = rf"[0-9@]|:[0-9a-fA-F:]|[(\[]at[)\]]|[A-Z]{{20}}|{_CAPITALIZED} [A-ZÀ-Þ]|(?i:{_SECRET_NAMES})\W? ?[=:]"
@@ -77,7 +78,7 @@ _LOOSE_FORMS = (
     ("account", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"), _passes_mod_97),
     ("account", re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"), None),
     ("secret", re.compile(rf"""(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?([^\s"',;]{{6,}})"""), None),
-    ("secret", re.compile(r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9]|[A-Z]{20}\b)[A-Za-z0-9_-]{20,}"), None),
+    ("secret", re.compile(_RANDOM_LOOKING, re.ASCII), None),
     ("name", re.compile(rf"\b(?=({_CAPITALIZED} {_CAPITALIZED})\b)"), None),
     ("address", re.compile(rf"\b[0-9]{{1,5}}(?: {_CAPITALIZED}){{2,4}}\b"), None),
 )

@@ -27,13 +27,14 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, max_steps: int
 
 
 def fit_soft_labels(
-    features: np.ndarray, targets: np.ndarray, size: int, penalty: float = 0.1, steps: int = 200
+    features: np.ndarray, targets: np.ndarray, prior: np.ndarray, penalty: float = 0.1, steps: int = 200
 ) -> np.ndarray:
-    """The ``size`` weights of a ridge logistic regression on rows of feature numbers, by AdaGrad."""
-    weights, squares = np.zeros(size), np.full(size, 1.0)
+    """Logistic regression on rows of feature numbers, by AdaGrad, with the weights pulled towards ``prior``."""
+    weights, squares = prior.copy(), np.ones(len(prior))
     for _ in range(steps):
         errors = _logistic(weights[features].sum(axis=1)) - targets
-        gradient = np.bincount(features.ravel(), np.repeat(errors, features.shape[1]), size) + penalty * weights
+        gradient = penalty * (weights - prior)
+        gradient += np.bincount(features.ravel(), np.repeat(errors, features.shape[1]), len(prior))
         squares += gradient**2
         weights -= 0.5 * gradient / np.sqrt(squares)
     return weights
