@@ -53,7 +53,8 @@ def kneser_ney(texts, order, min_count):
 def test_perplexities_are_those_of_the_textbook_model(spark, order, min_count, max_common, passes):
     rows = [(seed, prose(seed % 50, seed * 3), ["en", "en", None][seed % 3]) for seed in range(60)] + [(60, None, "de")]
     scored = [*rows, (61, prose(999) + " Unheard", "en")]
-    models = {lang: kneser_ney([row[1] for row in rows if row[2] == lang], order, min_count) for lang in ("en", "de", None)}
+    corpora = {lang: [text for _, text, own in rows if own == lang] for lang in ("en", "de", None)}
+    models = {lang: kneser_ney(texts, order, min_count) for lang, texts in corpora.items()}
     vocabulary = {word for _, text, lang in rows if lang == "en" for word in words_of(text)} | {"end >", "Unheard"}
     assert sum(models["en"](("of", "the", word)[-order:]) for word in vocabulary) == pytest.approx(1)
 

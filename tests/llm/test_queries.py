@@ -52,7 +52,7 @@ def test_personal_data_has_the_plain_patterns_spans(spark, sample_tables, texts)
     for row in found:
         spans = base_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
-        assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
 
@@ -64,13 +64,17 @@ def test_near_duplicates_are_those_of_all_pairs(spark, sample_tables, texts):
 def test_documents_with_a_whole_benchmark_item_are_flagged_and_few_others(spark, sample_tables, texts):
     items = [row.text.lower() for row in queries.table(spark, sample_tables, "benchmark").collect()]
     holders = {doc_id for doc_id, text in texts.items() if any(item in text.lower() for item in items)}
-    flagged = {row.doc_id for row in queries.benchmark_contamination(spark, sample_tables).collect() if row.contaminated}
+    judged = queries.benchmark_contamination(spark, sample_tables)
+    flagged = {row.doc_id for row in judged.collect() if row.contaminated}
     assert holders and holders <= flagged and len(flagged) <= 1.2 * len(holders)
 
 
 @pytest.mark.parametrize(
     ("query", "label", "fold"),
-    [(queries.quality_scores, "quality", queries.QUALITY_FOLD), (queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD)],
+    [
+        (queries.quality_scores, "quality", queries.QUALITY_FOLD),
+        (queries.toxicity_scores, "toxic", queries.TOXICITY_FOLD),
+    ],
 )
 def test_held_out_labels_are_predicted_although_training_is_given_them_reversed(
     spark, sample_tables, tmp_path, query, label, fold
@@ -109,10 +113,10 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path):
     bad = {doc_id: junk(doc_id) for doc_id in range(200, 230)}
     planted = {300: reworded(good[100], 1, 1), 301: f"{prose(301)} {item}", 302: f"{prose(302)} {address}"}
     labels = [(doc_id, int(doc_id in good)) for doc_id in good | bad]
-    spark.createDataFrame(labels, "doc_id long, quality int").coalesce(1).write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.sql("SELECT 1L AS item_id, ? AS text", [item]).write.parquet(str(tmp_path / "benchmark.parquet"))
 
-    docs = documents(spark, [*ODD_ROWS, *(good | bad | planted).items()]).withColumn("n_chars", F.lit(None).cast("long"))
+    docs = documents(spark, [*ODD_ROWS, *(good | bad | planted).items()]).selectExpr("*", "bigint(NULL) AS n_chars")
     columns, left = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

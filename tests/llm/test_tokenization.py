@@ -14,7 +14,7 @@ from tillhouse.llm.byte_bpe import load_tokenizer
 from tillhouse.llm.queries import TOKENIZER_FILE, corpus_tokenizer
 from tillhouse.llm.tokenization import decoded, encode
 
-AWKWARD = ["'s", "'ll", "'", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u3000", "\x1c", "<|endoftext|>", "<|", "123", "中文", "😀"]
+AWKWARD = [*"' \n\t\u00a0\u3000\x1c😀", "'s", "'ll", "  ", "\r\n", "<|endoftext|>", "<|", "123", "中文"]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def test_ids_and_round_trip_are_exact_wherever_the_cuts_fall(spark, tokenizer, l
     passages = ["".join(draw.choices([*AWKWARD, "the", "à", "interest", "ing", "!"], k=60)) for _ in range(40)]
     texts = ["".join(draw.choices(passages, k=3)) for _ in range(150)] + ["".join(prose(1, 400).split())] * 2
     rows = [*enumerate(texts), *ODD_ROWS]
-    encoded = encode(documents(spark, rows), tokenizer, chunk_bytes).withColumn("text", decoded(F.col("ids"), tokenizer))
+    encoded = encode(documents(spark, rows), tokenizer, chunk_bytes).select("*", decoded(F.col("ids"), tokenizer))
     expected = [(key, library.encode(text or "", add_special_tokens=False).ids, text or "") for key, text, *_ in rows]
     assert_rows(encoded, expected)
 

@@ -53,7 +53,8 @@ def test_random_rules_agree_with_trying_each(spark, rules_per_cascade):
     urls = [place(4, 4) for _ in range(400)]
 
     def best(host, path):
-        fitting = [(len(h + p), act, h + p) for act, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        above = (rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2]))
+        fitting = [(len(domain + start), action, domain + start) for action, domain, start in above]
         return max(fitting, default=(0, "block", None))[:0:-1]
 
     useless = [(None, "a", "/"), ("block", None, "/"), ("ignore", "b", "/")]

@@ -25,7 +25,8 @@ def record(version, url, content, date="20010203040506", kind="text/html"):
 
 
 def arc(version, *captures):
-    opening = record(version, "filedesc://old.arc", f"{version} 0 Somebody\nURL and so on\n".encode(), kind="text/plain")
+    description = f"{version} 0 Somebody\nURL and so on\n".encode()
+    opening = record(version, "filedesc://old.arc", description, kind="text/plain")
     return [opening, *(record(version, *capture) for capture in captures)]
 
 
@@ -52,7 +53,7 @@ def convert(spark, tmp_path):
 
 def test_both_versions_become_equivalent_records(convert, tmp_path):
     first = arc(1, ("http://a.example/a b", HEAD + TRICKY), ("dns:a.example", b"192.0.2.1", "200102030405", "text/dns"))
-    second = arc(2, ("http://b.example/ü", HEAD + TRICKY, "20050101000000"), ("http://c.example/", HEAD, "20051399000000"))
+    second = arc(2, ("http://b.example/ü", HEAD + TRICKY, "20050101000000"), ("http://c.example/", HEAD, "20051399"))
     records, problems = convert({"1.arc": b"".join(first), "2.arc.gz": b"".join(map(gzip.compress, second))})
     original, revisit = records["http://a.example/a%20b"], records["http://b.example/%C3%BC"]
 

@@ -7,7 +7,6 @@ is then fitted by dual coordinate descent (Hsieh and others, 2008) on a bounded
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
