@@ -4,15 +4,21 @@ from collections import Counter
 from statistics import mean, median
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.comparing import rows_of
 from tests.made_up import series_frame
-from tillhouse.forecasting.forest import Forest
+from tillhouse.forecasting import forest
+from tillhouse.forecasting.forest import Forest, Reduction
 from tillhouse.forecasting.regressions import lag_rows
+from tillhouse.forecasting.scores import error_metrics, held_out
+from tillhouse.forecasting.series import LAG_FEATURES
 from tillhouse.plans.forecasts import train_forest
-from tillhouse.queries import models, reports
+from tillhouse.queries import inputs, models, reports
+from tillhouse.workspace import stage
 
 WEEK = [100, 100, 100, 100, 100, 900, 100]
 
@@ -82,6 +88,47 @@ def test_many_branches_are_told_apart_by_their_level(spark, revenue):
     assert train_forest(lag_rows(series, ["shop"])).r2 > 0.99
 
 
+def test_the_reduced_examples_teach_as_well_as_all_rows(spark):
+    noise = "pmod(xxhash64(id), 20000) / 100"
+    series = spark.range(500 * 40).selectExpr(
+        "id div 40 AS shop",
+        "date_add(date '2024-01-01', int(id % 40)) AS full_date",
+        f"CAST(100 + 2 * (id div 40) + if(id % 40 % 7 = 5, 300, 0) + {noise} AS decimal(28,2)) AS revenue",
+    )
+    rows = stage(lag_rows(series, ["shop"]))
+    training = rows.where("split = 'train'")
+    vectors = VectorAssembler(inputCols=list(LAG_FEATURES), outputCol="features").transform
+    learner = RandomForestRegressor(labelCol="revenue", numTrees=50, maxDepth=5, featureSubsetStrategy="all", seed=42)
+    plain = learner.fit(vectors(training)).transform(vectors(held_out(rows)))
+    plain_error = error_metrics(plain.selectExpr("revenue AS actual", "prediction AS predicted")).first().rmse
+    halves = training.groupBy(F.col("revenue_lag_1") > training.agg(F.median("revenue_lag_1")).first()[0])
+    two_means_error = halves.agg(F.stddev_pop("revenue").alias("spread")).agg(F.min("spread")).first()[0]
+
+    def errors(reduction):
+        scored = Forest.train(rows, reduction=reduction).scored(rows)
+        return dict(error_metrics(scored, ["split"]).select("split", "rmse").collect())
+
+    usual, one_lot, four_bins = map(errors, (Reduction(), Reduction(lots=1), Reduction(bins=4)))
+    assert training.count() > 15_000 and usual["train"] < two_means_error
+    assert usual["test"] < 1.03 * plain_error and one_lot["test"] < 1.05 * plain_error < four_bins["test"]
+
+
+@pytest.mark.parametrize("keys", [(), ("branch_id",)], ids=["chain", "branches"])
+def test_every_leaf_holds_five_real_training_rows(spark, sample_tables, keys):
+    rows = stage(lag_rows(inputs.series(spark, sample_tables, keys), keys))
+    trained = Forest.train(rows, forest.COMPARED_LEAF_ROWS)
+    examples = forest._with_vector(forest._binned(rows.where("split = 'train'"), trained.edges))
+    reached = trained.model.setLeafCol("leaves").transform(examples).select("leaves").collect()
+    sizes = Counter(leaf for (leaves,) in reached for leaf in enumerate(leaves.toArray()))
+    assert min(sizes.values()) >= 5 and len(sizes) == (trained.model.totalNumNodes + forest.TREES) / 2 > 250
+
+
+def test_the_previous_day_explains_most_of_a_branchs_revenue(spark, sample_tables):
+    features, shares, ranks = zip(*rows_of(models.forest_importance(spark, sample_tables)))
+    assert features[0] == "revenue_lag_1" and set(features) == set(LAG_FEATURES) and ranks == (1, 2, 3)
+    assert sum(shares) == pytest.approx(1) and shares[0] >= shares[1] >= shares[2] >= 0
+
+
 def test_a_leaf_needs_enough_rows(spark):
     def predicted_spike(revenues, leaf_rows):
         trained = train_forest(lag_rows(series_frame(spark, shop=revenues), ["shop"]), leaf_rows)

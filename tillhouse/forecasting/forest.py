@@ -23,18 +23,29 @@ from tillhouse.operators.frames import fan_out
 
 TREES = 50
 DEPTH = 5
-LAG_BINS = 256
 # The smallest leaf of the forest that is compared with the other forecasters.
 COMPARED_LEAF_ROWS = 5
+# Each tree sees this share of the examples, as many different ones as a bootstrap would draw. None is drawn twice,
+# so the weight of a leaf never exceeds the real rows in it.
+TREE_SHARE = 0.632
 
-# Equal rows are dealt into this many examples, so that each tree's bootstrap still draws among them.
-_LOTS = 8
-# One task orders the distinct lags to choose bin edges. Beyond this many training rows each lag is first
-# rounded to three digits of its distance from zero or, if nearer, from the mean, which bounds their number.
-_EXACT_EDGE_ROWS = 10_000
 _BINNED_FEATURES = ["day_of_week", "month", "lag_bin"]
 
 
+@dataclass(frozen=True)
+class Reduction:
+    """How training rows become weighted examples, in the same way for any number of rows.
+
+    Trees can split the lag between at most ``bins`` bins. The rows of a weekday, month and bin are dealt by hash
+    into ``lots`` examples, which the trees sample whole; more lots make that closer to sampling rows. MLlib
+    samples by partition, so the examples always lie in ``partitions`` of them.
+    """
+
+    bins: int = 256
+    lots: int = 8
+    partitions: int = 4
+
+
 @dataclass(frozen=True)
 class Forest:
     """A trained forest with the ``edges`` of its lag bins, or no model if there were no training rows.
@@ -49,7 +60,7 @@ class Forest:
     highest: float = 0.0
 
     @classmethod
-    def train(cls, rows: DataFrame, leaf_rows: int = 1, seed: int = SEED) -> Forest:
+    def train(cls, rows: DataFrame, leaf_rows: int = 1, seed: int = SEED, reduction: Reduction = Reduction()) -> Forest:
         """Train on the lag rows whose ``split`` is ``train``. They are read more than once, so stage them."""
         training = rows.where(F.col("split") == "train")
         size, lowest, highest, mean_lag = training.agg(
@@ -62,14 +73,16 @@ class Forest:
         learner = RandomForestRegressor(
             numTrees=TREES,
             maxDepth=DEPTH if can_split else 0,
-            maxBins=LAG_BINS,
+            maxBins=reduction.bins,
+            bootstrap=False,
+            subsamplingRate=TREE_SHARE if can_split else 1.0,
             weightCol="weight",
             minWeightFractionPerNode=(leaf_rows - 0.5) / size if can_split else 0.0,
             featureSubsetStrategy="all",
             seed=seed,
         )
-        edges = _bin_edges(training, size, mean_lag)
-        examples = _examples(_binned(training, edges), size, lowest).persist()
+        edges = _bin_edges(training, size, mean_lag, reduction.bins)
+        examples = _examples(_binned(training, edges), lowest, reduction).persist()
         try:
             return cls(learner.fit(_with_vector(examples)), edges, float(lowest), float(highest))
         finally:
@@ -97,17 +110,17 @@ class Forest:
         )
 
 
-def _bin_edges(training: DataFrame, size: int, mean_lag: float) -> tuple[float, ...]:
+def _bin_edges(training: DataFrame, size: int, mean_lag: float, bins: int) -> tuple[float, ...]:
     """The lags at which trees may split.
 
     Half of them are spaced by rank and half by value, as rank alone would put a few giant branches in
     one bin with the merely large. They come from exact counts; a quantile sketch would vary between runs.
+    Each lag is first rounded to three digits of its distance from zero or, if nearer, from the mean. That
+    leaves a few thousand distinct values for the one task that orders them.
     """
     lag = F.col("revenue_lag_1").cast("double")
-    if size > _EXACT_EDGE_ROWS:
-        unit = F.pow(10, F.floor(F.log10(F.least(F.abs(lag), F.abs(lag - mean_lag)))) - 2)
-        lag = F.round(F.coalesce(F.rint(lag / unit) * unit, lag), 2)
-    values = training.groupBy(lag.alias("lag")).count()
+    unit = F.pow(10, F.floor(F.log10(F.least(F.abs(lag), F.abs(lag - mean_lag)))) - 2)
+    values = training.groupBy(F.round(F.coalesce(F.rint(lag / unit) * unit, lag), 2).alias("lag")).count()
 
     ascending = Window.orderBy("lag")
     everywhere = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -115,7 +128,7 @@ def _bin_edges(training: DataFrame, size: int, mean_lag: float) -> tuple[float,
     by_rank = (F.sum("count").over(ascending) - F.col("count")) / size
     by_value = F.try_divide(F.col("lag") - low, high - low)
     starts = values.select(
-        F.floor((by_rank + by_value) * LAG_BINS / 2).alias("bin"),
+        F.floor((by_rank + by_value) * bins / 2).alias("bin"),
         ((F.lag("lag").over(ascending) + F.col("lag")) / 2).alias("edge"),
     )
     return tuple(sorted({edge for _, edge in starts.where("bin > 0").groupBy("bin").min("edge").collect()}))
@@ -129,7 +142,7 @@ def _binned(rows: DataFrame, edges: tuple[float, ...]) -> DataFrame:
     return bins.transform(rows).withMetadata("lag_bin", {})
 
 
-def _examples(binned: DataFrame, size: int, lowest: Decimal) -> DataFrame:
+def _examples(binned: DataFrame, lowest: Decimal, reduction: Reduction) -> DataFrame:
     """The weighted examples, placed by their values alone.
 
     MLlib draws its samples by partition and position, so this gives the same forest on any cluster, also
@@ -138,11 +151,11 @@ def _examples(binned: DataFrame, size: int, lowest: Decimal) -> DataFrame:
     cell = [*_BINNED_FEATURES, "lot"]
     cents = F.sum(F.col("revenue") - F.lit(lowest)).cast("double") * 100 / F.count("*")
     examples = (
-        binned.withColumn("lot", F.pmod(F.xxhash64(*binned.columns), _LOTS))
+        binned.withColumn("lot", F.pmod(F.xxhash64(*binned.columns), reduction.lots))
         .groupBy(*cell)
         .agg(F.rint(cents).alias("label"), F.count("*").alias("weight"))
     )
-    return examples.repartition(min(math.ceil(size / 10_000), 8), *cell).sortWithinPartitions(*cell)
+    return examples.repartition(reduction.partitions, *cell).sortWithinPartitions(*cell)
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
