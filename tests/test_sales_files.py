@@ -1,6 +1,8 @@
 """Reading real sales files. Their rows, and the damage done to them, are made up for the tests."""
 
 import csv
+import gzip
+import zlib
 from datetime import date
 from decimal import Decimal
 from itertools import count
@@ -11,6 +13,7 @@ from tests.made_up import AWKWARD_TEXTS, BOM, csv_text, sale, write_files
 from tillhouse import workspace
 from tillhouse.operators.screening import accepted, rejected
 from tillhouse.sources import file_order, sales_files
+from tillhouse.sources.first_lines import first_lines_of_files
 from tillhouse.sources.sales_files import HEADERS, read_sales
 
 EITHER_READER = pytest.mark.parametrize("multi_line", [False, True], ids=["by line", "multi-line"])
@@ -69,3 +72,47 @@ def test_multi_line_cells_survive_in_files_of_any_width(spark, tmp_path):
     folder = write_files(tmp_path, a=BOM + csv_text(sales, wide), b=BOM + csv_text(sales), c=csv_text([]))
     rows = read_sales(spark, folder, multi_line=True).orderBy("source_seq").select("product_line_name").collect()
     assert tuple(name for (name,) in rows) == AWKWARD_TEXTS * 800
+
+
+@EITHER_READER
+def test_broken_quotes_cost_only_their_own_lines(spark, tmp_path, multi_line):
+    lines = csv_text(map(sale, range(1, 1001))).splitlines()
+    for number, city in {3: '"Northby', 500: '"North"by', 600: '"Northby', 601: '"Northby'}.items():
+        lines[number] = lines[number].replace("Northby", city)
+    lines[700] = lines[700].replace("Tea", 'Tea"')
+    screened = read_sales(spark, write_files(tmp_path, a="\n".join(lines)), multi_line)
+    bad = rejected(screened).orderBy("source_seq").select("line", "reason").collect()
+    assert accepted(screened).count() == 995 and bad == [(lines[number], "shape") for number in (3, 500, 600, 601, 700)]
+
+
+def test_one_file_of_long_records_is_read_by_many_tasks_in_order(spark, tmp_path, configure):
+    whole_sale = csv_text([sale(0)]).splitlines()[1]
+    texts = ["\n", "\n\n", "a\r\n", '\n,"\n"', "plain", f"x\n{whole_sale}\ny", "line\n" * 9_000]
+    sales = [sale(number, city=texts[number % 7], product_line_name=texts[number % 5]) for number in range(1, 36)]
+    # With these ids first and these names last, the end of one record and the start of the next look like a record.
+    sales += [sale(number, invoice_id=",\n", product_line_name="\n,") for number in range(36, 40)]
+    columns = sorted(HEADERS, key=lambda name: name == "product_line_name")
+    folder = write_files(tmp_path, a="\r\n" + csv_text(sales, columns, lineterminator="\r\n"))
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    names = ("invoice_id", "city", "product_line_name")
+    rows = read_sales(spark, folder, multi_line=True).orderBy("source_seq").select(*names, "reason").collect()
+    assert spark.read.text(folder).rdd.getNumPartitions() > 10
+    assert rows == [(*map(each.get, names), None) for each in sales]
+
+
+def test_of_records_that_would_share_a_line_the_earlier_wins(spark, tmp_path):
+    # This line can close a quoted cell or open one, and any two of them in a row have sixteen cells.
+    either = '"' + "," * 15
+    folder = write_files(tmp_path, a=csv_text([]) + "\n".join([either] * 7))
+    rows = read_sales(spark, folder, multi_line=True).orderBy("source_seq").select("invoice_id", "reason").collect()
+    assert rows == [("," * 15 + "\n", None)] * 3 + [(None, "shape")]
+
+
+def test_headers_are_found_without_reading_on_and_in_any_compression(spark, tmp_path):
+    content = csv_text(map(sale, range(40_000))).encode()
+    files = ("cut", "a b%.csv.gz", gzip.compress(content)[:-9_000]), ("all", "a.deflate", zlib.compress(content))
+    for folder, name, packed in files:
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / name).write_bytes(packed)
+    assert first_lines_of_files(spark, str(tmp_path / "cut"), None).first()[1:] == (1, ",".join(HEADERS.values()))
+    assert accepted(read_sales(spark, str(tmp_path / "all"))).count() == 40_000

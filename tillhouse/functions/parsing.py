@@ -54,8 +54,13 @@ def parse_number(text: Column, kind: str) -> Column:
     return F.when(text.rlike(_INTEGER if kind == "int" else _DECIMAL), text.try_cast(kind))
 
 
+def without_line_end(line: Column) -> Column:
+    """A line that was cut at LF, less the CR that stood before it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def split_cells(line: Column) -> Column:
-    """The texts of the cells of a one-line RFC 4180 record; null if its quoting is broken."""
+    """The texts of the cells of an RFC 4180 record; null if its quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_CELL}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_CSV_RECORD), F.transform(quoted, _unquote))
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import BYTE_ORDER_MARK, CSV_FORMAT, null_if_empty, split_cells
+from tillhouse.functions.parsing import BYTE_ORDER_MARK, null_if_empty, split_cells, without_line_end
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.screening import screen_values
 from tillhouse.sources.file_order import number_in_file_order, with_origin, with_scan_ids
+from tillhouse.sources.first_lines import UNOPENED, first_lines_in_scan, first_lines_of_files
+from tillhouse.sources.long_records import has_odd_quotes, joined_records, parts_of_long_records
 from tillhouse.workspace import stage
 
 # The header under which each sale column stands in a file.
@@ -41,27 +43,28 @@ HEADERS = {
 def read_sales(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The screened rows of the sales files under ``path``, ordered by file name and place in the file.
 
-    By default a record is one line, and large files are split over many tasks. With ``multi_line``
-    quoted cells below the header may hold line breaks. Spark's own reader then finds the records, one
-    file per task, so a large delivery should come in many files. It forgives stray quotes, and one
-    that is left open takes the lines after it into its record.
+    A record is one line, or with ``multi_line`` as many as its quoted cells need; lines then end in LF or CRLF.
+    Quoting is as strict either way, and a quote that is left open costs only its own line.
 
-    The rows are staged, so the text is parsed once however often a load reads them.
+    The text is read and parsed once, with large files split over many tasks, and the rows are staged.
     """
-    text = with_origin(spark.read.text(path))
-    return _screen_scan(*_multi_line_records(spark, path), text) if multi_line else screen_text(text)
+    line_end = "\n" if multi_line else None
+    text = with_origin(spark.read.text(path, lineSep=line_end))
+    layouts = _layouts(first_lines_of_files(spark, path, line_end))
+    if not layouts.where(F.col("header_seq") == UNOPENED).isEmpty():
+        layouts = _layouts(first_lines_in_scan(text))
+    return _screen_scan(text, layouts, multi_line)
 
 
 def screen_text(text: DataFrame) -> DataFrame:
     """The staged, screened rows of a scan of text files that has been given its origin columns."""
-    lines = text.withColumnRenamed("value", "line").where(F.col("line") != "")
-    return _screen_scan(lines, split_cells(F.col("line")), text)
+    return _screen_scan(text, _layouts(first_lines_in_scan(text)), multi_line=False)
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
     """The screened data lines. The reason is the first fault found: ``header``, ``shape`` or ``value``."""
     records = lookup(lines.where(F.col("line") != ""), {"file_name": _layouts(lines)})
-    return _screen(records.where("line_seq > header_seq"), split_cells(F.col("line")))
+    return _screen(records.where("line_seq > header_seq"))
 
 
 def audit_headers(lines: DataFrame) -> DataFrame:
@@ -72,17 +75,30 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _screen_scan(records: DataFrame, cells: Column, text: DataFrame) -> DataFrame:
-    """Screen a scan's records under the headers in the same files' ``text``; each file's first is its header."""
-    openings = with_scan_ids(text.where(F.col("split_start") == 0), "line_seq").withColumnRenamed("value", "line")
-    records = lookup(with_scan_ids(records, "line_seq"), {"file_name": _layouts(openings)}, "left")
-    numbered = number_in_file_order(_screen(records, cells, "split_start"), "source_seq")
-    return numbered.where(F.col("file_row") > 1).drop("file_row")
-
-
-def _screen(records: DataFrame, cells: Column, *carried: str) -> DataFrame:
-    """Pick each record's sale columns from its ``cells``, at the places that its file's layout gives."""
-    records = records.select("*", computed_once({"cells": cells}))
+def _screen_scan(text: DataFrame, layouts: DataFrame, multi_line: bool) -> DataFrame:
+    """Screen every line below its file's header by itself, and then the records that span several."""
+    lines = with_scan_ids(text, "line_seq").withColumn("line", without_line_end(F.col("value")))
+    lines = lookup(lines, {"file_name": layouts}).withColumns({"filled": F.col("line") != "", "odd": has_odd_quotes()})
+    carried = ["header_seq", "filled", *(["value", "odd", "width"] if multi_line else [])]
+    numbered = number_in_file_order(_screen(lines, "split_start", *carried), "source_seq")
+    below = numbered.where("file_row > header_seq").drop("file_row")
+    singles = below.where("filled").drop(*carried)
+    parts = parts_of_long_records(below) if multi_line else None
+    if parts is None:
+        return singles
+
+    # Hardly any part of a record is a good sale by itself, so the good lines are rarely joined to anything.
+    good, swallowed = singles.where("reason IS NULL"), parts.where("reason IS NULL")
+    if not swallowed.isEmpty():
+        good = good.join(swallowed, "source_seq", "left_anti")
+    bad = singles.where("reason IS NOT NULL").join(parts, "source_seq", "left_anti")
+    joined = _screen(lookup(joined_records(parts), {"file_name": layouts}))
+    return good.unionByName(stage(bad.unionByName(joined)))
+
+
+def _screen(records: DataFrame, *carried: str) -> DataFrame:
+    """Pick each record's sale columns from its cells, at the places that its file's layout gives."""
+    records = records.select("*", computed_once({"cells": split_cells(F.col("line"))}))
     texts = {name: F.get("cells", F.col("places")[index]) for index, name in enumerate(HEADERS)}
     misshapen = F.col("cells").isNull() | (F.size("cells") != F.col("width"))
     reason = F.when(F.expr("usable IS NOT TRUE"), "header").when(misshapen, "shape").alias("reason")
@@ -122,16 +138,3 @@ def _headers(lines: DataFrame) -> DataFrame:
         }
     )
     return headers.withColumn("usable", F.col("missing_columns").isNull() & (F.col("repeated_columns") == 0))
-
-
-def _multi_line_records(spark: SparkSession, path: str) -> tuple[DataFrame, Column]:
-    """The records that Spark's CSV reader finds, and the expression for their cells.
-
-    That reader expects one number of cells, taken here from some file's header. It hands back any other
-    record as text, which is then split like a line.
-    """
-    options = {**CSV_FORMAT, "multiLine": "true"}
-    usual = spark.read.options(**options).csv(path).columns or ["_c0"]
-    schema = ", ".join(f"{name} string" for name in (*usual, "line"))
-    scan = spark.read.options(**options).csv(path, schema, columnNameOfCorruptRecord="line")
-    return with_origin(scan), F.when(F.col("line").isNull(), F.array(*usual)).otherwise(split_cells(F.col("line")))
