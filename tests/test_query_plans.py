@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import csv_text, sale
 from tillhouse.operators import normalized, quality
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.mart import detailed_sales
+from tillhouse.operators.dedup import _possibly_among, rows_to_insert
+from tillhouse.operators.lookup import _salts_per_key, lookup
+from tillhouse.operators.mart import detailed_sales, lowest_invoices
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.star import Star
 from tillhouse.queries import checks, inputs, layers, models, reports, series
 from tillhouse.sources.sales_files import screen_lines
-from tillhouse.tables import DIMENSIONS, INVOICES
+from tillhouse.tables import DIMENSIONS, INVOICES, MART
 
 
 def final_plan(rows):
@@ -103,6 +104,35 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, lopsided, how, nu
     assert_spread(salted, "key = 1")
 
 
+@pytest.mark.parametrize(("partitions", "salts"), [(8, 1), (20_000, 512)])
+def test_a_key_with_a_thousandth_of_the_rows_is_salted_if_partitions_are_many(spark, configure, partitions, salts):
+    configure("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 4)
+    configure("spark.sql.shuffle.partitions", partitions)
+    rows = spark.range(200_000).selectExpr("if(id % 1000 = 0, 0, id) AS key")
+    chosen = rows.select(F.col("key") == 0, _salts_per_key(rows, ["key"])).distinct()
+    assert_rows(chosen, [(True, salts), (False, 1)])
+
+
+def test_stored_ids_are_cut_to_the_delivery_before_any_shuffle(spark, lopsided):
+    stored = lopsided.selectExpr("string(if(key = 1, 1, id)) AS key")
+    delivered = [("1", 1), ("1", 2), ("5", 3), ("new", 5), ("new", 4), (None, 6)]
+    incoming = spark.createDataFrame(delivered, "key string, n int")
+    inserted = rows_to_insert(incoming, stored, "key", "n")
+    above, below = final_plan(inserted).split("Union")
+    assert above.count("Exchange") == 1 and "Exchange" not in below.split("BroadcastHashJoin")[1].split("Range")[0]
+    assert _possibly_among(stored, incoming, "key").distinct().count() == 2
+    assert_rows(inserted, [("new", 4), (None, 6)])
+
+
+def test_the_lowest_invoices_are_reduced_in_two_levels(lopsided):
+    columns = dict.fromkeys(MART.columns, "NULL") | {"invoice_id": "key", "quantity": "id"}
+    mart = MART.conform(lopsided.selectExpr(*(f"{value} AS {name}" for name, value in columns.items())))
+    lowest = lowest_invoices(mart, 100)
+    steps = ["TakeOrdered", "Exchange", "Filter", "Sort "]
+    assert re.findall("|".join(steps), final_plan(lowest)) == steps
+    assert_rows(lowest, rows_of(mart.orderBy("invoice_id", "quantity").limit(100)))
+
+
 def test_dominant_members_are_spread_in_the_star_and_the_mart(spark, odd_tables, lopsided):
     invoices = invoices_of(lopsided, **{dimension.id_column: "key" for dimension in DIMENSIONS})
     store = NormalizedStore(invoices, inputs.store(spark, odd_tables).dimensions)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it holds at least one row in this many, so there can be no more hot keys than that.
-HOT_KEYS = 512
+# A key is hot if this many like it would fill a shuffle partition, so no more per partition can be hot.
+HOT_KEYS_PER_PARTITION = 4
+# Any task can take so many rows, however small the others' shares are.
+MIN_HOT_ROWS = 100
 # Salts land in partitions by hash, and it takes several in each for the partitions to come out even.
 SALTS_PER_PARTITION = 16
 
@@ -55,16 +58,18 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
-    """How many salts a row's key has: as many as its share of ``rows`` calls for if it is hot, or else one."""
-    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    uses = rows.groupBy(fingerprint.alias("key")).count()
-    shares = uses.select("key", (F.col("count") / uses.agg(F.sum("count")).scalar()).alias("share"))
-    hot = dict(shares.where(F.col("share") >= 1 / HOT_KEYS).collect())
-    if not hot:
-        return F.lit(1)
-    all_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = ", ".join(f"{key}L, {math.ceil(share * all_salts)}" for key, share in hot.items())
-    return F.when(fingerprint.isin(*hot), F.expr(f"map({salts})")[fingerprint]).otherwise(1)
+    """How many salts a row's key has: one, or if it is hot the power of two that its share of ``rows`` calls for."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprint = f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
+    uses = rows.groupBy(F.expr(fingerprint).alias("key")).count()
+    filled = partitions * F.col("count") / uses.agg(F.sum("count")).scalar()
+    shares = uses.where(F.col("count") >= MIN_HOT_ROWS).select("key", filled.alias("fills"))
+    by_salts = defaultdict(list)
+    for key, fills in shares.where(F.col("fills") >= 1 / HOT_KEYS_PER_PARTITION).collect():
+        by_salts[2 ** math.ceil(math.log2(fills * SALTS_PER_PARTITION))].append(f"{key}L")
+    # Spark tests a long list as a hash set, whereas it would search a map entry by entry.
+    choices = (F.when(F.expr(f"{fingerprint} IN ({', '.join(hot)})"), salts) for salts, hot in by_salts.items())
+    return F.coalesce(*choices, F.lit(1))
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_matches: bool) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from tillhouse.tables import BRANCH, CUSTOMER_TYPE, GENDER, MART, PAYMENT, PRODU
 
 # How many mart rows the dashboard's detail table shows.
 DETAIL_ROWS = 10_000
-# A top-k ends in one task that merges the best rows of all the others, so their number is held to this.
-_TOP_K_TASKS = 4_096
+# Spark numbers the rows of a partition in the lowest 33 bits of their ids.
+_IDS_PER_PARTITION = 2**33
 
 # What each dimension gives the mart. Branches come first: only that join may need a shuffle, and the
 # rows are narrowest before the names are added.
@@ -35,8 +37,14 @@ def detailed_sales(store: NormalizedStore) -> DataFrame:
 
 
 def lowest_invoices(mart: DataFrame, rows: int = DETAIL_ROWS) -> DataFrame:
-    """The mart rows with the lowest invoice ids; the other columns break ties, and nulls come last."""
-    return mart.coalesce(_TOP_K_TASKS).orderBy(*(F.asc_nulls_last(name) for name in MART.columns)).limit(rows)
+    """The mart rows with the lowest invoice ids; the other columns break ties, and nulls come last.
+
+    Each partition keeps its own lowest rows. A middle level of tasks reduces those, so that few meet in the last.
+    """
+    order = [F.asc_nulls_last(name) for name in MART.columns]
+    leading = mart.sortWithinPartitions(order).where(F.monotonically_increasing_id() % _IDS_PER_PARTITION < rows)
+    tasks = max(math.isqrt(int(mart.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 2)
+    return leading.repartition(tasks).orderBy(order).limit(rows)
 
 
 def products_by_price(products: DataFrame) -> DataFrame:
