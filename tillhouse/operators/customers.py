@@ -4,36 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import classes, money
+from tillhouse.functions import classes
 from tillhouse.functions.dates import month_start, week_start
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.tallies import mean_of, tally
 
+CUSTOMER = ("customer_type", "gender")
 WINDOW_WEEKS = 4
 
 
-def wide_rating() -> Column:
-    """The rating in a type whose sum has room for trillions of rows and still fits a machine word."""
-    return F.col("rating").cast("decimal(8,1)")
-
-
 def customer_segments(mart: DataFrame, cuts: tuple[float, float] = classes.SEGMENT_CUTS) -> DataFrame:
     """Revenue, mean rating and segment for each named pair of customer type and gender."""
-    groups = (
-        mart.dropna(subset=["customer_type", "gender"])
-        .groupBy("customer_type", "gender")
-        .agg(money.total_or_zero("total_amount").alias("revenue"), money.mean(wide_rating()).alias("rating"))
-    )
+    return segments_of(tally(mart, CUSTOMER), cuts)
+
+
+def segments_of(tallies: DataFrame, cuts: tuple[float, float] = classes.SEGMENT_CUTS) -> DataFrame:
+    """:func:`customer_segments` from tallies by customer type and gender."""
+    revenue, rating = F.coalesce("revenue", F.lit(0)), mean_of("rating_sum", "ratings")
+    groups = tallies.dropna(subset=CUSTOMER).select(*CUSTOMER, revenue.alias("revenue"), rating.alias("rating"))
     return groups.withColumn("segment", classes.revenue_segment(F.col("revenue"), cuts))
 
 
 def churn_risk(mart: DataFrame, cuts: tuple[float, float] = classes.RATING_CUTS) -> DataFrame:
     """Each named customer type's churn risk, judged by its mean rating, with the action to take."""
-    basket = money.mean("total_amount").alias("avg_basket")
-    rated = _rate(mart.dropna(subset=["customer_type"]), ["customer_type"], cuts, basket)
-    return rated.select("customer_type", "avg_rating", "total_orders", "avg_basket", "risk.*")
+    return churn_of(tally(mart, ["customer_type"]), cuts)
+
+
+def churn_of(tallies: DataFrame, cuts: tuple[float, float] = classes.RATING_CUTS) -> DataFrame:
+    """:func:`churn_risk` from tallies by customer type."""
+    rated, basket = _rate(tallies.dropna(subset=["customer_type"]), cuts), mean_of("revenue", "amounts")
+    return rated.select("customer_type", "avg_rating", "total_orders", basket.alias("avg_basket"), "risk.*")
 
 
 def monthly_churn_risk(
@@ -61,14 +64,11 @@ def sliding_churn_risk(
     return _levels(rows.withColumn("window_start", F.explode(mondays)), keys, cuts)
 
 
-def _rate(rows: DataFrame, keys: Sequence[str], cuts: tuple[float, float], *more: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.count("invoice_id").alias("total_orders"),
-        money.mean(wide_rating()).alias("avg_rating"),
-        classes.churn_risk(F.sum(wide_rating()), F.count(wide_rating()), cuts).alias("risk"),
-        *more,
-    )
+def _rate(tallies: DataFrame, cuts: tuple[float, float]) -> DataFrame:
+    risk = classes.churn_risk(F.col("rating_sum"), F.col("ratings"), cuts)
+    return tallies.withColumns({"avg_rating": mean_of("rating_sum", "ratings"), "risk": risk})
 
 
 def _levels(rows: DataFrame, keys: Sequence[str], cuts: tuple[float, float]) -> DataFrame:
-    return _rate(rows, keys, cuts).select(*keys, "total_orders", "avg_rating", "risk.risk_level", "risk.risk_score")
+    rated = _rate(tally(rows, keys), cuts)
+    return rated.select(*keys, "total_orders", "avg_rating", "risk.risk_level", "risk.risk_score")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money, text
 from tillhouse.functions.dates import month_start
-from tillhouse.operators.customers import wide_rating
 from tillhouse.operators.frames import as_metric_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.star import Star
+from tillhouse.operators.tallies import tally, wide_rating
 from tillhouse.tables import BRANCH
 
 
@@ -31,18 +31,11 @@ def mart_daily_revenue(mart: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return daily_totals(mart, keys).withColumn("revenue", F.coalesce("revenue", F.lit(0)))
 
 
-def headline_totals(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``revenue``, ``transactions``, ``receipt`` in whole dollars and ``rating`` to two places, per key."""
-
-    def rounded_mean(value: Column, places: int) -> Column:
-        return money.rounded_quotient(F.sum(value), F.count(value), places, half_even=True)
-
-    return sales.groupBy(*keys).agg(
-        money.total("total_amount").alias("revenue"),
-        F.count("*").alias("transactions"),
-        rounded_mean(F.col("total_amount"), 0).alias("receipt"),
-        rounded_mean(wide_rating(), 2).alias("rating"),
-    )
+def headline_totals(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``revenue``, ``transactions``, ``receipt`` in whole dollars and ``rating`` to two places, from tallies."""
+    receipt = money.rounded_quotient(F.col("revenue"), F.col("amounts"), 0, half_even=True)
+    rating = money.rounded_quotient(F.col("rating_sum"), F.col("ratings"), 2, half_even=True)
+    return tallies.select(*keys, "revenue", "transactions", receipt.alias("receipt"), rating.alias("rating"))
 
 
 def branch_headlines(store: NormalizedStore) -> DataFrame:
@@ -50,7 +43,8 @@ def branch_headlines(store: NormalizedStore) -> DataFrame:
     others = {each.id_column: rows.select(each.id_column) for each, rows in store.dimensions.items() if each != BRANCH}
     sales = lookup(store.invoices, others, "left_semi")
     # Branches are matched after the aggregation, when even the busiest of them is a single row.
-    totals = headline_totals(sales, ["branch_id"]).join(store.dimensions[BRANCH], "branch_id", "left_semi")
+    tallies = tally(sales, ["branch_id"]).join(store.dimensions[BRANCH], "branch_id", "left_semi")
+    totals = headline_totals(tallies, ["branch_id"])
     metrics = {
         "Total Revenue": text.dollars(F.coalesce("revenue", F.lit(0))),
         "Total Transactions": F.col("transactions").cast("string"),

@@ -11,9 +11,10 @@ from tillhouse.concurrency import together
 from tillhouse.forecasting.baselines import ramp_bases, ramp_forecast, ramp_outlook
 from tillhouse.forecasting.series import forecast_total, lag_features, random_split
 from tillhouse.functions import text
-from tillhouse.operators.customers import churn_risk, customer_segments
+from tillhouse.operators.customers import CUSTOMER, churn_of, segments_of
 from tillhouse.operators.frames import as_metric_rows, fan_out, named, side_by_side, stacked
-from tillhouse.operators.revenue import headline_totals, mart_daily_revenue
+from tillhouse.operators.revenue import headline_totals
+from tillhouse.operators.tallies import rolled_up, tally
 from tillhouse.plans.exports import export_whole_mart
 from tillhouse.plans.forecasts import TrainedForest, train_forest
 from tillhouse.plans.load import load_warehouse
@@ -34,21 +35,32 @@ HEADLINE_LABELS = {
 
 @dataclass(frozen=True)
 class MartReport:
-    """A mart with its daily series and the one forest that all parts of the report share."""
+    """A mart with the tallies, the daily series and the one forest that all parts of the report share."""
 
     mart: DataFrame
+    tallies: DataFrame
     series: DataFrame
     trained: TrainedForest
 
     @classmethod
     def of(cls, mart: DataFrame) -> MartReport:
-        """Reduce the mart to daily revenue and train the forest, holding out a random fifth of the days."""
-        series = stage(mart_daily_revenue(mart).drop("invoices"))
-        return cls(mart, series, train_forest(random_split(lag_features(series))))
+        """Tally the mart in one pass and train the forest, holding out a random fifth of the days."""
+        tallies = stage(tally(mart.withColumnRenamed("invoice_date", "full_date"), ["full_date", *CUSTOMER]))
+        days = rolled_up(tallies.dropna(subset=["full_date"]), ["full_date"])
+        series = days.select("full_date", F.coalesce("revenue", F.lit(0)).alias("revenue"))
+        return cls(mart, tallies, series, train_forest(random_split(lag_features(series))))
+
+    def segments(self) -> DataFrame:
+        """Revenue, mean rating and segment for each named pair of customer type and gender."""
+        return segments_of(rolled_up(self.tallies, CUSTOMER))
+
+    def churn(self) -> DataFrame:
+        """Each named customer type's churn risk."""
+        return churn_of(rolled_up(self.tallies, ["customer_type"]))
 
     def headlines(self) -> DataFrame:
         """The five headline figures as one row of text; a figure that is undefined is null."""
-        totals = side_by_side([headline_totals(self.mart), forecast_total(ramp_forecast(self.series))])
+        totals = side_by_side([headline_totals(rolled_up(self.tallies)), forecast_total(ramp_forecast(self.series))])
         figures = {
             "total_revenue": text.dollars(F.col("revenue")),
             "total_transactions": F.col("transactions").cast("string"),
@@ -64,10 +76,10 @@ class MartReport:
         scores = {"r2": self.trained.r2, "mae": self.trained.mae}
         parts = {
             "forecast": ramp_outlook(ramp_bases(self.series)).selectExpr("'week' AS item", "week_total AS amount"),
-            "segment": customer_segments(self.mart).selectExpr(
+            "segment": self.segments().selectExpr(
                 "customer_type AS item", "gender", "double(revenue) AS amount", "segment AS label"
             ),
-            "churn": churn_risk(self.mart).selectExpr(
+            "churn": self.churn().selectExpr(
                 "customer_type AS item", "avg_rating AS amount", "risk_level AS label"
             ),
             "importance": self.trained.forest.importances(spark).selectExpr(
@@ -91,8 +103,8 @@ class MartReport:
         tables = {
             "ramp_forecast": ramp_forecast(self.series),
             "feature_importance": self.trained.forest.importances(extracts.spark),
-            "customer_segments": customer_segments(self.mart),
-            "churn_risk": churn_risk(self.mart),
+            "customer_segments": self.segments(),
+            "churn_risk": self.churn(),
         }
         headlines, _, _ = together(
             extracts.spark,
