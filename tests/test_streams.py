@@ -22,7 +22,7 @@ from tillhouse.queries import inputs
 from tillhouse.streaming import loads, monitors
 from tillhouse.streaming.batch_tables import AppendTable, KeyedTable
 from tillhouse.streaming.job import STATE_SETTINGS, table_feed, text_feed
-from tillhouse.tables import INVOICES, RAW_SALES, STORED_FORECASTS, Table
+from tillhouse.tables import INVOICES, RAW_SALES, SALES_LINES, STORED_FORECASTS, Table
 
 PAIRS = Table("pairs", {"key": "string", "value": "int"})
 
@@ -35,9 +35,9 @@ def land(folder, number, table, rows):
     os.utime(path, (1_700_000_000 + number,) * 2)
 
 
-def follow_with_a_crash(job, table, landing):
-    """Feed the odd rows in three batches. The second is written, fails before its commit, and is repeated."""
-    rows = sorted(odd_rows()[table], key=lambda row: row["source_seq"]) if table is RAW_SALES else odd_rows()[table]
+def follow_with_a_crash(job, table, landing, rows=None):
+    """Feed rows, or the odd ones, in three batches. The second is written, fails before its commit, and is repeated."""
+    rows = sorted(rows or odd_rows()[table], key=lambda row: row["source_seq"] if table is RAW_SALES else 0)
     for number in range(3):
         land(landing, number, table, rows[number * len(rows) // 3 : (number + 1) * len(rows) // 3])
     store, stored = job.store, []
@@ -156,6 +156,46 @@ def test_an_alert_is_withdrawn_when_the_day_comes_inside_its_band(spark, folder,
         assert rows_of(job.result().select("revenue", "direction")) == alerts
 
 
+def test_churn_windows_worked_out_by_hand(spark, folder, landing):
+    ratings = {"a": (0, "5.0"), "b": (14, "9.0"), None: (6, "6.0")}
+    rows = [invoice(name, invoice_date=day(offset), rating=rating) for name, (offset, rating) in ratings.items()]
+    early, all_three, late = (1, 5.5, "High", 80), (2, 20 / 3, "Medium", 50), (1, 9.0, "Low", 20)
+    windows = {-21: early, -14: early, -7: all_three, 0: all_three, 7: late, 14: late}
+    result = follow_with_a_crash(monitors.ChurnMonitor(spark, folder), INVOICES, landing, rows)
+    assert_rows(result, [(1, 1, day(offset), *figures) for offset, figures in windows.items()])
+
+
+def test_a_ramp_worked_out_by_hand(spark, folder, landing):
+    rows = [invoice("a", invoice_date=day(n), total_amount=10 * n) for n in (9, 1, 5, 8, 2, 4, 7, 3, 6, 9)]
+    # The last seven days earn 30 to 80, and twice 90.
+    result = follow_with_a_crash(monitors.RampMonitor(spark, folder), INVOICES, landing, rows)
+    assert_rows(result, [(1, day(9), 510 / 7, 504.9)])
+
+
+def test_alerts_worked_out_by_hand(spark, folder, landing):
+    band = {"branch_id": 1, "lower_bound": 100, "upper_bound": 120}
+    stored = frame(spark, STORED_FORECASTS, [{**band, "forecast_id": n, "forecast_date": day(n)} for n in range(3)])
+    amounts = [(0, 60), (1, 110), (0, 40), (2, 99), (1, 11), (3, 5)]
+    rows = [invoice("a", invoice_date=day(offset), total_amount=amount) for offset, amount in amounts]
+    result = follow_with_a_crash(monitors.ForecastAlerts(spark, folder, stored), INVOICES, landing, rows)
+    assert_rows(result, [(1, day(1), 121, 100, 120, "above"), (1, day(2), 99, 100, 120, "below")])
+
+
+def test_daily_revenue_worked_out_by_hand(spark, folder, landing):
+    resend, late = sale(2, invoice_id="A-1", total_amount=99), sale(3, invoice_date="1/4/2024")
+    rows = [sale(1), resend, late, sale(4, invoice_id=None)]
+    result = follow_with_a_crash(loads.DailyRevenue(spark, folder), RAW_SALES, landing, rows)
+    assert_rows(result, [("B1", day(3), 1, 10.5, 1), ("B1", day(4), 2, 21, 0)])
+
+
+def test_numbered_lines_are_ingested_once_despite_a_crash(spark, folder, landing):
+    files = {"a": [sale(1), sale(1)], "b": [sale(2), sale(3, quantity="two")], "c": [sale(4, invoice_time="noon")] * 2}
+    lines = [(name, line) for name, sales in files.items() for line in csv_text(sales).splitlines()]
+    rows = [{"line_seq": number, "file_name": name, "line": line} for number, (name, line) in enumerate(lines)]
+    result = follow_with_a_crash(loads.CsvIngest(spark, folder), SALES_LINES, landing, rows)
+    assert_rows(result, [("a", 2, 0, 21), ("b", 1, 1, 10.5), ("c", 0, 2, None)])
+
+
 def test_text_files_are_ingested_once_each(spark, folder, landing):
     job = loads.CsvIngest(spark, folder)
     write_files(landing, a=csv_text([sale(1), sale(1), sale(2, quantity="two")]), b=csv_text([sale(3)], ["invoice_id"]))
@@ -182,3 +222,4 @@ def test_a_keyed_table_reads_back_no_further_than_its_last_snapshot(spark, folde
         expected[key] = batch_id
         assert_rows(table.read(), expected.items())
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=6", "batch=7"}
+    assert {path.name for path in Path(table.folder).iterdir()} == {f"batch={number}" for number in range(3, 8)}

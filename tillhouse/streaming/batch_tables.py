@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +65,11 @@ class KeyedTable(AppendTable):
     """A table in which every batch restates some keys. The latest version of a key is its row.
 
     A batch writes only what it changed, however large the table is. Every ``snapshot_every``-th batch
-    writes all rows instead, so a reader never opens more folders than that, and older ones may expire.
-    The interval must stay the same for the life of the table.
+    writes all rows instead, so a reader never opens more folders than that. The interval must stay the same
+    for the life of the table.
+
+    A snapshot expires the batches before the previous one, which leaves slow readers a whole interval. Only
+    batches that this object wrote are removed; those of an earlier run stay for the storage's own rules.
     """
 
     keys: Sequence[str]
@@ -77,6 +81,9 @@ class KeyedTable(AppendTable):
             changes = self.table.conform(rows).withColumn("batch", F.lit(batch_id))
             rows = self._latest(changes.unionByName(self._versions(batch_id)))
         super().write(rows, batch_id)
+        self._written.note(self._batch_folder(batch_id))
+        previous_snapshot = (batch_id // self.snapshot_every - 1) * self.snapshot_every
+        self._written.remove(keeping={*map(self._batch_folder, range(previous_snapshot, batch_id + 1))})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -86,6 +93,10 @@ class KeyedTable(AppendTable):
         """The table as it stood when the given batch began. Filters on the keys reach the files."""
         return self._latest(self._versions(batch_id))
 
+    @cached_property
+    def _written(self) -> workspace.OwnFolders:
+        return workspace.OwnFolders(self.spark)
+
     def _versions(self, batch_id: int) -> DataFrame:
         last_snapshot = max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every
         return self._scan(range(last_snapshot, batch_id))

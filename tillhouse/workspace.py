@@ -9,8 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Staged files are read whole, so statistics for skipping parts of them would only slow the write.
 STAGING_FORMAT = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
 
-_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_staged_in_scope: ContextVar[OwnFolders | None] = ContextVar("staged_in_scope", default=None)
+_made_in_scope: ContextVar[OwnFolders | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,32 +37,61 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tillhouse/{label}-{uuid.uuid4().hex}"
+    return _noted(f"{shared_folder(spark)}/tillhouse/{label}-{uuid.uuid4().hex}", _made_in_scope)
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them from there."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
+    folder = _noted(new_folder(spark, "staged"), _staged_in_scope)
     rows.write.options(**STAGING_FORMAT).parquet(folder)
-    staged = _staged_in_scope.get()
-    if staged is not None:
-        staged.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
+def staging_scope(spark: SparkSession) -> AbstractContextManager[None]:
     """Remove the folders that :func:`stage` makes inside the block, and only those, when it ends."""
-    staged: list[str] = []
-    token = _staged_in_scope.set(staged)
+    return _scope(spark, _staged_in_scope)
+
+
+def working_scope(spark: SparkSession) -> AbstractContextManager[None]:
+    """Remove every :func:`new_folder` of the block when it ends: staged rows, fresh warehouses and fresh extracts."""
+    return _scope(spark, _made_in_scope)
+
+
+class OwnFolders:
+    """The folders that this run has made, which are the only ones that it ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def note(self, folder: str) -> None:
+        """Remember a folder as made by this run."""
+        self._folders.add(folder)
+
+    def remove(self, keeping: Collection[str] = ()) -> None:
+        """Remove the noted folders, except some."""
+        for folder in self._folders.difference(keeping):
+            file_system, path = _locate(self._spark, folder)
+            file_system.delete(path, True)
+            self._folders.discard(folder)
+
+
+@contextmanager
+def _scope(spark: SparkSession, current: ContextVar[OwnFolders | None]) -> Iterator[None]:
+    folders = OwnFolders(spark)
+    token = current.set(folders)
     try:
         yield
     finally:
-        _staged_in_scope.reset(token)
-        for folder in staged:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
+        current.reset(token)
+        folders.remove()
+
+
+def _noted(folder: str, current: ContextVar[OwnFolders | None]) -> str:
+    if folders := current.get():
+        folders.note(folder)
+    return folder
 
 
 def exists(spark: SparkSession, location: str) -> bool:
