@@ -4,6 +4,7 @@ from datetime import timedelta
 from itertools import product
 from statistics import mean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,3 +216,48 @@ def test_a_series_gets_the_same_forecast_alone_as_among_others(spark):
 def test_a_huge_constant_revenue_has_no_trend(spark):
     fitted = trend.fit(series_frame(spark, chain=["988870000000.07"] * 40).drop("shop"))
     assert {row[1:] for row in trend.coefficients(fitted).collect()} == {(0.0, 988870000000.07, None)}
+
+
+def test_the_replay_is_the_scheduled_forecast_of_each_shortened_series(spark, any_tables):
+    expected = []
+    for (branch,), series in by_hand.all_series(any_tables, "branch_id").items():
+        for seen, (run_date, _) in enumerate(series, 1):
+            later = dict(series[seen:])
+            week = by_hand.trend_week(series[:seen]) if (branch + run_date.day) % 6 == 0 else []
+            if errors := [predicted - float(later[day]) for day, _, predicted, *_ in week if day in later]:
+                expected.append((branch, run_date, len(errors), float(np.abs(errors).mean()), float(np.mean(errors))))
+    every_sixth_run = "(branch_id % 6 + day(run_date)) % 6 = 0"
+    assert_rows(models.scheduled_forecast_replay(spark, any_tables).where(every_sixth_run), expected)
+
+
+def least_squared_error(values, alpha, beta, gamma):
+    """The error of the best start for these parameters, with each state kept as a linear form in the nine unknowns."""
+    level, trend, *seasons, constant = np.eye(10)
+    errors = []
+    for row, value in enumerate(values):
+        errors.append(error := value * constant - level - trend - seasons[row % 7])
+        level, trend = level + trend + alpha * error, trend + alpha * beta * error
+        seasons[row % 7] = seasons[row % 7] + gamma * error
+    design, free = np.array(errors)[:, :9], np.array(errors)[:, 9]
+    return ((free - design @ np.linalg.lstsq(design, free, rcond=1e-11)[0]) ** 2).sum()
+
+
+def test_optimised_smoothing_follows_its_recursion_and_no_other_parameters_beat_it(spark, any_tables):
+    rows = models.holt_winters_optimised(spark, any_tables).orderBy("full_date").collect()
+    long_enough = {key: days for (key,), days in by_hand.all_series(any_tables, "branch_id").items() if len(days) >= 24}
+    assert len(rows) == sum(map(len, long_enough.values()))
+    for branch, series in long_enough.items():
+        own, n_train = [row for row in rows if row.branch_id == branch], (len(series) - 6) * 4 // 5
+        assert [row[1:4] for row in own] == [(*day, "train" if n < n_train else "test") for n, day in enumerate(series)]
+        alpha, beta, gamma = own[0][4:7]
+        errors = [float(row.revenue) - row.predicted if row.split == "train" else 0 for row in own]
+        for n, (row, error) in enumerate(zip(own[:-1], errors)):
+            moved = row.level + row.trend + alpha * error, row.trend + alpha * beta * error
+            assert own[n + 1][7:9] == pytest.approx(moved, abs=1e-6) and row.predicted == pytest.approx(sum(row[7:10]))
+            assert n + 7 >= len(own) or own[n + 7].season == pytest.approx(row.season + gamma * error, abs=1e-6)
+
+        nearby = product(*((rate - 0.02, rate, rate + 0.02) for rate in (alpha, beta, gamma)))
+        tried = [np.round(rates, 2) for rates in (*nearby, *product((0, 0.1, 0.4, 1), repeat=3))]
+        allowed = [(a, b, g) for a, b, g in tried if 0 <= b <= a <= 1 and 0 <= g <= round(1 - a, 2)]
+        rival = min(least_squared_error([float(row.revenue) for row in own[:n_train]], *rates) for rates in allowed)
+        assert (alpha, beta, gamma) in allowed and np.square(errors).sum() <= rival * (1 + 1e-6) + 1e-6

@@ -7,8 +7,12 @@ import pytest
 
 from tests import by_hand
 from tests.comparing import assert_rows
-from tillhouse.plans import analytics, forecasts, studies
-from tillhouse.queries import inputs
+from tests.made_up import frame, sale, series_frame
+from tillhouse import tables
+from tillhouse.forecasting.regressions import lag_rows
+from tillhouse.operators.screening import screen_feed
+from tillhouse.plans import analytics, forecasts, load, studies
+from tillhouse.queries import inputs, models
 
 
 def marked_extracts(extracts):
@@ -24,6 +28,49 @@ def test_the_forecast_reports_its_series_and_held_out_scores(spark, sample_table
     scores = by_hand.trend_line(series).errors(by_hand.split(by_hand.trend_examples(series))[1])
     assert (report.n_days, report.first_date, report.last_date) == (len(series), series[0][0], series[-1][0])
     assert (report.r2, report.mae, report.mape) == pytest.approx((scores["r2"], scores["mae"], scores["mape"]))
+    assert warehouse.read(tables.TREND_REPORT).collect() == [report]
+
+
+def test_a_load_stores_its_counts(spark, warehouse):
+    delivery = frame(spark, tables.RAW_SALES, [sale(1), sale(2, invoice_id="A-1"), sale(3, invoice_date="never")])
+    load.load_normalized(screen_feed(delivery), warehouse)
+    assert_rows(warehouse.read(tables.LOAD_REPORT), [(3, 2, 1)])
+
+
+def test_fitted_models_store_their_held_out_scores(spark, warehouse):
+    series = series_frame(spark, shop=[10 * (day % 7) + day for day in range(40)]).selectExpr("1 branch_id", "*")
+    trained = forecasts.train_forest(lag_rows(series))
+    forecasts.save_forest_scores(trained, warehouse)
+    forecasts.fit_branch_seasons(series, warehouse)
+    assert_rows(warehouse.read(tables.FOREST_SCORES), [(trained.r2, trained.mae)])
+    assert_rows(warehouse.read(tables.SEASONAL_SCORES), [(1, 1.0, 0.0)])
+
+
+def test_the_model_studys_report(spark, any_tables):
+    series, expected = by_hand.chain(any_tables), []
+    if len(series) >= 24:
+        week = by_hand.recursive_week(series, by_hand.fit(by_hand.split(by_hand.lag_examples(series))[0]))
+        total = float(sum(value for _, value in week))
+        expected = [("forecast", str(day), f"{day:%A}", round(float(value), 2), None, None) for day, value in week]
+        expected.append(("total", "week", None, round(total, 2), f"${total:,.0f}", None))
+    for row in models.model_study_run(spark, any_tables).collect():
+        expected.append(("comparison", row.model, None, None, f"${row.mae:,.0f}", round(row.r2, 3)))
+    assert_rows(models.model_study_report(spark, any_tables), expected)
+
+
+def test_the_studies_write_large_amounts_without_exponents(spark, extracts):
+    series = series_frame(spark, shop=[f"{123_456_789 + 1000 * day}.10" for day in range(40)]).drop("shop")
+    studies.trend_study(series, extracts)
+    studies.model_study(series, extracts)
+    assert not any(re.search(r"\dE\d", path.read_text()) for path in Path(extracts.root).glob("*/*.csv"))
+    assert extracts.read("model_study_forecast").first().predicted_revenue == "123496789.10"
+    assert extracts.read("model_study_total").collect() == [("864498523.70", "$864,498,524")]
+    assert ("linear_regression", "$0", "1.000") in extracts.read("model_study_formatted").collect()
+
+
+def test_the_marts_report_reads_the_invoices_only_for_its_tallies(spark, odd_tables):
+    report = analytics.MartReport.of(inputs.mart(spark, odd_tables))
+    assert not any(odd_tables in name for part in (report.sections(), report.headlines()) for name in part.inputFiles())
 
 
 def test_the_trend_study_exports_its_findings(spark, sample_tables, extracts):
@@ -37,8 +84,8 @@ def test_the_trend_study_exports_its_findings(spark, sample_tables, extracts):
 
 
 def test_the_model_study_exports_its_findings(spark, sample_tables, extracts):
-    winner = studies.model_study(inputs.whole_chain(spark, sample_tables), extracts).where("is_best").first()
-    parts = ("comparison", "best", "slopes", "forecast", "importance")
+    winner = studies.model_study(inputs.whole_chain(spark, sample_tables), extracts).scores.where("is_best").first()
+    parts = ("comparison", "formatted", "best", "slopes", "forecast", "total", "importance")
     assert marked_extracts(extracts) == {f"model_study_{part}" for part in parts}
     assert extracts.read("model_study_best").first().model == winner.model
 

@@ -1,4 +1,4 @@
-"""The two numeric steps that Spark has no function for, each run on a whole Arrow batch of series.
+"""The numeric steps that Spark has no function for, each run on a whole Arrow batch of series.
 
 Spark does the grouping, ordering and summing. What arrives here is one short row per series.
 """
@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VECTOR = ArrayType(DoubleType())
 # Below this relative size, a spread or an eigenvalue is rounding noise.
 _NOISE = 1e-12
+# These bound the working arrays of the search for smoothing parameters at some tens of megabytes.
+_SERIES_AT_ONCE, _CELLS_AT_ONCE = 48, 2**22
 
 
 def solve_slopes(moments: Column, features: int, penalty: float) -> Column:
@@ -102,6 +104,77 @@ def best_smoothing(values: Column, candidates: list[tuple[float, float, float]],
     return F.arrow_udf(smooth, _VECTOR)(values)
 
 
+def optimal_smoothing(values: Column, rows: Column, period: int, steps: int) -> Column:
+    """Additive Holt-Winters with the parameters and the starting state that fit an array of ``values`` best.
+
+    Gives an array: alpha, beta and gamma, then level, trend and season before each of ``rows`` rows, of which those
+    past the values are forecast. All multiples of ``1 / steps`` with beta <= alpha and gamma <= 1 - alpha are
+    tried, as the error has many local minima. For each, the best start is a least-squares problem, because the
+    errors are linear in it.
+    """
+
+    def smooth(batch: pa.Array, lengths: pa.Array) -> pa.Array:
+        whole = np.indices([steps + 1] * 3).reshape(3, -1)
+        grid = whole[:, (whole[1] <= whole[0]) & (whole[0] + whole[2] <= steps)] / steps
+        series, paths = [np.asarray(each.values) for each in batch], []
+        for first in range(0, len(series), _SERIES_AT_ONCE):
+            group = series[first : first + _SERIES_AT_ONCE]
+            for own, length, (rates, start) in zip(group, lengths[first:].to_pylist(), _best_fits(group, grid, period)):
+                paths.append([*rates, *_states(own, length, rates, start)])
+        return pa.array(paths, pa.list_(pa.float64()))
+
+    return F.arrow_udf(smooth, _VECTOR)(values, rows)
+
+
+def _best_fits(group: list[np.ndarray], grid: np.ndarray, period: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each series' best column of the grid, and its starting level, trend and seasons.
+
+    The series are smoothed from a start of zero, beside one run without revenue for each unit start. The level
+    needs none, as it acts like an equal amount on every season.
+    """
+    units, longest = period + 1, max(map(len, group))
+    inputs = np.zeros((longest, units + len(group), 1))
+    for column, values in enumerate(group, units):
+        inputs[: len(values), column, 0] = values - values[0]
+    best = [(np.inf, grid[:, 0], np.zeros(units))] * len(group)
+    for rates in np.array_split(grid, -(-grid.shape[1] * inputs.size // _CELLS_AT_ONCE), axis=1):
+        state = np.eye(units + 1, inputs.shape[1], -1)[..., None] * np.ones(rates.shape[1])
+        errors = np.array([_advance(state, step, row, rates) for step, row in enumerate(inputs)])
+        responses, solvers = errors[:, :units].transpose(2, 1, 0).copy(), {}
+        for number, size in enumerate(map(len, group)):
+            design, free = responses[..., :size], errors[:size, units + number].T[..., None].copy()
+            if size not in solvers:
+                gram = design @ design.swapaxes(1, 2)
+                solvers[size] = np.linalg.inv(gram * (1 + _NOISE * np.eye(units)))
+            starts = -solvers[size] @ (design @ free)
+            squared = np.nan_to_num(((free + design.swapaxes(1, 2) @ starts) ** 2).sum(axis=(1, 2)), nan=np.inf)
+            if squared[least := squared.argmin()] < best[number][0]:
+                best[number] = squared[least], rates[:, least], starts[least, :, 0]
+    return [
+        (rates, np.array([values[0] + start[1:].mean(), start[0], *(start[1:] - start[1:].mean())]))
+        for values, (_, rates, start) in zip(group, best)
+    ]
+
+
+def _advance(state: np.ndarray, step: int, observed: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Move level, trend and seasons on by one row, and give that row's error."""
+    (alpha, beta, gamma), season = rates, 2 + step % (len(state) - 2)
+    state[0] += state[1]
+    error = observed - state[0] - state[season]
+    state[0] += alpha * error
+    state[1] += alpha * beta * error
+    state[season] += gamma * error
+    return error
+
+
+def _states(values: np.ndarray, rows: int, rates: np.ndarray, state: np.ndarray) -> list[float]:
+    path = []
+    for step in range(rows):
+        path += state[[0, 1, 2 + step % (len(state) - 2)]].tolist()
+        _advance(state, step, *((values[step], rates) if step < len(values) else (0.0, np.zeros(3))))
+    return path
+
+
 def _flat(batch: pa.Array) -> np.ndarray:
     return batch.flatten().to_numpy(zero_copy_only=False)
 

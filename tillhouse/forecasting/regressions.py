@@ -55,6 +55,12 @@ def predict_pooled(rows: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def recursive_forecast(models: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:
+    """The days of :func:`recursive_days`, with their predictions rounded to cents."""
+    days = recursive_days(models, keys, horizon)
+    return days.select(*keys, "forecast_date", "weekday", F.round("predicted", 2).alias("predicted_revenue"))
+
+
+def recursive_days(models: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:
     """Roll fitted lag models forward. Each prediction is floored at zero and then becomes the next lag."""
 
     def extend(path: Column, step: Column) -> Column:
@@ -64,8 +70,8 @@ def recursive_forecast(models: DataFrame, keys: Sequence[str] = (), horizon: int
 
     steps = F.sequence(F.lit(1), F.lit(horizon))
     paths = models.withColumn("path", F.aggregate(steps, F.array("last_value"), extend))
-    predicted = F.round(F.get("path", "horizon"), 2)
-    return future_days(paths, horizon).select(*keys, "forecast_date", "weekday", predicted.alias("predicted_revenue"))
+    predicted = F.get("path", "horizon").alias("predicted")
+    return future_days(paths, horizon).select(*keys, "forecast_date", "weekday", predicted)
 
 
 def smoothed_scored(series: DataFrame, keys: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:

@@ -8,13 +8,15 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.forecasting.kernels import best_smoothing
+from tillhouse.forecasting.kernels import best_smoothing, optimal_smoothing
 from tillhouse.forecasting.regressions import SMOOTHED_ROWS
 from tillhouse.forecasting.series import training_size
 
 SEASON_ROWS = 7
 # The (alpha, beta, gamma) tried for each series: how fast level, trend and season follow an error.
 CANDIDATES = tuple(product((0.05, 0.2, 0.5, 0.8), (0.0, 0.05, 0.2), (0.0, 0.05, 0.2)))
+# Optimised parameters are multiples of one in this many.
+PARAMETER_STEPS = 50
 
 
 def holt_winters(
@@ -28,14 +30,8 @@ def holt_winters(
     It trains on as many rows as the smoothed trend does. A series with fewer than two seasons of
     training rows gives nothing.
     """
-    histories = series.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("full_date", "revenue"))).alias("days"),
-        training_size(F.count("*") - (SMOOTHED_ROWS - 1)).alias("n_train"),
-    )
-    training = F.slice("days.revenue", 1, "n_train").cast("array<double>")
-    fitted = histories.where(F.col("n_train") >= 2 * period).withColumn(
-        "state", best_smoothing(training, list(candidates), period)
-    )
+    histories = _histories(series, keys, period)
+    fitted = histories.withColumn("state", best_smoothing(F.col("training"), list(candidates), period))
     later = F.slice("days", F.col("n_train") + 1, F.size("days"))
     days = fitted.select(*keys, "n_train", "state", F.posexplode(later).alias("skipped", "day"))
 
@@ -49,3 +45,32 @@ def holt_winters(
         gamma.alias("gamma"),
         (level + (F.col("skipped") + 1) * trend + season).alias("predicted"),
     )
+
+
+def optimised_holt_winters(
+    series: DataFrame, keys: Sequence[str] = (), period: int = SEASON_ROWS, steps: int = PARAMETER_STEPS
+) -> DataFrame:
+    """Every row of each long enough series, with the state before it and the revenue ``predicted`` from that.
+
+    The parameters and the starting state together minimise the squared error on the series' own training rows.
+    """
+    # A fit takes far longer than its few bytes suggest, so Spark must not merge the partitions by their size.
+    spread = series.repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    path = optimal_smoothing(F.col("training"), F.size("days"), period, steps)
+    fitted = _histories(spread, keys, period).withColumn("path", path)
+    days = fitted.select(*keys, "n_train", "path", F.posexplode("days").alias("row", "day"))
+    rates = (F.col("path")[place].alias(name) for place, name in enumerate(("alpha", "beta", "gamma")))
+    parts = enumerate(("level", "trend", "season"), 3)
+    state = (F.get("path", 3 * F.col("row") + place).alias(name) for place, name in parts)
+    split = F.when(F.col("row") < F.col("n_train"), "train").otherwise("test").alias("split")
+    return days.select(*keys, "day.*", split, *rates, *state).withColumn("predicted", F.expr("level + trend + season"))
+
+
+def _histories(series: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
+    """One row for each series with two seasons to train on: its ``days``, ``n_train`` and ``training`` revenues."""
+    histories = series.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("full_date", "revenue"))).alias("days"),
+        training_size(F.count("*") - (SMOOTHED_ROWS - 1)).alias("n_train"),
+    )
+    training = F.slice("days.revenue", 1, "n_train").cast("array<double>")
+    return histories.where(F.col("n_train") >= 2 * period).withColumn("training", training)

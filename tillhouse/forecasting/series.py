@@ -131,6 +131,26 @@ def adaptive_smooth(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return smoothed.dropna(subset=["revenue_smoothed"]).drop("running", "volatility")
 
 
+def smoothed_as_of_each_day(series: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """For each day as ``run_date``, the last ``rows`` rows of :func:`adaptive_smooth` had the series ended there.
+
+    A frame's mean is the same whenever the series ends, so it is computed once, on the frame's last row.
+    """
+    order, sizes = in_order(keys), (*SMOOTHING_ROWS.values(), CALM_SMOOTHING_ROWS)
+
+    def frame_ending_here(size: int) -> Column:
+        total = F.col("running") - F.lag(F.col("running") - F.col("revenue"), size - 1).over(order)
+        centre = F.lag("full_date", (size - 1) // 2).over(order).alias("full_date")
+        return F.when(total.isNotNull(), F.struct(centre, (total.cast("double") / size).alias("revenue_smoothed")))
+
+    so_far, recent = (order.rowsBetween(first, Window.currentRow) for first in (Window.unboundedPreceding, 1 - rows))
+    frames = _with_running_revenue(series, keys, smoothing_rows(_volatility(so_far)).alias("size"))
+    frames = frames.withColumns({f"frame_{size}": frame_ending_here(size) for size in sizes})
+    seen = F.coalesce(*(F.when(F.col("size") == size, F.collect_list(f"frame_{size}").over(recent)) for size in sizes))
+    runs = frames.select(*keys, F.col("full_date").alias("run_date"), seen.alias("seen"))
+    return runs.select(*keys, "run_date", F.inline("seen"))
+
+
 def lag_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add weekday, month and the previous row's revenue; each series' first row has none and is dropped."""
     calendar = calendar_features("full_date")

@@ -23,6 +23,7 @@ from tillhouse.forecasting.series import (
     latest_rows,
     length,
     position,
+    smoothed_as_of_each_day,
     whole,
 )
 from tillhouse.functions import text
@@ -49,7 +50,10 @@ def training_rows(
 
     The weights total 1 over all these rows, so those of the training rows alone total less.
     """
-    recent = latest_rows(adaptive_smooth(series, keys), keys, rows)
+    return _weighted_examples(latest_rows(adaptive_smooth(series, keys), keys, rows), keys, recency)
+
+
+def _weighted_examples(recent: DataFrame, keys: Sequence[str], recency: float) -> DataFrame:
     growth = F.exp(recency * position(keys) / F.greatest(length(keys) - 1, F.lit(1)))
     indexed = chronological_split(recent, keys).withColumns({"index": position(keys), "growth": growth})
     return indexed.select(
@@ -73,10 +77,8 @@ def forecast(models: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON
     The prediction and the lower bound are floored at zero. The upper bound is not, so a falling
     trend shows as a negative upper bound.
     """
-    features = _features(F.col("n_rows") - 1 + F.col("horizon"), "forecast_date")
-    days = future_days(models, horizon).withColumn("predicted", TREND_MODEL.predict(**features))
     floored = F.greatest("predicted", F.lit(0.0))
-    return days.select(
+    return _predicted_days(models, horizon).select(
         *keys,
         "forecast_date",
         "weekday",
@@ -86,6 +88,21 @@ def forecast(models: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON
     )
 
 
+def replay(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Run the forecast as of each day of each series, and score it on the real revenue of the days after that.
+
+    Gives ``n_days``, ``mae`` and ``bias`` (too high if positive) per ``run_date``. A run whose week holds no later
+    day with sales has no row. Each run is a series of its own within its partition, so none needs a shuffle.
+    """
+    runs = [*keys, "run_date"]
+    rows = _weighted_examples(smoothed_as_of_each_day(series, keys, TRAINING_ROWS), runs, RECENCY)
+    ahead = _predicted_days(TREND_MODEL.fit(rows, runs), HORIZON).where("forecast_date > run_date")
+    predicted = ahead.select(*runs, "forecast_date", F.greatest("predicted", F.lit(0.0)).alias("predicted"))
+    days = predicted.join(series.withColumnRenamed("full_date", "forecast_date"), [*keys, "forecast_date"])
+    error = F.col("predicted") - F.col("revenue")
+    return days.groupBy(*runs).agg(*named({"n_days": F.count("*"), "mae": F.avg(F.abs(error)), "bias": F.avg(error)}))
+
+
 def scores(models: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The error metrics of each model on its training rows and on its test rows."""
     return error_metrics(TREND_MODEL.scored(models), [*keys, "split"])
@@ -142,5 +159,10 @@ def summary(figures: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return as_metric_rows(figures, metrics, keys)
 
 
+def _predicted_days(models: DataFrame, horizon: int) -> DataFrame:
+    features = _features(F.col("n_rows") - 1 + F.col("horizon"), "forecast_date")
+    return future_days(models, horizon).withColumn("predicted", TREND_MODEL.predict(**features))
+
+
 def _features(index: Column, day: str) -> dict[str, Column]:
     return {"trend": index, "trend2": index * index, **calendar_features(day)}

@@ -5,18 +5,25 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
 from tillhouse.operators.mart import branch_list, lowest_invoices, products_by_price
 from tillhouse.operators.star import Star, daily_sales
-from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.extracts import Extracts, in_cents
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import MONEY_SUM, STAR_BRANCHES, STAR_PRODUCTS, STORED_FORECASTS, TREND_FORECAST
+from tillhouse.tables import (
+    CURRENT_FORECASTS,
+    MONEY_SUM,
+    STAR_BRANCHES,
+    STAR_PRODUCTS,
+    STORED_FORECASTS,
+    TREND_FORECAST,
+)
 
 log = logging.getLogger(__name__)
 
 DAILY_SALES_SCHEMA = f"full_date date, revenue {MONEY_SUM}"
+FORECAST_AMOUNTS = ("predicted_revenue", "lower_bound", "upper_bound")
 
 
 def export_dashboard(
@@ -32,6 +39,8 @@ def export_dashboard(
     }
     if forecasts.has(TREND_FORECAST):
         exports["trend_forecast"] = lambda: export_trend_forecast(forecasts.read(TREND_FORECAST), extracts)
+    if forecasts.has(CURRENT_FORECASTS):
+        exports["current_forecast"] = lambda: export_current_forecasts(forecasts.read(CURRENT_FORECASTS), extracts)
     written = zip(exports, together(extracts.spark, *exports.values()))
     return {name: rows for name, rows in written if rows is not None}
 
@@ -63,12 +72,15 @@ def export_branches(branches: DataFrame, extracts: Extracts) -> DataFrame:
 
 def export_trend_forecast(forecast: DataFrame, extracts: Extracts) -> DataFrame:
     """The model's forecast for the chain, in date order."""
-    # From ten million up, a double would be written with an exponent.
-    in_cents = {name: F.col(name).cast(MONEY_SUM) for name, kind in forecast.dtypes if kind == "double"}
-    extracts.write("trend_forecast", forecast.withColumns(in_cents).orderBy("forecast_date"))
+    extracts.write("trend_forecast", in_cents(forecast, *FORECAST_AMOUNTS).orderBy("forecast_date"))
     return extracts.read("trend_forecast", forecast.schema)
 
 
+def export_current_forecasts(current: DataFrame, extracts: Extracts) -> DataFrame:
+    """The one forecast that holds for each branch and day, published ones included."""
+    return extracts.write("current_forecast", current.select("branch_id", "forecast_date", *FORECAST_AMOUNTS))
+
+
 def export_stored_forecasts(warehouse: Warehouse, extracts: Extracts) -> DataFrame | None:
     """Every forecast that planners stored, revisions included; nothing if there is no such table."""
     if not warehouse.has(STORED_FORECASTS):

@@ -8,17 +8,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.forecasting import trend
 from tillhouse.forecasting.forest import Forest
 from tillhouse.forecasting.regressions import LAG_MODEL
 from tillhouse.forecasting.scores import error_metrics, held_out
+from tillhouse.forecasting.seasonal import optimised_holt_winters
 from tillhouse.forecasting.series import profile
 from tillhouse.forecasting.stored import FORECAST_KEYS, current_forecasts
 from tillhouse.functions.dates import month_key
 from tillhouse.operators.frames import side_by_side
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CURRENT_FORECASTS, POOLED_LAG_MODEL, TREND_FORECAST
+from tillhouse.tables import (
+    CURRENT_FORECASTS,
+    FOREST_SCORES,
+    POOLED_LAG_MODEL,
+    SEASONAL_SCORES,
+    TREND_FORECAST,
+    TREND_REPORT,
+)
 from tillhouse.workspace import stage, staging_scope
 
 log = logging.getLogger(__name__)
@@ -43,14 +50,13 @@ class TrainedForest:
 
 
 def forecast_chain(series: DataFrame, warehouse: Warehouse) -> ChainForecast:
-    """Fit the adaptive trend to the chain's series and replace the stored seven-day forecast."""
+    """Fit the adaptive trend to the chain's series and replace the stored seven-day forecast and its report."""
     with staging_scope(warehouse.spark):
         series = stage(series)
         model = stage(trend.fit(series))
         figures = side_by_side([profile(series), held_out(trend.scores(model)).select("r2", "mae", "mape")])
-        forecast, report = together(
-            warehouse.spark, lambda: warehouse.replace(TREND_FORECAST, trend.forecast(model)), figures.first
-        )
+        forecast, reported = warehouse.replace_all({TREND_FORECAST: trend.forecast(model), TREND_REPORT: figures})
+    report = reported.first()
     log.info("Adaptive trend: %s", ", ".join(f"{name}={value}" for name, value in report.asDict().items()))
     return ChainForecast(forecast, report)
 
@@ -64,6 +70,19 @@ def train_forest(rows: DataFrame, leaf_rows: int = 1) -> TrainedForest:
     return TrainedForest(forest, rows, r2, mae)
 
 
+def save_forest_scores(trained: TrainedForest, warehouse: Warehouse) -> DataFrame:
+    """Replace the stored scores of the forest on its held-out rows, and return them."""
+    return warehouse.replace(FOREST_SCORES, FOREST_SCORES.row(warehouse.spark, trained.r2, trained.mae))
+
+
+def fit_branch_seasons(series: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Optimise every branch's seasonal smoothing, store its held-out scores, and return its states by day."""
+    keys = ["branch_id"]
+    days = stage(optimised_holt_winters(series, keys))
+    warehouse.replace(SEASONAL_SCORES, error_metrics(held_out(days).withColumnRenamed("revenue", "actual"), keys))
+    return days
+
+
 def save_pooled_model(lag_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit one lag model to all series, save it, and return it as loaded again."""
     return warehouse.replace(POOLED_LAG_MODEL, LAG_MODEL.fit_pooled(lag_rows))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,16 @@ from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.screening import accepted, rejected
 from tillhouse.operators.star import Star
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CALENDAR, DIMENSIONS, MART, REJECTED_SALES, STAR_SALES, TRACED_INVOICES, Dimension
+from tillhouse.tables import (
+    CALENDAR,
+    DIMENSIONS,
+    LOAD_REPORT,
+    MART,
+    REJECTED_SALES,
+    STAR_SALES,
+    TRACED_INVOICES,
+    Dimension,
+)
 from tillhouse.workspace import staging_scope
 
 log = logging.getLogger(__name__)
@@ -77,6 +86,7 @@ def load_normalized(
     invoices = normalized.with_dimension_ids(firsts, dimensions, delivered=sales)
     loaded = warehouse.replace(TRACED_INVOICES, invoices.withColumn("delivery_id", F.lit(delivery_id)))
     counts = LoadCounts(set_aside + offered, offered, loaded.count())
+    warehouse.replace(LOAD_REPORT, LOAD_REPORT.row(warehouse.spark, *astuple(counts)))
     log.info("Rows read: %d, offered: %d, loaded: %d", counts.read, counts.offered, counts.loaded)
     return counts
 

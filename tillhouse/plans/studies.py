@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import together
 from tillhouse.forecasting import trend
 from tillhouse.forecasting.comparison import compare_models
-from tillhouse.forecasting.regressions import lag_slopes, recursive_forecast
+from tillhouse.forecasting.regressions import lag_slopes, recursive_days, recursive_forecast
 from tillhouse.forecasting.scores import error_stability
-from tillhouse.operators.frames import named
-from tillhouse.sources.extracts import Extracts
+from tillhouse.functions import text
+from tillhouse.operators.frames import named, stacked
+from tillhouse.plans.exports import FORECAST_AMOUNTS
+from tillhouse.sources.extracts import Extracts, in_cents
 from tillhouse.workspace import stage
 
+_AMOUNTS = (*FORECAST_AMOUNTS, "week_total")
+
 
 def trend_study(series: DataFrame, extracts: Extracts) -> DataFrame:
     """Fit, score and validate the adaptive trend, and export scores, stability, forecast and a summary.
@@ -29,39 +34,68 @@ def trend_study(series: DataFrame, extracts: Extracts) -> DataFrame:
         lambda: stage(error_stability(trend.walk_forward_errors(rows))),
     )
     figures = stage(trend.key_figures(model, stability))
-    extracts.write_all(
-        {
-            "trend_study_scores": trend.scores(model),
-            "trend_study_stability": stability,
-            "trend_study_forecast": trend.forecast(model),
-            "trend_study_summary": trend.summary(figures),
-        },
-        byte_order_mark=True,
-    )
+    findings = {
+        "trend_study_scores": trend.scores(model),
+        "trend_study_stability": stability,
+        "trend_study_forecast": trend.forecast(model),
+        "trend_study_summary": trend.summary(figures),
+    }
+    _export(findings, extracts)
     return figures
 
 
-def model_study(series: DataFrame, extracts: Extracts) -> DataFrame:
-    """Compare the five forecasters and return their scores, with ``is_best`` on the lowest error.
+@dataclass(frozen=True)
+class ModelStudy:
+    """The forecasters' ``scores``, with ``is_best`` on the lowest error, and the recursive forecast's ``days``."""
+
+    scores: DataFrame
+    days: DataFrame
+
+    def formatted_scores(self) -> DataFrame:
+        """Each model's error in whole dollars and its R² to three places, as text."""
+        figures = {"mae": text.dollars(F.col("mae"), 0), "r2": text.fixed(F.col("r2"), 3)}
+        return self.scores.select("model", *named(figures))
+
+    def total(self) -> DataFrame:
+        """The sum of the unrounded predictions, as ``week_total`` and as ``dollars``; no row without a forecast."""
+        week = self.days.agg(F.sum("predicted").alias("sum")).dropna()
+        return week.select(F.round("sum", 2).alias("week_total"), text.dollars(F.col("sum"), 0).alias("dollars"))
+
+    def report(self) -> DataFrame:
+        """The forecast, its total and the formatted comparison as sections of one table."""
+        parts = {
+            "forecast": self.days.selectExpr("string(forecast_date) AS item", "weekday", "round(predicted, 2) amount"),
+            "total": self.total().selectExpr("'week' AS item", "week_total AS amount", "dollars"),
+            "comparison": self.formatted_scores().selectExpr("model AS item", "mae AS dollars", "double(r2) AS r2"),
+        }
+        rows = stacked(part.withColumn("section", F.lit(section)) for section, part in parts.items())
+        return rows.select("section", "item", "weekday", "amount", "dollars", "r2")
 
-    Exports the comparison, the winner, the lag regression's slopes and recursive forecast, and the
-    forest's importances. The forecast is always the lag regression's, whichever model wins.
+
+def model_study(series: DataFrame, extracts: Extracts) -> ModelStudy:
+    """Compare the five forecasters and forecast a week with the lag regression, whichever model wins.
+
+    Exports the comparison, raw and formatted, the winner, the lag regression's slopes, the forecast and its
+    total, and the forest's importances.
     """
     comparison = compare_models(series)
     scores, lag_model = together(
         extracts.spark, lambda: stage(comparison.scores), lambda: stage(comparison.lag_models.drop("history"))
     )
-    best = replace(comparison, scores=scores).best()
     winner = scores.agg(F.min_by("model", F.struct("mae", "model"))).scalar()
-    ranked = scores.withColumn("is_best", F.col("model") == winner)
-    extracts.write_all(
-        {
-            "model_study_comparison": ranked,
-            "model_study_best": best,
-            "model_study_slopes": lag_model.select("intercept", *named(lag_slopes())),
-            "model_study_forecast": recursive_forecast(lag_model),
-            "model_study_importance": comparison.forest.importances(extracts.spark),
-        },
-        byte_order_mark=True,
-    )
-    return ranked
+    study = ModelStudy(scores.withColumn("is_best", F.col("model") == winner), recursive_days(lag_model))
+    findings = {
+        "model_study_comparison": study.scores,
+        "model_study_formatted": study.formatted_scores(),
+        "model_study_best": replace(comparison, scores=scores).best(),
+        "model_study_slopes": lag_model.select("intercept", *named(lag_slopes())),
+        "model_study_forecast": recursive_forecast(lag_model),
+        "model_study_total": study.total(),
+        "model_study_importance": comparison.forest.importances(extracts.spark),
+    }
+    _export(findings, extracts)
+    return study
+
+
+def _export(findings: Mapping[str, DataFrame], extracts: Extracts) -> None:
+    extracts.write_all({name: in_cents(rows, *_AMOUNTS) for name, rows in findings.items()}, byte_order_mark=True)

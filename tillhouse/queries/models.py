@@ -31,7 +31,17 @@ def trend_study_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_study_run(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the five forecasters on the whole chain and mark the best."""
-    return studies.model_study(inputs.whole_chain(spark, folder), Extracts.fresh(spark)).drop("target")
+    return studies.model_study(inputs.whole_chain(spark, folder), Extracts.fresh(spark)).scores.drop("target")
+
+
+def model_study_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain's model study as a report: the formatted comparison, next week's forecast and its total."""
+    return studies.model_study(inputs.whole_chain(spark, folder), Extracts.fresh(spark)).report()
+
+
+def scheduled_forecast_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """How far off each branch's scheduled forecast would have been on each past day, knowing no later sales."""
+    return trend.replay(inputs.series(spark, folder), BY_BRANCH)
 
 
 def adaptive_trend_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +111,11 @@ def holt_winters(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal.holt_winters(inputs.series(spark, folder), BY_BRANCH)
 
 
+def holt_winters_optimised(spark: SparkSession, folder: str) -> DataFrame:
+    """Every branch day's level, trend, season and prediction, with the parameters and start that fit best."""
+    return forecasts.fit_branch_seasons(inputs.series(spark, folder), Warehouse.fresh(spark))
+
+
 def forest_shuffled(spark: SparkSession, folder: str) -> DataFrame:
     """Every branch day, predicted by one forest that learned from a random 80% of each branch's days."""
     return _predictions(forecasts.train_forest(_shuffled_lag_rows(spark, folder)))
@@ -135,4 +150,5 @@ def _shuffled_lag_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predictions(trained: forecasts.TrainedForest) -> DataFrame:
+    forecasts.save_forest_scores(trained, Warehouse.fresh(trained.rows.sparkSession))
     return trained.forest.scored(trained.rows).select("branch_id", "full_date", "revenue", "split", "predicted")

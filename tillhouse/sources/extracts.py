@@ -6,7 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import workspace
@@ -16,6 +17,17 @@ from tillhouse.functions.parsing import BYTE_ORDER_MARK, CSV_FORMAT
 _EXTRACT_FORMAT = {**CSV_FORMAT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
 
+def in_cents(rows: DataFrame, *amounts: str) -> DataFrame:
+    """The rows with those of the named amounts that they have rounded to cents, which are written in full."""
+    return rows.withColumns({name: F.col(name).cast("decimal(38,2)") for name in amounts if name in rows.columns})
+
+
+def _without_exponent(number: Column) -> Column:
+    """A double as text with the same digits, which Spark would write like ``1.2E7`` from ten million up."""
+    plain = F.regexp_replace(number.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+    return F.coalesce(F.when(F.abs(number) >= 1e7, plain), number.cast("string"))
+
+
 @dataclass(frozen=True)
 class Extracts:
     """A folder of extracts. Each is a subfolder of headered UTF-8 files that tasks write in parallel."""
@@ -37,8 +49,9 @@ class Extracts:
 
         With ``byte_order_mark`` every file starts with the mark that tells spreadsheets it is UTF-8.
         """
-        first = rows.columns[0]
-        marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first) if byte_order_mark else rows
+        first, doubles = rows.columns[0], (name for name, kind in rows.dtypes if kind == "double")
+        plain = rows.withColumns({name: _without_exponent(F.col(name)) for name in doubles})
+        marked = plain.withColumnRenamed(first, BYTE_ORDER_MARK + first) if byte_order_mark else plain
         marked.write.options(**_EXTRACT_FORMAT).mode("overwrite").csv(self.path(name))
         return self.read(name, rows.schema)
 

@@ -43,6 +43,11 @@ class Table:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
 
+    def row(self, spark: SparkSession, *values: object) -> DataFrame:
+        """A frame with this table's columns and one row of plain values."""
+        casts = ", ".join(f"CAST(? AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {casts}", list(values))
+
     def plus(self, **columns: str) -> Table:
         """The same table with further columns, which read as null from files that lack them."""
         return replace(self, columns={**self.columns, **columns})
@@ -178,6 +183,8 @@ REJECTED_BY_DELIVERY = Table(
     "meta_rejected_by_delivery", {**REJECTED_SALES.columns, "delivery_id": "string"}, partition_by="delivery_id"
 )
 FOLDED_DELIVERIES = Table("meta_folded_deliveries", {"delivery_id": "string"})
+BEGUN_FOLDS = Table("meta_begun_folds", {"delivery_id": "string"})
+LOAD_REPORT = Table("meta_load_report", dict.fromkeys(("rows_read", "rows_offered", "rows_loaded"), "bigint"))
 REFRESH_PROGRESS = Table("meta_refresh_progress", {"run_id": "string", "stages_done": "int"})
 QUALITY_LOG = Table(
     "meta_quality_log",
@@ -229,6 +236,20 @@ TREND_FORECAST = Table(
         "upper_bound": "double",
     },
 )
+TREND_REPORT = Table(
+    "ml_trend_report",
+    {
+        "n_days": "bigint",
+        "first_date": "date",
+        "last_date": "date",
+        "mean_revenue": "double",
+        "volatility": "double",
+        "smoothing_rows": "int",
+        **dict.fromkeys(("r2", "mae", "mape"), "double"),
+    },
+)
+FOREST_SCORES = Table("ml_forest_scores", {"r2": "double", "mae": "double"})
+SEASONAL_SCORES = Table("ml_seasonal_scores", {"branch_id": "bigint", "r2": "double", "mae": "double"})
 POOLED_LAG_MODEL = Table(
     "ml_pooled_lag_model", {"n_train": "bigint", "intercept": "double", "slopes": "array<double>"}
 )
