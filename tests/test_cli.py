@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.made_up import csv_text, day, invoice, sale, write_files, write_tables
-from tillhouse import cli, tables
+from tillhouse import cli, tables, workspace
 from tillhouse.streaming import loads, monitors
 
 
@@ -41,7 +41,18 @@ def test_batch_commands(run, warehouse, extracts, tmp_path, capsys):
     for name in ("forecast", "export", "report", "trend-study", "model-study"):
         run(name, warehouse=warehouse.root, extracts=extracts.root)
     assert "$3,095.50" in capsys.readouterr().out
-    assert extracts.read("branches").count() == 2 and len(list(Path(extracts.root).iterdir())) == 20
+    assert extracts.read("branches").count() == 2 and len(list(Path(extracts.root).iterdir())) == 23
+    assert extracts.read("current_forecast").count() == 7
+
+    # The ramp starts on the day after the last sale, at about 93 with a band of 15%.
+    landing = write_tables(tmp_path / "landing", {tables.INVOICES: [invoice("low", invoice_date=day(30))]})
+    run("stream-alerts", warehouse=warehouse.root, landing=landing, folder=tmp_path / "alerts")
+    spark = warehouse.spark
+    alerts = monitors.ForecastAlerts(spark, str(tmp_path / "alerts"), tables.STORED_FORECASTS.empty(spark))
+    assert rows_of(alerts.result().select("direction")) == [("below",)]
+
+    run("advance", sales=second, warehouse=warehouse.root, extracts=extracts.root, delivery_id="tuesday")
+    assert warehouse.read(tables.MART).count() == warehouse.read(tables.STAR_SALES).count() == 31
 
 
 def test_stream_commands(spark, run, warehouse, tmp_path):
@@ -65,6 +76,14 @@ def test_a_ready_made_query_is_exported_under_its_name(run, odd_tables, extracts
     assert {row.customer_type for row in extracts.read("churn_risk").collect()} == {"Member", "member", "Mute"}
 
 
+def test_a_query_removes_its_own_working_copies_and_no_others(spark, run, odd_tables, extracts):
+    earlier, shared = workspace.stage(spark.range(3)), f"{workspace.shared_folder(spark)}/tillhouse"
+    before = set(workspace.list_names(spark, shared))
+    run("query", query="nds_branch_load", warehouse=odd_tables, extracts=extracts.root)
+    assert set(workspace.list_names(spark, shared)) == before and earlier.count() == 3
+    assert extracts.read("nds_branch_load").count() > 0
+
+
 def test_a_missing_option_is_named(run, capsys):
     with pytest.raises(SystemExit):
         run("load", sales="anywhere")

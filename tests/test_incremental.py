@@ -1,22 +1,29 @@
 """Deliveries on top of a stored warehouse: what they add, and that repeating them adds nothing."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import day, frame, invoice, sale
+from tillhouse.operators.mart import detailed_sales
 from tillhouse.operators.screening import accepted, screen_feed
-from tillhouse.plans import forecasts, incremental
+from tillhouse.plans import forecasts, incremental, load
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     BRANCH_REVENUE,
     BRANCHES,
     CALENDAR,
     DIMENSIONS,
+    FOLDED_DELIVERIES,
     INVOICES,
+    MART,
+    QUALITY_LOG,
     RAW_SALES,
     REJECTED_BY_DELIVERY,
+    STAR_DIMENSIONS,
+    STAR_SALES,
     STORED_FORECASTS,
 )
 
@@ -37,6 +44,35 @@ def test_a_repeated_delivery_changes_nothing(spark, odd_tables, warehouse):
     assert {row[-2:] for row in once[REJECTED_BY_DELIVERY]} == {("value", "2024/05/01")}
 
 
+def test_a_delivery_reaches_star_and_mart_once_although_its_run_crashes(
+    spark, odd_tables, warehouse, extracts, monkeypatch
+):
+    source, append = Warehouse(spark, odd_tables), Warehouse.append
+    warehouse.copy_from(source, *NORMALIZED)
+    load.load_star_and_mart(warehouse)
+    members = {table: set(rows_of(warehouse.read(table))) for table in STAR_DIMENSIONS}
+    files = {table: set(warehouse.read(table).inputFiles()) for table in (STAR_SALES, MART)}
+
+    def crash(self, table, rows):
+        if table is MART:
+            raise OSError("stopped with only the star extended")
+        return append(self, table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Warehouse, "append", crash)
+        incremental.advance_warehouse(screen_feed(source.read(RAW_SALES)), warehouse, extracts, "today")
+    incremental.advance_warehouse(screen_feed(source.read(RAW_SALES)), warehouse, extracts, "today")
+
+    rebuilt = rows_of(detailed_sales(warehouse.store()))
+    assert_rows(warehouse.read(MART), rebuilt)
+    assert warehouse.read(STAR_SALES).count() == len(rebuilt) and warehouse.read(QUALITY_LOG).count() == 4
+    assert all(old < set(warehouse.read(table).inputFiles()) for table, old in files.items())
+    for table, old in members.items():
+        rows = rows_of(warehouse.read(table))
+        assert old <= set(rows) and len({row[0] for row in rows}) == len(rows)
+    assert len(list(Path(extracts.root).iterdir())) == 5
+
+
 def test_a_new_member_does_not_adopt_the_invoices_of_a_lost_one(spark, warehouse):
     warehouse.replace_all({table: table.empty(spark) for table in NORMALIZED})
     warehouse.replace(INVOICES, frame(spark, INVOICES, [invoice("orphan", branch_id=40)]))
@@ -66,12 +102,18 @@ def test_each_delivery_counts_once_in_daily_revenue_even_after_a_crash(spark, wa
         sales = accepted(screen_feed(frame(spark, RAW_SALES, deliveries[name])))
         incremental.fold_into_branch_revenue(sales, invoices, warehouse, name)
 
-    def crash(*_):
-        raise OSError("stopped before the delivery was listed")
+    append = Warehouse.append
+
+    def crash(self, table, rows):
+        if table is FOLDED_DELIVERIES:
+            raise OSError("stopped before the delivery was listed")
+        return append(self, table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Warehouse, "append", crash)
         fold("a")
+    with pytest.raises(incremental.UnfinishedFold, match="delivery a again"):
+        fold("b")
     for name in "abab":
         fold(name)
     days = warehouse.read(BRANCH_REVENUE).select("full_date", "invoices", "revenue", "outcome")

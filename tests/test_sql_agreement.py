@@ -34,6 +34,7 @@ STATEMENTS = {
     loads.invoice_insert_if_absent: loads_sql.MERGED_INVOICES,
     loads.dimension_insert_if_absent: loads_sql.MERGED_DIMENSIONS,
     loads.daily_revenue_upsert: loads_sql.MERGED_BRANCH_REVENUE,
+    loads.incremental_warehouse_run: loads_sql.EXTENDED_LAYERS,
     layers.star_customer_dimension: layers_sql.CUSTOMER_DIMENSION,
     layers.star_schema_build: layers_sql.STAR_SALES,
     layers.calendar_top_up: layers_sql.MISSING_DAYS,

@@ -21,7 +21,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import loads, monitors
 from tillhouse.streaming.job import table_feed, text_feed
 from tillhouse.tables import BRANCHES, CALENDAR, CURRENT_FORECASTS, INVOICES, MART, RAW_SALES, STORED_FORECASTS
-from tillhouse.workspace import staging_scope
+from tillhouse.workspace import working_scope
 
 # Each stream, and the table whose Parquet files feed it; the first is fed by text files.
 STREAMS = {
@@ -79,6 +79,14 @@ def run_add(spark: SparkSession, sales: str, warehouse: str, delivery_id: str, m
     incremental.add_delivery(read_sales(spark, sales, multi_line), Warehouse(spark, warehouse), delivery_id)
 
 
+def run_advance(
+    spark: SparkSession, sales: str, warehouse: str, extracts: str, delivery_id: str, multi_line: bool = False
+) -> None:
+    """Add a delivery to all layers without a reload, then check, forecast and export."""
+    delivered = read_sales(spark, sales, multi_line)
+    incremental.advance_warehouse(delivered, Warehouse(spark, warehouse), Extracts(spark, extracts), delivery_id)
+
+
 def run_rebuild(spark: SparkSession, warehouse: str) -> None:
     """Rebuild the star, the calendar and the mart from the normalized store."""
     load.load_star_and_mart(Warehouse(spark, warehouse))
@@ -140,7 +148,7 @@ def run_trend_study(spark: SparkSession, warehouse: str, extracts: str) -> None:
 
 def run_model_study(spark: SparkSession, warehouse: str, extracts: str) -> None:
     """Compare the five forecasters on the chain's revenue."""
-    _show(studies.model_study(_chain(spark, warehouse), Extracts(spark, extracts)))
+    _show(studies.model_study(_chain(spark, warehouse), Extracts(spark, extracts)).report())
 
 
 def run_query(spark: SparkSession, query: str, warehouse: str, extracts: str) -> None:
@@ -183,8 +191,11 @@ def run_stream_alerts(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Hold landing invoices against the warehouse's stored forecasts."""
-    stream = monitors.ForecastAlerts(spark, folder, Warehouse(spark, warehouse).read(STORED_FORECASTS))
+    """Hold landing invoices against the published forecasts or, without any, those that planners stored."""
+    tables = Warehouse(spark, warehouse)
+    published = tables.has(CURRENT_FORECASTS)
+    bands = tables.read(CURRENT_FORECASTS.plus(forecast_id="bigint") if published else STORED_FORECASTS)
+    stream = monitors.ForecastAlerts(spark, folder, bands.fillna(0, ["forecast_id"]))
     stream.start(table_feed(spark, landing, INVOICES, files_per_batch), every).awaitTermination()
 
 
@@ -192,6 +203,7 @@ COMMANDS = {
     "refresh": run_refresh,
     "load": run_load,
     "add": run_add,
+    "advance": run_advance,
     "rebuild": run_rebuild,
     "start-revenue": run_start_revenue,
     "fold-revenue": run_fold_revenue,
@@ -216,7 +228,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     command = options.pop("command")
     spark = build_session(f"tillhouse {command}")
-    with staging_scope(spark):
+    with working_scope(spark):
         COMMANDS[command](spark, **options)
 
 

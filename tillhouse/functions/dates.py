@@ -28,6 +28,11 @@ def month_start_of_key(key: Column) -> Column:
     return F.make_date(F.floor(key / 10000), F.floor(F.pmod(key, 10000) / 100), F.lit(1))
 
 
+def date_of_key(key: Column) -> Column:
+    """The day that a :func:`date_key` stands for."""
+    return F.date_add(month_start_of_key(key), (F.pmod(key, 100) - 1).cast("int"))
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.date_sub(day, F.weekday(day))

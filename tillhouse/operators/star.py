@@ -85,7 +85,8 @@ def payment_dimension(payments: DataFrame) -> DataFrame:
 def customer_dimension(customer_types: DataFrame, genders: DataFrame) -> DataFrame:
     """A customer for every type and gender, whether or not such a customer ever bought.
 
-    Each type gets one numbered slot per gender, and the genders are joined to their slots.
+    This is a cross join of two short lists that do not grow with the sales. Each type gets one numbered slot
+    per gender, which also gives the key, and the genders are joined to their slots.
     """
     slots = genders.count()
     types = number_rows(customer_types, "customer_type_id", "type_no")
@@ -111,6 +112,13 @@ def star_dimensions(normalized: Mapping[Dimension, DataFrame]) -> dict[Table, Da
     return dict(zip(builders, together(normalized[BRANCH].sparkSession, *builders.values())))
 
 
+def new_members(table: Table, complete: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of a ``complete`` dimension that its ``stored`` version lacks, under keys above all stored ones."""
+    key, ids = _LOOKUPS[table]
+    lacking = stage(complete.join(stored, list(ids), "left_anti").withColumnRenamed(key, "order"))
+    return number_rows(lacking, "order", key).withColumn(key, F.col(key) + (stored.agg(F.max(key)).first()[0] or 0))
+
+
 def sales_facts(invoices: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """The invoices whose ids all match a dimension row, under the star's keys."""
     keys = {ids: dimensions[table].select(key, *ids) for table, (key, ids) in _LOOKUPS.items()}

@@ -3,26 +3,39 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
+from tillhouse.forecasting.series import chain_series
 from tillhouse.functions.dates import month_key
 from tillhouse.operators import normalized
 from tillhouse.operators.dedup import rows_to_insert
+from tillhouse.operators.frames import side_by_side
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.mart import detailed_sales
+from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.revenue import daily_totals
 from tillhouse.operators.screening import accepted, rejected
-from tillhouse.operators.star import missing_days
+from tillhouse.operators.star import missing_days, new_members, sales_facts, star_dimensions
+from tillhouse.plans.checks import log_quality
+from tillhouse.plans.exports import export_dashboard
+from tillhouse.plans.forecasts import forecast_chain
+from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
+    BEGUN_FOLDS,
     BRANCH_REVENUE,
     CALENDAR,
     DIMENSIONS,
     FOLDED_DELIVERIES,
+    INVOICES,
+    MART,
     REJECTED_BY_DELIVERY,
+    STAR_SALES,
     TRACED_INVOICES,
     Dimension,
     Table,
@@ -32,11 +45,60 @@ from tillhouse.workspace import stage, staging_scope
 log = logging.getLogger(__name__)
 
 
+class UnfinishedFold(RuntimeError):
+    """Another delivery was only partly folded into the daily revenue, and must be run again first."""
+
+
 def traced(dimension: Dimension) -> Table:
     """A dimension's table with ``delivery_id``: the delivery that added the member, if one did."""
     return dimension.table.plus(delivery_id="string")
 
 
+def advance_warehouse(screened: DataFrame, warehouse: Warehouse, extracts: Extracts, delivery_id: str) -> None:
+    """Carry a delivery through all layers, then renew the quality log, the forecast and the dashboard's extracts."""
+    add_delivery(screened, warehouse, delivery_id)
+    extend_star_and_mart(warehouse, delivery_id)
+    invoices, calendar = warehouse.read(INVOICES), warehouse.read(CALENDAR)
+    together(
+        warehouse.spark,
+        lambda: log_quality(invoices, warehouse),
+        lambda: forecast_chain(chain_series(invoices, calendar), warehouse),
+    )
+    export_dashboard(warehouse.star(), warehouse.read(MART), calendar, warehouse, extracts)
+
+
+def extend_star_and_mart(warehouse: Warehouse, delivery_id: str) -> None:
+    """Append what the star, its calendar and the mart lack of a delivery that the normalized store already has.
+
+    What they lack is read from the tables themselves, so a repeat adds nothing, also after a rebuild.
+    """
+    spark, invoices, dimensions = warehouse.spark, warehouse.read(TRACED_INVOICES), warehouse.dimensions()
+    keyless = F.col("invoice_id").isNull()
+    delivered = invoices.where((F.col("delivery_id") == delivery_id) & ~keyless)
+
+    def append_missing(table: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+        stored = warehouse.read(table)
+        identified = derive(rows_to_insert(delivered, stored, "invoice_id", "source_seq"))
+        # Rows without an id can only be counted: as many of each kind are missing as the store has more.
+        warehouse.append(table, identified.union(derive(invoices.where(keyless)).exceptAll(stored.where(keyless))))
+
+    def extend_dimension(table: Table, complete: DataFrame) -> DataFrame:
+        return warehouse.append(table, new_members(table, complete, warehouse.read(table)))
+
+    def extend_star() -> None:
+        complete = star_dimensions(dimensions)
+        extended = together(spark, *(partial(extend_dimension, *entry) for entry in complete.items()))
+        append_missing(STAR_SALES, partial(sales_facts, dimensions=dict(zip(complete, extended))))
+
+    with staging_scope(spark):
+        together(
+            spark,
+            extend_star,
+            lambda: top_up_calendar(invoices, warehouse),
+            lambda: append_missing(MART, lambda rows: detailed_sales(NormalizedStore(rows, dimensions))),
+        )
+
+
 def add_delivery(screened: DataFrame, warehouse: Warehouse, delivery_id: str) -> None:
     """Extend the dimensions, append the invoices that are not stored yet, and write rejected rows aside.
 
@@ -85,21 +147,26 @@ def start_branch_revenue(invoices: DataFrame, branches: DataFrame, warehouse: Wa
     codes = branches.select("branch_id", "branch_code").dropna()
     days = daily_totals(lookup(invoices, {"branch_id": codes}), ["branch_code"])
     untouched = {"outcome": F.lit(None), "delivery_id": F.lit(None), "month_key": month_key("full_date")}
-    warehouse.replace_all(
-        {BRANCH_REVENUE: days.withColumns(untouched), FOLDED_DELIVERIES: FOLDED_DELIVERIES.empty(warehouse.spark)}
-    )
+    lists = {table: table.empty(warehouse.spark) for table in (BEGUN_FOLDS, FOLDED_DELIVERIES)}
+    warehouse.replace_all({BRANCH_REVENUE: days.withColumns(untouched), **lists})
 
 
 def fold_into_branch_revenue(sales: DataFrame, invoices: DataFrame, warehouse: Warehouse, delivery_id: str) -> None:
     """Add a delivery's new sales to the daily revenue per branch, inserting days and restating others.
 
     ``invoices`` are those that the table already counts, so this runs before :func:`add_delivery`.
-    Finished deliveries are listed and skipped, and every changed row names its delivery, so that a run
-    that stopped before it was listed adds nothing twice.
+    Finished deliveries are listed and skipped. Every changed row names its delivery, so a run that stopped
+    before it was listed adds nothing twice. No other delivery is let in meanwhile, as it would erase that mark.
     """
-    if not warehouse.read(FOLDED_DELIVERIES).where(F.col("delivery_id") == delivery_id).isEmpty():
+    finished = warehouse.read(FOLDED_DELIVERIES).withColumn("finished", F.lit(True))
+    folds = side_by_side([warehouse.read_or_empty(BEGUN_FOLDS), finished], ["delivery_id"])
+    relevant = dict(folds.where((F.col("delivery_id") == delivery_id) | F.isnull("finished")).collect())
+    if relevant.pop(delivery_id, None):
         log.info("Delivery %s is in the daily revenue already", delivery_id)
         return
+    if relevant:
+        raise UnfinishedFold(f"Fold delivery {min(relevant)} again before {delivery_id}.")
+    warehouse.append(BEGUN_FOLDS, BEGUN_FOLDS.row(warehouse.spark, delivery_id))
 
     narrow = sales.select("source_seq", "invoice_id", "invoice_date", "branch_code", "total_amount")
     new = rows_to_insert(narrow, invoices, "invoice_id", "source_seq").dropna(subset=["branch_code"])
@@ -113,7 +180,7 @@ def fold_into_branch_revenue(sales: DataFrame, invoices: DataFrame, warehouse: W
     }
     keys = ["branch_code", "full_date"]
     warehouse.upsert(BRANCH_REVENUE, changes, keys, restated, unless="old.delivery_id <=> new.delivery_id")
-    warehouse.append(FOLDED_DELIVERIES, warehouse.spark.sql("SELECT ? AS delivery_id", [delivery_id]))
+    warehouse.append(FOLDED_DELIVERIES, FOLDED_DELIVERIES.row(warehouse.spark, delivery_id))
 
 
 def outcome_of(changed_by: str, change_id: str) -> Column:

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import classes
+from tillhouse.concurrency import together
+from tillhouse.functions import classes, money
+from tillhouse.functions.dates import date_of_key
+from tillhouse.operators.frames import side_by_side
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.normalized import as_members
 from tillhouse.operators.screening import sale_calendar
 from tillhouse.plans import incremental, load
 from tillhouse.queries import inputs
+from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     BRANCH,
     BRANCH_REVENUE,
     BRANCHES,
+    CALENDAR,
     CUSTOMER_TYPE,
     DIMENSIONS,
     GENDER,
     INVOICES,
+    MART,
     PAYMENT,
     PRODUCT_LINE,
     PRODUCT_LINES,
+    STAR_SALES,
     TRACED_INVOICES,
+    Table,
 )
+from tillhouse.workspace import stage
 
 # The name under which the landed sales are delivered to a warehouse.
 DELIVERY = "landed"
@@ -81,6 +92,26 @@ def invoice_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*shown, _is_new())
 
 
+def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the landed sales through a copy of the whole warehouse, and measure its star and mart per day."""
+    warehouse = Warehouse.fresh(spark)
+    warehouse.copy_from(Warehouse(spark, folder), INVOICES, CALENDAR, *(each.table for each in DIMENSIONS))
+    store = warehouse.store()
+    together(spark, lambda: load.load_star(store, warehouse), lambda: load.load_mart(store, warehouse))
+
+    def per_day(table: Table, day: Column, invoices: str, revenue: str) -> DataFrame:
+        days = warehouse.read(table).groupBy(day.alias("full_date"))
+        return days.agg(F.count("*").alias(invoices), money.total("total_amount").alias(revenue))
+
+    star_days = partial(per_day, STAR_SALES, date_of_key(F.col("date_key")))
+    before = stage(star_days("stored_invoices", "stored_revenue"))
+    incremental.advance_warehouse(inputs.screened_feed(spark, folder), warehouse, Extracts.fresh(spark), DELIVERY)
+    mart = per_day(MART, F.col("invoice_date"), "mart_invoices", "mart_revenue")
+    days = side_by_side([before, star_days("invoices", "revenue"), mart], ["full_date"]).fillna(0, ["stored_invoices"])
+    added = (F.col("invoices") - F.col("stored_invoices")).alias("added_invoices")
+    return days.select("full_date", "stored_invoices", added, "revenue", "mart_invoices", "mart_revenue")
+
+
 def daily_revenue_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily revenue per branch, fold the landed sales into it, and tell what became of each day."""
     warehouse, invoices = Warehouse.fresh(spark), inputs.table(spark, folder, INVOICES)

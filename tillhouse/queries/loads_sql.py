@@ -1,6 +1,6 @@
 """The results of the queries that load the landed sales, in DuckDB SQL."""
 
-from tillhouse.queries.inputs_sql import FEED, MEMBERS, PAYMENT_TYPE, PRICE_CATEGORY, REVENUE
+from tillhouse.queries.inputs_sql import FEED, MATCHED, MEMBERS, PAYMENT_TYPE, PRICE_CATEGORY, REVENUE
 
 # added: the kept rows that the stored invoices lack.
 _ADDED = "added AS (SELECT * FROM kept ANTI JOIN nds_fact_invoice USING (invoice_id))"
@@ -81,3 +81,13 @@ SELECT branch_code, invoice_date AS full_date, count(*) AS invoices, {REVENUE} A
     CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS outcome
 FROM sides WHERE branch_code IS NOT NULL AND invoice_date IS NOT NULL GROUP BY branch_code, invoice_date
 """
+
+EXTENDED_LAYERS = f"""
+WITH {FEED}, {_ADDED}, {MATCHED}, sides AS (
+    SELECT invoice_date, total_amount, false AS is_new FROM matched
+    UNION ALL SELECT invoice_date, total_amount, true FROM added
+)
+SELECT invoice_date AS full_date, count(*) FILTER (NOT is_new) AS stored_invoices,
+    count(*) FILTER (is_new) AS added_invoices, {REVENUE} AS revenue, count(*) AS mart_invoices, revenue AS mart_revenue
+FROM sides GROUP BY invoice_date
+"""
