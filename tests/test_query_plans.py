@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import csv_text, sale
 from tillhouse.operators import normalized, quality
-from tillhouse.operators.dedup import _possibly_among, rows_to_insert
-from tillhouse.operators.lookup import _salts_per_key, lookup
+from tillhouse.operators.dedup import rows_to_insert
+from tillhouse.operators.lookup import _salts_per_key, lookup, possibly_among
 from tillhouse.operators.mart import detailed_sales, lowest_invoices
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.star import Star
@@ -120,7 +120,7 @@ def test_stored_ids_are_cut_to_the_delivery_before_any_shuffle(spark, lopsided):
     inserted = rows_to_insert(incoming, stored, "key", "n")
     above, below = final_plan(inserted).split("Union")
     assert above.count("Exchange") == 1 and "Exchange" not in below.split("BroadcastHashJoin")[1].split("Range")[0]
-    assert _possibly_among(stored, incoming, "key").distinct().count() == 2
+    assert possibly_among(stored, incoming, "key").distinct().count() == 2
     assert_rows(inserted, [("new", 4), (None, 6)])
 
 

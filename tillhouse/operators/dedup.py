@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# The 64-bit words of the Bloom filter of a delivery's keys, and so the most rows that are broadcast for it.
-FILTER_WORDS = 2**21
+from tillhouse.operators.lookup import possibly_among
 
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -27,7 +26,7 @@ def rows_to_insert(incoming: DataFrame, stored: DataFrame, key: str, order: str)
     Stored keys that the delivery surely lacks are dropped where they are read. The others enter the same
     aggregation as the incoming rows, so what is shuffled follows the delivery and not the history.
     """
-    taken = _possibly_among(stored, incoming, key).withColumn("taken", F.lit(True))
+    taken = possibly_among(stored.select(key).dropna(), incoming, key).withColumn("taken", F.lit(True))
     firsts = _by_key(incoming.unionByName(taken, allowMissingColumns=True), key, order).agg(
         _first_row(incoming, key, order), F.max("taken").alias("taken")
     )
@@ -41,19 +40,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return latest.select(*keys, "latest.*").select(*rows.columns)
 
 
-def _possibly_among(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored keys that pass a Bloom filter of the incoming ones, each of which sets four bits of one word.
-
-    With ten million incoming keys, one in a hundred of the other stored keys passes too.
-    """
-    hashed = f"xxhash64(string(`{key}`))"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58))
-    place = f"pmod({hashed}, {FILTER_WORDS}) AS word", f"{bits} AS bits"
-    words = incoming.selectExpr(*place).groupBy("word").agg(F.bit_or("bits").alias("set"))
-    probed = stored.where(F.col(key).isNotNull()).selectExpr(key, *place).join(F.broadcast(words), "word")
-    return probed.where(F.col("set").bitwiseAND(F.col("bits")) == F.col("bits")).select(key)
-
-
 def _by_key(rows: DataFrame, key: str, order: str) -> GroupedData:
     # Spark sorts for this aggregation, and a hash compares faster than ids that share a prefix. A row
     # without a key takes its order instead, which makes it a group of its own on any task.

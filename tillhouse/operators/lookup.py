@@ -15,6 +15,8 @@ HOT_KEYS_PER_PARTITION = 4
 MIN_HOT_ROWS = 100
 # Salts land in partitions by hash, and it takes several in each for the partitions to come out even.
 SALTS_PER_PARTITION = 16
+# The 64-bit words of a Bloom filter of keys, and so the most rows that are broadcast for it.
+FILTER_WORDS = 2**21
 
 
 def lookup(
@@ -51,6 +53,19 @@ def lookup(
     return joined.drop("_origin")
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key ``others`` may have, found where they are read. A join then has far fewer to shuffle.
+
+    Each of the other keys sets four bits in one word of a Bloom filter of bounded size. With ten million of them,
+    about one in a hundred of the remaining rows passes too, and with ever more of them at last all do.
+    """
+    hashed = f"xxhash64(string(`{key}`))"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    words = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & F.expr(f"({bits}) & ~_set = 0"), "left_semi")
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
