@@ -68,9 +68,15 @@ def test_a_group_too_large_for_a_block_loses_no_link(spark, monkeypatch):
     assert_rows(near_duplicate_groups(documents(spark, rows), Similarity(leaf_size=8)), by_all_pairs(rows))
 
 
+def test_documents_that_only_share_a_template_are_branched_until_their_nodes_are_small(spark):
+    rows, similarity = [(n, f"{prose(0, 64)} {numbered_words(n, 0, 50)}") for n in range(300)], Similarity()
+    leaves = near_duplicates._leaves(near_duplicates._sketched(documents(spark, rows), similarity), similarity)
+    assert leaves.groupBy().max("size").first()[0] <= similarity.leaf_size
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_asked(spark):
     rows = [(2 * pair + short, numbered_words(pair, 0, 44 - 10 * short)) for pair in range(600) for short in (0, 1)]
-    similarity = Similarity(recall=0.9, depths=(4,))
+    similarity = Similarity(recall=0.9, depth=4, step=4)
     assert 0.9 * 600 <= near_duplicate_groups(documents(spark, rows), similarity).where("NOT kept").count() < 600
 
 

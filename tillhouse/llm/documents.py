@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.texts import text_or_empty
+from tillhouse.operators.lookup import possibly_among
 
 # Up to this many labels, each an id and a flag, are broadcast, so that the texts stay where they are.
-MAX_BROADCAST_LABELS = 5_000_000
+MAX_BROADCAST_LABELS = 1_000_000
 
 
 def one_per_id(documents: DataFrame) -> DataFrame:
@@ -43,6 +44,9 @@ def in_fold(fold: int, folds: int) -> Column:
 def labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """``(text, positive)`` for each document with a 0 or 1 in ``labels[label]``; of both, 1 counts."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg((F.max(label) == 1).alias("positive"))
+    texts = documents.select("doc_id", "text")
     if labels.count() <= MAX_BROADCAST_LABELS:
         known = F.broadcast(known)
-    return documents.select("doc_id", "text").join(known, "doc_id").select(text_or_empty(), "positive")
+    else:
+        texts = possibly_among(texts, labels, "doc_id")
+    return texts.join(known, "doc_id").select(text_or_empty(), "positive")

@@ -26,7 +26,7 @@ from tillhouse.llm.shingles import first_reachable, shingle_sets, signatures, si
 from tillhouse.llm.staging import scratch, settle
 from tillhouse.llm.texts import blocks
 from tillhouse.operators.frames import stacked
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, possibly_among
 
 # Documents are compared in blocks of about this many shingles, of which each counts for some at least.
 BLOCK_SHINGLES, LEAST_SHINGLES = 2**19, 2**10
@@ -36,17 +36,21 @@ BLOCK_SHINGLES, LEAST_SHINGLES = 2**19, 2**10
 class Similarity:
     """Two documents are linked if their sets of ``words``-word shingles share ``percent`` of their union.
 
-    Enough trees are grown for a pair at exactly that similarity to be found with the chance ``recall``; more
-    similar pairs are missed far less often. Nodes are counted at each of ``depths``, and one with at most
-    ``leaf_size`` documents, or at the last depth, is a leaf.
+    Enough trees are grown for a pair at exactly that similarity to stay together down to ``depth`` with the
+    chance ``recall``. Most pairs reach a leaf sooner, and more similar ones are missed far less often.
+
+    Nodes are counted every ``step`` levels. One with at most ``leaf_size`` documents is a leaf. So is one whose
+    mean similarity is ``dense`` times the threshold or more, because branching would hardly part its documents.
     """
 
     words: int = 5
     percent: int = 75
     recall: float = 0.999
-    coordinates: int = 128
-    depths: tuple[int, ...] = (2, 4, 6)
+    depth: int = 6
+    step: int = 2
     leaf_size: int = 32
+    dense: float = 0.8
+    coordinates: int = 128
 
     @property
     def branching(self) -> float:
@@ -58,7 +62,7 @@ class Similarity:
         """The number of trees, from the chance that such a pair shares a path all the way down one of them."""
         certain, extra = divmod(self.branching, 1)
         survival = 1.0
-        for _ in range(self.depths[-1]):
+        for _ in range(self.depth):
             lost = 1 - survival * self.percent / 100
             survival = 1 - lost**certain * (1 - extra + extra * lost)
         return math.ceil(math.log(1 - self.recall, 1 - survival)) if survival < 1 else 1
@@ -72,8 +76,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     texts = one_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     with scratch(documents.sparkSession) as keep:
-        fields = "doc_id long, n_shingles long, digest binary, signature array<int>"
-        sketches = settle(texts.mapInArrow(partial(_sketches, similarity), fields))
+        sketches = _sketched(texts, similarity)
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         twins = linkable.groupBy("digest").agg(F.min("doc_id").alias("other"), F.count("*").alias("copies"))
         paired = lookup(linkable.select("doc_id", "digest"), {"digest": twins.where("copies > 1").drop("copies")})
@@ -92,16 +95,23 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return without(rows, near_duplicate_groups(rows, similarity).where("NOT kept"))
 
 
+def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    fields = "doc_id long, n_shingles long, digest binary, signature array<int>, bits long"
+    return settle(texts.mapInArrow(partial(_sketches, similarity), fields))
+
+
 def _sketches(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         sets = shingle_sets(block["text"], similarity.words)
-        tokens = signatures(sets, similarity.coordinates).ravel().view(np.int32)
+        least = signatures(sets, similarity.coordinates)
+        tokens, low_bits = least.ravel().view(np.int32), least.take(range(64), axis=1, mode="wrap") & 1
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_shingles": [len(members) for members in sets],
                 "digest": [xxhash.xxh3_128_digest(members) for members in sets],
                 "signature": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * similarity.coordinates, tokens),
+                "bits": np.packbits(low_bits.ravel()).view(np.int64),
             }
         )
 
@@ -109,23 +119,31 @@ def _sketches(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iter
 def _leaves(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, doc_id, n_shingles, size)`` for the documents of every leaf that has several.
 
-    A node is only the hash of its path, and its size comes from an aggregation, so it may be of any size.
+    A node is only the hash of its path, and all that is known of it comes from aggregations, so it may be of
+    any size. The number of steps grows with the logarithm of the largest.
     """
-    documents = sketches.select("doc_id", "n_shingles", "signature")
-    descending = documents.withColumn("nodes", F.sequence(F.lit(1).cast("long"), F.lit(similarity.trees)))
-    leaves = []
-    for reached, depth in zip((0, *similarity.depths), similarity.depths):
-        nodes = F.col("nodes")
-        for _ in range(reached, depth):
+    documents = descending = sketches.select("doc_id", "n_shingles", "signature", "bits")
+    nodes, leaves = F.sequence(F.lit(1).cast("long"), F.lit(similarity.trees)), []
+    while True:
+        for _ in range(similarity.step):
             nodes = _children(nodes, similarity)
-        members = settle(descending.select(F.explode(nodes).alias("node"), "doc_id", "n_shingles"))
+        members = settle(descending.select(F.explode(nodes).alias("node"), "doc_id", "n_shingles", "bits"))
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         sized = settle(lookup(members, {"node": sizes}))
-        is_leaf = (F.col("size") <= similarity.leaf_size) | (depth == similarity.depths[-1])
-        leaves.append(sized.where(is_leaf))
-        crowded = sized.where(~is_leaf).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-        descending = documents.join(crowded, "doc_id")
-    return stacked(leaves)
+        crowded = sized.where(F.col("size") > similarity.leaf_size).groupBy("node")
+        is_diverse = _mean_similarity() < similarity.dense * similarity.percent / 100
+        diverse = settle(crowded.agg(is_diverse.alias("splits")).where("splits"))
+        if diverse.isEmpty():
+            return stacked([*leaves, sized]).drop("bits", "splits")
+        marked = lookup(sized, {"node": diverse}, "left")
+        leaves.append(marked.where("splits IS NULL"))
+        onward = marked.where("splits").select("doc_id", F.col("node").alias("parent"))
+        descending, nodes = documents.join(onward, "doc_id"), F.array("parent")
+
+
+def _mean_similarity() -> Column:
+    """Aggregate: how alike two of the documents are on average, from how lopsided one bit of 64 tokens is."""
+    return F.expr(" + ".join(f"pow(2 * sum(getbit(bits, {bit})) / count(*) - 1, 2)" for bit in range(64))) / 64
 
 
 def _children(nodes: Column, similarity: Similarity) -> Column:
@@ -162,7 +180,7 @@ def _confirmed_links(neighbours: DataFrame, texts: DataFrame, similarity: Simila
     need not meet each other, so a huge group of near copies costs no more than its size. Only the strays, which
     do not, are then held against every block.
     """
-    present = settle(texts.join(neighbours, "doc_id", "left_semi"))
+    present = settle(possibly_among(texts, neighbours, "doc_id").join(neighbours, "doc_id", "left_semi"))
     dealt = settle(lookup(neighbours, {"pivot": _block_counts(neighbours, "blocks")}))
     own_block, no_block = _block_of("blocks"), F.lit(-1)
     visited = F.when(F.col("doc_id") == F.col("pivot"), _all("blocks")).otherwise(F.array(own_block))

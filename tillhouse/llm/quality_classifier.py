@@ -139,7 +139,7 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     long = (words.ends - words.starts > 3).view(np.uint8)
     opening, closing = _BYTE_CLASSES[words.data[words.starts]], _BYTE_CLASSES[words.data[words.ends - 1]]
     shapes = mixed(np.stack([opening, closing, long, repeats], axis=1).view("<u4").ravel().astype(np.uint64))
-    keys = []
+    keys = []  # A block has few enough texts for a text's number and a feature to share 32 bits.
     for tokens, orders in ((hashes, WORD_ORDERS), (shapes, SHAPE_ORDERS)):
         for order in orders:
             features = (window_hashes(tokens, order) >> (64 - FEATURE_BITS)).astype(np.uint32)
