@@ -8,6 +8,8 @@ An empty input gives an empty result.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tillhouse.llm.pii import redact, train_span_model
 from tillhouse.llm.queries import QUALITY_THRESHOLD, corpus_tokenizer, quality_model, table
 from tillhouse.llm.staging import scratch
 from tillhouse.llm.tokenization import decoded, encode
+from tillhouse.session import build_session
+from tillhouse.workspace import staging_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the token ids")
+    options, spark = parser.parse_args(), build_session("corpus pipeline")
+    with staging_scope(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
