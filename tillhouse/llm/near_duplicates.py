@@ -128,8 +128,9 @@ def _leaves(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         for _ in range(similarity.step):
             nodes = _children(nodes, similarity)
         members = settle(descending.select(F.explode(nodes).alias("node"), "doc_id", "n_shingles", "bits"))
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        sized = settle(lookup(members, {"node": sizes}))
+        counts = settle(members.groupBy("node").count().where("count > 1"))
+        sizes = {"node": counts.withColumnRenamed("count", "size")}
+        sized = settle(lookup(possibly_among(members, counts, "node"), sizes, uses={"node": counts}))
         crowded = sized.where(F.col("size") > similarity.leaf_size).groupBy("node")
         is_diverse = _mean_similarity() < similarity.dense * similarity.percent / 100
         diverse = settle(crowded.agg(is_diverse.alias("splits")).where("splits"))
@@ -138,7 +139,7 @@ def _leaves(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         marked = lookup(sized, {"node": diverse}, "left")
         leaves.append(marked.where("splits IS NULL"))
         onward = marked.where("splits").select("doc_id", F.col("node").alias("parent"))
-        descending, nodes = documents.join(onward, "doc_id"), F.array("parent")
+        descending, nodes = possibly_among(documents, onward, "doc_id").join(onward, "doc_id"), F.array("parent")
 
 
 def _mean_similarity() -> Column:
