@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.dates import month_key, utc_date
 from tillhouse.operators.frames import stacked
 from tillhouse.operators.mart import detailed_sales
 from tillhouse.operators.normalized import NormalizedStore
@@ -30,7 +30,9 @@ DAILY_REVENUE = Table(
         "invoices": "bigint",
         "revenue": MONEY_SUM,
         "late_invoices": "bigint",
+        "month_key": "int",
     },
+    partition_by="month_key",
 )
 
 
@@ -121,7 +123,7 @@ class DailyRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, folder, DAILY_REVENUE, ["full_date", "branch_code"])
+        self.table = KeyedTable(spark, folder, DAILY_REVENUE, ["month_key", "full_date", "branch_code"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         needed = ("source_seq", "invoice_id", "invoice_date", "branch_code", "total_amount", "arrived_at", "reason")
@@ -129,8 +131,11 @@ class DailyRevenue(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         late = F.count_if(utc_date("arrived_at") > F.col("invoice_date")).alias("late_invoices")
-        with held(daily_totals(_without_resends(accepted(batch)), ["branch_code"], late)) as added:
-            stored = self.table.before(batch_id).where(F.col("full_date").isin(days_in(added)))
+        totals = daily_totals(_without_resends(accepted(batch)), ["branch_code"], late)
+        with held(totals.withColumn("month_key", month_key("full_date"))) as added:
+            days = days_in(added)
+            months = {int(day[:7].replace("-", "")) for day in days}
+            stored = self.table.before(batch_id).where(F.col("month_key").isin(months) & F.col("full_date").isin(days))
             restated = (
                 stacked([added.withColumn("changed", F.lit(True)), stored])
                 .groupBy(*self.table.keys)
@@ -144,7 +149,7 @@ class DailyRevenue(StreamJob):
             self.table.write(restated.where("changed"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("month_key")
 
 
 class MartFeed(StreamJob):
