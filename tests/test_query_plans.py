@@ -109,7 +109,7 @@ def test_a_key_with_a_thousandth_of_the_rows_is_salted_if_partitions_are_many(sp
     configure("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 4)
     configure("spark.sql.shuffle.partitions", partitions)
     rows = spark.range(200_000).selectExpr("if(id % 1000 = 0, 0, id) AS key")
-    chosen = rows.select(F.col("key") == 0, _salts_per_key(rows, ["key"])).distinct()
+    chosen = rows.select(F.col("key") == 0, _salts_per_key(rows.groupBy("key").count(), ["key"])).distinct()
     assert_rows(chosen, [(True, salts), (False, 1)])
 
 

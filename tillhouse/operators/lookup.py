@@ -26,6 +26,7 @@ def lookup(
     *,
     null_matches: bool = False,
     counted: DataFrame | None = None,
+    uses: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to each table in turn, on the key columns that it is listed under.
 
@@ -35,7 +36,8 @@ def lookup(
     the result is that of a plain ``inner``, ``left`` or ``left_semi`` join either way.
 
     The hot keys are found in one more pass over the key columns: those of ``counted``, if that frame
-    has much the same keys and is cheaper to read.
+    has much the same keys and is cheaper to read. No pass is needed for a key column whose values are
+    listed in ``uses`` with their ``count``.
     """
     joined = rows
     for on, table in tables.items():
@@ -46,7 +48,8 @@ def lookup(
         if "_origin" not in joined.columns:
             # Unlike a random salt this one is the same in a repeated task, and it parts identical rows too.
             joined = joined.withColumn("_origin", F.spark_partition_id())
-        salts = _salts_per_key(rows if counted is None else counted, keys)
+        counts = uses[on] if uses else (rows if counted is None else counted).groupBy(*keys).count()
+        salts = _salts_per_key(counts, keys)
         spread = joined.withColumn("_salt", F.col("_origin") % salts)
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = _join(spread, copied, [*keys, "_salt"], how, null_matches).drop("_salt")
@@ -72,13 +75,12 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
-    """How many salts a row's key has: one, or if it is hot the power of two that its share of ``rows`` calls for."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salts_per_key(counts: DataFrame, keys: list[str]) -> Column:
+    """How many salts a row's key has: one, or if it is hot the power of two that its share of all rows calls for."""
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
-    uses = rows.groupBy(F.expr(fingerprint).alias("key")).count()
-    filled = partitions * F.col("count") / uses.agg(F.sum("count")).scalar()
-    shares = uses.where(F.col("count") >= MIN_HOT_ROWS).select("key", filled.alias("fills"))
+    filled = partitions * F.col("count") / counts.agg(F.sum("count")).scalar()
+    shares = counts.where(F.col("count") >= MIN_HOT_ROWS).select(F.expr(fingerprint), filled.alias("fills"))
     by_salts = defaultdict(list)
     for key, fills in shares.where(F.col("fills") >= 1 / HOT_KEYS_PER_PARTITION).collect():
         by_salts[2 ** math.ceil(math.log2(fills * SALTS_PER_PARTITION))].append(f"{key}L")

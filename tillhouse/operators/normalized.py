@@ -107,19 +107,25 @@ def as_dimension(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def with_dimension_ids(
-    sales: DataFrame, dimensions: Mapping[Dimension, DataFrame], delivered: DataFrame | None = None
+    sales: DataFrame, dimensions: Mapping[Dimension, DataFrame], seen: DataFrame | None = None
 ) -> DataFrame:
     """Replace the sales' five natural keys with ids.
 
     Null is a member, so no sale is lost. A member that was stored twice gives its lower id, so none is doubled.
-    If ``sales`` were deduplicated, the ``delivered`` rows are a cheaper place to find the hot keys.
+    The delivery's :func:`first_seen_members`, if given as ``seen``, tell the hot keys without a pass over it.
     """
     ids = {}
     # Branches come last: only that join may need a shuffle, and by then the rows are at their narrowest.
     for dimension in reversed(DIMENSIONS):
         members = dimensions[dimension].groupBy(F.col(dimension.member_column).alias(dimension.sales_column))
         ids[dimension.sales_column] = members.agg(F.min(dimension.id_column).alias(dimension.id_column))
-    return lookup(sales, ids, null_matches=True, counted=delivered).drop(*ids)
+    uses = None if seen is None else {each.sales_column: _uses(seen, each) for each in DIMENSIONS}
+    return lookup(sales, ids, null_matches=True, uses=uses).drop(*ids)
+
+
+def _uses(seen: DataFrame, dimension: Dimension) -> DataFrame:
+    own = seen.where(F.col("dimension") == dimension.name)
+    return own.select(F.col("member").alias(dimension.sales_column), F.col("sales").alias("count"))
 
 
 def _attributes(dimension: Dimension) -> dict[str, Column]:

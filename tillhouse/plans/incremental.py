@@ -108,17 +108,18 @@ def add_delivery(screened: DataFrame, warehouse: Warehouse, delivery_id: str) ->
     sales, stored = accepted(screened), warehouse.read(TRACED_INVOICES)
     set_aside = rejected(screened).withColumn("delivery_id", F.lit(delivery_id))
     own_keyless = stored.where((F.col("delivery_id") == delivery_id) & F.col("invoice_id").isNull())
-    _, _, is_first_try = together(
-        warehouse.spark,
-        lambda: warehouse.replace_partitions(REJECTED_BY_DELIVERY, set_aside),
-        lambda: extend_dimensions(sales, warehouse, delivery_id, stored),
-        own_keyless.isEmpty,
-    )
-
-    new = rows_to_insert(sales.drop("city", "arrived_at"), stored, "invoice_id", "source_seq")
-    if not is_first_try:
-        new = new.join(own_keyless, "source_seq", "left_anti")
-    invoices = normalized.with_dimension_ids(new, warehouse.dimensions(), delivered=sales)
+    with staging_scope(warehouse.spark):
+        _, seen, is_first_try = together(
+            warehouse.spark,
+            lambda: warehouse.replace_partitions(REJECTED_BY_DELIVERY, set_aside),
+            lambda: stage(normalized.first_seen_members(sales)),
+            own_keyless.isEmpty,
+        )
+        _add_members(seen, warehouse, delivery_id, stored)
+        new = rows_to_insert(sales.drop("city", "arrived_at"), stored, "invoice_id", "source_seq")
+        if not is_first_try:
+            new = new.join(own_keyless, "source_seq", "left_anti")
+        invoices = normalized.with_dimension_ids(new, warehouse.dimensions(), seen)
     warehouse.append(TRACED_INVOICES, invoices.withColumn("delivery_id", F.lit(delivery_id)))
 
 
@@ -126,9 +127,13 @@ def extend_dimensions(
     sales: DataFrame, warehouse: Warehouse, delivery_id: str, invoices: DataFrame | None = None
 ) -> None:
     """Append the members that the dimensions lack, under ids above all that they or ``invoices`` use."""
+    _add_members(normalized.first_seen_members(sales), warehouse, delivery_id, invoices)
+
+
+def _add_members(seen: DataFrame, warehouse: Warehouse, delivery_id: str, invoices: DataFrame | None) -> None:
     with staging_scope(warehouse.spark):
         stored = normalized.as_members(warehouse.dimensions())
-        unknown = normalized.unknown_members(normalized.first_seen_members(sales), stored)
+        unknown = normalized.unknown_members(seen, stored)
         members = normalized.with_member_ids(unknown, after=normalized.highest_ids(stored, invoices))
         members = members.withColumn("delivery_id", F.lit(delivery_id))
         additions = {traced(each): normalized.as_dimension(members, each) for each in DIMENSIONS}

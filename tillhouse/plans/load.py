@@ -81,9 +81,9 @@ def load_normalized(
         if not offered and not allow_empty and not warehouse.read_or_empty(TRACED_INVOICES).isEmpty():
             raise UnusableDelivery(f"None of the {set_aside} delivered rows can be loaded; see {REJECTED_SALES.name}.")
         dimensions = _replace_dimensions(members, warehouse, DIMENSIONS)
+        firsts = normalized.first_invoices(sales.drop("city", "arrived_at"))
+        invoices = normalized.with_dimension_ids(firsts, dimensions, seen=members)
 
-    firsts = normalized.first_invoices(sales.drop("city", "arrived_at"))
-    invoices = normalized.with_dimension_ids(firsts, dimensions, delivered=sales)
     loaded = warehouse.replace(TRACED_INVOICES, invoices.withColumn("delivery_id", F.lit(delivery_id)))
     counts = LoadCounts(set_aside + offered, offered, loaded.count())
     warehouse.replace(LOAD_REPORT, LOAD_REPORT.row(warehouse.spark, *astuple(counts)))
