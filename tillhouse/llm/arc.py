@@ -32,7 +32,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
     A ``filedesc`` record says which version the header lines after it have. Content is taken by its declared
     length, so it may look like anything; ``offset`` counts inflated bytes. Bytes of a header that are not
-    printable ASCII are percent-encoded.
+    printable ASCII are percent-encoded, and a dash in any field but the URL is null.
 
     Damage stops nothing but shows in ``problem``. A record that the file's end cuts short is ``truncated``.
     A stretch of lines where a header should be gives one ``unreadable header`` row, and reading goes on at the
@@ -53,7 +53,8 @@ def _parse(stream: BinaryIO) -> Iterator[dict]:
         else:
             header = _HEADERS[version].fullmatch(line)
         if header:
-            fields = {name: quote(value, _PRINTABLE) for name, value in header.groupdict().items() if value != b"-"}
+            given = (name for name, value in header.groupdict().items() if value != b"-" or name == "url")
+            fields = {name: quote(header[name], _PRINTABLE) for name in given}
             length = int(fields.pop("length"))
             block = read_block(stream, length)
             if describes_file:
