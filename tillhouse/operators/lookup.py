@@ -62,11 +62,24 @@ def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     Each of the other keys sets four bits in one word of a Bloom filter of bounded size. With ten million of them,
     about one in a hundred of the remaining rows passes too, and with ever more of them at last all do.
     """
+    return _filtered(rows, others, key, "left_semi")
+
+
+def absent_from(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key ``others`` lacks. Only those that pass :func:`possibly_among` need a real join."""
+    doubtful = possibly_among(rows, others, key).alias("offered")
+    same = F.col(f"offered.{key}") == F.col(f"listed.{key}")
+    cleared = doubtful.join(others.select(key).alias("listed"), same, "left_anti")
+    return _filtered(rows, others, key, "left_anti").union(cleared)
+
+
+def _filtered(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     hashed = f"xxhash64(string(`{key}`))"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58))
     word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
     words = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _set"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & F.expr(f"({bits}) & ~_set = 0"), "left_semi")
+    passes = (word == F.col("_filter._word")) & F.expr(f"({bits}) & ~_filter._set = 0")
+    return rows.join(F.broadcast(words.alias("_filter")), passes, how)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
