@@ -9,7 +9,7 @@ from tests.comparing import assert_rows, rows_of
 from tests.made_up import csv_text, sale
 from tillhouse.operators import normalized, quality
 from tillhouse.operators.dedup import rows_to_insert
-from tillhouse.operators.lookup import _salts_per_key, lookup, possibly_among
+from tillhouse.operators.lookup import _salts_per_key, absent_from, lookup, possibly_among
 from tillhouse.operators.mart import detailed_sales, lowest_invoices
 from tillhouse.operators.normalized import NormalizedStore
 from tillhouse.operators.star import Star
@@ -124,6 +124,13 @@ def test_stored_ids_are_cut_to_the_delivery_before_any_shuffle(spark, lopsided):
     assert_rows(inserted, [("new", 4), (None, 6)])
 
 
+@pytest.mark.parametrize("words", [4, 2**21], ids=["saturated filter", "roomy filter"])
+def test_dropping_listed_rows_is_exact_however_full_the_filter(spark, lopsided, monkeypatch, words):
+    monkeypatch.setattr("tillhouse.operators.lookup.FILTER_WORDS", words)
+    rows, listed = lopsided.selectExpr("nullif(key, 2) AS key", "id AS _word"), spark.range(500).toDF("key")
+    assert_rows(absent_from(rows, listed, "key"), rows_of(rows.where("key IS NULL OR key >= 500")))
+
+
 def test_the_lowest_invoices_are_reduced_in_two_levels(lopsided):
     columns = dict.fromkeys(MART.columns, "NULL") | {"invoice_id": "key", "quantity": "id"}
     mart = MART.conform(lopsided.selectExpr(*(f"{value} AS {name}" for name, value in columns.items())))
