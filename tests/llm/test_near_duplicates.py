@@ -90,7 +90,8 @@ def test_signatures_agree_as_often_as_sets_overlap():
 def test_one_whole_row_of_each_group_stays(spark):
     rows = documents(spark, ODD_ROWS)
     left = drop_near_duplicates(rows)
-    expected = [pair for pair in by_id(ODD_ROWS).items() if pair[0] != 5] + [(None, prose(5)), (None, None)]
+    texts = by_id(ODD_ROWS) | {1: None}
+    expected = [pair for pair in texts.items() if pair[0] != 5] + [(None, prose(5)), (None, None)]
     assert left.columns == rows.columns
     assert_rows(left.select("doc_id", "text", "kept"), [(*pair, "extra") for pair in expected])
 
