@@ -25,12 +25,6 @@ def one_per_id(documents: DataFrame) -> DataFrame:
     return chosen.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 
 
-def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not among the unwanted ones, with their columns in the same order."""
-    ids = unwanted.select("doc_id").alias("unwanted")
-    return documents.alias("offered").join(ids, F.col("offered.doc_id") == F.col("unwanted.doc_id"), "left_anti")
-
-
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.documents import one_per_id, without
+from tillhouse.llm.documents import one_per_id
 from tillhouse.llm.shingles import first_reachable, shingle_sets, signatures, similar_pairs
 from tillhouse.llm.staging import scratch, settle
 from tillhouse.llm.texts import blocks
 from tillhouse.operators.frames import stacked
-from tillhouse.operators.lookup import lookup, possibly_among
+from tillhouse.operators.lookup import absent_from, lookup, possibly_among
 
 # Documents are compared in blocks of about this many shingles, of which each counts for some at least.
 BLOCK_SHINGLES, LEAST_SHINGLES = 2**19, 2**10
@@ -82,7 +82,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         paired = lookup(linkable.select("doc_id", "digest"), {"digest": twins.where("copies > 1").drop("copies")})
         copies = settle(paired.where("doc_id != other").select("doc_id", "other"))
 
-        neighbours = _neighbourhoods(_leaves(without(linkable, copies), similarity))
+        neighbours = _neighbourhoods(_leaves(linkable.join(copies, "doc_id", "left_anti"), similarity))
         links = _confirmed_links(neighbours, texts, similarity).union(copies)
         groups = connected_components(links).toDF("doc_id", "lowest")
         labels = F.coalesce("lowest", "doc_id").alias("component_id"), F.isnull("lowest").alias("kept")
@@ -92,7 +92,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each group of near duplicates: that with the lowest id."""
     rows = one_per_id(documents)
-    return without(rows, near_duplicate_groups(rows, similarity).where("NOT kept"))
+    return absent_from(rows, near_duplicate_groups(rows, similarity).where("NOT kept"), "doc_id")
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,7 +135,7 @@ def _leaves(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         is_diverse = _mean_similarity() < similarity.dense * similarity.percent / 100
         diverse = settle(crowded.agg(is_diverse.alias("splits")).where("splits"))
         if diverse.isEmpty():
-            return stacked([*leaves, sized]).drop("bits", "splits")
+            return settle(stacked([*leaves, sized]).drop("bits", "splits"))
         marked = lookup(sized, {"node": diverse}, "left")
         leaves.append(marked.where("splits IS NULL"))
         onward = marked.where("splits").select("doc_id", F.col("node").alias("parent"))
