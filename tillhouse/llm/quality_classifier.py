@@ -7,7 +7,9 @@ is then fitted by dual coordinate descent (Hsieh and others, 2008) on a bounded
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,17 +65,16 @@ def train_quality_model(
     """Learn from ``(text, positive)``. Without examples every score is 0.5; with one class all texts get that class.
 
     The ratios cover all examples. The weights are fitted on the first distinct examples in hash order, as many
-    as stay within both ``sample_rows`` and ``sample_indicators`` n-grams, which bounds what is collected.
+    as stay within both ``sample_rows`` and ``sample_indicators`` n-grams, which bounds the task that fits them.
     """
     with scratch(examples.sparkSession):
         draw = F.xxhash64("text", "positive").alias("draw")
         rows = settle(examples.select(draw, "positive", per_text(_feature_lists, "array<int>").alias("features")))
         ratios = _log_count_ratios(rows, smoothing)
-        sample = _sample(rows, sample_rows, sample_indicators)
-    features = [np.asarray(row.values) for row in sample["features"]]
-    values = [_unit_values(ratios, np.zeros(len(row), int), row) for row in features]
-    weights, bias = fit_hinge_loss(features, values, np.where(sample["positive"].to_pylist(), 1.0, -1.0), cost)
-    return QualityModel(ratios, weights.astype(np.float32), bias)
+        sample = _sample(rows, sample_rows, sample_indicators).repartition(1).sortWithinPartitions("draw")
+        fits = sample.mapInArrow(partial(_fitted, ratios, cost), "weights binary, bias double").collect()
+    weights, bias = fits[0] if fits else (bytes(4 * FEATURES), 0.0)
+    return QualityModel(ratios, np.frombuffer(weights, np.float32), bias)
 
 
 def fit_hinge_loss(
@@ -116,19 +117,30 @@ def _log_count_ratios(rows: DataFrame, smoothing: float) -> np.ndarray:
 
     Each class is smoothed in proportion to its size, so that an unseen n-gram speaks for neither.
     """
-    cells = rows.select(F.explode("features").alias("feature"), F.col("positive").cast("int"))
-    table = cells.groupBy((F.col("positive") * FEATURES + F.col("feature")).alias("cell")).count().toArrow()
-    counts = np.bincount(table["cell"].to_numpy(), table["count"].to_numpy(), 2 * FEATURES).reshape(2, FEATURES)
-    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    negative, positive = counts / totals + smoothing / totals.min()
-    return np.log(positive / negative).astype(np.float32)
-
-
-def _sample(rows: DataFrame, most_rows: int, most_indicators: int) -> pa.Table:
+    totals = dict(rows.groupBy("positive").agg(F.sum(F.size("features"))).collect())
+    good, bad = (totals.get(positive) or 1 for positive in (True, False))
+    floor, positives = smoothing / min(good, bad), F.count_if("positive")
+    ratio = F.log((positives / good + floor) / ((F.count("*") - positives) / bad + floor))
+    uses = rows.select(F.explode("features").alias("feature"), "positive")
+    ratios = np.zeros(FEATURES, np.float32)
+    for batch in uses.groupBy("feature").agg(ratio.cast("float").alias("ratio")).toArrow().to_batches():
+        ratios[batch["feature"].to_numpy()] = batch["ratio"].to_numpy()
+    return ratios
+
+
+def _sample(rows: DataFrame, most_rows: int, most_indicators: int) -> DataFrame:
     sizes = rows.select("draw", F.size("features").alias("size")).distinct().orderBy("draw").limit(most_rows).toArrow()
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= most_indicators]
     drawn = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    return rows.where(drawn).dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    return rows.where(drawn).dropDuplicates(["draw"])
+
+
+def _fitted(ratios: np.ndarray, cost: float, sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = [row for batch in sample for row in zip(batch["features"], batch["positive"].to_pylist())]
+    features, signs = [np.asarray(own.values) for own, _ in rows], np.array([2.0 * good - 1 for _, good in rows])
+    values = [_unit_values(ratios, np.zeros(len(own), int), own) for own in features]
+    weights, bias = fit_hinge_loss(features, values, signs, cost)
+    yield pa.record_batch({"weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
 
 
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
