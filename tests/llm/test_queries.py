@@ -126,6 +126,6 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path):
         left.append({row.doc_id for row in docs.where("doc_id BETWEEN 100 AND 999").collect()})
 
     assert left == [{*good, 300, 301, 302}, {*good, 301, 302}, *[{*good, 302}] * 3]
-    cleaned, encoder = f"{prose(302)} [EMAIL]", queries.corpus_tokenizer().encoder()
+    cleaned, encoder = f"{prose(302)} [EMAIL]", queries.corpus_tokenizer(spark).encoder()
     assert rows_of(redacted.where("doc_id = 302").select("text", "n_chars")) == [(cleaned, len(cleaned))]
     assert_rows(docs.select("doc_id", "ids"), [(row.doc_id, encoder(row.text or "")) for row in redacted.collect()])

@@ -18,8 +18,8 @@ AWKWARD = [*"' \n\t\u00a0\u3000\x1c😀", "'s", "'ll", "  ", "\r\n", "<|endoftex
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return corpus_tokenizer()
+def tokenizer(spark):
+    return corpus_tokenizer(spark)
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,6 @@ def test_arbitrary_ids_decode_as_in_the_library(spark, tokenizer, library):
     assert_rows(rows.select("n", decoded(F.col("ids"), tokenizer)), expected)
 
 
-def test_another_kind_of_tokenizer_is_refused():
+def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import offsets_of
@@ -26,6 +28,7 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
 # The fast encoder's regex engine overflows on runs of white space not much longer than this.
 _LONGEST_BLANK = 100_000
 _LONG_BLANK = re.compile(rf"(?<!\s)\s{{{_LONGEST_BLANK}}}")
+_VOCABULARY = "id long, token binary, special boolean"
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class ByteBpe:
     """The file's text, the bytes of each token by id, and the ids of the special tokens."""
 
     definition: str
-    tokens: tuple[bytes, ...]
+    tokens: pa.BinaryArray
     specials: dict[str, int]
 
     def encoder(self) -> Callable[[str], list[int]]:
@@ -41,12 +44,13 @@ class ByteBpe:
 
         It merges with ``tiktoken``, which is four times as fast and, for the files that load, gives the same ids.
         """
-        ranks = {token: number for number, token in enumerate(self.tokens) if number not in self.specials.values()}
+        numbered = enumerate(self.tokens.to_pylist())
+        ranks = {token: number for number, token in numbered if number not in self.specials.values()}
         fast = tiktoken.Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.specials)
 
         def encode(text: str) -> list[int]:
             if len(text) >= _LONGEST_BLANK and _LONG_BLANK.search(text):
-                return Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids
+                return _library_tokenizer(self.definition).encode(text, add_special_tokens=False).ids
             if any(special in text for special in self.specials):
                 return fast.encode(text, allowed_special="all")
             return fast.encode_ordinary(text)
@@ -55,7 +59,7 @@ class ByteBpe:
 
     def speller(self) -> Callable[[pa.Array], pa.Array]:
         """A function that gives the bytes of each list of ids. A null list and a null or unknown id have none."""
-        vocabulary = pa.array([*self.tokens, b""], pa.binary())
+        vocabulary = pa.concat_arrays([self.tokens, pa.array([b""])])
 
         def spell(lists: pa.Array) -> pa.Array:
             ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(self.tokens))
@@ -65,9 +69,29 @@ class ByteBpe:
         return spell
 
 
-def load_tokenizer(path: str) -> ByteBpe:
-    """Read a JSON file where the application starts. Any tokenizer but a plain byte-level BPE is refused."""
-    file = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
+def load_tokenizer(spark: SparkSession, path: str) -> ByteBpe:
+    """Read a JSON file where the application starts. Any tokenizer but a plain byte-level BPE is refused.
+
+    Checking the file takes forty times its size in memory, so a task does that.
+    """
+    definition = Path(path).read_text(encoding="utf-8")
+    listing = spark.range(1, numPartitions=1).mapInArrow(partial(_vocabulary, definition), _VOCABULARY).toArrow()
+    if not listing.num_rows:
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
+    specials = {row["token"].decode(): row["id"] for row in listing.filter(pc.field("special")).to_pylist()}
+    return ByteBpe(definition, listing.sort_by("id")["token"].combine_chunks().cast(pa.binary()), specials)
+
+
+def _library_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _vocabulary(definition: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of a plain byte-level BPE, and nothing for any other tokenizer."""
+    file = json.loads(definition)
     splitter, model, added = file["pre_tokenizer"] or {}, file["model"], file["added_tokens"]
     plain = (
         (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
@@ -75,14 +99,12 @@ def load_tokenizer(path: str) -> ByteBpe:
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any(re.search(r"\s", token["content"]) for token in added)
     )
-    definition = json.dumps(file)
-    if not plain or not _merges_follow_ids(model, Tokenizer.from_str(definition)):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-    specials = {token["content"]: token["id"] for token in added}
-    ordinary = (item for item in model["vocab"].items() if item[0] not in specials)
-    tokens = {number: bytes(map(_BYTE_OF.get, token)) for token, number in ordinary}
-    tokens |= {number: token.encode() for token, number in specials.items()}
-    return ByteBpe(definition, tuple(tokens[number] for number in range(len(tokens))), specials)
+    if plain and _merges_follow_ids(model, _library_tokenizer(definition)):
+        specials = {token["id"]: token["content"].encode() for token in added}
+        ordinary = ((number, token) for token, number in model["vocab"].items() if number not in specials)
+        tokens = {number: bytes(map(_BYTE_OF.get, token)) for number, token in ordinary} | specials
+        rows = [{"id": number, "token": tokens[number], "special": number in specials} for number in range(len(tokens))]
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _merges_follow_ids(model: dict, tokenizer: Tokenizer) -> bool:

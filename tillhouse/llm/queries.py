@@ -46,9 +46,9 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return train_quality_model(labelled(documents, labels.where(~in_fold(*QUALITY_FOLD)), "quality"))
 
 
-def corpus_tokenizer(folder: str | None = None) -> ByteBpe:
+def corpus_tokenizer(spark: SparkSession, folder: str | None = None) -> ByteBpe:
     """The corpus's tokenizer, from ``folder`` or else from the one that ``TOKENIZER_DIR`` names."""
-    return load_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return load_tokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     def ids_sha256(lists: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists], pa.string())
 
-    tokenizer = corpus_tokenizer()
+    tokenizer = corpus_tokenizer(spark)
     return encode(table(spark, folder, "documents"), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

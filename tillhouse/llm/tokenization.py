@@ -153,7 +153,7 @@ def _mender(tokenizer: ByteBpe) -> Callable[[np.ndarray, list[int]], list[int]]:
     Windows reach from word to word. Where white space follows another character the tokenizer starts afresh,
     whatever came before, so an agreement at both ends of such a window is final.
     """
-    encoder, tokens = tokenizer.encoder(), tokenizer.tokens
+    encoder, tokens = tokenizer.encoder(), tokenizer.tokens.to_pylist()
     opens_blank = np.array([token[:1].isspace() for token in tokens])
     ends_filled = np.array([token[-1] not in _BLANK_ENDINGS for token in tokens])
 
