@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import combined, hash_groups, offsets_of, ranges
-from tillhouse.llm.parcels import PARCELS, Parcels, gathered, joined
+from tillhouse.llm.parcels import PARCELS, Parcels, added_up, gathered, joined
 from tillhouse.llm.staging import scratch, settle
 from tillhouse.llm.texts import Words, blocks
 from tillhouse.operators.frames import stacked
@@ -203,11 +203,7 @@ class _Level:
 
     def _merged(self, records: np.ndarray) -> np.ndarray:
         """One record for each n-gram."""
-        order, starts, _ = hash_groups(combined(records[name] for name in self.names))
-        merged = records.take(order[starts])
-        for name in self.tallies:
-            merged[name] = np.add.reduceat(records[name][order], starts)
-        return merged
+        return added_up(records, combined(records[name] for name in self.names), self.tallies)
 
     def _packed(self, records: np.ndarray) -> pa.RecordBatch:
         """Parcels in the order of language and first word, in which they compress best."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import runs, slices
+from tillhouse.llm.arrays import hash_groups, runs, slices
 
 PARCELS = "route long, size long, fields array<binary>"
 _PARCELS = pa.schema({"route": pa.int64(), "size": pa.int64(), "fields": pa.list_(pa.binary())})
@@ -48,6 +48,15 @@ def joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
+def added_up(records: np.ndarray, hashes: np.ndarray, tallies: Iterable[str]) -> np.ndarray:
+    """One record for each distinct hash, with the sums of the named fields."""
+    order, starts, _ = hash_groups(hashes)
+    merged = records.take(order[starts])
+    for name in tallies:
+        merged[name] = np.add.reduceat(records[name][order], starts)
+    return merged
+
+
 @dataclass(frozen=True)
 class Parcels:
     """The layout of some records, as the fields of a NumPy record type, and the buckets that they are dealt to."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import combined, hash_groups
 from tillhouse.llm.documents import text_bytes
 from tillhouse.llm.kneser_ney import WEIGHT_UNIT, ngram_weights, ngrams
-from tillhouse.llm.parcels import PARCELS, Parcels, bucket_count, gathered, joined
+from tillhouse.llm.parcels import PARCELS, Parcels, added_up, bucket_count, gathered, joined
 from tillhouse.llm.staging import scratch, settle
 from tillhouse.llm.texts import blocks
 from tillhouse.operators.frames import stacked
@@ -27,7 +27,8 @@ from tillhouse.operators.frames import stacked
 BUCKET_BYTES = 2**23
 _ENTRY = ("key", "u8"), ("weight", "i4")
 # A request asks for ``times`` the weight of a key. One more per text carries its tokens and what is ``known`` so far.
-_REQUEST = ("key", "u8"), ("row", "i8"), ("known", "i8"), ("times", "i4"), ("tokens", "i4")
+_REQUEST = ("key", "u8"), ("row", "u8"), ("known", "i8"), ("times", "i4"), ("tokens", "i4")
+_REPLY = ("row", "u8"), ("weight", "i8"), ("tokens", "i8")
 
 
 @dataclass(frozen=True)
@@ -95,16 +96,15 @@ def log_perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     It is the mean surprise, in nats, at each word and at the text's end. Rows that share a name are scored
     together. A language that the model has never seen scores 0.
     """
-    requests = Parcels(_REQUEST, model.buckets)
+    requests, replies = Parcels(_REQUEST, model.buckets), Parcels(_REPLY, model.buckets)
 
     def answered(turn: int) -> DataFrame:
         texts = _texts(documents.where(F.pmod("row", F.lit(model.passes)) == turn), "row")
         asked = requests.by_bucket(texts.mapInArrow(partial(_ask, requests, model.common, model.order), PARCELS))
         sums = asked.cogroup(model.shards.groupBy("route")).applyInArrow(
-            lambda parcels, shard: _answer(requests, parcels, shard), "row long, weight long, tokens long"
+            lambda parcels, shard: _answer(requests, replies, parcels, shard), PARCELS
         )
-        mean = -WEIGHT_UNIT * F.sum("weight") / F.sum("tokens")
-        return settle(sums.groupBy("row").agg(mean.alias("log_perplexity")))
+        return settle(replies.reduced(sums, _means, "row long, log_perplexity double"))
 
     return stacked(map(answered, range(model.passes)))
 
@@ -134,7 +134,7 @@ def _ask(
 
     def open_questions(block: pa.RecordBatch) -> np.ndarray:
         rows, (languages, *words) = ngrams(block, order, opening=True)
-        names, tokens = block["row"].to_numpy(), np.bincount(rows) - 1
+        names, tokens = block["row"].to_numpy().view(np.uint64), np.bincount(rows) - 1
         # The empty n-gram of a text's language counts once for each token.
         empty = combined([block["language"].to_numpy().view(np.uint32)])
         keys = np.concatenate([empty, *(combined([languages, *words[first:]]) for first in range(order))])
@@ -144,18 +144,29 @@ def _ask(
         missing = np.flatnonzero(~found)
         asking = requests.records(keys[missing], key=keys[missing], row=names[rows[missing]], times=times[missing])
         known = np.bincount(rows, weights * times)
-        return joined([asking, requests.records(names.view(np.uint64), row=names, known=known, tokens=tokens)])
+        return joined([asking, requests.records(names, row=names, known=known, tokens=tokens)])
 
     return map(requests.pack, gathered(map(open_questions, blocks(batches))))
 
 
-def _answer(requests: Parcels, parcels: pa.Table, shard: pa.Table) -> pa.Table:
-    """What one shard adds to each text. A bucket without n-grams has no shard."""
+def _answer(requests: Parcels, replies: Parcels, parcels: pa.Table, shard: pa.Table) -> pa.Table:
+    """Parcels of what one shard adds to each text. A bucket without n-grams has no shard."""
     keys, weights = (b"".join(shard[name].to_pylist()) for name in ("keys", "weights"))
     array = HashArray(np.frombuffer(keys, np.uint64), np.frombuffer(weights, np.int32))
-    sums = [np.zeros((3, 0), np.int64)]
+    answers = [replies.records(np.zeros(0, np.uint64))]
     for asked in requests.unpack(parcels.to_batches()):
-        order, starts, _ = hash_groups(asked["row"].view(np.uint64))
-        amounts = asked["known"] + array.find(asked["key"])[1] * asked["times"], asked["tokens"]
-        sums.append([asked["row"][order[starts]], *(np.add.reduceat(amount[order], starts) for amount in amounts)])
-    return pa.table(list(np.hstack(sums)), ["row", "weight", "tokens"])
+        asked["known"] += array.find(asked["key"])[1] * asked["times"]
+        told = asked.compress((asked["known"] != 0) | (asked["tokens"] > 0))
+        answers.append(replies.records(told["row"], row=told["row"], weight=told["known"], tokens=told["tokens"]))
+    return pa.Table.from_batches([replies.pack(_per_row(answers))])
+
+
+def _means(arrivals: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    sums = _per_row([_per_row([arrived]) for arrived in arrivals])
+    surprise = -WEIGHT_UNIT * sums["weight"] / sums["tokens"]
+    yield pa.record_batch({"row": sums["row"].astype(np.int64), "log_perplexity": surprise})
+
+
+def _per_row(parts: list[np.ndarray]) -> np.ndarray:
+    answers = joined(parts)
+    return added_up(answers, answers["row"], ("weight", "tokens"))
