@@ -32,6 +32,7 @@ _TEXT_START, _TEXT_END = 0, 1
 # ``raw`` counts occurrences and ``adjusted`` the different words before, or again occurrences at the highest order.
 # ``total`` sums ``adjusted`` over the n-grams one word longer. A row without a key stands for ``types`` rare n-grams.
 _COUNTS = "language long, key long, context long, suffix long, raw long, adjusted long, total long, types long"
+_CARRIED = ("key", "raw", "adjusted", "total")
 
 
 def ngrams(block: pa.RecordBatch, order: int, *, opening: bool = False) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -76,17 +77,20 @@ def _smoothed(counts: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFra
     discount = F.element_at("discounts", F.least("adjusted", F.lit(3)).cast("int"))
     grams = lookup(stored.where("adjusted > 0"), {"language": settle(_discounts(counts))})
     grams = grams.withColumn("share", F.col("adjusted") - discount)
-    given = grams.groupBy("context").agg(F.sum("share").alias("given"))
+    given = grams.groupBy("context").agg(F.sum("share").alias("given"), F.count("*").alias("count"))
     contexts = given.join(shorter.select(F.col("key").alias("context"), "raw", F.col("total").alias("of")), "context")
-    backoffs = settle(contexts.select("context", "raw", "of", (1 - F.col("given") / F.col("of")).alias("backoff")))
-
-    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
-    complete = lookup(grams, {"context": backoffs.drop("raw"), "suffix": suffixes}, counted=stored)
-    backed_off = F.col("backoff") * F.col("lower")
-    probability = F.col("share") / F.col("of") + backed_off
+    backoffs = settle(contexts.selectExpr("context", "raw", "count", "of", "float(1 - given / of) AS backoff"))
+
+    # The two joins are staged apart, so that only one of their shuffles is on disk at a time.
+    in_context = lookup(grams, {"context": backoffs.drop("raw", "count")}, uses={"context": backoffs})
+    shares = settle(in_context.selectExpr(*_CARRIED, "suffix", "backoff", "float(share / of) AS own"))
+    suffixes = shorter.selectExpr("key AS suffix", "probability AS lower", "adjusted AS count")
+    complete = lookup(shares, {"suffix": suffixes.drop("count")}, uses={"suffix": suffixes})
+    backed_off = F.col("backoff").cast("double") * F.col("lower")
+    probability = F.col("own") + backed_off
     estimates = probability.cast("float").alias("probability"), (probability / backed_off).cast("float").alias("gain")
-    marks = stored.where("adjusted = 0").select("key", "raw", "total")
-    return settle(stacked([complete.select("key", "raw", "total", *estimates), marks])), backoffs
+    marks = stored.where("adjusted = 0").select(*_CARRIED)
+    return settle(stacked([complete.select(*_CARRIED, *estimates), marks])), backoffs
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
