@@ -59,7 +59,7 @@ def added_up(records: np.ndarray, hashes: np.ndarray, tallies: Iterable[str]) ->
 
 @dataclass(frozen=True)
 class Parcels:
-    """The layout of some records, as the fields of a NumPy record type, and the buckets that they are dealt to."""
+    """The fields of a NumPy record type, unsigned for hashes and text, and the buckets that records are dealt to."""
 
     fields: tuple[tuple, ...]
     buckets: int
@@ -80,7 +80,7 @@ class Parcels:
         ordered, routes, codec = records.take(order), routes[order], pa.Codec("zstd", 1)
         starts, sizes = runs(routes)
         fields = [
-            [codec.compress(part[name].copy(), asbytes=True) for name in records.dtype.names]
+            [codec.compress(_layout(part[name]).tobytes(), asbytes=True) for name in records.dtype.names]
             for part in np.split(ordered, starts)[1:]
         ]
         return pa.record_batch([routes[starts].astype(np.int64), sizes, fields], schema=_PARCELS)
@@ -94,7 +94,8 @@ class Parcels:
                 records = np.empty(sizes[rows].sum(), record)
                 for part, fields in zip(np.split(records, np.cumsum(sizes[rows])), batch["fields"][rows].to_pylist()):
                     for name, packed in zip(record.names, fields):
-                        part[name] = np.frombuffer(codec.decompress(packed, part[name].nbytes), record[name])
+                        target = _layout(part[name])
+                        target[:] = np.ndarray(target.shape, target.dtype, codec.decompress(packed, target.nbytes))
                 yield records
 
     def by_bucket(self, parcels: DataFrame) -> GroupedData:
@@ -130,3 +131,8 @@ class Parcels:
 
     def _type(self) -> np.dtype:
         return np.dtype([*self.fields, ("bucket", "u4")], align=True)
+
+
+def _layout(values: np.ndarray) -> np.ndarray:
+    """A view of a field in the order that compresses best: for numbers, all first bytes, then all second ones."""
+    return values[:, None].view(np.uint8).T if values.dtype.kind == "i" else values
