@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tillhouse.llm.texts import Words, per_text, text_or_empty, window_hashes
 from tillhouse.operators.lookup import lookup
 
 MIN_WORDS, REPEAT_WINDOW, MAX_REPEATED_PERCENT = 20, 8, 30
+SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # In nats. The band of a language with few or very uniform documents is at least as wide as for this spread.
 MIN_SPREAD = 0.25
@@ -58,26 +60,24 @@ def _bands(scored: DataFrame, least_surprise: float, fence: float) -> DataFrame:
 
 
 def _measures() -> list[Column]:
-    words = per_text(_word_counts, "struct<words: long, bytes: long, repeated: long>")
+    words = per_text(_word_counts, "struct<words: long, characters: long, symbols: long, repeated: long>")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    values = (
-        words["words"],
-        # White space is ASCII, so all bytes that continue a character lie in words.
-        words["bytes"] - F.octet_length("text") + F.length("text"),
-        F.regexp_count("text", F.lit("[#*$%&|<>]")),
-        F.size(lines) - F.size(F.array_distinct(lines)),
-        words["repeated"],
-    )
+    repeated_lines = F.size(lines) - F.size(F.array_distinct(lines))
+    values = words["words"], words["characters"], words["symbols"], repeated_lines, words["repeated"]
     return [value.cast("long").alias(name) for name, value in zip(MEASURES, values)]
 
 
 def _word_counts(texts: pa.Array) -> pa.Array:
-    """Each text's words, their bytes, and the words in windows that it has more than once."""
+    """Each text's words, their characters, its symbols, and the words in windows that it has more than once."""
     words = Words.of(texts)
     rows, firsts = words.rows(), words.windows(REPEAT_WINDOW)
     windows = window_hashes(words.hashes(lower=False), REPEAT_WINDOW)[firsts] + mixed(rows[firsts].view(np.uint64))
     order, _, sizes = hash_groups(windows)
     recurring = firsts[order[np.repeat(sizes > 1, sizes)]]
     amounts = words.ends - words.starts, covered(recurring, recurring + REPEAT_WINDOW, len(rows))
-    sums = (np.bincount(rows, amount, len(texts)).astype(np.int64) for amount in amounts)
-    return pa.StructArray.from_arrays([words.counts, *sums], ["words", "bytes", "repeated"])
+    sizes, repeated = (np.bincount(rows, amount, len(texts)).astype(np.int64) for amount in amounts)
+    # White space is ASCII, so all bytes that continue a character lie in words.
+    characters = sizes - pc.subtract(pc.binary_length(texts), pc.utf8_length(texts)).to_numpy()
+    symbols = [len(text) - len(text.translate(None, SYMBOLS)) for text in texts.cast(pa.binary()).to_pylist()]
+    counts = {"words": words.counts, "characters": characters, "symbols": symbols, "repeated": repeated}
+    return pa.record_batch(counts).to_struct_array()
