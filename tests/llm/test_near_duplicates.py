@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
 from tillhouse.llm import near_duplicates
 from tillhouse.llm.components import connected_components
@@ -74,6 +74,23 @@ def test_documents_that_only_share_a_template_are_branched_until_their_nodes_are
     assert leaves.groupBy().max("size").first()[0] <= similarity.leaf_size
 
 
+def test_tasks_grow_the_same_trees_as_shuffles_do(spark, monkeypatch):
+    rows, similarity = [(n, f"{prose(0, 64)} {numbered_words(n, 0, 50)}") for n in range(300)], Similarity(leaf_size=16)
+    sketches = near_duplicates._sketched(documents(spark, rows), similarity)
+    in_tasks = rows_of(near_duplicates._leaves(sketches, similarity))
+    for share in (1, 60):
+        monkeypatch.setattr(near_duplicates, "NODE_SHARE", share)
+        assert_rows(near_duplicates._leaves(sketches, similarity), in_tasks)
+
+
+def test_copies_follow_their_first_into_a_leaf_of_several_shares(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_SHARE", 4)
+    variants = [reworded(prose(1, 150), 1, seed) for seed in range(20)]
+    rows = list(enumerate([*variants, *variants[5:], prose(2), prose(2)]))
+    assert_rows(near_duplicate_groups(documents(spark, rows)), by_all_pairs(rows))
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), [(0,), (35,)])
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_asked(spark):
     rows = [(2 * pair + short, numbered_words(pair, 0, 44 - 10 * short)) for pair in range(600) for short in (0, 1)]
     similarity = Similarity(recall=0.9, depth=4, step=4)

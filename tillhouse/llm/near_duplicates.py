@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import runs
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.documents import one_per_id
 from tillhouse.llm.shingles import first_reachable, shingle_sets, signatures, similar_pairs
@@ -30,6 +31,9 @@ from tillhouse.operators.lookup import absent_from, lookup, possibly_among
 
 # Documents are compared in blocks of about this many shingles, of which each counts for some at least.
 BLOCK_SHINGLES, LEAST_SHINGLES = 2**19, 2**10
+# No task holds more than about this many documents of one node. The results do not depend on it.
+NODE_SHARE = 2**12
+_LEAVES = "node", "doc_id", "n_shingles", "size"
 
 
 @dataclass(frozen=True)
@@ -77,22 +81,35 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     texts = one_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     with scratch(documents.sparkSession) as keep:
         sketches = _sketched(texts, similarity)
-        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        twins = linkable.groupBy("digest").agg(F.min("doc_id").alias("other"), F.count("*").alias("copies"))
-        paired = lookup(linkable.select("doc_id", "digest"), {"digest": twins.where("copies > 1").drop("copies")})
-        copies = settle(paired.where("doc_id != other").select("doc_id", "other"))
-
-        neighbours = _neighbourhoods(_leaves(linkable.join(copies, "doc_id", "left_anti"), similarity))
-        links = _confirmed_links(neighbours, texts, similarity).union(copies)
-        groups = connected_components(links).toDF("doc_id", "lowest")
+        copies, linked = _later_members(sketches, texts, similarity)
+        attached = lookup(copies, {"other": linked.toDF("other", "lowest")}, "left")
+        groups = linked.union(attached.select("doc_id", F.coalesce("lowest", "other")))
         labels = F.coalesce("lowest", "doc_id").alias("component_id"), F.isnull("lowest").alias("kept")
         return keep(sketches.join(groups, "doc_id", "left").select("doc_id", "n_shingles", *labels))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for each group of near duplicates: that with the lowest id."""
+    """The rows, with all their columns, that :func:`near_duplicate_groups` keeps: the lowest id of each group."""
     rows = one_per_id(documents)
-    return absent_from(rows, near_duplicate_groups(rows, similarity).where("NOT kept"), "doc_id")
+    texts = rows.select(F.col("doc_id").cast("long"), "text")
+    with scratch(documents.sparkSession) as keep:
+        copies, linked = _later_members(_sketched(texts, similarity), texts, similarity)
+        return absent_from(rows, keep(copies.union(linked).select("doc_id")), "doc_id")
+
+
+def _later_members(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every document but the first of each group, in one of two frames.
+
+    Copies come as ``(doc_id, other)``, with the lowest id that has the same set. Only that one enters the trees
+    and the graph of links, and all documents linked there come as ``(doc_id, lowest)``.
+    """
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("other"), F.count("*").alias("count"))
+    twins = settle(sets.where("count > 1"))
+    paired = lookup(linkable.select("doc_id", "digest"), {"digest": twins.drop("count")}, uses={"digest": twins})
+    copies = settle(paired.where("doc_id != other").select("doc_id", "other"))
+    neighbours = _neighbourhoods(_leaves(linkable.join(copies, "doc_id", "left_anti"), similarity))
+    return copies, connected_components(_confirmed_links(neighbours, texts, similarity)).toDF("doc_id", "lowest")
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -120,10 +137,10 @@ def _leaves(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, doc_id, n_shingles, size)`` for the documents of every leaf that has several.
 
     A node is only the hash of its path, and all that is known of it comes from aggregations, so it may be of
-    any size. The number of steps grows with the logarithm of the largest.
+    any size. Once it fits a task, that task grows the very same subtree to its end without further shuffles.
     """
-    documents = descending = sketches.select("doc_id", "n_shingles", "signature", "bits")
-    nodes, leaves = F.sequence(F.lit(1).cast("long"), F.lit(similarity.trees)), []
+    descending, levels = sketches, []
+    nodes, is_large = F.sequence(F.lit(1).cast("long"), F.lit(similarity.trees)), F.col("size") > NODE_SHARE
     while True:
         for _ in range(similarity.step):
             nodes = _children(nodes, similarity)
@@ -131,15 +148,21 @@ def _leaves(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         counts = settle(members.groupBy("node").count().where("count > 1"))
         sizes = {"node": counts.withColumnRenamed("count", "size")}
         sized = settle(lookup(possibly_among(members, counts, "node"), sizes, uses={"node": counts}))
-        crowded = sized.where(F.col("size") > similarity.leaf_size).groupBy("node")
+        crowded = sized.where(F.col("size") > similarity.leaf_size).groupBy("node", "size")
         is_diverse = _mean_similarity() < similarity.dense * similarity.percent / 100
         diverse = settle(crowded.agg(is_diverse.alias("splits")).where("splits"))
-        if diverse.isEmpty():
-            return settle(stacked([*leaves, sized]).drop("bits", "splits"))
-        marked = lookup(sized, {"node": diverse}, "left")
-        leaves.append(marked.where("splits IS NULL"))
-        onward = marked.where("splits").select("doc_id", F.col("node").alias("parent"))
-        descending, nodes = possibly_among(documents, onward, "doc_id").join(onward, "doc_id"), F.array("parent")
+        levels.append(lookup(sized, {"node": diverse.drop("size")}, "left", uses={"node": counts}))
+        if diverse.where(is_large).isEmpty():
+            break
+        descending, nodes = _with_signatures(levels[-1].where("splits").where(is_large), sketches), F.array("node")
+    reached = stacked(levels)
+    unfinished = _with_signatures(reached.where("splits").where(~is_large), sketches).groupBy("node")
+    leaves = reached.where("splits IS NULL").select(*_LEAVES)
+    return settle(leaves.union(unfinished.applyInArrow(lambda node: _subtree(node, similarity), leaves.schema)))
+
+
+def _with_signatures(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    return possibly_among(sketches.select("doc_id", "signature"), members, "doc_id").join(members, "doc_id")
 
 
 def _mean_similarity() -> Column:
@@ -161,17 +184,59 @@ def _children(nodes: Column, similarity: Similarity) -> Column:
     return F.flatten(F.transform(nodes, branches))
 
 
+def _subtree(members: pa.Table, similarity: Similarity) -> pa.Table:
+    """The leaves below one node, from all of its documents."""
+    tokens = members["signature"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
+    bits = np.unpackbits(members["bits"].to_numpy().view(np.uint8)).reshape(len(members), -1)
+    pending, leaves = [(members["node"].to_numpy()[0], np.arange(len(members)))], [np.empty((3, 0), np.int64)]
+    while pending:
+        nodes = [pending.pop()]
+        for _ in range(similarity.step):
+            nodes = [child for node, rows in nodes for child in _shared_children(node, rows, tokens, similarity)]
+        for node, rows in nodes:
+            alike = np.mean((2 * bits[rows].mean(axis=0) - 1) ** 2)
+            if len(rows) > similarity.leaf_size and alike < similarity.dense * similarity.percent / 100:
+                pending.append((node, rows))
+            else:
+                leaves.append(np.stack(np.broadcast_arrays(node, rows, len(rows))))
+    names, rows, sizes = np.concatenate(leaves, axis=1)
+    return pa.table([names, members["doc_id"].take(rows), members["n_shingles"].take(rows), sizes], _LEAVES)
+
+
+def _shared_children(
+    node: np.int64, rows: np.ndarray, tokens: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[np.int64, np.ndarray]]:
+    """Those of a node's :func:`_children` into which several of its rows go, each with these rows."""
+    for draw in np.arange(1, int(similarity.branching + _xxhash64(node) % 1000 / 1000) + 1, dtype=np.int32):
+        column = tokens[:, _xxhash64(node, draw) % similarity.coordinates]
+        ordered = rows[np.argsort(column[rows])]
+        starts, counts = runs(column[ordered])
+        for start, count in zip(starts[counts > 1], counts[counts > 1]):
+            yield _xxhash64(node, draw, column[ordered[start]]), ordered[start : start + count]
+
+
+def _xxhash64(*values: np.integer) -> np.int64:
+    """What Spark's function of this name makes of some 32-bit and 64-bit integers."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value.tobytes(), state)
+    return np.uint64(state).view(np.int64)
+
+
 def _neighbourhoods(leaves: DataFrame) -> DataFrame:
     """``(pivot, doc_id, weight)``: the leaves, merged under their most central document, which is among its rows.
 
     The same documents meet in most trees, and merging compares them once. A document is central as far as it
-    shares its leaves with many others.
+    shares its leaves with many others. A large leaf meets its pivot in several shares.
     """
     centrality = leaves.groupBy("doc_id").agg(F.sum(F.col("size") - 1).alias("centrality"))
     most_central = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id")).alias("pivot")
-    pivots = leaves.join(centrality, "doc_id").groupBy("node").agg(most_central)
+    divided = leaves.withColumn("shares", F.ceil(F.col("size") / NODE_SHARE))
+    pivots = divided.join(centrality, "doc_id").groupBy("node", "shares").agg(most_central)
+    offered = pivots.select("node", F.explode(_all("shares")).alias("share"), "pivot")
+    seated = divided.withColumn("share", _block_of("shares")).join(offered, ["node", "share"])
     weight = F.greatest("n_shingles", F.lit(LEAST_SHINGLES)).alias("weight")
-    return settle(lookup(leaves, {"node": pivots}).select("pivot", "doc_id", weight).distinct())
+    return settle(seated.select("pivot", "doc_id", weight).distinct())
 
 
 def _confirmed_links(neighbours: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
