@@ -35,6 +35,46 @@ def test_the_matches_are_those_of_full_alignment(spark, monkeypatch, q):
     assert all(edit_distance(items[row.item_id], texts[row.doc_id][row.start : row.end]) == row.edits for row in found)
 
 
+def test_an_excerpt_is_caught_at_every_offset(spark):
+    item = prose(100, 60).replace(" ", "-")
+    offsets = range(len(item) - 79)
+    excerpts = [(at, f"{prose(at, 9)} {item[at : at + 80]} {prose(at + 1, 9)}") for at in offsets]
+    rows, items = documents(spark, [*excerpts, (-1, prose(1))]), benchmark(spark, [(7, item)])
+    assert_rows(decontaminate(rows, items).select("doc_id"), [(-1,)])
+    assert_rows(find_leaks(rows, items).where("edits = 0").select("doc_id", "passage"), [(at, at) for at in offsets])
+
+
+@pytest.mark.parametrize("q", [3, 5])
+def test_the_matches_in_long_items_are_those_of_aligning_at_every_offset(spark, q):
+    draw, matching = random.Random(q), Matching(length=24, shortest=15, error_rate=0.15, q=q, passages_per_scan=8)
+
+    def letters(count):
+        return "".join(draw.choices("abcd", k=count))
+
+    items = [*map(letters, (18, 24, 25, 50, 70)), "ab" * 16]
+    excerpts = [item[draw.randrange(len(item) - 17) :][:34] for item in items * 6] + items
+    texts = [letters(seed % 7) + edited(text, seed % 5, seed) + letters(seed % 4) for seed, text in enumerate(excerpts)]
+    passages = {(n, at): item[at : at + 24] for n, item in enumerate(items) for at in range(max(len(item) - 23, 1))}
+    expected = {
+        (doc_id, *name): edits
+        for (doc_id, text), (name, passage) in product(enumerate(texts), passages.items())
+        if (edits := edit_distance(passage, text, True)) <= matching.budget(len(passage))
+    }
+
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), matching).collect()
+    assert 100 < len(found) == len(expected)
+    assert {(row.doc_id, row.item_id, row.passage): row.edits for row in found} == expected
+    for row in found:
+        assert edit_distance(passages[row.item_id, row.passage], texts[row.doc_id][row.start : row.end]) == row.edits
+
+
+def test_an_item_of_several_pieces_has_each_passage_once(spark):
+    item = prose(100, 1500)
+    found = find_leaks(documents(spark, [(1, item)]), benchmark(spark, [(7, item)]))
+    assert_rows(found.select("passage", "start", "edits"), [(at, at, 0) for at in range(len(item) - 79)])
+    assert len(item) > 2 * decontamination._PIECE_PASSAGES
+
+
 def test_disguised_and_partial_copies_are_caught_and_halves_in_two_documents_are_not(spark):
     item = prose(100, 60)
     texts = {

@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a passage of m characters that occurs with k edits shares at least m + 1 - q(k + 1) of its
 q-grams with the text, all on k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping bands of
-diagonals (Rasmussen, Stoye and Myers, 2006), and only the bands that reach the bound are aligned. The filter
-loses nothing: the matches are those of aligning every passage with every document.
+diagonals (Rasmussen, Stoye and Myers, 2006), over a stretch that slides along the item, and only the passages that
+reach the bound are aligned. The filter loses nothing: the matches are those of aligning the passage at every offset
+of every item with every document.
 """
 
 from __future__ import annotations
@@ -25,18 +26,22 @@ from tillhouse.operators.frames import stacked
 
 _MATCHES = "doc_id long, item_id long, passage int, start long, end long, edits int"
 _FOLDING = character_table(lambda character: " " if character.isspace() or character == "\0" else character.lower())
-_HITS_AT_ONCE, _BANDS_AT_ONCE = 2**20, 2**12
+_HITS_AT_ONCE, _BANDS_AT_ONCE = 2**20, 2**14
+# A long item is indexed in overlapping pieces that hold so many passages each. The results do not depend on it.
+_PIECE_PASSAGES = 2**12
+# One of so many neighbouring passages is aligned first, to bound the others' edits. Nor do they depend on this.
+_NEIGHBOURS = 2**5
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak. Case is ignored, and any run of white space is one space.
 
-    An item is cut into passages of ``length`` characters that overlap by half, so any copied stretch one and a
-    half times as long holds one. A shorter item is one passage, unless it has fewer than ``shortest`` characters
-    and would match by chance. A passage may differ in ``error_rate`` of its characters, as far as the lemma
-    still promises ``q`` shared q-grams. The corpus is scanned once for every ``passages_per_scan`` passages,
-    which bounds the index that tasks are sent at about 100 MB.
+    Any ``length`` characters in a row of an item are a passage, at whatever offset. A shorter item is one passage,
+    unless it has fewer than ``shortest`` characters and would match by chance. A passage may differ in
+    ``error_rate`` of its characters, as far as the lemma still promises ``q`` shared q-grams. The corpus is scanned
+    once for as much of the benchmark as ``passages_per_scan`` passages cover end to end, which bounds the index
+    that tasks are sent at about 100 MB.
     """
 
     length: int = 80
@@ -67,7 +72,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For each ``doc_id``, null being one: ``contaminated``, by how many items and passages, and how closely."""
+    """For each ``doc_id``, null being one: ``contaminated``, by how many items and passages, and how closely.
+
+    Passages overlap: ``n_passages`` counts every offset of an item at which one matches.
+    """
     rows = stacked([documents.select("doc_id"), find_leaks(documents, benchmark, matching)])
     per_item = rows.groupBy("doc_id", "item_id").agg(F.count("edits").alias("found"), F.min("edits").alias("edits"))
     return per_item.groupBy("doc_id").agg(
@@ -86,12 +94,13 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[_Index]:
-    """The benchmark's passages, indexed a bounded share at a time."""
+    """The benchmark's items, indexed a bounded share at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).distinct()
-    passages = settle(items.mapInArrow(partial(_passages, matching), "item_id long, passage int, text string"))
-    scans = math.ceil(passages.count() / matching.passages_per_scan)
+    pieces = settle(items.mapInArrow(partial(_pieces, matching), "item_id long, offset int, text string"))
+    covering = pieces.agg(F.sum(F.ceil(F.length("text") / matching.length))).first()[0] or 0
+    scans = math.ceil(covering / matching.passages_per_scan)
     for scan in range(scans):
-        share = passages.where(F.pmod(F.xxhash64("*"), F.lit(scans)) == scan).toArrow()
+        share = pieces.where(F.pmod(F.xxhash64("*"), F.lit(scans)) == scan).toArrow()
         if share.num_rows:
             yield _Index(share, matching)
 
@@ -105,16 +114,17 @@ def _folded(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return codes[places], places, offsets
 
 
-def _passages(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"item_id": pa.int64(), "passage": pa.int32(), "text": pa.string()})
+def _pieces(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The folded items, cut so that each passage lies whole in exactly one piece."""
+    schema = pa.schema({"item_id": pa.int64(), "offset": pa.int32(), "text": pa.string()})
+    size = _PIECE_PASSAGES + matching.length - 1
     for block in blocks(batches):
         items = _folded(block["text"], 1)[0].tobytes().decode("utf-32-le").split("\0")
         rows = []
         for item_id, item in zip(block["item_id"].to_pylist(), map(str.strip, items)):
             if len(item) >= matching.shortest:
-                last = max(len(item) - matching.length, 0)
-                for start in [*range(0, last, (matching.length + 1) // 2), last]:
-                    rows.append({"item_id": item_id, "passage": start, "text": item[start : start + matching.length]})
+                for start in range(0, max(len(item) - matching.length, 0) + 1, _PIECE_PASSAGES):
+                    rows.append({"item_id": item_id, "offset": start, "text": item[start : start + size]})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -129,21 +139,25 @@ def _slots(codes: np.ndarray, q: int, bits: int) -> np.ndarray:
 
 
 class _Index:
-    """The q-grams of some passages by slot, and the search for those passages."""
+    """The q-grams of some pieces by slot, and the search for their passages.
+
+    The pieces lie end to end in ``characters``. A passage is known by where it starts there, and a diagonal is a
+    position in the texts less one in ``characters``.
+    """
 
-    def __init__(self, passages: pa.Table, matching: Matching) -> None:
+    def __init__(self, pieces: pa.Table, matching: Matching) -> None:
         self.matching = matching
-        self.names = passages.select(["item_id", "passage"]).combine_chunks().to_batches()[0]
-        texts = np.array(passages["text"].to_pylist(), f"<U{matching.length}")
-        self.lengths = np.char.str_len(texts)
-        self.characters = texts.view("<u4").reshape(len(texts), matching.length)
+        self.item_ids, self.item_offsets = pieces["item_id"].combine_chunks(), pieces["offset"].to_numpy()
+        characters, self.offsets = joined_code_points(pieces["text"].combine_chunks(), "")
+        self.characters, sizes = np.pad(characters, (0, matching.length)), np.diff(self.offsets)
+        self.lengths = np.minimum(sizes, matching.length)
         self.budgets = np.array([matching.budget(length) for length in self.lengths.tolist()])
         self.needed = self.lengths + 1 - matching.q * (self.budgets + 1)
         # A band is two bins of this many diagonals, so the diagonals of any match lie within one band.
         self.bin = max(int(self.budgets.max()), 1)
-        grams = ranges(np.arange(len(texts)) * matching.length, self.lengths - matching.q + 1)
+        grams = ranges(self.offsets[:-1], sizes - matching.q + 1)
         self.slot_bits = min(len(grams).bit_length() + 2, 23)
-        slots = _slots(self.characters.ravel(), matching.q, self.slot_bits)[grams]
+        slots = _slots(self.characters, matching.q, self.slot_bits)[grams]
         self.grams = grams[np.argsort(slots, kind="stable")].astype(np.int32)
         self.first_gram = offsets_of(np.bincount(slots, minlength=2**self.slot_bits)).astype(np.int32)
 
@@ -151,67 +165,98 @@ class _Index:
         """The matches in batches of ``(doc_id, text)``."""
         for block in blocks(batches):
             rows, passages, starts, ends, edits = self._search(block["text"])
-            columns = [block["doc_id"].take(rows), *self.names.take(passages).columns, starts, ends, np.int32(edits)]
+            pieces = self._piece_at(passages)
+            in_item = np.int32(self.item_offsets[pieces] + passages - self.offsets[pieces])
+            columns = [block["doc_id"].take(rows), self.item_ids.take(pieces), in_item, starts, ends, np.int32(edits)]
             yield pa.record_batch(columns, ["doc_id", "item_id", "passage", "start", "end", "edits"])
 
     def clean(self, texts: pa.Array) -> pa.Array:
         """Whether each text is without a match."""
         return pa.array(np.bincount(self._search(texts)[0], minlength=len(texts)) == 0)
 
+    def _piece_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, places, "right") - 1
+
     def _search(self, texts: pa.Array) -> np.ndarray:
-        """Text number, passage number, start, end and edits of the best match of each passage in each text."""
+        """Text number, passage, start, end and edits of the best match of each passage in each text."""
         # No alignment can afford to cross the gap, and no band reaches over it.
         gap = 4 * self.bin + 1
         codes, places, offsets = _folded(texts, gap)
         best = np.zeros((5, 0), np.int64)
-        for passages, diagonals in self._dense_bands(codes):
+        for candidates in self._dense_bands(codes):
+            passages, diagonals = self._within_reach(codes, *candidates)
+            if not len(passages):
+                continue
             aligned = np.stack([passages, *self._align(codes, passages, diagonals)])
-            passages, starts, ends, edits = aligned[:, aligned[3] <= self.budgets[passages]]
+            passages, starts, ends, edits = aligned[:, aligned[3] <= self.budgets[self._piece_at(passages)]]
             starts, ends = places.take(starts, mode="clip"), places.take(ends - 1, mode="clip") + 1
             rows = np.searchsorted(offsets, ends) - 1
             starts, ends = np.clip([starts, ends], offsets[rows], offsets[rows + 1] - gap) - offsets[rows]
             best = np.hstack([best, [rows, passages, starts, ends, edits]])
-            best = best[:, np.lexsort(best[[3, 4, 1, 0]])]
+            best = best[:, np.lexsort(best[[2, 3, 4, 1, 0]])]
             best = best[:, changes(best[0]) | changes(best[1])]
         return best
 
     def _dense_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band with as many shared q-grams as the lemma demands."""
-        length = self.matching.length
+        """Each passage, with the first diagonal of each band in which it has as many hits as the lemma demands."""
         slots = _slots(codes, self.matching.q, self.slot_bits)
         firsts = self.first_gram.take(slots)
         counts = self.first_gram[1:].take(slots) - firsts
-        sharing = np.flatnonzero(counts)
-        bins = (len(codes) + length) // self.bin + 2
+        sharing, size = np.flatnonzero(counts), len(self.characters)
         for part in slices(counts[sharing], _HITS_AT_ONCE):
             # Parts overlap by a passage, so that all hits of a match are in one of them.
-            positions = sharing[part.start : part.stop + length + self.bin]
-            passages, steps = np.divmod(self.grams[ranges(firsts[positions], counts[positions])], length)
-            diagonals = np.repeat(positions, counts[positions]) - steps
-            hits = np.sort(passages * np.int64(bins) + (diagonals + length) // self.bin)
-            starts, shared = runs(hits)
-            bands = hits[starts]
-            shared[:-1] += np.where(np.diff(bands) == 1, shared[1:], 0)
-            dense = bands[shared >= self.needed[bands // bins]]
-            for start in range(0, len(dense), _BANDS_AT_ONCE):
-                passages, first_bins = np.divmod(dense[start : start + _BANDS_AT_ONCE], bins)
-                yield passages, first_bins * self.bin - length
+            positions = sharing[part.start : part.stop + self.matching.length + self.bin]
+            grams = self.grams[ranges(firsts[positions], counts[positions])]
+            hits = (np.repeat(positions, counts[positions]) - grams) // self.bin * size + grams
+            lows, lengths = self._dense_ranges(np.sort(np.concatenate([hits, hits - size])))
+            for some in slices(lengths, _BANDS_AT_ONCE):
+                bands, passages = np.divmod(ranges(lows[some], lengths[some]), size)
+                yield passages, bands * self.bin
+
+    def _dense_ranges(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of the disjoint ranges of passages that hold enough of the sorted hits of one band.
+
+        Hits and passages are numbered as their band times the size of ``characters``, plus their place there.
+        """
+        later = hits[self.needed.min() - 1 :]
+        opening = np.flatnonzero(later - hits[: len(later)] <= self.matching.length - self.matching.q)
+        firsts = hits[opening]
+        places = firsts % len(self.characters)
+        bands, pieces = firsts - places, self._piece_at(places)
+        closing, lengths = opening + self.needed[pieces] - 1, self.lengths[pieces]
+        lows = np.maximum(hits.take(closing, mode="clip") + self.matching.q - lengths, bands + self.offsets[pieces])
+        highs = np.minimum(firsts, bands + self.offsets[pieces + 1] - lengths) + 1
+        dense = (closing < len(hits)) & (lows < highs)
+        lows, highs = lows[dense], highs[dense]
+        np.maximum(lows[1:], highs[:-1], out=lows[1:])
+        return lows[lows < highs], (highs - lows)[lows < highs]
+
+    def _within_reach(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The passages and bands that no neighbour rules out: a shift by one character saves one edit at most."""
+        pieces = self._piece_at(passages)
+        starts, counts = runs(np.cumsum(changes(diagonals) | changes(pieces) | changes(passages // _NEIGHBOURS)))
+        middles = starts + counts // 2
+        edits = self._align(codes, passages[middles], diagonals[middles])[2]
+        least = np.repeat(edits, counts) - np.abs(passages - np.repeat(passages[middles], counts))
+        possible = least <= self.budgets[pieces]
+        return passages[possible], diagonals[possible]
 
     def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, end and edits of each passage's best alignment within a bin's width of its band's first bin.
+        """Start, end and edits of each passage's best alignment within its band.
 
         A cell holds edits times the band's width plus the diagonal on which its alignment began.
         """
-        width, lowest, lengths = 3 * self.bin, diagonals - self.bin, self.lengths[passages]
+        width, lowest, lengths = 2 * self.bin, passages + diagonals, self.lengths[self._piece_at(passages)]
         places = lowest + np.arange(self.matching.length + width)[:, None]
         text = np.where(places < 0, 0, codes.take(places, mode="clip"))
-        across = np.arange(width, dtype=np.int32)[:, None]
-        costs = np.repeat(across, len(passages), axis=1)
-        final = costs.copy()
-        for step, characters in enumerate(self.characters[passages].T):
-            following = costs + np.int32(width) * (text[step : step + width] != characters)
-            np.minimum(following[:-1], costs[1:] + width, out=following[:-1])
-            costs = np.minimum.accumulate(following - width * across) + width * across
+        costs = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(passages), axis=1)
+        final, jumps = costs.copy(), [2**power for power in range((width - 1).bit_length())]
+        for step in range(self.matching.length):
+            above = costs
+            costs = above + np.int32(width) * (text[step : step + width] != self.characters[passages + step])
+            np.minimum(costs[:-1], above[1:] + width, out=costs[:-1])
+            for jump in jumps:
+                np.minimum(costs[jump:], costs[:-jump] + jump * width, out=costs[jump:])
             np.copyto(final, costs, where=lengths == step + 1)
         last = (final // width).argmin(axis=0)
         edits, first = np.divmod(final[last, np.arange(len(passages))], width)
