@@ -97,6 +97,16 @@ def test_pairs_at_the_threshold_are_found_as_often_as_asked(spark):
     assert 0.9 * 600 <= near_duplicate_groups(documents(spark, rows), similarity).where("NOT kept").count() < 600
 
 
+def test_pairs_that_a_crowd_drives_deeper_than_planned_meet_as_often_as_asked(spark):
+    # Any two of the first 30 are exactly at the threshold, and share only the template that all others hold too.
+    template, similarity = numbered_words("all", 0, 64), Similarity(recall=0.9, depth=2, leaf_size=8)
+    rows = [(n, f"{template} {numbered_words(n, 0, 10 if n < 30 else 30)}") for n in range(2000)]
+    leaves = near_duplicates._leaves(near_duplicates._sketched(documents(spark, rows), similarity), similarity)
+    seats = leaves.where("doc_id < 30").select("node", "doc_id")
+    met = seats.join(seats.toDF("node", "other"), "node").where("doc_id < other").drop("node").distinct()
+    assert met.count() >= similarity.recall * 30 * 29 / 2
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     texts = [numbered_words(pair, 0, length) for pair in range(300) for length in (104, 64)]
     tokens = signatures(shingle_sets(pa.array(texts), 5), 128)

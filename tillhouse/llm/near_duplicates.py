@@ -33,7 +33,7 @@ from tillhouse.operators.lookup import absent_from, lookup, possibly_among
 BLOCK_SHINGLES, LEAST_SHINGLES = 2**19, 2**10
 # No task holds more than about this many documents of one node. The results do not depend on it.
 NODE_SHARE = 2**12
-_LEAVES = "node", "doc_id", "n_shingles", "size"
+_LEAVES = "node", "doc_id", "n_shingles", "size", "depth"
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class Similarity:
 
     Enough trees are grown for a pair at exactly that similarity to stay together down to ``depth`` with the
     chance ``recall``. Most pairs reach a leaf sooner, and more similar ones are missed far less often.
+    Documents that a crowd drives deeper descend further trees, enough to keep that chance at the depth reached.
 
     Nodes are counted every ``step`` levels. One with at most ``leaf_size`` documents is a leaf. So is one whose
     mean similarity is ``dense`` times the threshold or more, because branching would hardly part its documents.
@@ -64,12 +65,17 @@ class Similarity:
     @property
     def trees(self) -> int:
         """The number of trees, from the chance that such a pair shares a path all the way down one of them."""
+        loss = self.loss(self.depth)
+        return math.ceil(math.log(1 - self.recall, loss)) if loss else 1
+
+    def loss(self, depth: int) -> float:
+        """The chance that a pair at the threshold shares no path of one tree down to this depth."""
         certain, extra = divmod(self.branching, 1)
         survival = 1.0
-        for _ in range(self.depth):
+        for _ in range(depth):
             lost = 1 - survival * self.percent / 100
             survival = 1 - lost**certain * (1 - extra + extra * lost)
-        return math.ceil(math.log(1 - self.recall, 1 - survival)) if survival < 1 else 1
+        return 1 - survival
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -134,13 +140,35 @@ def _sketches(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _leaves(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, doc_id, n_shingles, size)`` for the documents of every leaf that has several.
+    """``(node, doc_id, n_shingles, size, depth)`` for the documents of every leaf that has several.
+
+    A pair is lost early, down to the planned depth, or late. Both documents of a pair lost late went deeper than
+    planned, so all such documents descend further trees, until both chances together are within the recall.
+    """
+    trees = range(1, similarity.trees + 1)
+    forest, depth = _forest(sketches, trees, similarity)
+    forests, deep = [forest], forest.where(F.col("depth") > similarity.depth).select("doc_id")
+    early = similarity.loss(similarity.depth) ** len(trees)
+    late, allowed = similarity.loss(depth) ** len(trees) - early, max(1 - similarity.recall - early, math.ulp(1))
+    while late > allowed:
+        trees = range(trees.stop, trees.stop + math.ceil(math.log(allowed / late, similarity.loss(depth))))
+        descending = settle(possibly_among(sketches, deep, "doc_id").join(deep, "doc_id", "left_semi"))
+        forest, depth = _forest(descending, trees, similarity)
+        forests.append(forest)
+        late *= similarity.loss(depth) ** len(trees)
+    return stacked(forests).where("size > 1")
+
+
+def _forest(sketches: DataFrame, trees: range, similarity: Similarity) -> tuple[DataFrame, int]:
+    """The leaves of these trees, and the greatest depth at which any document ends, the planned one at least.
+
+    A document that branches on past the planned depth may end alone, so it also gets a row of ``size`` 1 there.
 
     A node is only the hash of its path, and all that is known of it comes from aggregations, so it may be of
     any size. Once it fits a task, that task grows the very same subtree to its end without further shuffles.
     """
     descending, levels = sketches, []
-    nodes, is_large = F.sequence(F.lit(1).cast("long"), F.lit(similarity.trees)), F.col("size") > NODE_SHARE
+    nodes, is_large = F.sequence(F.lit(trees[0]).cast("long"), F.lit(trees[-1])), F.col("size") > NODE_SHARE
     while True:
         for _ in range(similarity.step):
             nodes = _children(nodes, similarity)
@@ -151,14 +179,19 @@ def _leaves(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         crowded = sized.where(F.col("size") > similarity.leaf_size).groupBy("node", "size")
         is_diverse = _mean_similarity() < similarity.dense * similarity.percent / 100
         diverse = settle(crowded.agg(is_diverse.alias("splits")).where("splits"))
-        levels.append(lookup(sized, {"node": diverse.drop("size")}, "left", uses={"node": counts}))
+        level = lookup(sized, {"node": diverse.drop("size")}, "left", uses={"node": counts})
+        levels.append(level.withColumn("depth", F.lit(similarity.step * (len(levels) + 1)).cast("long")))
         if diverse.where(is_large).isEmpty():
             break
         descending, nodes = _with_signatures(levels[-1].where("splits").where(is_large), sketches), F.array("node")
     reached = stacked(levels)
     unfinished = _with_signatures(reached.where("splits").where(~is_large), sketches).groupBy("node")
     leaves = reached.where("splits IS NULL").select(*_LEAVES)
-    return settle(leaves.union(unfinished.applyInArrow(lambda node: _subtree(node, similarity), leaves.schema)))
+    branched = reached.where("splits").where(is_large)
+    alone = branched.withColumns({"size": F.lit(1), "depth": F.col("depth") + similarity.step}).select(*_LEAVES)
+    ends = leaves.union(alone).union(unfinished.applyInArrow(lambda node: _subtree(node, similarity), leaves.schema))
+    forest = settle(ends.where((F.col("size") > 1) | (F.col("depth") > similarity.depth)))
+    return forest, max(forest.agg(F.max("depth")).first()[0] or 0, similarity.depth)
 
 
 def _with_signatures(members: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -185,22 +218,26 @@ def _children(nodes: Column, similarity: Similarity) -> Column:
 
 
 def _subtree(members: pa.Table, similarity: Similarity) -> pa.Table:
-    """The leaves below one node, from all of its documents."""
+    """The leaves below one node, from all of its documents, and each of these alone at its greatest depth."""
     tokens = members["signature"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
     bits = np.unpackbits(members["bits"].to_numpy().view(np.uint8)).reshape(len(members), -1)
-    pending, leaves = [(members["node"].to_numpy()[0], np.arange(len(members)))], [np.empty((3, 0), np.int64)]
+    root, everyone, deepest = members["node"].to_numpy()[0], np.arange(len(members)), members["depth"].to_numpy().copy()
+    pending, leaves = [(root, everyone, deepest[0])], []
     while pending:
-        nodes = [pending.pop()]
+        node, rows, above = pending.pop()
+        nodes, depth = [(node, rows)], above + similarity.step
+        deepest[rows] = np.maximum(deepest[rows], depth)
         for _ in range(similarity.step):
             nodes = [child for node, rows in nodes for child in _shared_children(node, rows, tokens, similarity)]
         for node, rows in nodes:
             alike = np.mean((2 * bits[rows].mean(axis=0) - 1) ** 2)
             if len(rows) > similarity.leaf_size and alike < similarity.dense * similarity.percent / 100:
-                pending.append((node, rows))
+                pending.append((node, rows, depth))
             else:
-                leaves.append(np.stack(np.broadcast_arrays(node, rows, len(rows))))
-    names, rows, sizes = np.concatenate(leaves, axis=1)
-    return pa.table([names, members["doc_id"].take(rows), members["n_shingles"].take(rows), sizes], _LEAVES)
+                leaves.append(np.stack(np.broadcast_arrays(node, rows, len(rows), depth)))
+    leaves.append(np.stack(np.broadcast_arrays(root, everyone, 1, deepest)))
+    names, rows, sizes, depths = np.concatenate(leaves, axis=1)
+    return pa.table([names, members["doc_id"].take(rows), members["n_shingles"].take(rows), sizes, depths], _LEAVES)
 
 
 def _shared_children(
