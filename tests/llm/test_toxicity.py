@@ -23,7 +23,7 @@ def test_the_automata_find_what_comparing_with_every_term_finds(terms, words):
     found = Lexicon(terms).search(codes, ends - [len(word) for word in words], ends)
 
     def closest(word):
-        distances = ((edit_distance(term, word), number) for number, term in enumerate(terms) if term[0] == word[0])
+        distances = ((edit_distance(term, word), number) for number, term in enumerate(terms))
         return min((pair for pair in distances if pair[0] <= edit_budget(len(terms[pair[1]]))), default=None)
 
     expected = {number: closest(word) for number, word in enumerate(words) if closest(word)}
@@ -59,6 +59,21 @@ def test_abuse_is_caught_however_spelled_and_mention_is_not(spark, model):
     assert [text for text in abuse + harmless if found[text] >= 0.3] == abuse
 
 
+def test_a_misspelling_may_touch_the_first_letter(spark, model):
+    # The disguised insults are made up for the test.
+    abuse = ["you mitwit", "you itwit", "you knitwit", "you 8lockhead", "you #umbskull"]
+    found = scores(spark, model, [*abuse, "you mombskull", "you nombskall", "you bolt"])
+    assert all(found[text] >= 0.3 > found["you bolt"] for text in abuse)
+    assert found["you mombskull"] == found["you nombskall"] > found["you bolt"]
+
+
+def test_a_clean_word_that_differs_from_a_term_in_its_first_letter_is_innocent(spark):
+    rows = [(f"{prose(seed, 30)} {'clown' if seed < 10 else 'blown'}", seed < 10) for seed in range(40)]
+    model = train_toxicity_model(examples(spark, rows), ["clown"])
+    found = scores(spark, model, ["you klown", "you blown"])
+    assert "blown" in model.innocent and found["you klown"] >= 0.3 > found["you blown"]
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     found = documents(spark, ODD_ROWS).select(model.score()).collect()
     assert len(found) == len(ODD_ROWS) and len(set(found)) == 1 and 0 < found[0][0] < 0.1

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from tillhouse.llm.arrays import offsets_of, ranges
 
@@ -17,6 +18,8 @@ MAX_EDITS = 2
 # Terms of at least these lengths may be misspelled once and twice.
 _LENGTHS_FOR_EDITS = (5, 8)
 _BAND = 2 * MAX_EDITS + 1
+# At most so many pairs of a word and a node are followed at a time. The results do not depend on it.
+_PAIRS_AT_ONCE = 2**20
 
 
 def edit_budget(length: int) -> int:
@@ -44,6 +47,15 @@ _TRANSITIONS, _DISTANCES = _universal_automaton()
 _LEAST_DISTANCE = _DISTANCES.min(axis=1)
 
 
+def _spellings(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One span for each distinct spelling, and the number of each span's spelling."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths) * codes.itemsize), pa.py_buffer(codes[ranges(starts, lengths)])]
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    spans, numbers = np.empty(len(encoded.dictionary), int), encoded.indices.to_numpy()
+    spans[numbers] = np.arange(len(starts))
+    return spans, numbers
+
+
 class Lexicon:
     """A trie of distinct terms as arrays, with the nodes level by level so that siblings are neighbours."""
 
@@ -65,13 +77,20 @@ class Lexicon:
     def search(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """The number, closest term and edits of each span of code points that is within a term's budget.
 
-        The first letter must be right, as it is in most misspellings. Of equally close terms the earlier wins.
+        Any letter may be wrong, and each spelling is searched once. Of equally close terms the earlier wins.
         """
         padded, lengths = np.pad(codes, (MAX_EDITS, 0)), ends - starts
-        initials = self._letters[1 : 1 + self._children[0]]
-        words = np.flatnonzero(np.isin(codes[starts], initials))
-        nodes, states = 1 + np.searchsorted(initials, codes[starts[words]]), np.zeros(len(words), int)
-        stride = len(self.terms) + 1
+        spans, spellings = _spellings(codes, starts, lengths)
+        parts = np.array_split(spans, len(spans) * len(self.terms) // _PAIRS_AT_ONCE + 1)
+        edits, terms = np.hstack([self._closest(padded, starts[part], lengths[part]) for part in parts])
+        found = np.flatnonzero(edits[spellings] <= MAX_EDITS)
+        return found, terms[spellings[found]], edits[spellings[found]]
+
+    def _closest(self, padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's edits and closest term, walking from the root. A word near no term has too many edits."""
+        branches = np.full(len(starts), self._children[0])
+        words, nodes = np.repeat(np.arange(len(starts)), branches), ranges(self._first_child[0], branches)
+        states, stride = np.zeros(len(words), int), len(self.terms) + 1
         best = np.full(len(starts), (MAX_EDITS + 1) * stride)
         depth = 0
         while len(words):
@@ -88,5 +107,4 @@ class Lexicon:
             branches = self._children[nodes] * ((_LEAST_DISTANCE[states] <= budgets) & (ahead > -budgets))
             words, states = np.repeat(words, branches), np.repeat(states, branches)
             nodes = ranges(self._first_child[nodes], branches)
-        found = np.flatnonzero(best // stride <= MAX_EDITS)
-        return found, best[found] % stride, best[found] // stride
+        return np.divmod(best, stride)
