@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import series_frame
-from tillhouse.forecasting import seasonal, trend
+from tillhouse.forecasting import kernels, seasonal, trend
 from tillhouse.queries import models
 
 HALF_CENT = 0.005001
@@ -261,3 +261,26 @@ def test_optimised_smoothing_follows_its_recursion_and_no_other_parameters_beat_
         allowed = [(a, b, g) for a, b, g in tried if 0 <= b <= a <= 1 and 0 <= g <= round(1 - a, 2)]
         rival = min(least_squared_error([float(row.revenue) for row in own[:n_train]], *rates) for rates in allowed)
         assert (alpha, beta, gamma) in allowed and np.square(errors).sum() <= rival * (1 + 1e-6) + 1e-6
+
+
+def wandering_revenues(*lengths):
+    chance = np.random.default_rng(5)
+    return [900 + chance.normal(0, 30, n).cumsum() + chance.normal(0, 40, n) + 25 * (np.arange(n) % 7) for n in lengths]
+
+
+def test_smoothing_parameters_are_ranked_without_smoothing_each_series_under_each(monkeypatch):
+    group = wandering_revenues(40, 14, 90, 15, 40)
+    grid = np.array([(a, b, g) for a, b, g in product(range(6), repeat=3) if b <= a <= 5 - g]).T / 5
+    advance, smoothed = kernels._advance, []
+    monkeypatch.setattr(kernels, "_advance", lambda *given: smoothed.append(given[-1].shape[1]) or advance(*given))
+    for values, (rates, _) in zip(group, kernels._best_fits(group, grid, 7), strict=True):
+        least = min(least_squared_error(values, *each) for each in grid.T)
+        assert least_squared_error(values, *rates) == pytest.approx(least, rel=1e-9)
+    assert max(smoothed) == len(group)
+
+
+def test_unstable_parameters_do_not_win_by_an_error_that_no_start_reaches():
+    (values,), grid = wandering_revenues(2_000), np.array([(0.4, 0.4, 0.6), (0.3, 0.3, 0.7), (0.02, 0.0, 0.0)]).T
+    ((rates, start),) = kernels._best_fits([values], grid, 7)
+    predicted = np.reshape(kernels._states(values, len(values), rates, start), (-1, 3)).sum(axis=1)
+    assert np.square(values - predicted).sum() <= least_squared_error(values, 0.02, 0, 0) * (1 + 1e-6)
