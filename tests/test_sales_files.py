@@ -116,3 +116,21 @@ def test_headers_are_found_without_reading_on_and_in_any_compression(spark, tmp_
         (tmp_path / folder / name).write_bytes(packed)
     assert first_lines_of_files(spark, str(tmp_path / "cut"), None).first()[1:] == (1, ",".join(HEADERS.values()))
     assert accepted(read_sales(spark, str(tmp_path / "all"))).count() == 40_000
+
+
+def test_a_long_record_does_not_have_the_text_of_good_lines_staged(spark, tmp_path, monkeypatch):
+    staged = []
+    monkeypatch.setattr(file_order, "stage", lambda rows: staged.append(workspace.stage(rows)) or staged[-1])
+    text = csv_text([*map(sale, range(200)), sale(200, city="North\nby")])
+    assert accepted(read_sales(spark, write_files(tmp_path, a=text), multi_line=True)).count() == 201
+    (lines,) = (rows for rows in staged if "value" in rows.columns)
+    header, *_, opening, closing = text.splitlines()
+    assert sorted(value for (value,) in lines.select("value").dropna().collect()) == sorted([header, opening, closing])
+
+
+def test_a_whole_sale_inside_a_quoted_cell_keeps_its_text_in_any_file(spark, tmp_path):
+    cities = [f"x\n{csv_text([sale(number)], quoting=csv.QUOTE_NONE).splitlines()[1]}\r\ny" for number in (8, 9)]
+    by_file = {"a": ["Ay"] * 3, "b": ["Bee", cities[0]], "c": ["Cee"], "d": [cities[1], "Dee", cities[0]]}
+    texts = {name: "\n" + csv_text(sale(1, city=city) for city in own) for name, own in by_file.items()}
+    rows = read_sales(spark, write_files(tmp_path, **texts), multi_line=True).orderBy("source_seq")
+    assert rows.select("city", "reason").collect() == [(city, None) for own in by_file.values() for city in own]
