@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import rows_of
-from tests.made_up import csv_text, day, sale, write_files
+from tests.made_up import csv_text, day, frame, sale, write_files
 from tillhouse import tables
+from tillhouse.operators import normalized
+from tillhouse.operators.screening import screen_feed
 from tillhouse.plans import load, refresh
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.sales_files import read_sales
@@ -132,3 +134,16 @@ def test_an_unusable_delivery_replaces_nothing_and_is_not_retried(files, warehou
 
     refresh.refresh(misspelt, warehouse, extracts, allow_empty=True, through="normalized")
     assert warehouse.read(tables.INVOICES).count() == 0
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 330), (2**21, 60)], ids=["saturated filter", "roomy filter"])
+def test_a_load_shuffles_only_the_rows_whose_id_may_repeat(spark, warehouse, monkeypatch, words, most):
+    choose, contested = normalized.first_invoices, []
+    monkeypatch.setattr(normalized, "first_invoices", lambda rows: contested.append(rows.count()) or choose(rows))
+    monkeypatch.setattr("tillhouse.operators.lookup.FILTER_WORDS", words)
+    ids = [*(f"A-{number}" for number in range(300)), *[None] * 5, *(f"A-{number % 20}" for number in range(25))]
+    delivered = [sale(place, invoice_id=each) | {"source_seq": place} for place, each in enumerate(ids)]
+    load.load_normalized(screen_feed(frame(spark, tables.RAW_SALES, delivered[::-1])), warehouse)
+    kept = warehouse.read(tables.TRACED_INVOICES).select("source_seq", "invoice_id").orderBy("source_seq")
+    assert kept.collect() == list(enumerate(ids[:305]))
+    assert 45 <= sum(contested) <= most
