@@ -92,6 +92,33 @@ def test_a_small_table_is_broadcast_and_the_rows_are_not_shuffled(spark, sample_
     assert plan.count("BroadcastHashJoin") == 5 and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("layer", ["invoices", "star", "mart"])
+def test_dimensions_beyond_the_threshold_do_not_have_the_invoices_shuffled(spark, odd_tables, configure, layer):
+    store, sales = inputs.store(spark, odd_tables), inputs.accepted_feed(spark, odd_tables)
+    build = {
+        "invoices": lambda: normalized.with_dimension_ids(sales, store.dimensions),
+        "star": lambda: Star.over(store).sales,
+        "mart": lambda: detailed_sales(store),
+    }[layer]
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = build()
+    assert "Broadcast" not in final_plan(shuffled)
+    expected = rows_of(shuffled)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    built = build()
+    assert "Exchange" not in final_plan(built).split("FileScan")[0]
+    assert_rows(built, expected)
+
+
+def test_a_table_beyond_the_given_bytes_is_still_salted(spark, lopsided, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    salted = lookup(lopsided, {"key": spark.range(997).toDF("key")}, broadcast_up_to=1_000)
+    assert "Broadcast" not in final_plan(salted)
+    assert_spread(salted, "key = 1")
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 @pytest.mark.parametrize("null_matches", [False, True])
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, lopsided, how, null_matches):
