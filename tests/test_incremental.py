@@ -73,6 +73,28 @@ def test_a_delivery_reaches_star_and_mart_once_although_its_run_crashes(
     assert len(list(Path(extracts.root).iterdir())) == 5
 
 
+def test_only_rows_of_an_earlier_try_are_looked_for_in_star_and_mart(spark, warehouse, extracts, monkeypatch):
+    def feed(*sales):
+        return screen_feed(frame(spark, RAW_SALES, sales))
+
+    insert, searched = incremental.rows_to_insert, []
+
+    def watched(incoming, stored, *columns):
+        if "delivery_id" not in stored.columns:
+            searched.append([row.invoice_id for row in incoming.collect()])
+        return insert(incoming, stored, *columns)
+
+    load.load_warehouse(feed(sale(1), sale(2, invoice_id=None)), warehouse)
+    begun = [sale(1, total_amount=99), sale(3), sale(4, invoice_id=None)]
+    rest = [sale(5, gender=None), sale(6, invoice_id="A-5"), sale(7, invoice_id=None), sale(8, invoice_id="")]
+    incremental.add_delivery(feed(*begun), warehouse, "today")
+    monkeypatch.setattr(incremental, "rows_to_insert", watched)
+    incremental.advance_warehouse(feed(*begun, *rest), warehouse, extracts, "today")
+    for table in (STAR_SALES, MART):
+        assert_rows(warehouse.read(table).select("invoice_id"), [("A-1",), ("A-3",), ("A-5",), *[(None,)] * 4])
+    assert searched == [["A-3"], ["A-3"]]
+
+
 def test_a_new_member_does_not_adopt_the_invoices_of_a_lost_one(spark, warehouse):
     warehouse.replace_all({table: table.empty(spark) for table in NORMALIZED})
     warehouse.replace(INVOICES, frame(spark, INVOICES, [invoice("orphan", branch_id=40)]))
@@ -89,6 +111,20 @@ def test_a_second_calendar_top_up_adds_nothing(spark, warehouse):
     assert warehouse.read(CALENDAR).count() == 4
 
 
+def test_a_calendar_top_up_reads_the_invoices_once(spark, warehouse):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    warehouse.replace(CALENDAR, CALENDAR.empty(spark))
+    invoices = frame(spark, INVOICES, [invoice("a", invoice_date=when) for when in (day(0), day(2), None)])
+    assert incremental.top_up_calendar(invoices.mapInArrow(counting, invoices.schema), warehouse).count() == 3
+    assert read.value == 3
+
+
 def test_each_delivery_counts_once_in_daily_revenue_even_after_a_crash(spark, warehouse, monkeypatch):
     invoices = frame(spark, INVOICES, [invoice("stored", total_amount=100)])
     branches = frame(spark, BRANCHES, [{"branch_id": 1, "branch_code": "B1"}])

@@ -15,6 +15,7 @@ from tillhouse.plans import exports
 from tillhouse.queries.extracts import dashboard_export_run, stored_forecast_export
 from tillhouse.sources.database import Database
 from tillhouse.sources.file_order import number_in_file_order, with_origin, with_scan_ids
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import GENDERS, INVOICES, STORED_FORECASTS, Table
 
 MONTHLY = Table("monthly", {"id": "int", "value": "string", "month_key": "int"}, partition_by="month_key")
@@ -33,6 +34,18 @@ def test_replace_drops_all_partitions_whatever_the_session_prefers(spark, wareho
         assert_rows(warehouse.replace(MONTHLY, spark.createDataFrame([row], MONTHLY.ddl)), [row])
 
 
+def test_appended_rows_are_read_without_opening_older_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a b%"))
+    earlier = warehouse.replace(GENDERS, GENDERS.row(spark, 1, "Female"))
+    assert warehouse.read_since(GENDERS, earlier).isEmpty()
+    # Damage made up for the test: reading any of the older files would now fail.
+    for file in Path(warehouse.path(GENDERS)).glob("part-*"):
+        file.write_bytes(b"PAR1")
+    for row in [(1, "Female"), (2, None)]:
+        warehouse.append(GENDERS, GENDERS.row(spark, *row))
+    assert_rows(warehouse.read_since(GENDERS, earlier), [(1, "Female"), (2, None)])
+
+
 def test_upsert_rewrites_only_the_months_that_change(spark, warehouse):
     warehouse.replace(MONTHLY, spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 2)], MONTHLY.ddl))
     january = Path(warehouse.path(MONTHLY)) / "month_key=1"

Append new invoices to star and mart directly in incremental_warehouse_run

Symptom: Extending the star, mart and calendar scanned the invoice table eight times, and shuffled the whole delivery once for each layer just to learn that none of it was there yet.
Evidence: With 188,000 delivered rows the run read 6,449,026 rows and shuffled 66 MB. With ten times as many, the Spark driver passed 1,500 MB in this step and the run did not finish.
Fix: Rows that the run has just added are read from their own files and appended as they are. One scan picks out the older rows that may still be missing, and only those are looked for in each layer. The calendar takes its span from the daily counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1789 -> 1790 s, shuffle 6.04 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 5.73 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8844 -> 7358 s, shuffle 40.36 -> 17.71 GB, spill 13.33 -> 5.06 GB, read 48.64 -> 34.74 GB, longest task 57 -> 36 s, peak JVM execution memory of a task 956 -> 906 MB; with hot keys, at 1 GB of input CPU 2089 -> 1598 s, shuffle 6.02 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 5.72 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -136,8 +136,8 @@ def calendar_for(dated: DataFrame, column: str = "invoice_date") -> DataFrame:
 
 def missing_days(invoices: DataFrame, calendar: DataFrame) -> DataFrame:
     """The days in the invoices' span that the calendar lacks, with the number of invoices on each."""
-    per_day = invoices.groupBy(F.col("invoice_date").alias("full_date")).count()
-    missing = calendar_for(invoices).join(calendar, "full_date", "left_anti")
+    per_day = stage(invoices.groupBy(F.col("invoice_date").alias("full_date")).count())
+    missing = calendar_for(per_day, "full_date").join(calendar, "full_date", "left_anti")
     counted = missing.join(per_day, "full_date", "left")
     return counted.select("date_key", "full_date", F.coalesce("count", F.lit(0)).alias("invoices"))
 

@@ -56,8 +56,9 @@ def traced(dimension: Dimension) -> Table:
 
 def advance_warehouse(screened: DataFrame, warehouse: Warehouse, extracts: Extracts, delivery_id: str) -> None:
     """Carry a delivery through all layers, then renew the quality log, the forecast and the dashboard's extracts."""
+    earlier = warehouse.read(TRACED_INVOICES)
     add_delivery(screened, warehouse, delivery_id)
-    extend_star_and_mart(warehouse, delivery_id)
+    extend_star_and_mart(warehouse, delivery_id, earlier)
     invoices, calendar = warehouse.read(INVOICES), warehouse.read(CALENDAR)
     together(
         warehouse.spark,
@@ -67,20 +68,23 @@ def advance_warehouse(screened: DataFrame, warehouse: Warehouse, extracts: Extra
     export_dashboard(warehouse.star(), warehouse.read(MART), calendar, warehouse, extracts)
 
 
-def extend_star_and_mart(warehouse: Warehouse, delivery_id: str) -> None:
+def extend_star_and_mart(warehouse: Warehouse, delivery_id: str, earlier: DataFrame | None = None) -> None:
     """Append what the star, its calendar and the mart lack of a delivery that the normalized store already has.
 
     What they lack is read from the tables themselves, so a repeat adds nothing, also after a rebuild.
+    ``earlier`` is the invoice table as read just before :func:`add_delivery`. Star and mart are made from that
+    table, so they lack every row that it has gained since, and only the older rows are looked for in them.
     """
     spark, invoices, dimensions = warehouse.spark, warehouse.read(TRACED_INVOICES), warehouse.dimensions()
-    keyless = F.col("invoice_id").isNull()
-    delivered = invoices.where((F.col("delivery_id") == delivery_id) & ~keyless)
+    earlier = invoices if earlier is None else earlier
+    added, keyless = warehouse.read_since(TRACED_INVOICES, earlier), F.col("invoice_id").isNull()
 
     def append_missing(table: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
         stored = warehouse.read(table)
-        identified = derive(rows_to_insert(delivered, stored, "invoice_id", "source_seq"))
+        left_over = rows_to_insert(doubtful.where(~keyless), stored, "invoice_id", "source_seq")
         # Rows without an id can only be counted: as many of each kind are missing as the store has more.
-        warehouse.append(table, identified.union(derive(invoices.where(keyless)).exceptAll(stored.where(keyless))))
+        counted = derive(doubtful.where(keyless)).exceptAll(stored.where(keyless))
+        warehouse.append(table, derive(added.unionByName(left_over)).union(counted))
 
     def extend_dimension(table: Table, complete: DataFrame) -> DataFrame:
         return warehouse.append(table, new_members(table, complete, warehouse.read(table)))
@@ -91,6 +95,7 @@ def extend_star_and_mart(warehouse: Warehouse, delivery_id: str) -> None:
         append_missing(STAR_SALES, partial(sales_facts, dimensions=dict(zip(complete, extended))))
 
     with staging_scope(spark):
+        doubtful = stage(earlier.where((F.col("delivery_id") == delivery_id) | keyless))
         together(
             spark,
             extend_star,

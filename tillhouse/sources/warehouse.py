@@ -48,6 +48,12 @@ class Warehouse:
         """The table's rows, or none if it does not exist."""
         return self.read(table) if self.has(table) else table.empty(self.spark)
 
+    def read_since(self, table: Table, earlier: DataFrame) -> DataFrame:
+        """The rows appended to a table since :meth:`read` gave ``earlier``. Only their files are opened."""
+        rows = self.read(table)
+        names = [file.rpartition("/")[2] for file in set(rows.inputFiles()).difference(earlier.inputFiles())]
+        return rows.where(F.col("_metadata.file_name").isin(names))
+
     def dimensions(self) -> dict[Dimension, DataFrame]:
         """The five normalized dimensions."""
         return {dimension: self.read(dimension.table) for dimension in DIMENSIONS}
