@@ -12,7 +12,7 @@ import pytest
 from tests.made_up import AWKWARD_TEXTS, BOM, csv_text, sale, write_files
 from tillhouse import workspace
 from tillhouse.operators.screening import accepted, rejected
-from tillhouse.sources import file_order, sales_files
+from tillhouse.sources import file_order, long_records, sales_files
 from tillhouse.sources.first_lines import first_lines_of_files
 from tillhouse.sources.sales_files import HEADERS, read_sales
 
@@ -128,6 +128,22 @@ def test_a_long_record_does_not_have_the_text_of_good_lines_staged(spark, tmp_pa
     assert sorted(value for (value,) in lines.select("value").dropna().collect()) == sorted([header, opening, closing])
 
 
+@pytest.mark.parametrize("city", ["Northby", "North\n\nby"], ids=["short records", "a long record"])
+def test_one_pass_finds_the_rejected_lines_and_those_of_long_records(spark, tmp_path, monkeypatch, city):
+    staged, read = [], []
+    monkeypatch.setattr(file_order, "stage", lambda rows: staged.append(workspace.stage(rows)) or staged[-1])
+    for module in (sales_files, long_records):
+        monkeypatch.setattr(module, "stage", lambda rows: read.append(rows.inputFiles()) or workspace.stage(rows))
+    text = csv_text([sale(1), sale(1), {}, sale(2, invoice_id=None, city=city), sale(3, quantity="x")]) + "\ncut,short"
+    screened = read_sales(spark, write_files(tmp_path, a=text, b=""), multi_line=True)
+
+    good, bad = accepted(screened).orderBy("source_seq"), rejected(screened).orderBy("source_seq")
+    assert good.select("invoice_id", "city").collect() == [*[("A-1", "Northby")] * 2, (None, None), (None, city)]
+    assert bad.select("line", "reason").collect() == [(text.splitlines()[-3], "value"), ("cut,short", "shape")]
+    all_lines = set(staged[0].inputFiles())
+    assert sum(not all_lines.isdisjoint(files) for files in [*read, bad.inputFiles()]) == 1
+
+
 def test_a_whole_sale_inside_a_quoted_cell_keeps_its_text_in_any_file(spark, tmp_path):
     cities = [f"x\n{csv_text([sale(number)], quoting=csv.QUOTE_NONE).splitlines()[1]}\r\ny" for number in (8, 9)]
     by_file = {"a": ["Ay"] * 3, "b": ["Bee", cities[0]], "c": ["Cee"], "d": [cities[1], "Dee", cities[0]]}
