@@ -15,6 +15,7 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.screening import accepted, screen_feed
 from tillhouse.plans.checks import log_quality
 from tillhouse.tables import INVOICES, RAW_SALES
+from tillhouse.workspace import stage
 
 KEYED = "key string, seq long, value string"
 
@@ -38,6 +39,16 @@ def test_a_frame_larger_than_one_block_is_numbered_without_gaps(spark):
     assert in_order == [*range(1, 40_001), *range(1, 100_001)]
 
 
+@pytest.mark.parametrize(("size", "counted"), [(0, False), (300, False), (70_000, True)])
+def test_a_small_table_is_numbered_without_being_counted(spark, monkeypatch, size, counted):
+    rows, counts = stage(spark.range(size).selectExpr("id * 3 AS place", "string(NULL) AS kind")), []
+    count = type(rows).count
+    monkeypatch.setattr(type(rows), "count", lambda self: counts.append(self) or count(self))
+    numbered = number_rows(rows, "place", "number")
+    assert sorted(rows_of(numbered)) == [(index + 1, index * 3, None) for index in range(size)]
+    assert bool(counts) == counted
+
+
 def test_members_take_the_attributes_of_their_first_row_even_if_null_or_repeated(spark):
     rows = [
         sale(1, invoice_date="2/30/2024", branch_code="Rejected"),

Number small tables without counting them in incremental_warehouse_run

Symptom: Every dimension was read twice to be numbered, first only to count its rows, even if it held a handful.
Evidence: These counts took 15 of the run's 131 scans and 30 of its 187 stages.
Fix: A table whose stored size already shows that it fits one block is numbered at once. Larger tables are counted as before, and the numbers are the same either way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1789 -> 1790 s, shuffle 6.04 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 5.73 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8844 -> 7358 s, shuffle 40.36 -> 17.71 GB, spill 13.33 -> 5.06 GB, read 48.64 -> 34.74 GB, longest task 57 -> 36 s, peak JVM execution memory of a task 956 -> 906 MB; with hot keys, at 1 GB of input CPU 2089 -> 1598 s, shuffle 6.02 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 5.72 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -17,14 +17,20 @@ def number_rows(
 
     No task orders more than ``2 ** block_bits`` rows of a group. A larger frame is cut into blocks by
     the high bits of ``order``, and each block counts on from the size of the blocks before it.
-    ``rows`` is read more than once, so it should be a stored or staged table.
+    Unless it is small, ``rows`` is read more than once, so it should be a stored or staged table.
     """
-    order_bits = block_bits if rows.count() <= 2**block_bits else 64
+    order_bits = block_bits if _has_at_most(rows, 2**block_bits) else 64
     units = rows.withColumns({"_place": F.col(order).cast("bigint"), "_size": F.lit(1)})
     numbered = _with_running_size(units, within, order_bits, block_bits)
     return numbered.select(F.col("_running").alias(name), *rows.columns)
 
 
+def _has_at_most(rows: DataFrame, limit: int) -> bool:
+    """Whether there are at most ``limit`` rows. Distinct rows take a byte each, so a smaller table is not counted."""
+    stored_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return stored_bytes <= limit or rows.count() <= limit
+
+
 def _with_running_size(rows: DataFrame, within: Sequence[str], order_bits: int, block_bits: int) -> DataFrame:
     """Add ``_running``: the total ``_size`` of the group's rows up to and including this ``_place``."""
     if order_bits <= block_bits:
