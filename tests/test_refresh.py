@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 from tests.made_up import csv_text, day, frame, sale, write_files
 from tillhouse import tables
-from tillhouse.operators import normalized
+from tillhouse.forecasting.series import chain_series
+from tillhouse.operators import normalized, star
 from tillhouse.operators.screening import screen_feed
 from tillhouse.plans import load, refresh
 from tillhouse.sources.extracts import Extracts
@@ -104,6 +105,21 @@ def test_a_run_that_stops_after_every_stage_ends_like_an_undisturbed_one(
     assert contents(warehouse, extracts) == contents(*undisturbed)
 
 
+def test_calendar_and_forecast_share_one_row_per_day(spark, warehouse, extracts, tmp_path, monkeypatch):
+    sold = [("a", 0, 5), ("a", 9, 99), (None, 0, 7), (None, 0, None), ("b", 2, -1), ("c", 3, None)]
+    sales = [sale(0, invoice_id=name, invoice_date=day(offset), total_amount=amount) for name, offset, amount in sold]
+    files = write_files(tmp_path / "odd", sales=csv_text([*sales, sale(1, invoice_date=None), {}]))
+    calendar_for, given, fitted = star.calendar_for, [], []
+    monkeypatch.setattr(star, "calendar_for", lambda rows: given.append(rows.count()) or calendar_for(rows))
+    monkeypatch.setattr(refresh, "chain_series", lambda rows, on: given.append(rows.count()) or chain_series(rows, on))
+    monkeypatch.setattr(refresh, "forecast_chain", lambda series, _: fitted.extend(rows_of(series)))
+    for stage in ("normalized", "forecast"):
+        refresh.refresh(files, warehouse, extracts, run_id="today", through=stage)
+    assert_rows(warehouse.read(tables.CALENDAR).select("full_date"), [(day(offset),) for offset in range(4)])
+    assert sorted(fitted) == [(day(0), 12), (day(2), -1)]
+    assert given == [4, 4]
+
+
 def test_a_stage_is_tried_twice_and_then_ends_the_run(files, undisturbed, warehouse, extracts, calls):
     calls.failures.update(star_and_mart=1, quality=2)
     with pytest.raises(OSError, match="quality broke"):
